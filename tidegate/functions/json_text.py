@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ENVELOPE = "tidegate_envelope"
 _END_MARK = "tidegate_end_of_text"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -20,18 +21,19 @@ def json_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the top-level ``fields`` as text, or null unless the whole text is one standard JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. The text is therefore parsed inside an
-    envelope, whose end mark is reached only if nothing trails the object.
+    envelope, where an end mark directly follows the object only if nothing else does.
     """
-    record = ", ".join(f"`{name}`: string" for name in fields)
+    record = ", ".join(f"`{name}`: string" for name in [*fields, _END_MARK])
     envelope = F.from_json(
-        F.concat(F.lit('{"records":['), text, F.lit(f'],"{_END_MARK}":true}}')),
-        f"records array<struct<{record}>>, {_END_MARK} boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}')),
+        f"{_ENVELOPE} array<struct<{record}>>, corrupt string",
         _STANDARD_JSON,
     )
 
     def only_record(parsed: Column) -> Column:
-        whole = parsed[_END_MARK] & parsed["corrupt"].isNull() & (F.size(parsed["records"]) == 1)
-        return F.when(whole, F.get(parsed["records"], 0))
+        values = parsed[_ENVELOPE]
+        whole = parsed["corrupt"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
+        return F.when(whole, F.get(values, 0))
 
     # Binding the envelope to a lambda variable keeps it from being parsed once per use.
     return F.transform(F.array(envelope), only_record)[0]

@@ -70,8 +70,10 @@ def load_user_activity(
         F.lit(1).cast("long").alias("loads"),
     )
     pending = sorted(tally.groupBy("load").agg(F.collect_set("event_date")).collect())
-    if pending:
-        PartitionedTable(spark, f"{output}/quarantine", "load").write(bad)
+    quarantine = PartitionedTable(spark, f"{output}/quarantine", "load")
+    screened = [*applied, *(load.isoformat() for load, _ in pending)]
+    if screened != quarantine.notes().get("loads"):
+        quarantine.write(bad, loads=screened)
     for load, event_dates in pending:
         rows = added.where(F.col("first_load") == _day(load))
         applied = [*applied, load.isoformat()]

@@ -35,7 +35,7 @@ class _Task:
     prediction: str
 
 
-_TASKS = {
+TASKS = {
     "purchases": _Task(
         fields=("user_id", "behavior"),
         examples=predictions.purchase_examples,
@@ -67,9 +67,9 @@ def train_model(
     The latest fifth of the rows is held out. The model is saved in ``<output>/model`` and its quality on the held-out
     rows, beside that of a naive guess, in ``<output>/quality``. Returns all rows with their predictions.
     """
-    if task not in _TASKS:
-        raise ValueError(f"task must be one of {list(_TASKS)}, got {task!r}")
-    steps = _TASKS[task]
+    if task not in TASKS:
+        raise ValueError(f"task must be one of {list(TASKS)}, got {task!r}")
+    steps = TASKS[task]
     examples = predictions.hold_out_latest(_examples(spark, steps, source, size))
     model = steps.fit(examples.where(~F.col("is_test")))
     SnapshotTable(spark, f"{output}/model").write(model.as_table(spark), task=task, size=interval_text(size))
@@ -85,7 +85,7 @@ def apply_model(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Predict for other shop actions with the model that was trained into ``output``, into ``<output>/predictions``."""
     saved = SnapshotTable(spark, f"{output}/model")
     model = LinearModel.from_table(saved.read())
-    steps = _TASKS[saved.notes()["task"]]
+    steps = TASKS[saved.notes()["task"]]
     predicted = steps.predict(_examples(spark, steps, source, saved.notes()["size"]), model)
     table = SnapshotTable(spark, f"{output}/predictions")
     table.write(predicted.select(*steps.shown, steps.prediction))

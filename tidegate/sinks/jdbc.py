@@ -67,14 +67,19 @@ class Database:
                 raise
 
 
+def session_properties(spark: SparkSession) -> dict[str, str]:
+    """Connection properties from the session's ``spark.tidegate.jdbc.*`` settings, such as the credentials."""
+    return {name: value for name, value in settings_under(spark, _SETTING_PREFIX).items() if name != "url"}
+
+
 def session_database(spark: SparkSession) -> Database:
-    """The database at ``spark.tidegate.jdbc.url``, with other ``spark.tidegate.jdbc.*`` settings as its properties.
+    """The database at ``spark.tidegate.jdbc.url``.
 
     A local session without that setting gets a new in-memory Derby database, which is embedded in its own process.
     """
-    settings = settings_under(spark, _SETTING_PREFIX)
-    if "url" in settings:
-        return Database(settings.pop("url"), settings)
+    url = spark.conf.get(f"{_SETTING_PREFIX}url", None)
+    if url:
+        return Database(url, session_properties(spark))
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING_PREFIX}url to a database that every executor can reach")
     spark.sparkContext._jvm.java.lang.System.getProperties().putIfAbsent(
