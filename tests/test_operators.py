@@ -13,7 +13,7 @@ from tidegate.operators import running
 from tidegate.operators.graph import page_rank, successor_groups
 from tidegate.operators.sessions import capped_sessions, gap_sessions
 from tidegate.operators.windows import count_sliding, with_trailing_sum
-from tidegate.plans.ranges import RANGE, with_ranges
+from tidegate.plans.ranges import RANGE, Ranges
 from tidegate.plans.scratch import Stored
 from tidegate.plans.skew import JOIN_KINDS, hot_keys, lookup_join, skew_join
 
@@ -47,7 +47,7 @@ def test_running_values_equal_those_of_a_plain_window(cramped, keys):
 
 def test_ranges_divide_a_hot_key_and_keep_its_order(spark):
     df = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key"), "id")
-    ranged = with_ranges(Stored(df), ["key"], ["id"])
+    ranged = Ranges(Stored(df), ["key"], ["id"]).numbered(df)
     assert ranged.groupBy(RANGE).count().agg(F.max("count")).first()[0] < 30_000 / 3
     spans = rows(ranged.where("key = -1").groupBy(RANGE).agg(F.min("id"), F.max("id")))
     bounds = [bound for _, *span in spans for bound in span]

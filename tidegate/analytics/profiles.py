@@ -63,6 +63,13 @@ def with_latest_profile(behaviors: DataFrame, infos: DataFrame) -> DataFrame:
     )
 
 
+def distinct_moments(infos: DataFrame) -> DataFrame:
+    """Of a user's profile lines with one arrival time, only the first and the last. No other is nearest or latest."""
+    line = F.struct(*infos.columns)
+    ends = F.array_distinct(F.array(F.min_by(line, "seq"), F.max_by(line, "seq")))
+    return infos.groupBy("user_id", "arrival_time").agg(ends.alias("ends")).select(F.inline("ends"))
+
+
 def segment_counts(behaviors: DataFrame, infos: DataFrame, size: Duration = PROFILE_WINDOW) -> DataFrame:
     """Actions and distinct users per window, behavior and the segment of each user's last profile in that window.
 

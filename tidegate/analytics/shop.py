@@ -136,7 +136,7 @@ def item_moves(actions: DataFrame, size: Duration = ACTIVITY_WINDOW) -> DataFram
 
 def item_ranks(actions: DataFrame, iterations: int = 20) -> DataFrame:
     """Each viewed item's PageRank score over the moves between items."""
-    return page_rank(Stored(item_moves(actions)).df, iterations).withColumnRenamed("node", "item_id")
+    return page_rank(item_moves(actions), iterations).withColumnRenamed("node", "item_id")
 
 
 def browse_groups(actions: DataFrame) -> DataFrame:

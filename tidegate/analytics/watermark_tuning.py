@@ -12,7 +12,7 @@ from tidegate.functions.durations import Duration, micros, window_micros
 from tidegate.functions.times import floor_div, millis_between, minus, plus, window_index, window_start
 from tidegate.operators.lateness import WindowRule, window_closers, with_time_seen
 from tidegate.operators.running import max_before, min_before, with_running
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Measured, Stored
 from tidegate.plans.skew import lookup_join
 
 _NEVER = (1 << 63) - 1
@@ -93,7 +93,7 @@ def compare_partition_watermarks(events: DataFrame, rule: WindowRule) -> DataFra
     )
 
 
-def _partition_closers(indexed: DataFrame, rule: WindowRule) -> Stored:
+def _partition_closers(indexed: DataFrame, rule: WindowRule) -> Measured:
     """Per window ``slot``, the seq at which the first partition has passed it and the seq at which the last has.
 
     A record that reaches a slot has passed every window before it. For the windows from a slot that a partition

@@ -41,6 +41,7 @@ JOBS: tuple[Job, ...] = (
     event_counts.count_distinct_deliveries,
     event_counts.count_category_behaviors,
     event_counts.count_user_activity_periodically,
+    event_counts.count_names_periodically,
     late_data.route_late_events,
     late_data.count_events_guarded,
     late_data.reconcile_user_activity,
@@ -90,6 +91,7 @@ _HELP = {
     "clock_slack": "how long a window waits for a reader's clock that steps back",
     "on_error": "what to do about a bad record",
 }
+_FOR_PYTHON_ONLY = {"spark", "finished"}
 _CHOICES = {
     "on_error": ERROR_POLICIES,
     "how": JOIN_KINDS,
@@ -111,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in inspect.signature(job).parameters.values():
             _add_options(command, parameter)
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     return parser
@@ -119,6 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
+    if name in _FOR_PYTHON_ONLY:
+        return
     if name == "run":
         until_help = "end: publish open windows once the source is read; idle: leave them open; stopped: keep running"
         command.add_argument("--until", choices=ENDINGS, default=default.until, help=f"{until_help} (default: end)")

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.analytics.shop import carts_left_unbought
+from tidegate.analytics.shop import carts_left_unbought, did
 from tidegate.functions.durations import Duration
 from tidegate.operators.ingest import parse_shop_actions
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, Source
@@ -32,7 +32,8 @@ def alert_abandoned_carts(
     """
     fields = ["user_id", "item_id", "behavior"]
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
-    intake = Intake(parse_shop_actions(topic, fields), output, "arrival_time", fields, on_error)
+    needed = did("cart") | did("buy")
+    intake = Intake(parse_shop_actions(topic, fields), output, "arrival_time", fields, on_error, needed=needed)
     operator = partial(carts_left_unbought, wait=wait, size=check_every)
     return publish_by_arrival(
         spark, output, [intake], operator, size=check_every, clock_slack=clock_slack, run=run, reach=wait

@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.analytics.shop import ACTIVITY_WINDOW, category_counts
-from tidegate.functions.durations import Duration, interval_text, micros, window_micros
-from tidegate.functions.times import LONG_PATTERN, minus, plus
+from tidegate.functions.durations import Duration
+from tidegate.functions.times import LONG_PATTERN
 from tidegate.operators.ingest import accepted, parse_named_events, parse_shop_actions
-from tidegate.operators.lateness import WindowRule, drop_late, with_assigned_time
+from tidegate.operators.lateness import WindowRule, with_assigned_time
 from tidegate.operators.windows import aggregate_windows, window_labels, with_running_total
 from tidegate.sinks.tables import UpsertTable, newest_wins
 from tidegate.sinks.text import TextLog
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES, Source
-from tidegate.streaming.closing import Closing, Due, publish_windows
+from tidegate.streaming.closing import Closing, Due, publish_by_event_time, publish_windows
 from tidegate.streaming.firings import FiringLog
 from tidegate.streaming.intake import DeduplicatingIntake, Intake, run_intakes
-from tidegate.streaming.runs import Consumer, Run, consume
+from tidegate.streaming.periodic import keep_periodic_counts
+from tidegate.streaming.runs import Run
 
 DELAY = "10 seconds"
 EVENT_WINDOW = "1 minute"
 LATENESS = "15 seconds"
 
-_YEAR_ONE_TO_EPOCH = timedelta(days=719_163)
 
-
-def _count_kept(due: Due, rule: WindowRule, keys: Sequence[str]) -> DataFrame:
-    return drop_late(*due.rows, rule).groupBy(*keys, "window_start").agg(F.count("*").alias("cnt"))
+def _counter(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda kept: kept.groupBy(*keys, "window_start").agg(F.count("*").alias("cnt"))
 
 
 def count_user_activity(
@@ -50,13 +48,11 @@ def count_user_activity(
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_shop_actions(topic, ["user_id"]), output, "event_time", ["user_id"], on_error)
 
-    def count(due: Due) -> DataFrame:
-        return _count_kept(due, WindowRule(size, delay), ["user_id"])
-
     def labelled(counts: DataFrame) -> DataFrame:
         return counts.select("user_id", *window_labels(size), "cnt")
 
-    return labelled(publish_windows(spark, output, [intake], Closing(size, delay), count, run, labelled))
+    count = _counter("user_id")
+    return publish_by_event_time(spark, output, intake, count, size=size, delay=delay, run=run, printed=labelled)
 
 
 def count_all_events(
@@ -76,13 +72,31 @@ def count_all_events(
     lines = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_named_events(lines, []), output, "event_time", [], on_error)
 
-    def count(due: Due) -> DataFrame:
-        return _count_kept(due, WindowRule(size, delay), [])
-
     def labelled(counts: DataFrame) -> DataFrame:
         return counts.select(*window_labels(size), "cnt")
 
-    return labelled(publish_windows(spark, output, [intake], Closing(size, delay), count, run, labelled))
+    return publish_by_event_time(spark, output, intake, _counter(), size=size, delay=delay, run=run, printed=labelled)
+
+
+def process_event_windows(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    operator: Callable[[DataFrame], DataFrame],
+    *,
+    size: Duration = EVENT_WINDOW,
+    delay: Duration = DELAY,
+    on_error: str = "quarantine",
+    run: Run = Run(),
+) -> DataFrame:
+    """Run your own ``operator`` over the named events of each window once it has closed, into ``<output>/results``.
+
+    The operator gets whole windows as a table, treats each on its own, and returns rows with a ``window_start``.
+    ``aggregate_windows``, ``fold_windows`` and ``apply_windows`` all fit.
+    """
+    lines = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
+    intake = Intake(parse_named_events(lines), output, "event_time", ["name", "behavior"], on_error)
+    return publish_by_event_time(spark, output, intake, operator, size=size, delay=delay, run=run)
 
 
 def count_names(
@@ -146,7 +160,7 @@ def count_names_cumulatively(
         name = F.concat(F.lit("("), F.coalesce("name", F.lit("null")), F.lit(")"))
         return totals.select(*window_labels(size, LONG_PATTERN), name.alias("name"), "cnt")
 
-    return labelled(publish_windows(spark, output, [intake], Closing(size, delay), count, run, labelled))
+    return publish_windows(spark, output, [intake], Closing(size, delay), count, run, labelled)
 
 
 def count_distinct_deliveries(
@@ -162,11 +176,7 @@ def count_distinct_deliveries(
     """Count each user's shop actions per window, ignoring messages that the topic delivered before."""
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
     intake = DeduplicatingIntake(parse_shop_actions(topic, ["user_id"]), output, "event_time", ["user_id"], on_error)
-
-    def count(due: Due) -> DataFrame:
-        return _count_kept(due, WindowRule(size, delay), ["user_id"])
-
-    return publish_windows(spark, output, [intake], Closing(size, delay), count, run)
+    return publish_by_event_time(spark, output, intake, _counter("user_id"), size=size, delay=delay, run=run)
 
 
 def count_category_behaviors(
@@ -183,11 +193,7 @@ def count_category_behaviors(
     fields = ["user_id", "category_id", "behavior"]
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_shop_actions(topic, fields), output, "event_time", fields, on_error)
-
-    def count(due: Due) -> DataFrame:
-        return category_counts(drop_late(*due.rows, WindowRule(size, delay)))
-
-    return publish_windows(spark, output, [intake], Closing(size, delay), count, run)
+    return publish_by_event_time(spark, output, intake, category_counts, size=size, delay=delay, run=run)
 
 
 def count_user_activity_periodically(
@@ -204,15 +210,23 @@ def count_user_activity_periodically(
     Counts are upserted into ``<output>/counts`` as they grow, and Spark's state store forgets closed windows. The
     job never drops a record that the per-record watermark keeps, but may keep some that it drops. It skips bad records.
     """
-    # Spark's watermark starts at the epoch. Moving time forward by whole windows keeps earlier dates from being late.
-    length = window_micros(size)
-    shift = timedelta(microseconds=(micros(_YEAR_ONE_TO_EPOCH) // length + 1) * length)
     actions = accepted(parse_shop_actions(BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch), ["user_id"]))
-    shifted = actions.select("user_id", plus("event_time", shift).alias("event_time"))
-    updates = aggregate_windows(shifted.withWatermark("event_time", interval_text(delay)), ["user_id"], size)
-    updates = updates.withColumns({bound: minus(bound, shift) for bound in ("window_start", "window_end")})
-    counts = UpsertTable(spark, f"{output}/counts", newest_wins("user_id", "window_start"))
-
-    # A replayed batch must be computed again to rebuild Spark's state; upserting the same counts twice is harmless.
-    consume(run, Consumer(updates, f"{output}/checkpoint", lambda batch, _: counts.write(batch), "update"))
-    return counts.read()
+    return keep_periodic_counts(actions, ["user_id"], WindowRule(size, delay), output, run)
+
+
+def count_names_periodically(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: Duration = EVENT_WINDOW,
+    delay: Duration = DELAY,
+    lateness: Duration = LATENESS,
+    run: Run = Run(),
+) -> DataFrame:
+    """Count events per name and window under Spark's own watermark, keeping windows open for the allowed lateness.
+
+    Counts appear in ``<output>/counts`` before their window ends and are upserted as they grow. It skips bad records.
+    """
+    events = accepted(parse_named_events(NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch), ["name"]))
+    return keep_periodic_counts(events, ["name"], WindowRule(size, delay, lateness), output, run)

@@ -5,6 +5,7 @@ Where a job reads both feeds, each is taken in by its own query, and a window cl
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,16 +108,22 @@ def apply_to_cogroups(
     schema: str,
     *,
     divisible_left: bool = False,
+    thin_right: Callable[[DataFrame], DataFrame] | None = None,
     size: Duration = PROFILE_WINDOW,
     clock_slack: Duration = CLOCK_SLACK,
     on_error: str = "quarantine",
     run: Run = Run(),
 ) -> DataFrame:
-    """Hand each user's whole window of actions and profile lines to ``function``, however they were batched."""
+    """Hand each user's whole window of actions and profile lines to ``function``, however they were batched.
+
+    The function and the options for hot groups are those of ``apply_cogroups``.
+    """
+
+    def operator(*sides: DataFrame) -> DataFrame:
+        hot_groups = {"divisible_left": divisible_left, "thin_right": thin_right}
+        return apply_cogroups(*sides, ["user_id"], size, function, schema, **hot_groups)
+
     intakes = _intakes(spark, behaviors, infos, output, on_error, run)
-    operator = partial(
-        apply_cogroups, keys=["user_id"], size=size, function=function, schema=schema, divisible_left=divisible_left
-    )
     return publish_by_arrival(spark, output, intakes, operator, size=size, clock_slack=clock_slack, run=run)
 
 
@@ -136,12 +143,12 @@ def keep_profile_history(
         now = intake.progress()
         news = intake.recent(now, lambda batch: batch.batch > history.last_batch)
         if not history.versions:
-            return history.write(value_history(intake.rows(news), "user_id", PROFILE_FIELDS), batch=now.batch)
+            return history.write(value_history(intake.rows(news).df, "user_id", PROFILE_FIELDS), batch=now.batch)
         earliest = min((batch.earliest for batch in news if batch.earliest is not None), default=None)
         if earliest is None:
             return
         since = instant(earliest)
-        lines = intake.rows(intake.reaching(earliest, now)).where(F.col("arrival_time") >= since)
+        lines = intake.rows(intake.reaching(earliest, now)).df.where(F.col("arrival_time") >= since)
         known = history.read(lambda versions: versions.join(lines.select("user_id").distinct(), "user_id", "semi"))
         standing = known.where((F.col("valid_from") < since) & (F.coalesce("valid_to", since) >= since))
         history.write(value_history(lines, "user_id", PROFILE_FIELDS, standing), batch=now.batch)

@@ -24,9 +24,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tidegate.functions.durations import Duration, window_micros
 from tidegate.functions.times import window_start
 from tidegate.operators.arrow_rows import map_partition_rows, ship_with_tasks
-from tidegate.plans.ranges import RANGE, with_ranges
+from tidegate.plans.ranges import RANGE, Ranges
 from tidegate.plans.scratch import Stored
-from tidegate.plans.skew import hot_keys, salt_pair, with_slices
+from tidegate.plans.skew import SALT, hot_keys, to_every_slice, to_one_slice, with_slices
 from tidegate.session import rows_per_task
 
 _PICKLED = StructField("_pickled", BinaryType())
@@ -144,8 +144,7 @@ def apply_windows(
     if hot is None:
         return _call_per_window(_clustered(windowed, group, order), len(group), size, function, named, result)
 
-    marked = with_slices(windowed, hot, group, "_slices")
-    whole, large = (marked.where(part).drop("_slices") for part in (F.col("_slices") == 1, F.col("_slices") > 1))
+    whole, large = _apart(windowed, hot, group)
     summaries = _clustered(_summarise_slices(large, group, order, in_slices.summarise), group, [RANGE])
     return _call_per_window(_clustered(whole, group, order), len(group), size, function, named, result).unionByName(
         _call_per_window(summaries, len(group), size, in_slices.combine, lambda: _unpickle_last, result)
@@ -162,22 +161,24 @@ def apply_cogroups(
     *,
     time: str = "arrival_time",
     divisible_left: bool = False,
+    thin_right: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call ``function(left_rows, right_rows)`` once per key and window; either list may be empty.
 
-    The keys and ``window_start`` are put before each tuple that the function yields. Set ``divisible_left`` if it
-    treats each left row on its own. The left rows of a hot group are then divided over several calls, each of which
-    gets all the right rows.
+    The keys and ``window_start`` are put before each tuple that the function yields. A call holds its group in
+    memory, so two options apply to hot groups. Set ``divisible_left`` if the function treats each left row on its
+    own: the left rows are then divided over several calls, each with all the right rows. ``thin_right`` reduces the
+    right rows of such groups, as a table, to those that can affect the result.
     """
     (left, group), (right, _) = (_with_window(side, keys, size, time) for side in (left, right))
     result = _result_schema(left, group, schema)
     left_columns, right_columns = (side.columns[len(group) :] for side in (left, right))
-    hot = hot_keys(left, group) if divisible_left else None
-    if hot is None:
-        left, right = (side.withColumns({"_salt": F.lit(0), "_salt_slices": F.lit(1)}) for side in (left, right))
-    else:
-        left, right = salt_pair(left, right, hot, group, "_salt")
-    call = [*group, "_salt", "_salt_slices"]
+    if thin_right and (hot_right := hot_keys(right, group)) is not None:
+        ordinary, crowded = _apart(right, hot_right, group)
+        right = ordinary.unionByName(thin_right(crowded))
+    hot_left = hot_keys(left, group) if divisible_left else None
+    left, right = to_one_slice(left, hot_left, group), to_every_slice(right, hot_left, group)
+    call = [*group, *SALT]
 
     def tagged(side: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         values = (F.col(column).alias(f"_{name}_{column}") for column in columns)
@@ -212,6 +213,12 @@ def _with_window(df: DataFrame, keys: Sequence[str], size: Duration, time: str)
     return df.where(F.col(time).isNotNull()).select(*keys, start, *rest), [*keys, "window_start"]
 
 
+def _apart(df: DataFrame, hot: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups and those of hot ones."""
+    marked, is_hot = with_slices(df, hot, group, "_slices"), F.col("_slices") > 1
+    return marked.where(~is_hot).drop("_slices"), marked.where(is_hot).drop("_slices")
+
+
 def _clustered(df: DataFrame, group: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     return df.repartition(*group).sortWithinPartitions(*group, *order)
 
@@ -258,7 +265,7 @@ def _summarise_slices(
     values = windowed.columns[len(group) :]
     # The hash settles ties in the order, so that a window is divided even where no order is asked for.
     table = Stored(windowed.withColumn("_tie", F.xxhash64(*values)))
-    sliced = with_ranges(table, group, [*order, "_tie"]).select(*group, RANGE, *values)
+    sliced = Ranges(table, group, [*order, "_tie"]).numbered(table.df).select(*group, RANGE, *values)
     width, named = len(group) + 1, _row_namer(values)
 
     def transform(rows: Iterator[tuple]) -> Iterator[tuple]:

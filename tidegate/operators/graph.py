@@ -2,47 +2,78 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.plans.scratch import Stored
-from tidegate.plans.skew import lookup_join
+from tidegate.plans.scratch import Measured, Stored
+from tidegate.plans.skew import SALT, hot_keys, lookup_join, to_every_slice, to_one_slice
+from tidegate.session import rows_per_task
+
+_FEWEST_LINKS_PER_TASK = 25_000
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank as (``node``, ``score``), from a stored table of distinct (``source``, ``target``, ``weight``).
+    """Weighted PageRank as (``node``, ``score``), from distinct (``source``, ``target``, ``weight``) rows.
 
     Every node must occur as a target; a row with a null source adds a node without adding an edge. A node without
     outgoing edges passes its score equally to all nodes, so the scores always sum to 1.
+
+    The links are partitioned once and only the scores move. Scores that are measured to be small are broadcast to
+    links that lie by target. Others are shuffled to links that lie by source, with hot sources salted.
     """
-    real = edges.where(F.col("source").isNotNull())
-    outgoing = real.select(F.col("source").alias("node"), "weight").unionByName(
-        edges.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
+    nodes, links = _weighted_links(Stored(edges))
+    spark = edges.sparkSession
+    busy_cores = min(spark.sparkContext.defaultParallelism, links.rows // _FEWEST_LINKS_PER_TASK + 1)
+    tasks = max(busy_cores, math.ceil(links.rows / rows_per_task(spark)))
+    if nodes.is_small:
+        placed = links.df.repartition(tasks, "target").persist()
+
+        def with_scores(scores: DataFrame) -> DataFrame:
+            return placed.join(F.broadcast(scores), "node")
+
+    else:
+        hot = hot_keys(links, ["node"])
+        placed = to_one_slice(links.df, hot, ["node"]).repartition(tasks, "node", *SALT).persist()
+
+        def with_scores(scores: DataFrame) -> DataFrame:
+            return placed.join(to_every_slice(scores, hot, ["node"]).hint("shuffle_hash"), ["node", *SALT])
+
+    even_share = 1 / max(nodes.rows, 1)
+    received, base, stranded = nodes.df.withColumn("received", F.lit(0.0)), even_share, 0.0
+    passes: list[Stored] = []
+    try:
+        for _ in range(iterations):
+            scores = received.select("node", (base + damping * F.col("received")).alias("score"))
+            # What the sinks hold goes to all nodes alike, so it is carried as a number and not as rows.
+            base = (1 - damping + damping * (base * nodes.metrics["sinks"] + damping * stranded)) * even_share
+            totals = with_scores(scores).groupBy("target").agg(
+                F.sum(F.col("score") * F.col("share")).alias("received"), F.bool_or("to_sink").alias("is_sink")
+            )
+            passes.append(Stored(totals, stranded=F.sum(F.when(F.col("is_sink"), F.col("received")))))
+            received, stranded = passes[-1].df.withColumnRenamed("target", "node"), passes[-1].metrics["stranded"] or 0
+            if len(passes) > 1:
+                passes.pop(0).release()
+    finally:
+        placed.unpersist()
+    return received.select("node", (base + damping * F.col("received")).alias("score"))
+
+
+def _weighted_links(edges: Measured) -> tuple[Stored, Measured]:
+    """The nodes, and the links with their ``share`` of the source. An empty link to itself keeps each node in play."""
+    real = edges.df.where(F.col("source").isNotNull()).withColumnRenamed("source", "node")
     is_sink = F.col("outgoing").isNull()
-    nodes = Stored(outgoing.groupBy("node").agg(F.sum("weight").alias("outgoing")), sinks=F.count_if(is_sink))
-    share = 1 / max(nodes.rows, 1)
-    links = real.select(F.col("source").alias("node"), "target", "weight")
-
-    scores, stranded = nodes.view(nodes.df.withColumn("score", F.lit(share))), nodes.metrics["sinks"] * share
-    for done in range(iterations):
-        passed = lookup_join(links, scores, ["node"], "inner").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("weight") / F.col("outgoing")).alias("received")
-        )
-        base = (1 - damping + damping * stranded) * share
-        updated = (
-            passed.unionByName(nodes.df, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("outgoing").alias("outgoing"), (base + damping * F.zeroifnull(F.sum("received"))).alias("score"))
-        )
-        previous, scores = scores, Stored(updated, stranded=F.sum(F.when(is_sink, F.col("score"))))
-        stranded = scores.metrics["stranded"] or 0.0
-        if done:
-            previous.release()
-    return scores.df.select("node", "score")
+    mentions = real.unionByName(edges.df.select(F.col("target").alias("node")), allowMissingColumns=True)
+    nodes = Stored(mentions.groupBy("node").agg(F.sum("weight").alias("outgoing")), sinks=F.count_if(is_sink))
+    shares = lookup_join(real, nodes, ["node"]).select(
+        "node", "target", (F.col("weight") / F.col("outgoing")).alias("share"), F.lit(False).alias("to_sink")
+    )
+    loops = nodes.df.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), is_sink.alias("to_sink"))
+    return nodes, Measured(shares.unionByName(loops), edges.rows + nodes.rows)
 
 
-def successor_groups(links: DataFrame) -> Stored:
+def successor_groups(links: DataFrame) -> Measured:
     """The connected components of a graph in which every ``node`` has exactly one ``successor``, possibly itself.
 
     Returns (``node``, ``label``), where the label is one node of the component. Every path in such a graph ends in

@@ -51,11 +51,18 @@ def payload_lines(topic: DataFrame) -> DataFrame:
 
 
 def parse_json_lines(lines: DataFrame, record: JsonFormat, fields: Sequence[str]) -> DataFrame:
-    """Read ``fields`` and ``event_time`` from the JSON object in ``raw_line``."""
+    """Read ``fields`` and ``event_time`` from the JSON object in ``raw_line``.
+
+    The line may hold ill-formed UTF-8. Only the parts that are kept are checked for it.
+    """
     text = F.col("raw_line")
     compact, parsed = F.col("_compact"), F.col("_object")
     needed = list(dict.fromkeys([*fields, record.time_field]))
-    values = {name: F.when(compact, compact_field(text, record.fields, name)).otherwise(parsed[name]) for name in needed}
+
+    def value(name: str) -> Column:
+        cut_out = compact_field(text, record.fields, name)
+        return F.when(compact, decode_utf8(cut_out) if name in fields else cut_out).otherwise(parsed[name])
+
     reason = (
         F.when(text.isNull(), "null_payload")
         .when(~compact & parsed.isNull(), "not_json_object")
@@ -64,8 +71,8 @@ def parse_json_lines(lines: DataFrame, record: JsonFormat, fields: Sequence[str]
     )
     typed = (
         lines.withColumn("_compact", is_compact_object(text, record.fields))
-        .withColumn("_object", F.when(~compact, json_object(text, needed)))
-        .withColumns(values)
+        .withColumn("_object", F.when(~compact, json_object(decode_utf8(text), needed)))
+        .withColumns({name: value(name) for name in needed})
         .withColumn("event_time", parse_time(record.time_field, record.time_pattern))
     )
     return _parsed_once(typed, lines.columns, [*fields, "event_time"], reason)
@@ -73,7 +80,8 @@ def parse_json_lines(lines: DataFrame, record: JsonFormat, fields: Sequence[str]
 
 def parse_shop_actions(topic: DataFrame, fields: Sequence[str] = SHOP_ACTION.fields) -> DataFrame:
     """Read shop actions from a topic's payloads. Naming only the ``fields`` you need saves work."""
-    return parse_json_lines(payload_lines(topic), SHOP_ACTION, fields)
+    lines = topic.withColumn("raw_line", F.col("payload").cast("string")).drop("payload")
+    return parse_json_lines(lines, SHOP_ACTION, fields)
 
 
 def parse_named_events(lines: DataFrame, fields: Sequence[str] = ("name", "behavior")) -> DataFrame:
@@ -106,7 +114,7 @@ def _parsed_once(df: DataFrame, raw_columns: Sequence[str], values: Sequence[Col
     the filter names. It does not move a filter through a generator.
     """
     record = F.inline(F.array(F.struct(*values, reason.alias("reason"))))
-    raw_text = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    raw_text = F.when(F.col("reason").isNotNull(), decode_utf8(F.col("raw_line")))
     return df.select(*raw_columns, record).withColumn("raw_text", raw_text).drop("raw_line")
 
 

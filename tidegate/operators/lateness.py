@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidegate.functions.durations import Duration, micros, window_micros
 from tidegate.functions.times import floor_div, minus, window_index, window_start
 from tidegate.operators.running import max_before, min_before, sum_before, with_running
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Measured, Stored
 from tidegate.plans.skew import lookup_join
 
 ON_TIME, LATE, DROPPED = STATUSES = ("on_time", "late", "dropped")
@@ -42,22 +42,22 @@ class WindowRule:
         return micros(self.delay) + micros(self.lateness)
 
 
-def with_time_seen(events: DataFrame | Stored) -> DataFrame:
+def with_time_seen(events: DataFrame | Measured) -> DataFrame:
     """Add ``time_seen``, the greatest event time among the earlier records; null for the first."""
     return with_running(events, [], ["seq"], time_seen=max_before("event_time"))
 
 
-def with_watermark(events: DataFrame | Stored, delay: Duration) -> DataFrame:
+def with_watermark(events: DataFrame | Measured, delay: Duration) -> DataFrame:
     """Add the ``watermark`` that stood when each record arrived; null for the first."""
     return with_time_seen(events).withColumn("watermark", minus("time_seen", delay)).drop("time_seen")
 
 
-def with_assigned_time(events: DataFrame | Stored) -> DataFrame:
+def with_assigned_time(events: DataFrame | Measured) -> DataFrame:
     """Add ``assigned_time``, the greatest event time up to and including each record. It never falls."""
     return with_time_seen(events).withColumn("assigned_time", F.greatest("event_time", "time_seen")).drop("time_seen")
 
 
-def window_closers(events: DataFrame, rule: WindowRule, details: Sequence[str] = ()) -> Stored:
+def window_closers(events: DataFrame, rule: WindowRule, details: Sequence[str] = ()) -> Measured:
     """For each window with a record, the first record that makes it fire and the first that makes it expire.
 
     ``fired_by`` and ``expired_by`` are structs of ``seq`` and ``details``, or null while the window is open. They

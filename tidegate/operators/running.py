@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegate.plans.ranges import AT_EDGE, RANGE, with_ranges
-from tidegate.plans.scratch import Stored, stored
+from tidegate.plans.ranges import RANGE, Ranges
+from tidegate.plans.scratch import Measured, measured
 from tidegate.plans.skew import attach_bounded
 from tidegate.session import rows_per_task
 
@@ -74,21 +74,23 @@ def next_value(value: Column | str) -> Running:
     return Running(value, lambda v, window: F.lead(v).over(window), F.min_by, F.coalesce)
 
 
-def with_running(table: DataFrame | Stored, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def with_running(
+    table: DataFrame | Measured, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
     """Add running ``columns`` within each key, along the ascending ``order``. With no keys, over the whole table.
 
     The input is stored first, since it is read more than once. A table measured to be too small to burden any one
     task gets a plain window.
     """
-    table = stored(table)
+    table = measured(table)
     limit = rows_per_task(table.df.sparkSession)
     if table.rows <= (limit if keys else min(limit, _FEW_ROWS)):
         whole = Window.partitionBy(*keys).orderBy(*order)
         return table.df.withColumns({name: running.scan(running.value, whole) for name, running in columns.items()})
 
-    ranged = with_ranges(table, keys, order)
+    ranges = Ranges(table, keys, order)
     summaries = (
-        ranged.where(AT_EDGE)
+        ranges.numbered(table.df.where(ranges.is_divided()))
         .groupBy(*keys, RANGE)
         .agg(*(running.summarise(running.value, F.struct(*order)).alias(name) for name, running in columns.items()))
     )
@@ -102,5 +104,5 @@ def with_running(table: DataFrame | Stored, keys: Sequence[str], order: Sequence
         for name, running in columns.items()
     }
     # There are at most two summaries per range, and the number of ranges is capped.
-    joined = attach_bounded(ranged, carried, [*keys, RANGE])
-    return joined.withColumns(results).drop(RANGE, AT_EDGE, *(f"_carried_{name}" for name in columns))
+    joined = attach_bounded(ranges.numbered(table.df), carried, [*keys, RANGE])
+    return joined.withColumns(results).drop(RANGE, *(f"_carried_{name}" for name in columns))

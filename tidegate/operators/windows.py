@@ -68,15 +68,17 @@ def coarsen(counts: DataFrame, keys: Sequence[str], size: Duration) -> DataFrame
 def count_sliding(df: DataFrame, keys: Sequence[str], size: Duration, slide: Duration) -> DataFrame:
     """Count per key in windows of ``size`` that start every ``slide``.
 
-    Rows are counted once per slide, and only those counts are copied to the windows that contain them.
+    Rows are counted once per slide. Those counts, of which even a hot key has few, are brought together by key and
+    only then copied to the windows that contain them, so the copies are never shuffled.
     """
     step = window_micros(slide)
     copies, rest = divmod(window_micros(size), step)
     if rest:
         raise ValueError("the window size must be a multiple of the slide")
     starts = [F.timestamp_micros(F.unix_micros("window_start") - back * step) for back in range(copies)]
+    slides = aggregate_windows(df, keys, slide)
     return (
-        aggregate_windows(df, keys, slide)
+        (slides.repartition(*keys) if keys else slides)
         .select(*keys, F.explode(F.array(*starts)).alias("window_start"), "cnt")
         .groupBy(*keys, "window_start")
         .agg(F.sum("cnt").alias("cnt"))

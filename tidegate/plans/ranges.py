@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -9,55 +10,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Measured
 from tidegate.session import rows_per_task
 
 RANGE = "_range"
-AT_EDGE = "_at_edge"
 
-MAX_RANGES = 16_384
+MAX_RANGES = 65_536
 _RANGES_PER_CORE = 4
 _SAMPLES_PER_RANGE = 20
 
 
-def with_ranges(table: Stored, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a range number that never falls along ``order`` within a key.
+class Ranges:
+    """A division of a table by which a row's range number never falls along ``order`` within its key.
 
-    Bounds are quantiles of a sample, so a hot key fills many ranges and small keys share one. ``AT_EDGE`` marks
-    the rows of keys that may continue in a neighbouring range; a range has at most two such keys. The bounds
-    are constants in the plan, so a retried task assigns the same ranges.
+    The bounds are quantiles of a sample, so a hot key fills many ranges and small keys share one. They are
+    constants in the plan, so a retried task assigns the same ranges.
     """
-    df = table.df
-    position = _position(df, keys, order)
-    bounds, count = _sample_bounds(table, position)
-    steps = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
-
-    def bisect(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= F.col("_position"), found + step).otherwise(found)
-
-    ranged = df.withColumn("_position", position).withColumn(RANGE, F.aggregate(steps, F.lit(0), bisect))
-    lower, upper = (F.get(bounds["key"], F.col(RANGE) + side) for side in (-1, 0))
-    key = F.col("_position.key")
-    return ranged.withColumn(AT_EDGE, lower.eqNullSafe(key) | upper.eqNullSafe(key)).drop("_position")
-
-
-def _position(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A struct that sorts rows by the hash of their keys, then by ``order``."""
-    key = F.xxhash64(*keys) if keys else F.lit(0)
-    values = [
-        F.unix_micros(name) if isinstance(df.schema[name].dataType, TimestampType) else F.col(name) for name in order
-    ]
-    return F.struct(key.alias("key"), *(value.alias(f"order_{place}") for place, value in enumerate(values)))
-
-
-def _sample_bounds(table: Stored, position: Column) -> tuple[Column, int]:
-    """A constant sorted array of about ``MAX_RANGES`` positions at most, and its length."""
-    spark = table.df.sparkSession
-    wanted = max(_RANGES_PER_CORE * spark.sparkContext.defaultParallelism, math.ceil(table.rows / rows_per_task(spark)))
-    fraction = min(1.0, min(wanted, MAX_RANGES) * _SAMPLES_PER_RANGE / max(table.rows, 1))
-    sample = table.df.sample(fraction, seed=0).select(position.alias("position"))
-    quantiles = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0
-    )
-    [(text, count)] = sample.agg(F.to_json(quantiles), F.size(quantiles)).collect()
-    return F.from_json(F.lit(text), ArrayType(sample.schema["position"].dataType)), count
+
+    def __init__(self, table: Measured, keys: Sequence[str], order: Sequence[str]):
+        df = table.df
+        self._key_hash = F.xxhash64(*keys) if keys else None
+        parts = [self._key_hash.alias("key")] if keys else []
+        for place, name in enumerate(order):
+            is_time = isinstance(df.schema[name].dataType, TimestampType)
+            parts.append((F.unix_micros(name) if is_time else F.col(name)).alias(f"order_{place}"))
+        self._position = F.struct(*parts).alias("_position")
+
+        spark = df.sparkSession
+        wanted = max(_RANGES_PER_CORE * spark.sparkContext.defaultParallelism, table.rows / rows_per_task(spark))
+        ranges = 2 ** math.ceil(math.log2(min(wanted, MAX_RANGES)))
+        sample = df.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(table.rows, 1)), seed=0).select(self._position)
+        self._bounds_type = ArrayType(sample.schema["_position"].dataType)
+        self._bounds = _quantiles(sample, ranges) if table.rows else []
+
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """Add each row's range number as ``RANGE``, by a binary search with one projection per level."""
+        df = df.select("*", self._position, F.lit(0).alias(RANGE))
+        stride = len(self._bounds) + 1
+        while stride > 1:
+            level = F.from_json(F.lit(json.dumps(self._bounds[stride // 2 - 1 :: stride])), self._bounds_type)
+            is_beyond = F.when(F.get(level, RANGE) <= F.col("_position"), 1).otherwise(0)
+            df = df.withColumn(RANGE, F.col(RANGE) * 2 + is_beyond)
+            stride //= 2
+        return df.drop("_position")
+
+    def is_divided(self) -> Column:
+        """Whether a row's key may lie in more than one range. Each range holds at most two such keys."""
+        if self._key_hash is None:
+            return F.lit(True)
+        return self._key_hash.isin({bound["key"] for bound in self._bounds})
+
+
+def _quantiles(sample: DataFrame, parts: int) -> list[dict]:
+    """The ``parts - 1`` positions that cut a sample evenly, as JSON values."""
+    ordered = sample.agg(F.sort_array(F.collect_list("_position")).alias("positions"))
+    cuts = f"transform(sequence(1L, {parts - 1}), cut -> positions[int(cut * size(positions) div {parts})])"
+    [(text,)] = ordered.select(F.to_json(F.expr(cuts))).collect()
+    return json.loads(text)

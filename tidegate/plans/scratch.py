@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import copy
 import tempfile
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from tidegate.session import broadcast_rows
 _BROADCAST_BYTES = 32 * 1024 * 1024
 
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived: ContextVar[list[Stored] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,11 +50,29 @@ def scratch_folder(spark: SparkSession, prefix: str = "work") -> str:
     return Files(spark, parent).new_folder(parent, prefix)
 
 
-class Stored:
+class Measured:
+    """A DataFrame that is cheap to read again, with a known bound on its ``rows`` and, if known, its ``size`` on disk."""
+
+    def __init__(self, df: DataFrame, rows: int, size: int | None = None):
+        self.df = df
+        self.rows = rows
+        self.size = size
+
+    @property
+    def is_small(self) -> bool:
+        """Whether both measures allow a broadcast."""
+        few_bytes = self.size is not None and self.size <= _BROADCAST_BYTES
+        return few_bytes and self.rows <= broadcast_rows(self.df.sparkSession)
+
+    def view(self, df: DataFrame) -> Measured:
+        """Pass the measures on to ``df``, which is derived from this table and has no more rows than it."""
+        return Measured(df, self.rows, self.size)
+
+
+class Stored(Measured):
     """A DataFrame computed once into Parquet, for plans that read it several times or must know its size.
 
-    ``df`` reads it back, ``rows`` is its length, and ``metrics`` holds the aggregates given by keyword,
-    which are taken during the write.
+    ``metrics`` holds the aggregates given by keyword, which are taken during the write.
     """
 
     def __init__(self, df: DataFrame, **metrics: Column):
@@ -60,29 +80,34 @@ class Stored:
         parent = _application_folder(spark)
         self._files = Files(spark, parent)
         self._folder = self._files.new_folder(parent, "stored")
+        if (scope := _short_lived.get()) is not None:
+            scope.append(self)
         seen = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         df.observe(seen, F.count("*").alias("_rows"), *named).write.mode("append").parquet(self._folder)
         self.metrics: dict[str, Any] = seen.get
-        self.rows: int = self.metrics.pop("_rows")
-        self.df: DataFrame = spark.read.schema(df.schema).parquet(self._folder)
-
-    @cached_property
-    def is_small(self) -> bool:
-        """Whether its measured rows and bytes allow a broadcast."""
-        return self.rows <= broadcast_rows(self.df.sparkSession) and self._files.size(self._folder) <= _BROADCAST_BYTES
-
-    def view(self, df: DataFrame) -> Stored:
-        """Pass the measured size on to ``df``, which is derived from this table and has no more rows than it."""
-        derived = copy.copy(self)
-        derived.df = df
-        return derived
+        read_back = spark.read.schema(df.schema).parquet(self._folder)
+        super().__init__(read_back, self.metrics.pop("_rows"), self._files.size(self._folder))
 
     def release(self) -> None:
         """Free the space early, once nothing will read ``df`` again."""
-        self._files.remove(self._folder)
-
-
-def stored(table: DataFrame | Stored) -> Stored:
-    """Store a table unless it is stored already."""
-    return table if isinstance(table, Stored) else Stored(table)
+        if self._files.made(self._folder):
+            self._files.remove(self._folder)
+
+
+def measured(table: DataFrame | Measured) -> Measured:
+    """Store a table unless it is measured already."""
+    return table if isinstance(table, Measured) else Stored(table)
+
+
+@contextmanager
+def short_lived_storage() -> Iterator[None]:
+    """Release whatever is stored inside the block when it ends, so that an endless stream does not fill the disk."""
+    tables: list[Stored] = []
+    outer = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for table in tables:
+            table.release()

@@ -9,26 +9,27 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Measured
 from tidegate.session import rows_per_task
 
 JOIN_KINDS = ("inner", "left", "right", "full")
+SALT = ("_salt", "_salt_slices")
 
 MAX_HOT_KEYS = 20_000
 _MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 100
 
 
-def hot_keys(table: DataFrame | Stored, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(table: DataFrame | Measured, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should take, and how many ``slices`` each needs; ``None`` if none.
 
     Sizes are estimated from a sample, which affects only how work is divided. The ``MAX_HOT_KEYS`` largest are
     listed, which bounds the broadcast; any other key holds a smaller share of the rows than each of those.
     """
-    df = table.df if isinstance(table, Stored) else table
+    df = table.df if isinstance(table, Measured) else table
     spark = df.sparkSession
     limit = rows_per_task(spark)
-    if isinstance(table, Stored) and table.rows <= limit:
+    if isinstance(table, Measured) and table.rows <= limit:
         return None
     fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
     slices = F.ceil(F.count("*") / (fraction * limit))
@@ -50,26 +51,26 @@ def attach_bounded(df: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> Da
     return df.join(F.broadcast(bounded), matches, "left").drop(*helpers)
 
 
-def with_slices(df: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def with_slices(df: DataFrame, hot: DataFrame | None, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of slices of each row's key as column ``name``; it is 1 unless the key is hot."""
+    if hot is None:
+        return df.withColumn(name, F.lit(1))
     attached = attach_bounded(df, hot.withColumnRenamed("slices", name), keys)
     return attached.withColumn(name, F.coalesce(name, F.lit(1)))
 
 
-def salt_pair(
-    divided: DataFrame, copied: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Send each hot row of ``divided`` to one slice of its key, and each of ``copied`` to all of them.
+def to_one_slice(df: DataFrame, hot: DataFrame | None, keys: Sequence[str], salt: str = "_salt") -> DataFrame:
+    """Add ``<salt>_slices`` and, as ``salt``, one of the key's slices. It is a hash of the row, so retries agree."""
+    slices = f"{salt}_slices"
+    chosen = F.lit(0) if hot is None else F.pmod(F.xxhash64(*df.columns), F.col(slices)).cast("int")
+    return with_slices(df, hot, keys, slices).withColumn(salt, chosen)
+
 
-    Both sides gain the columns ``salt`` and ``<salt>_slices``. The salt is a hash of the row, so retries agree.
-    """
+def to_every_slice(df: DataFrame, hot: DataFrame | None, keys: Sequence[str], salt: str = "_salt") -> DataFrame:
+    """Add the columns of :func:`to_one_slice`, copying each row to all the slices of its key."""
     slices = f"{salt}_slices"
-    one_slice = F.pmod(F.xxhash64(*divided.columns), F.col(slices)).cast("int")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
-    return (
-        with_slices(divided, hot, keys, slices).withColumn(salt, one_slice),
-        with_slices(copied, hot, keys, slices).withColumn(salt, every_slice),
-    )
+    chosen = F.lit(0) if hot is None else F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
+    return with_slices(df, hot, keys, slices).withColumn(salt, chosen)
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -86,32 +87,27 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
         return plain
 
     left, right = left.withColumn("_has_left", F.lit(True)), right.withColumn("_has_right", F.lit(True))
-    salts, kept = [], F.lit(True)
-    if hot_left is not None:
-        left, right = salt_pair(left, right, hot_left, keys, "_left_salt")
-        salts += ["_left_salt", "_left_salt_slices"]
-        kept &= F.col("_has_left").isNotNull() | (F.col("_left_salt_slices") == 1)
-    if hot_right is not None:
-        right, left = salt_pair(right, left, hot_right, keys, "_right_salt")
-        salts += ["_right_salt", "_right_salt_slices"]
-        kept &= F.col("_has_right").isNotNull() | (F.col("_right_salt_slices") == 1)
-    return left.join(right, [*keys, *salts], how).where(kept).select(*plain.columns)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "left") -> DataFrame:
+    left = to_every_slice(to_one_slice(left, hot_left, keys, "_left"), hot_right, keys, "_right")
+    right = to_every_slice(to_one_slice(right, hot_right, keys, "_right"), hot_left, keys, "_left")
+    joined = left.join(right, [*keys, "_left", "_left_slices", "_right", "_right_slices"], how)
+    for side in ("left", "right"):
+        joined = joined.where(F.col(f"_has_{side}").isNotNull() | (F.col(f"_{side}_slices") == 1))
+    return joined.select(*plain.columns)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key; ``how`` is ``left`` or ``inner``.
 
-    A stored table that was measured to be small is broadcast. Otherwise the hot keys of ``rows`` are salted.
+    A table that was measured to be small is broadcast. Otherwise the hot keys of ``rows`` are salted.
     """
-    if isinstance(lookup, Stored):
+    if isinstance(lookup, Measured):
         if lookup.is_small:
             return rows.join(F.broadcast(lookup.df), list(keys), how)
         lookup = lookup.df
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    rows, lookup = salt_pair(rows, lookup, hot, keys, "_salt")
-    return rows.join(lookup, [*keys, "_salt", "_salt_slices"], how).drop("_salt", "_salt_slices")
+    return to_one_slice(rows, hot, keys).join(to_every_slice(lookup, hot, keys), [*keys, *SALT], how).drop(*SALT)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.analytics import row_functions
+from tidegate.analytics.profiles import distinct_moments
 from tidegate.analytics.shop import ACTIVITY_WINDOW
 from tidegate.functions.text import comma_fields
-from tidegate.jobs.event_counts import EVENT_WINDOW
+from tidegate.jobs.event_counts import EVENT_WINDOW, process_event_windows
 from tidegate.jobs.profiles import apply_to_cogroups
 from tidegate.operators.callbacks import apply_windows, flat_map_rows, fold_windows, map_rows
 from tidegate.operators.windows import aggregate_windows
 from tidegate.plans.scratch import scratch_folder
 from tidegate.queries.inputs import ACTIONS, NAMED, PROFILES, TOKENS, named_events, raw, shop_actions
 from tidegate.queries.profiles import both_paths
-from tidegate.sources.feeds import TOKEN_LINES
+from tidegate.sources.feeds import NAMED_EVENT_LINES, TOKEN_LINES
 
 
 def normalised_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,9 @@ SELECT user_id, w AS window_start, count(*) AS cnt, min(event_time) AS first_tim
 FROM half_hours GROUP BY user_id, w"""
 
 
-def behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of equal behavior in each name's minute."""
+def _measure_runs(events: DataFrame) -> DataFrame:
     return apply_windows(
-        named_events(spark, data_dir, "name", "behavior").select("name", "behavior", "event_time", "seq"),
+        events.select("name", "behavior", "event_time", "seq"),
         ["name"],
         EVENT_WINDOW,
         row_functions.measure_runs,
@@ -64,11 +64,11 @@ def behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BEHAVIOR_RUNS_SQL = f"""WITH {NAMED},
+_RUNS_OF_EVENTS = """
 placed AS (
     SELECT name, w, behavior, row_number() OVER (PARTITION BY name, w ORDER BY event_time, seq) AS place,
         place - row_number() OVER (PARTITION BY name, w, behavior ORDER BY event_time, seq) AS others_before
-    FROM minutes),
+    FROM counted_events),
 stretches AS (
     SELECT name, w, behavior, count(*) AS length, min(place) AS place
     FROM placed GROUP BY name, w, behavior, others_before)
@@ -77,6 +77,23 @@ SELECT name, w AS window_start, CAST(sum(length) AS BIGINT) AS cnt, count(*) AS
 FROM stretches GROUP BY name, w"""
 
 
+def behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of equal behavior in each name's minute."""
+    return _measure_runs(named_events(spark, data_dir, "name", "behavior"))
+
+
+BEHAVIOR_RUNS_SQL = f"WITH {NAMED}, counted_events AS (FROM minutes), {_RUNS_OF_EVENTS}"
+
+
+def streamed_behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of equal behavior in each name's minute on the stream, without the records of closed windows."""
+    return process_event_windows(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark), _measure_runs)
+
+
+STREAMED_BEHAVIOR_RUNS_SQL = f"""WITH {NAMED},
+counted_events AS (FROM minutes WHERE status = 'on_time'), {_RUNS_OF_EVENTS}"""
+
+
 def name_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each minute's events are on few names. The function is given the minute's counts per name."""
     counts = aggregate_windows(named_events(spark, data_dir, "name"), ["name"], EVENT_WINDOW).drop("window_end")
@@ -101,8 +118,15 @@ FROM shares GROUP BY w"""
 
 def nearest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed action with the profile line of its user and window that is nearest in time."""
-    function, schema = row_functions.nearest_profile, row_functions.NEAREST_SCHEMA
-    return apply_to_cogroups(spark, *both_paths(data_dir), scratch_folder(spark), function, schema, divisible_left=True)
+    return apply_to_cogroups(
+        spark,
+        *both_paths(data_dir),
+        scratch_folder(spark),
+        row_functions.nearest_profile,
+        row_functions.NEAREST_SCHEMA,
+        divisible_left=True,
+        thin_right=distinct_moments,
+    )
 
 
 NEAREST_PROFILES_SQL = f"""WITH {PROFILES}

@@ -79,3 +79,8 @@ FROM half_hours WHERE kept GROUP BY category_id, w"""
 def periodic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """User activity under a watermark that moves once per batch, and so may keep some late records."""
     return event_counts.count_user_activity_periodically(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
+
+
+def periodic_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per name and minute with allowed lateness, under a watermark that moves once per batch."""
+    return event_counts.count_names_periodically(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))

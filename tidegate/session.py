@@ -21,12 +21,15 @@ _PREFERRED = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+# Recording the Python call site of every column expression costs several calls into the JVM each.
+_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     app_name: str = "tidegate", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session and configure it. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

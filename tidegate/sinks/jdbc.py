@@ -123,6 +123,9 @@ class JdbcAppender:
         if self._is_recorded(stream_id, batch_id):
             return
         rows = batch.count()
+        tasks = min(self._database.connections, rows // _ROWS_PER_STATEMENT)
+        if batch.rdd.getNumPartitions() < tasks:
+            batch = batch.repartition(tasks, *batch.columns)
         for attempts_left in reversed(range(_STAGING_ATTEMPTS)):
             try:
                 return self._load(batch, rows, stream_id, batch_id)

@@ -216,7 +216,7 @@ def values_add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 
 class SplitTables:
-    """Sibling tables that one pass over a DataFrame fills together, each row going to exactly one of them."""
+    """Sibling tables that one pass over a DataFrame fills together, each row going to one of them."""
 
     def __init__(self, spark: SparkSession, parent: str, names: Sequence[str], kind: type[Table] = Table):
         self._parent = parent.rstrip("/")
@@ -241,7 +241,7 @@ class SplitTables:
         review: Callable[[Notes], Notes | None] = dict,
         batch: int | None = None,
     ) -> None:
-        """Write each row to the table that ``route`` names, committing the tables in the order of their names.
+        """Write each row to the table that ``route`` names, if any, and commit the tables in the order given.
 
         ``columns`` narrows what a table shows. ``metrics`` are taken during the write and passed to ``review``,
         which returns any notes to commit, or raises so that nothing is committed. A table that holds ``batch``
@@ -252,7 +252,7 @@ class SplitTables:
             seen = Observation()
             named = [metric.alias(name) for name, metric in (metrics or {}).items()]
             routed = (df.observe(seen, *named) if named else df).withColumn("_route", route)
-            routed.write.mode("append").partitionBy("_route").parquet(staged)
+            routed.where(F.col("_route").isNotNull()).write.mode("append").partitionBy("_route").parquet(staged)
             notes = (review(seen.get if named else {}) or {}) | ({} if batch is None else {"batch": batch})
             for name, table in self._tables.items():
                 if batch is None or table.last_batch < batch:

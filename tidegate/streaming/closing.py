@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration, micros, window_micros
 from tidegate.functions.times import instant
+from tidegate.operators.lateness import WindowRule, drop_late
+from tidegate.plans.scratch import Measured
 from tidegate.sinks.tables import Table, newest_wins
 from tidegate.sinks.text import TextLog
 from tidegate.streaming.intake import Intake, Progress, run_intakes
@@ -68,7 +70,7 @@ class Due:
     """The windows to publish now, each input's rows that can matter to them, and how many records came before those."""
 
     windows: Span
-    rows: list[DataFrame]
+    rows: list[Measured]
     records_before: int
 
 
@@ -168,7 +170,7 @@ def publish_windows(
 ) -> DataFrame:
     """Run the intakes, publish closed windows to ``<output>/results``, and return that table.
 
-    With ``printed``, each result is also shaped by that function and printed to ``<output>/lines``.
+    With ``printed``, each result is also printed to ``<output>/lines``, and returned, as shaped by that function.
     """
     results = WindowResults(spark, f"{output}/results")
     lines = TextLog(spark, f"{output}/lines")
@@ -179,7 +181,27 @@ def publish_windows(
             lines.follow(results, printed)
 
     run_intakes(run, intakes, publish)
-    return results.read()
+    return printed(results.read()) if printed else results.read()
+
+
+def publish_by_event_time(
+    spark: SparkSession,
+    output: str,
+    intake: Intake,
+    operator: Callable[[DataFrame], DataFrame],
+    *,
+    size: Duration,
+    delay: Duration,
+    run: Run,
+    printed: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Run ``operator`` over windows of event time. It gets the records that came in time, with ``window_start``."""
+
+    def compute(due: Due) -> DataFrame:
+        kept = drop_late(due.rows[0].df, WindowRule(size, delay))
+        return operator(kept.where(due.windows.holds("event_time")))
+
+    return publish_windows(spark, output, [intake], Closing(size, delay), compute, run, printed)
 
 
 def publish_by_arrival(
@@ -202,7 +224,7 @@ def publish_by_arrival(
 
     def compute(due: Due) -> DataFrame:
         nearby = due.windows.widened(micros(reach)).holds("arrival_time")
-        return operator(*(rows.where(nearby) for rows in due.rows))
+        return operator(*(rows.df.where(nearby) for rows in due.rows))
 
     closing = Closing(size, clock_slack, reach, reopens=True)
     return publish_windows(spark, output, intakes, closing, compute, run, printed)

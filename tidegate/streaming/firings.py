@@ -24,11 +24,12 @@ class FiringLog(Table):
         closing = Closing(rule.size, rule.delay)
         closed = closing.closed_until([now.clock])
         fired = closing.begun_until([now.clock]) if input_is_over else closed
-        if self.versions and notes["records"] == now.records and notes["fired"] >= fired:
+        unexpired = notes.get("unexpired", BEGINNING)
+        may_correct = notes.get("records") != now.records and unexpired < fired
+        if self.versions and fired <= notes["fired"] and not may_correct:
             return
 
-        unexpired = notes.get("unexpired", BEGINNING)
-        classified = with_status(intake.rows(intake.reaching(unexpired, now)), rule)
+        classified = with_status(intake.rows(intake.reaching(unexpired, now)).df, rule)
         firings = window_firings(classified.where(Span(unexpired, fired).holds("window_start")), keys)
         newly_closed = Span(notes.get("closed", BEGINNING), fired).holds("window_start")
         newly_corrected = F.col("trigger_seq") > F.lit(notes.get("last_seq"))
@@ -40,3 +41,4 @@ class FiringLog(Table):
             fired=fired,
             unexpired=BEGINNING if now.clock is None else closing.floor(now.clock - rule.expires_after),
         )
+        intake.forget_before(self.notes()["unexpired"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidegate.operators.changes import first_deliveries, merge_bitmaps, offset_bitmaps, offset_word
 from tidegate.operators.ingest import ErrorPolicy
 from tidegate.operators.running import sum_before, with_running
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Measured, Stored, short_lived_storage
 from tidegate.sinks.tables import Notes, SplitTables, UpsertTable, no_rows
 from tidegate.streaming.runs import Consumer, Run, consume
 
@@ -45,9 +45,9 @@ class Progress:
 class Intake:
     """Commits the batches of a parsed stream to ``accepted`` and ``quarantine`` tables in ``folder``.
 
-    Accepted rows keep ``seq``, ``time`` and ``columns``. ``time`` drives the clock; if ``trusted`` is given, only the
-    rows that meet it do. Under event time the order of arrival decides results, so batches must come in ``seq``
-    order. A live source, which has no ``seq``, is numbered here.
+    Accepted rows keep ``seq``, ``time`` and ``columns``, and ``time`` drives the clock. If given, only the rows that
+    are ``trusted`` move the clock and only those that are ``needed`` are stored. Under event time the order of
+    arrival decides results, so batches must come in ``seq`` order. A live source, which has none, is numbered here.
     """
 
     quarantine_columns: Sequence[str] = _QUARANTINE_COLUMNS
@@ -59,7 +59,9 @@ class Intake:
         time: str,
         columns: Sequence[str] = (),
         on_error: str = "quarantine",
+        *,
         trusted: Column | None = None,
+        needed: Column | None = None,
     ):
         self.stream = parsed
         self.checkpoint = f"{folder}/checkpoint"
@@ -67,6 +69,7 @@ class Intake:
         self._columns = ["seq", time, *columns]
         self._policy = ErrorPolicy(on_error)
         self._trusted = F.lit(True) if trusted is None else trusted
+        self._needed = F.lit(True) if needed is None else needed
         self._tables = SplitTables(parsed.sparkSession, folder, ["quarantine", "accepted"])
         self._log = self._tables["accepted"]
 
@@ -79,7 +82,6 @@ class Intake:
         lines = Stored(batch.withColumn("_line", F.monotonically_increasing_id()))
         numbered = with_running(lines, [], ["position", "_line"], seq=sum_before(F.lit(1)))
         self._commit(numbered.withColumn("seq", F.col("seq") + (self.progress().last_seq or 0) + 1), batch_id)
-        lines.release()
 
     def progress(self, version: int | None = None) -> Progress:
         """The progress after a version of the accepted table, by default the newest."""
@@ -95,17 +97,18 @@ class Intake:
         """The batches that hold every record at or after ``time``, and all that arrived since the first of those."""
         return self.recent(through, lambda batch: batch.clock is not None and batch.clock >= time)
 
-    def rows(self, batches: Sequence[Progress]) -> DataFrame:
+    def rows(self, batches: Sequence[Progress]) -> Measured:
         """The accepted rows of some batches."""
-        if self._log.versions:
-            return self._log.read_versions(batch.version for batch in batches)
-        numbered = self.stream.withColumn("seq", F.lit(None).cast("long"))
-        return no_rows(self.stream.sparkSession, numbered.select(*self._columns).schema)
+        if not self._log.versions:
+            numbered = self.stream.withColumn("seq", F.lit(None).cast("long"))
+            return Measured(no_rows(self.stream.sparkSession, numbered.select(*self._columns).schema), 0)
+        records = sum(batch.records - batch.records_before for batch in batches)
+        return Measured(self._log.read_versions(batch.version for batch in batches), records)
 
     def drain(self, after_batch: int) -> Iterator[tuple[Progress, DataFrame]]:
         """Each batch after the given one with its rows, for a job that has no use for them afterwards."""
         for batch in self.recent(self.progress(), lambda batch: batch.batch > after_batch):
-            yield batch, self.rows([batch])
+            yield batch, self.rows([batch]).df
         self._log.forget(self._log.versions)
 
     def forget_before(self, time: int) -> None:
@@ -125,7 +128,7 @@ class Intake:
         }
         self._tables.write(
             batch.select(*self._columns, "reason", "raw_text"),
-            F.when(good, "accepted").otherwise("quarantine"),
+            F.when(~good, "quarantine").when(self._needed, "accepted"),
             columns={"accepted": self._columns, "quarantine": self.quarantine_columns},
             metrics=metrics | self._policy.metrics(),
             review=self._review,
@@ -178,7 +181,6 @@ class DeduplicatingIntake(Intake):
         messages = Stored(batch, lowest=F.min(offset_word()))
         seen = self._seen.read(lambda bitmaps: bitmaps.where(F.col("word") >= F.lit(messages.metrics["lowest"])))
         super()._commit(first_deliveries(messages.df, seen), batch_id)
-        messages.release()
 
 
 def _greatest(*values: int | None) -> int | None:
@@ -204,4 +206,5 @@ def run_intakes(run: Run, intakes: Sequence[Intake], publish: Callable[[bool], N
         return Consumer(intake.stream, intake.checkpoint, handle)
 
     consume(run, *map(consumer, intakes))
-    publish(run.until == "end")
+    with short_lived_storage():
+        publish(run.until == "end")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -11,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidegate.functions.durations import Duration, interval_text
+from tidegate.plans.scratch import short_lived_storage
 from tidegate.sinks.tables import no_rows
 
 ENDINGS = ("end", "idle", "stopped")
 
+_STOP_PATIENCE_SECONDS = 5
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -61,11 +65,19 @@ def run_writers(
         running = []
         for writer in writers:
             running.append(writer.start())
-            started.callback(running[-1].stop)
+            started.callback(_stop_gently, running[-1])
         while running and not (finished and finished(running)):
             running = [query for query in running if not query.awaitTermination(1)]
 
 
+def _stop_gently(query: StreamingQuery) -> None:
+    """Give the batch under way a moment to finish, so that the next run need not repeat it."""
+    deadline = time.monotonic() + _STOP_PATIENCE_SECONDS
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.01)
+    query.stop()
+
+
 def consume(run: Run, *consumers: Consumer) -> None:
     """Feed streams to their handlers in batches numbered from 1.
 
@@ -79,7 +91,8 @@ def consume(run: Run, *consumers: Consumer) -> None:
         def handle(batch: DataFrame, spark_batch_id: int) -> None:
             served.add(consumer.checkpoint)
             try:
-                consumer.handle(batch, spark_batch_id + 1)
+                with short_lived_storage():
+                    consumer.handle(batch, spark_batch_id + 1)
             except Exception as error:
                 errors.append(error)
                 raise
