@@ -48,7 +48,8 @@ EVENTS = pa.schema(
 )
 
 _START = datetime(2024, 2, 29, 23, 40)
-_KEYS = ["a", "A", " a", "", "null", "é", "é", "￮", "😀", "7", 'q"uote', "two\nlines", "b", 7, True, None]
+_RESET_CLOCKS = [datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), datetime(1582, 10, 10, 1, 2, 3)]
+_KEYS = ["a", "A", " a", "", "null", "é", "e\u0301", "￮", "😀", "7", 'q"uote', "two\nlines", "b", 7, True, None]
 _COMMA_KEYS = ["a", "A", " a", "", "null", "é", "￮", "😀", '"b']
 _JUNK = ["", "  ", "ping", "null", "[]", "12", '{"name":', '[{"ts":"x"}]', '"{}"', "{} {}", "{'a':1}"]
 
@@ -92,7 +93,7 @@ def _json_line(chance: random.Random, record: dict, time_field: str, arrival: da
     offset = chance.choices([0, -5, -10, -15, -25, -step * 14, 10, 11, step * 20], [40, 10, 10, 10, 10, 15, 2, 2, 1])[0]
     time = arrival.replace(microsecond=0) + timedelta(seconds=offset)
     if chance.random() < 0.03:
-        time = chance.choice([datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), datetime(1582, 10, 10, 1, 2, 3)])
+        time = chance.choice(_RESET_CLOCKS)
     text = f"{time.isoformat()}Z" if iso else time.isoformat(" ")
     wrong = [None, f"{text} ", "2023-02-29 10:00:00", "2024/03/01 01:02:03", "2024-03-01T01:02:03.999Z", 1709254923999]
     record[time_field] = text if chance.random() < 0.93 else chance.choice(wrong)

@@ -24,9 +24,10 @@ class Landing:
 
     def deliver(self, table: pa.Table) -> None:
         self._files += 1
-        file = f"{self.path}/{self._files}.parquet"
-        pq.write_table(table, file)
-        os.utime(file, (1_700_000_000 + self._files,) * 2)
+        hidden = f"{self.path}/.incomplete"
+        pq.write_table(table, hidden)
+        os.utime(hidden, (1_700_000_000 + self._files,) * 2)
+        os.rename(hidden, f"{self.path}/{self._files}.parquet")
 
     def deliver_lines(self, *lines: tuple[str, str]) -> None:
         """Deliver pairs of an arrival time and a line, numbered on from the earlier ones."""

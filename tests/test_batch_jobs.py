@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, rows
-from tests.test_restarts import killed_after_every_commit, restart_until_done
+from tests.killing import killed_after_every_commit, restart_until_done
 from tidegate.jobs import fares, ingestion, loads, summaries
 from tidegate.operators.ingest import BadRecordError
 from tidegate.queries.ingestion import BAD_RECORDS_SQL, REPAIRED_TIMES_SQL

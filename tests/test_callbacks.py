@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 
@@ -20,6 +22,7 @@ from tidegate.operators.callbacks import (
     fold_windows,
     map_rows,
 )
+from tidegate.sinks.custom import write_rows
 from tidegate.sources.feeds import TOKEN_LINES
 from tidegate.streaming.runs import Run, append_to_folder
 
@@ -49,7 +52,8 @@ def test_a_result_of_the_wrong_width_is_an_error(spark):
 def test_row_functions_work_on_streams(spark, tmp_path):
     landing = Landing(tmp_path / "in")
     landing.deliver_lines(("10:00:00", "ab"), ("10:00:01", ""))
-    letters = flat_map_rows(TOKEN_LINES.read_stream(spark, landing.path), lambda line: zip(line.raw_line), "letter string")
+    lines = TOKEN_LINES.read_stream(spark, landing.path)
+    letters = flat_map_rows(lines, lambda line: zip(line.raw_line), "letter string")
     capitals = map_rows(letters, lambda row: (row.letter.upper(),), "capital string")
     assert rows(append_to_folder(Run(), capitals, str(tmp_path / "out"), str(tmp_path / "state"))) == [("A",), ("B",)]
 
@@ -71,7 +75,8 @@ def test_a_window_function_gets_key_window_and_ordered_rows(events):
     def describe(key, window, members):
         yield repr(key), window.end, [row.n for row in members]
 
-    described = apply_windows(events, ["key"], "1 minute", describe, "k string, e timestamp, ns array<int>", order=["n"])
+    schema = "seen_key string, window_end timestamp, ns array<int>"
+    described = apply_windows(events, ["key"], "1 minute", describe, schema, order=["n"])
     assert rows(described)[1:3] == [
         (None, SECOND, "(None,)", at("1970-01-01 00:02"), [61]),
         ("hot", FIRST, "('hot',)", SECOND, list(range(60))),
@@ -98,8 +103,20 @@ def test_a_cogroup_function_sees_both_sides_and_either_may_be_empty(cramped, eve
 
     def calls(**options):
         left, right = events.where("key = 'hot'"), events.where("n = 3")
-        return rows(apply_cogroups(left, right, ["key"], "1 minute", sizes, "l int, r int", time="event_time", **options))
+        schema = "left_rows int, right_rows int"
+        return rows(apply_cogroups(left, right, ["key"], "1 minute", sizes, schema, time="event_time", **options))
 
     assert calls() == [(None, FIRST, 0, 1), ("hot", FIRST, 60, 1), ("hot", SECOND, 5, 0)]
     divided = [(left, right) for *group, left, right in calls(divisible_left=True) if group == ["hot", FIRST]]
     assert len(divided) > 1 and sum(left for left, _ in divided) == 60 and {right for _, right in divided} == {1}
+
+
+def test_a_custom_writer_is_opened_and_closed_once_per_task_with_rows(spark, tmp_path):
+    @contextmanager
+    def open_writer():
+        written = []
+        yield lambda row: written.append(str(row.id))
+        (tmp_path / uuid.uuid4().hex).write_text(",".join(written))
+
+    write_rows(spark.range(6, numPartitions=3).where("id >= 2"), open_writer)
+    assert sorted(file.read_text() for file in tmp_path.iterdir()) == ["2,3", "4,5"]

@@ -56,7 +56,11 @@ def test_rows_that_a_retried_task_staged_twice_never_arrive(spark, database, bat
     appender = JdbcAppender(spark, database, "target")
     appender.prepare(batch)
     append, doubled = Database.append, [batch.union(batch)] * retried_loads
-    monkeypatch.setattr(Database, "append", lambda self, df, table: append(self, doubled.pop() if doubled else df, table))
+
+    def append_with_retries(self, df, table):
+        append(self, doubled.pop() if doubled else df, table)
+
+    monkeypatch.setattr(Database, "append", append_with_retries)
     if retried_loads == 1:
         appender.append(batch, uuid.uuid4(), 1)
     else:

@@ -29,14 +29,16 @@ def test_active_users(spark, data_dir):
     sql = f"""WITH {ACTIONS}
         SELECT size, {bucket("event_time", "size")}, count(*), count(DISTINCT user_id)
         FROM (SELECT *, unnest([30, 1440]) AS size FROM actions WHERE user_id IS NOT NULL) GROUP BY ALL"""
-    for estimated, exact in zip(rows(shop.active_users(spark, data_dir)), rows(duckdb_table(sql, data_dir)), strict=True):
+    estimates = rows(shop.active_users(spark, data_dir))
+    for estimated, exact in zip(estimates, rows(duckdb_table(sql, data_dir)), strict=True):
         assert estimated[:3] == exact[:3]
         assert estimated[3] == pytest.approx(exact[3], rel=0.03)
 
 
 def test_users_of_many_half_hours_count_once_for_the_day(spark):
     actions = spark.range(600_000).select(
-        (F.col("id") % 200_000).cast("string").alias("user_id"), F.timestamp_seconds(F.col("id") / 10).alias("event_time")
+        (F.col("id") % 200_000).cast("string").alias("user_id"),
+        F.timestamp_seconds(F.col("id") / 10).alias("event_time"),
     )
     [(_, records, users)] = rows(sketches.active_users(sketches.user_sketches(actions, "30 minutes"), "1 day"))
     assert (records, users) == (600_000, pytest.approx(200_000, rel=0.03))
@@ -68,7 +70,8 @@ def test_delay_percentiles(spark, data_dir):
         SELECT date_trunc('hour', arrival_time), list_sort(list({floor_millis("event_time", "arrival_time")}))
         FROM actions GROUP BY ALL"""
     found = rows(feed_health.delay_percentiles(spark, data_dir))
-    for (hour, records, *quantiles, most), (exact_hour, delays) in zip(found, rows(duckdb_table(sql, data_dir)), strict=True):
+    exact = rows(duckdb_table(sql, data_dir))
+    for (hour, records, *quantiles, most), (exact_hour, delays) in zip(found, exact, strict=True):
         assert (hour, records, most) == (exact_hour, len(delays), delays[-1])
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
             positions = range(bisect_left(delays, value) + 1, bisect_right(delays, value) + 1)

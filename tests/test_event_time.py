@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +16,7 @@ from tests.landing import Landing, in_parts, printed_lines
 from tidegate.jobs import event_counts, late_data
 from tidegate.operators.ingest import BadRecordError
 from tidegate.operators.lateness import WindowRule, window_firings, with_status, with_watermark
+from tidegate.plans.scratch import scratch_folder
 from tidegate.queries.inputs import ACTIONS
 from tidegate.queries.windows import USER_WINDOW_COUNTS_SQL
 from tidegate.sources.feeds import BEHAVIOR_TOPIC
@@ -35,7 +39,7 @@ TRACE = [
     ("b", "10:00:59", "10:01:15", "dropped"),
     ("a", "10:02:30", "10:01:15", "on_time"),
 ]
-TRACE_LINES = [("10:03:00", json.dumps({"name": name, "time": str(at(time))})) for name, time, _, _ in TRACE]
+TRACE_LINES = [("10:03:00", json.dumps({"name": name, "time": str(at(clock))})) for name, clock, _, _ in TRACE]
 
 
 def minute(start: int) -> str:
@@ -44,7 +48,7 @@ def minute(start: int) -> str:
 
 @pytest.fixture
 def trace(spark):
-    records = [(seq, name, str(at(time))) for seq, (name, time, _, _) in enumerate(TRACE, 1)]
+    records = [(seq, name, str(at(clock))) for seq, (name, clock, _, _) in enumerate(TRACE, 1)]
     events = spark.createDataFrame(records[::-1], "seq bigint, name string, event_time string")
     return events.withColumn("event_time", events.event_time.cast("timestamp"))
 
@@ -89,7 +93,8 @@ def test_counts_and_corrections_are_printed_as_they_happen(spark, landing, tmp_p
 def test_cumulative_counts_never_reset(spark, landing, tmp_path):
     landing.deliver_lines(*TRACE_LINES)
     result = event_counts.count_names_cumulatively(spark, landing.path, str(tmp_path / "out"))
-    assert rows(result.select("cnt", "name")) == [(1, "(a)"), (2, "(b)"), (6, "(a)"), (8, "(b)"), (9, "(c)"), (10, "(a)")]
+    totals = rows(result.select("cnt", "name"))
+    assert totals == [(1, "(a)"), (2, "(b)"), (6, "(a)"), (8, "(b)"), (9, "(c)"), (10, "(a)")]
     assert rows(result)[0][:2] == ("Mon Mar 02 10:00:00 UTC 2020", "Mon Mar 02 10:01:00 UTC 2020")
 
 
@@ -128,9 +133,29 @@ def test_rows_of_closed_windows_are_given_up(spark, landing, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "out" / "accepted")).select("seq")) == [(10,)]
 
 
+def test_a_running_job_publishes_as_files_land_and_keeps_no_scratch(spark, landing, tmp_path):
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before, deadline = set(scratch.iterdir()), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        run = Run("stopped", trigger_every="100 milliseconds")
+        job = pool.submit(event_counts.count_all_events, spark, landing.path, str(tmp_path / "out"), run=run)
+        try:
+            for closed_windows, part in enumerate((TRACE_LINES[:5], TRACE_LINES[5:]), 1):
+                landing.deliver_lines(*part)
+                while len(list((tmp_path / "out" / "lines").glob("version=*"))) < closed_windows:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert [cnt for *_, cnt in rows(job.result())] == [3, 3]
+    assert set(scratch.iterdir()) == before
+
+
 def test_future_dated_records_go_to_their_own_output(spark, landing, tmp_path):
     times = ["10:00:00", "11:00:00", "10:00:01"]
-    landing.deliver_lines(*(("10:00:02", json.dumps({"time": str(at(time))})) for time in times))
+    landing.deliver_lines(*(("10:00:02", json.dumps({"time": str(at(clock))})) for clock in times))
     counts = late_data.count_events_guarded(spark, landing.path, str(tmp_path / "out"))
     assert rows(counts) == [(at("10:00:00"), 2, 0, 0), (at("11:00:00"), 0, 0, 1)]
     assert rows(spark.read.parquet(str(tmp_path / "out" / "ahead")).select("seq")) == [(2,)]
@@ -165,3 +190,10 @@ def test_periodic_watermark_does_not_start_at_the_epoch(spark, landing, tmp_path
     landing.deliver(as_table([(1, at("10:00:00"), 0, 0, None, b'{"ts":"1969-12-31T10:10:00Z"}')], TOPIC))
     result = event_counts.count_user_activity_periodically(spark, landing.path, str(tmp_path / "out"))
     assert rows(result) == [(None, at("1969-12-31 10:00"), at("1969-12-31 10:30"), 1)]
+
+
+def test_periodic_watermark_allows_lateness(spark, landing, tmp_path):
+    for part in (TRACE_LINES[:5], TRACE_LINES[5:8], TRACE_LINES[8:]):
+        landing.deliver_lines(*part)
+        result = event_counts.count_names_periodically(spark, landing.path, str(tmp_path / "out"))
+    assert rows(result.where("minute(window_start) = 0").select("name", "cnt")) == [("a", 3), ("b", 1), ("c", 1)]

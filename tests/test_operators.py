@@ -20,10 +20,10 @@ from tidegate.plans.skew import JOIN_KINDS, hot_keys, lookup_join, skew_join
 
 def skewed(spark, count, seed, hot="hot", value="value"):
     chance = random.Random(seed)
-    records = [
-        (chance.choice([hot, hot, "warm", None, f"k{chance.randrange(60)}", f"s{seed}"]), place, chance.randrange(-9, 9))
-        for place in chance.sample(range(-(10**9), 10**9), count)
-    ]
+    records = []
+    for place in chance.sample(range(-(10**9), 10**9), count):
+        key = chance.choice([hot, hot, "warm", None, f"k{chance.randrange(60)}", f"s{seed}"])
+        records.append((key, place, chance.randrange(-9, 9)))
     df = spark.createDataFrame(records, f"key string, {value}_place bigint, {value} bigint")
     return df.withColumn(value, F.when(F.col(value) % 3 != 0, F.col(value)))
 

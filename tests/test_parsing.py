@@ -23,7 +23,7 @@ from tidegate.functions.times import (
     reformat_time,
     window_start,
 )
-from tidegate.operators.ingest import NAMED_EVENT, accepted, parse_named_events
+from tidegate.operators.ingest import NAMED_EVENT, accepted, parse_named_events, parse_shop_actions
 
 TIME = '"time":"2020-03-02 10:00:05"'
 
@@ -80,7 +80,7 @@ def test_usable_json_in_all_its_spellings(spark):
 def test_bad_json_gets_the_first_reason_that_applies(spark):
     good = f"{{{TIME}}}"
     broken = ["", " ", "null", "7", f"[{good}]", json.dumps(good), good[:-1], f"{good} x", f"{good}}}", good * 2]
-    broken += [f"{good},{good}", f"{good},", f'{good}],"x":[1', f"{{{TIME},}}", good.replace('"', "'"), f"﻿{good}"]
+    broken += [f"{good},{good}", f"{good},", f'{good}],"x":[1', f"{{{TIME},}}", good.replace('"', "'"), f"\ufeff{good}"]
     broken += [f'{{"x":NaN,{TIME}}}', f'{{"x":01,{TIME}}}', f'{{"name":"a\t","behavior":"b",{TIME}}}']
     cases = {
         None: "null_payload",
@@ -105,6 +105,13 @@ def test_damaged_records_are_judged_as_by_a_standard_parser(spark, edits):
     assert [reason != "not_json_object" for _, reason in parsed(spark, lines)] == list(map(is_object, lines))
 
 
+def test_ill_formed_bytes_inside_a_value_do_not_spoil_the_record(spark):
+    compact = b'{"user_id":"a\xed\xa0\x80\xf0\x9f","item_id":"1","category_id":"2","behavior":"b","ts":"%b"}'
+    payloads = [(layout % b"2020-03-02T10:00:05Z",) for layout in (compact, b" " + compact)]
+    actions = accepted(parse_shop_actions(spark.createDataFrame(payloads, "payload binary")))
+    assert rows(actions.select("user_id", "item_id")) == [("a" + "\ufffd" * 4, "1")] * 2
+
+
 def test_a_line_is_parsed_once_however_it_is_filtered(spark, capsys):
     lines = spark.createDataFrame([], "seq bigint, raw_line string")
     accepted(parse_named_events(lines)).where("name = 'a' AND behavior = 'b'").explain()
@@ -115,14 +122,21 @@ def test_field_profile_counts_the_last_of_a_repeated_name(spark):
     lines = ['{"a":1,"a":"x","b":{"c":1,"c":2}}', '{"\\u0061":null,"":1e400,"b":[]}', '{"a":1} x']
     df = spark.createDataFrame([(line, 0) for line in lines], "raw_line string, arrival_time int")
     profile = field_profile(df, NAMED_EVENT).select("field_name", "json_type", "records")
-    assert rows(profile) == [("", "number", 1), ("a", "null", 1), ("a", "string", 1), ("b", "array", 1), ("b", "object", 1)]
+    assert rows(profile) == [
+        ("", "number", 1),
+        ("a", "null", 1),
+        ("a", "string", 1),
+        ("b", "array", 1),
+        ("b", "object", 1),
+    ]
 
 
 @pytest.mark.parametrize(("pattern", "separator"), [(PLAIN_PATTERN, "-"), ("yyyy/MM/dd HH:mm:ss", "/")])
 def test_times_are_strict(spark, pattern, separator):
     real = ["2020-02-29 23:59:59", "0001-01-01 00:00:00", "9999-12-31 23:59:59", "1582-10-10 00:00:00"]
     unreal = ["2020-02-30 10:00:00", "2020-3-2 1:2:3", "2020-03-02 24:00:00", "2020-03-02 10:00:60", "2020-03-02"]
-    unreal += ["0000-01-01 00:00:00", "２０２０-03-02 10:00:05", f"{real[0]}.0", f" {real[0]}", f"{real[0]}\n", f"+1{real[0]}"]
+    unreal += ["0000-01-01 00:00:00", "２０２０-03-02 10:00:05"]
+    unreal += [f"{real[0]}.0", f" {real[0]}", f"{real[0]}\n", f"+1{real[0]}"]
     texts = [text.replace("-", separator) for text in real + unreal]
     assert applied(spark, lambda text: parse_time(text, pattern), texts) == [*map(at, real), *[None] * len(unreal)]
 
@@ -133,7 +147,8 @@ def test_time_conversions(spark):
         "Mon Mar 02 10:00:05 UTC 2020",
         "Wed Dec 31 23:59:59 UTC 1969",
     ]
-    rewritten = applied(spark, lambda text: reformat_time(text, ISO_PATTERN, "dd.MM.yyyy"), ["2020-03-02T10:00:05Z", "x"])
+    texts = ["2020-03-02T10:00:05Z", "x"]
+    rewritten = applied(spark, lambda text: reformat_time(text, ISO_PATTERN, "dd.MM.yyyy"), texts)
     assert rewritten == ["02.03.2020", None]
 
 

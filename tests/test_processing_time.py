@@ -41,7 +41,8 @@ def test_a_group_waits_for_the_slower_feed(spark, tmp_path):
         result = profiles.cogroup_users(spark, behaviors.path, infos.path, str(tmp_path / "out"), run=IDLE)
         return rows(result.select("user_id", "behaviors", "infos"))
 
-    behaviors.deliver_lines(("10:00:10", "u,view"), ("10:00:20", "u,buy"), ("10:00:30", "u,view"), ("11:00:00", "u,fav"))
+    behaviors.deliver_lines(("10:00:10", "u,view"), ("10:00:20", "u,buy"))
+    behaviors.deliver_lines(("10:00:30", "u,view"), ("11:00:00", "u,fav"))
     assert groups() == []
     infos.deliver_lines(("10:01:00", "u,gold,47,north"), ("10:01:01", "v,basic,,south"), ("10:03:00", "u,gold,47,east"))
     assert groups() == [("u", "buy,view,view", "gold,north"), ("v", "", "basic,south")]

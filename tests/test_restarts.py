@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
 
 from tests.comparing import assert_matches_sql, rows
+from tests.killing import killed_after_every_commit, restart_until_done
 from tests.landing import Landing, in_parts, printed_lines
 from tidegate.analytics.row_functions import NEAREST_SCHEMA, nearest_profile
 from tidegate.functions.text import tuple_line
@@ -21,7 +20,6 @@ from tidegate.queries import lateness as lateness_queries
 from tidegate.queries import profiles as profile_queries
 from tidegate.queries import shop as shop_queries
 from tidegate.queries import tokens as token_queries
-from tidegate.sinks.tables import Table
 from tidegate.sources import feeds
 from tidegate.streaming.runs import Run
 
@@ -56,32 +54,6 @@ JOBS = {
 PRINT_EACH_RESULT_ONCE = {"user_activity", "cumulative", "all_events"}
 
 
-class Killed(Exception):
-    pass
-
-
-@contextmanager
-def killed_after_every_commit() -> Iterator[None]:
-    commit = Table.commit
-
-    def commit_and_die(*arguments: object) -> None:
-        commit(*arguments)
-        raise Killed
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "commit", commit_and_die)
-        yield
-
-
-def restart_until_done(job: Callable):
-    for _ in range(30):
-        try:
-            return job()
-        except Killed:
-            continue
-    raise AssertionError("the job makes no progress")
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_result_survives_stops_and_kills(spark, awkward_dir, tmp_path, name):
     job, sources, sql = JOBS[name]

@@ -80,7 +80,8 @@ def test_upserts_survive_compaction(spark, tmp_path, rule, expected):
     table = UpsertTable(spark, str(tmp_path), rule("key"))
     for n in range(1, 11):
         table.write(spark.sql(f"VALUES (NULL, {n}), ({n}, 0) AS t(key, n)").coalesce(1))
-    assert rows(UpsertTable(spark, str(tmp_path), rule("key")).read()) == [(None, expected), *((n, 0) for n in range(1, 11))]
+    reopened = UpsertTable(spark, str(tmp_path), rule("key"))
+    assert rows(reopened.read()) == [(None, expected), *((n, 0) for n in range(1, 11))]
     assert len(list(tmp_path.iterdir())) == len(table.live_folders()) == 3
 
 

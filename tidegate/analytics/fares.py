@@ -48,7 +48,9 @@ def settlement(current: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("txns"), *(F.sum(_amount(source)).alias(name) for name, source in amounts.items()))
     )
     level = (
-        F.when(F.grouping("parent_org_name") == 1, "day").when(F.grouping("org_name") == 1, "company").otherwise("depot")
+        F.when(F.grouping("parent_org_name") == 1, "day")
+        .when(F.grouping("org_name") == 1, "company")
+        .otherwise("depot")
     )
     totals = depots.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
         level.alias("total_level"),

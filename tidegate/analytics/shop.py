@@ -150,4 +150,5 @@ def browse_groups(actions: DataFrame) -> DataFrame:
     )
     labels = successor_groups(links)
     groups = labels.df.groupBy("label").agg(F.min(item).alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(labels.df, labels.view(groups), ["label"]).select(item.alias("item_id"), "group_id", "group_size")
+    grouped = lookup_join(labels.df, labels.view(groups), ["label"])
+    return grouped.select(item.alias("item_id"), "group_id", "group_size")

@@ -45,7 +45,9 @@ def _loaded_tables(spark: SparkSession, output: str) -> SplitTables:
     return SplitTables(spark, output, ["quarantine", "typed"], SnapshotTable)
 
 
-def load_feed(spark: SparkSession, feed: str, source: Source, output: str, *, on_error: str = "quarantine") -> DataFrame:
+def load_feed(
+    spark: SparkSession, feed: str, source: Source, output: str, *, on_error: str = "quarantine"
+) -> DataFrame:
     """Parse a stored feed, in one pass, into ``<output>/typed`` and ``<output>/quarantine``.
 
     ``feed`` is behavior_topic, named_event_lines, behavior_lines or user_info_lines.
@@ -74,11 +76,11 @@ def repair_quarantined_actions(spark: SparkSession, output: str) -> DataFrame:
     typed, quarantine = tables["typed"], tables["quarantine"]
     repairs = UpsertTable(spark, f"{output}/repairs", newest_wins("seq"))
     repairs.write(ingest.repair_times(quarantine.read(), SHOP_ACTION))
-    repaired = repairs.read()
-    present = typed.read().select("seq").join(repaired, "seq", "semi")
+    repaired = repairs.read().join(quarantine.read(), "seq", "semi")
+    present = typed.read().select("seq").join(repairs.read(), "seq", "semi")
     typed.extend(repaired.join(present, "seq", "anti").select(*typed.read().columns))
-    quarantine.write(quarantine.read().join(repaired, "seq", "anti"))
-    return repaired.select("seq", "user_id", F.col("old_time").alias("old_ts"), F.col("ts").alias("new_ts"))
+    quarantine.write(quarantine.read().join(repairs.read(), "seq", "anti"))
+    return repairs.read().select("seq", "user_id", F.col("old_time").alias("old_ts"), F.col("ts").alias("new_ts"))
 
 
 def quarantine_feeds(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tidegate.operators.callbacks import CoGroupFunction, apply_cogroups
 from tidegate.operators.changes import value_history
 from tidegate.operators.ingest import parse_behaviors, parse_user_infos
 from tidegate.operators.windows import window_labels
+from tidegate.plans.skew import having_keys
 from tidegate.sinks.tables import UpsertTable, newest_wins
 from tidegate.sources.feeds import BEHAVIOR_LINES, USER_INFO_LINES, Source
 from tidegate.streaming.closing import CLOCK_SLACK, publish_by_arrival
@@ -30,7 +31,9 @@ def _info_intake(spark: SparkSession, infos: Source, folder: str, on_error: str,
     return Intake(parsed, folder, "arrival_time", ["user_id", *PROFILE_FIELDS], on_error)
 
 
-def _intakes(spark: SparkSession, behaviors: Source, infos: Source, output: str, on_error: str, run: Run) -> list[Intake]:
+def _intakes(
+    spark: SparkSession, behaviors: Source, infos: Source, output: str, on_error: str, run: Run
+) -> list[Intake]:
     parsed = parse_behaviors(BEHAVIOR_LINES.read_stream(spark, behaviors, run.files_per_batch))
     return [
         Intake(parsed, f"{output}/behaviors", "arrival_time", ["user_id", "behavior"], on_error),
@@ -143,13 +146,14 @@ def keep_profile_history(
         now = intake.progress()
         news = intake.recent(now, lambda batch: batch.batch > history.last_batch)
         if not history.versions:
-            return history.write(value_history(intake.rows(news).df, "user_id", PROFILE_FIELDS), batch=now.batch)
+            history.write(value_history(intake.rows(news).df, "user_id", PROFILE_FIELDS), batch=now.batch)
+            return
         earliest = min((batch.earliest for batch in news if batch.earliest is not None), default=None)
         if earliest is None:
             return
         since = instant(earliest)
         lines = intake.rows(intake.reaching(earliest, now)).df.where(F.col("arrival_time") >= since)
-        known = history.read(lambda versions: versions.join(lines.select("user_id").distinct(), "user_id", "semi"))
+        known = history.read(lambda versions: having_keys(versions, lines, ["user_id"]))
         standing = known.where((F.col("valid_from") < since) & (F.coalesce("valid_to", since) >= since))
         history.write(value_history(lines, "user_id", PROFILE_FIELDS, standing), batch=now.batch)
 

@@ -107,7 +107,9 @@ def parse_user_infos(lines: DataFrame) -> DataFrame:
     return parse_comma_lines(lines, {"user_id": 0, "info_1": 1, "info_3": 3})
 
 
-def _parsed_once(df: DataFrame, raw_columns: Sequence[str], values: Sequence[Column | str], reason: Column) -> DataFrame:
+def _parsed_once(
+    df: DataFrame, raw_columns: Sequence[str], values: Sequence[Column | str], reason: Column
+) -> DataFrame:
     """Emit the typed columns through a generator.
 
     Spark copies a filter into the projections below it, which would parse each line again for every column that

@@ -51,7 +51,7 @@ def scratch_folder(spark: SparkSession, prefix: str = "work") -> str:
 
 
 class Measured:
-    """A DataFrame that is cheap to read again, with a known bound on its ``rows`` and, if known, its ``size`` on disk."""
+    """A DataFrame that is cheap to read again, with a bound on its ``rows`` and, if known, its ``size`` on disk."""
 
     def __init__(self, df: DataFrame, rows: int, size: int | None = None):
         self.df = df

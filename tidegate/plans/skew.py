@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.plans.scratch import Measured
+from tidegate.plans.scratch import Measured, Stored
 from tidegate.session import rows_per_task
 
 JOIN_KINDS = ("inner", "left", "right", "full")
@@ -111,9 +111,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``. Null keys match each other."""
-    wanted, matches, _ = _keyed_apart(wanted.select(*keys).distinct(), keys)
-    return rows.join(wanted, matches, "semi")
+    """The rows whose keys occur in ``wanted``; null keys match. Unless those are many, ``rows`` is not shuffled."""
+    distinct = Stored(wanted.select(*keys).distinct())
+    wanted, matches, _ = _keyed_apart(distinct.df, keys)
+    return rows.join(F.broadcast(wanted) if distinct.is_small else wanted, matches, "semi")
 
 
 def _keyed_apart(other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column, list[str]]:

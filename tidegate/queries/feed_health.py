@@ -16,7 +16,8 @@ _TIMED_FEEDS = (BEHAVIOR_TOPIC, NAMED_EVENT_LINES, TOKEN_LINES, BEHAVIOR_LINES,
 
 
 def _by_feed(tables: dict[Feed, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (df.select(F.lit(feed.name).alias("feed"), "*") for feed, df in tables.items()))
+    named = (df.select(F.lit(feed.name).alias("feed"), "*") for feed, df in tables.items())
+    return reduce(DataFrame.unionByName, named)
 
 
 def json_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ class Feed:
 
     def path(self, data_dir: str) -> str:
         """Where the feed lies in a folder of stored feeds."""
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, source: Source, spread: bool = True) -> DataFrame:
         """The stored feed at ``source`` as a table. A DataFrame is passed through.

@@ -86,7 +86,7 @@ class WindowResults(Table):
         amendments = self.notes().get("amendments")
         if not amendments:
             return published
-        changes = (self.read_versions([version]).withColumn("_version", F.lit(version)) for version in amendments)
+        changes = (self._standing([version]).withColumn("_version", F.lit(version)) for version in amendments)
         layers = reduce(DataFrame.unionByName, changes, published.withColumn("_version", F.lit(0)))
         return newest_wins(*self.notes()["key"])(layers)
 
@@ -96,14 +96,7 @@ class WindowResults(Table):
 
     def read_published(self) -> DataFrame:
         """What the stream itself published, without amendments."""
-        notes = self.notes()
-        remaining = sorted(set(self.versions) - set(notes.get("amendments", [])))
-        parts, valid = [], F.lit(True)
-        for reopened_by, start in reversed(notes.get("reopened", [])):
-            parts.append(self.read_versions(v for v in remaining if v >= reopened_by).where(valid))
-            remaining = [version for version in remaining if version < reopened_by]
-            valid &= Span(BEGINNING, start).holds("window_start")
-        return reduce(DataFrame.unionByName, parts, self.read_versions(remaining).where(valid))
+        return self._standing(sorted(set(self.versions) - set(self.notes().get("amendments", []))))
 
     def amend(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Upsert rows by ``key`` into the published results. The stream must not be running meanwhile."""
@@ -154,6 +147,15 @@ class WindowResults(Table):
             for intake in intakes:
                 intake.forget_before(closed - reach)
 
+    def _standing(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of some writes, except those of windows that a later write published again."""
+        parts, valid = [], F.lit(True)
+        for reopened_by, start in reversed(self.notes().get("reopened", [])):
+            parts.append(self.read_versions(version for version in versions if version >= reopened_by).where(valid))
+            versions = [version for version in versions if version < reopened_by]
+            valid &= Span(BEGINNING, start).holds("window_start")
+        return reduce(DataFrame.unionByName, parts, self.read_versions(versions).where(valid))
+
 
 def _batches_after(intake: Intake, version: int, through: Progress) -> list[Progress]:
     return intake.recent(through, lambda batch: batch.version > version)

@@ -17,6 +17,7 @@ from tidegate.operators.changes import first_deliveries, merge_bitmaps, offset_b
 from tidegate.operators.ingest import ErrorPolicy
 from tidegate.operators.running import sum_before, with_running
 from tidegate.plans.scratch import Measured, Stored, short_lived_storage
+from tidegate.plans.skew import having_keys
 from tidegate.sinks.tables import Notes, SplitTables, UpsertTable, no_rows
 from tidegate.streaming.runs import Consumer, Run, consume
 
@@ -179,8 +180,12 @@ class DeduplicatingIntake(Intake):
         if not self._seen.versions:
             return super()._commit(first_deliveries(batch), batch_id)
         messages = Stored(batch, lowest=F.min(offset_word()))
-        seen = self._seen.read(lambda bitmaps: bitmaps.where(F.col("word") >= F.lit(messages.metrics["lowest"])))
-        super()._commit(first_deliveries(messages.df, seen), batch_id)
+
+        def relevant(bitmaps: DataFrame) -> DataFrame:
+            recent = bitmaps.where(F.col("word") >= F.lit(messages.metrics["lowest"]))
+            return having_keys(recent, messages.df.select("*", offset_word()), ["topic_partition", "word"])
+
+        super()._commit(first_deliveries(messages.df, self._seen.read(relevant)), batch_id)
 
 
 def _greatest(*values: int | None) -> int | None:
