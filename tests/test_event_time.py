@@ -20,7 +20,7 @@ from tidegate.plans.scratch import scratch_folder
 from tidegate.queries.inputs import ACTIONS
 from tidegate.queries.windows import USER_WINDOW_COUNTS_SQL
 from tidegate.sources.feeds import BEHAVIOR_TOPIC
-from tidegate.streaming.closing import WindowResults
+from tidegate.streaming.results import WindowResults
 from tidegate.streaming.runs import Run
 
 RULE = WindowRule("1 minute", "10 seconds", "15 seconds")

@@ -15,7 +15,8 @@ from tidegate.operators.sessions import capped_sessions, gap_sessions
 from tidegate.operators.windows import count_sliding, with_trailing_sum
 from tidegate.plans.ranges import RANGE, Ranges
 from tidegate.plans.scratch import Stored
-from tidegate.plans.skew import JOIN_KINDS, hot_keys, lookup_join, skew_join
+from tidegate.plans.skew import JOIN_KINDS, having_keys, hot_keys, lookup_join, skew_join
+from tidegate.plans.threads import side_by_side
 
 
 def skewed(spark, count, seed, hot="hot", value="value"):
@@ -48,12 +49,41 @@ def test_running_values_equal_those_of_a_plain_window(cramped, keys):
 def test_ranges_divide_a_hot_key_and_keep_its_order(spark):
     df = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key"), "id")
     ranged = Ranges(Stored(df), ["key"], ["id"]).numbered(df)
-    assert ranged.groupBy(RANGE).count().agg(F.max("count")).first()[0] < 30_000 / 3
+    assert ranged.groupBy("key", RANGE).count().agg(F.max("count")).first()[0] < 30_000 / 3
     spans = rows(ranged.where("key = -1").groupBy(RANGE).agg(F.min("id"), F.max("id")))
     bounds = [bound for _, *span in spans for bound in span]
     assert len(spans) > 1 and bounds == sorted(bounds)
 
 
+def test_keys_of_even_size_are_left_undivided(spark):
+    df = spark.range(30_000).withColumn("key", F.col("id") % 500)
+    assert not Ranges(Stored(df), ["key"], ["id"]).divides_any_key
+
+
+def test_rows_are_looked_up_by_null_keys_and_by_times_of_any_age(any_scale):
+    times = ["0001-01-01 00:00:00", "1969-12-31 23:59:59.999999", "2020-03-02 10:00:00", "9999-12-31 23:59:59", None]
+    records = [(key, time) for key in ("", "a", "😀", None) for time in times]
+
+    def table(chosen):
+        df = any_scale.createDataFrame(chosen, "key string, time string")
+        return df.withColumn("time", F.col("time").cast("timestamp"))
+
+    for wanted in (records[1::3], records[:2], []):
+        assert rows(having_keys(table(records), table(wanted), ["key", "time"])) == rows(table(wanted))
+
+
+def test_actions_side_by_side_all_finish_and_keep_the_job_group(spark):
+    context, seen = spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            side_by_side(spark, lambda: 1 / 0, lambda: seen.append(context.getLocalProperty("spark.jobGroup.id")))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert seen == ["nightly"]
+    assert side_by_side(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
+
+
 def test_only_hot_keys_are_listed(cramped):
     df = cramped.createDataFrame([("hot",)] * 40 + [(None,)] * 20 + [("cold",)] * 12, "key string")
     assert rows(hot_keys(df, ["key"])) == [(None, 2), ("hot", 4)]

@@ -69,6 +69,7 @@ def test_usable_json_in_all_its_spellings(spark):
         f' {{ {TIME} , "name" : 7 }}\r\n': "7",
         f'{{"name":true,{TIME}}}': "true",
         f'{{"name":{10**40},{TIME}}}': str(10**40),
+        f'{{"name":"a","deep":{"[" * 2000}{"]" * 2000},"long":{"9" * 2000},{TIME}}}': "a",
         f'{{"name":"first","name":"last",{TIME}}}': "last",
         f'{{"name":"first","name":null,{TIME}}}': None,
         f'{{"Name":"a","inner":{{"name":"b"}},{TIME}}}': None,

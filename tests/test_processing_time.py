@@ -34,6 +34,35 @@ def test_a_window_waits_for_a_small_step_back_and_reopens_for_a_large_one(spark,
     assert after(("10:01:00", "d")) == ([4], [first, corrected])
 
 
+def test_reopening_prints_only_the_results_that_changed(spark, tmp_path):
+    landing, output = Landing(tmp_path / "in"), tmp_path / "out"
+    landing.deliver_lines(("10:00:00", "a"), ("10:03:00", "a,b"), ("10:07:00", "a"))
+    landing.deliver_lines(("10:04:00", "c"))
+    landing.deliver_lines(("10:01:00", "d"), ("10:10:00", "a"))
+    result = tokens.total_tokens(spark, landing.path, str(output), run=Run("idle", files_per_batch=1))
+    assert [total for *_, total in rows(result)] == [2, 3, 1]
+    assert printed_lines(output / "lines") == [
+        total_line("10:00", "10:03", 1),
+        total_line("10:00", "10:03", 2),
+        total_line("10:03", "10:06", 2),
+        total_line("10:03", "10:06", 3),
+        total_line("10:06", "10:09", 1),
+    ]
+
+
+def test_a_retention_frees_old_input_and_quarantines_what_would_need_it(spark, tmp_path):
+    landing, output = Landing(tmp_path / "in"), tmp_path / "out"
+    for seq, (arrival, item) in enumerate([("01:00", "a"), ("10:00", "b"), ("09:00", "c"), ("08:59", "d")], 1):
+        action = {"user_id": "u", "item_id": item, "behavior": "cart", "ts": "2020-03-02T10:00:00Z"}
+        landing.deliver(as_table([(seq, at(arrival), 0, seq, None, json.dumps(action).encode())], TOPIC))
+    run = Run(files_per_batch=1, retention="1 hour")
+    alerts = carts.alert_abandoned_carts(spark, landing.path, str(output), run=run)
+    assert rows(alerts.select("item_id")) == [("a",), ("b",), ("c",)]
+    assert rows(spark.read.parquet(str(output / "accepted")).select("item_id")) == [("b",), ("c",)]
+    [(reason, text)] = rows(spark.read.parquet(str(output / "quarantine")).select("reason", "raw_text"))
+    assert (reason, json.loads(text)["item_id"]) == ("beyond_retention", "d")
+
+
 def test_a_group_waits_for_the_slower_feed(spark, tmp_path):
     behaviors, infos = Landing(tmp_path / "behaviors"), Landing(tmp_path / "infos")
 

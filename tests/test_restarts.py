@@ -22,6 +22,7 @@ from tidegate.queries import shop as shop_queries
 from tidegate.queries import tokens as token_queries
 from tidegate.sources import feeds
 from tidegate.streaming.runs import Run
+from tidegate.streaming.settings import ChangedSettingError
 
 TOPIC, NAMED, TOKENS = [feeds.BEHAVIOR_TOPIC], [feeds.NAMED_EVENT_LINES], [feeds.TOKEN_LINES]
 BOTH, FARES = [feeds.BEHAVIOR_LINES, feeds.USER_INFO_LINES], [feeds.PAY_CARD_FEED]
@@ -89,3 +90,24 @@ def test_more_input_may_follow_a_supposed_end(spark, awkward_dir, tmp_path, name
         landing.deliver(part)
         result = job(spark, landing.path, str(tmp_path / "out"))
     assert_matches_sql(result, sql, awkward_dir)
+
+
+def test_corrections_are_applied_across_a_compaction(spark, awkward_dir, tmp_path):
+    landing = Landing(tmp_path / "in")
+    for part in in_parts(feeds.PAY_CARD_FEED.path(awkward_dir), 9):
+        landing.deliver(part)
+    result = fares.keep_ridership(spark, landing.path, str(tmp_path / "out"), run=Run(files_per_batch=1))
+    assert_matches_sql(result, fare_queries.LINE_RIDERSHIP_SQL, awkward_dir)
+
+
+def test_a_restart_that_does_not_fit_the_stored_state_is_refused(spark, tmp_path):
+    landing, output = Landing(tmp_path / "in"), tmp_path / "out"
+    landing.deliver_lines(("10:00:00", "a"))
+    count = partial(tokens.count_tokens, spark, landing.path, str(output))
+    assert rows(count(size="3 minutes")) == rows(count(size="180 seconds"))
+    with pytest.raises(ChangedSettingError, match="size is 0:01:00"):
+        count(size="1 minute")
+
+    (output / "checkpoint").rename(output / "mislaid")
+    with pytest.raises(ChangedSettingError, match="checkpoint id"):
+        count()

@@ -45,6 +45,11 @@ def test_reading_before_the_first_write_is_an_error(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_column_that_the_folder_names_would_hide_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="rename the column"):
+        Table(spark, str(tmp_path)).write(spark.range(1).toDF("Version"))
+
+
 def test_a_snapshot_is_replaced_or_extended(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.write(spark.range(5))
@@ -83,6 +88,7 @@ def test_upserts_survive_compaction(spark, tmp_path, rule, expected):
     reopened = UpsertTable(spark, str(tmp_path), rule("key"))
     assert rows(reopened.read()) == [(None, expected), *((n, 0) for n in range(1, 11))]
     assert len(list(tmp_path.iterdir())) == len(table.live_folders()) == 3
+    assert rows(reopened.read(previous=True).select("key")) == [(None,), *zip(range(1, 10))]
 
 
 def test_versions_of_an_earlier_run_are_never_removed(spark, tmp_path):

@@ -21,6 +21,7 @@ from tidegate.functions.times import instant, window_index
 from tidegate.operators.running import sum_before, with_running
 from tidegate.operators.windows import aggregate_windows
 from tidegate.plans.scratch import Stored
+from tidegate.plans.threads import side_by_side
 
 _TRAINING_PERCENT = 80
 _RECENCY_STEPS = 10
@@ -113,10 +114,12 @@ def purchase_quality(scored: DataFrame) -> dict[str, float]:
     distinct = Stored(scored.groupBy("score", F.col("cart_cnt").cast("double").alias("carts"), "label").count())
     if not distinct.rows:
         return {"auc": float("nan"), "baseline_auc": float("nan")}
-    return {
-        name: BinaryClassificationEvaluator(rawPredictionCol=ranking, weightCol="count").evaluate(distinct.df)
-        for name, ranking in (("auc", "score"), ("baseline_auc", "carts"))
-    }
+
+    def area(ranking: str) -> float:
+        return BinaryClassificationEvaluator(rawPredictionCol=ranking, weightCol="count").evaluate(distinct.df)
+
+    auc, baseline_auc = side_by_side(scored.sparkSession, lambda: area("score"), lambda: area("carts"))
+    return {"auc": auc, "baseline_auc": baseline_auc}
 
 
 _VOLUME_FEATURES = ["cnt", "closing_cnt", *(f"trailing_{windows}" for windows in _TRAILING_WINDOWS)]

@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.constants import constant
 from tidegate.plans.scratch import Stored
 
 HOURS = 24
 
 Centres = Mapping[int, list[float]]
 
+_PROFILE_TYPE = "array<double>"
 _MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.01
 _SAME_PROFILE = 1e-18
@@ -77,15 +79,11 @@ def _means(profiles: DataFrame, cluster: Column, previous: Column) -> tuple[Cent
     return centres, sum(row.moved for row in totals)
 
 
-def _constant(values: list) -> Column:
-    return F.from_json(F.lit(str(values)), "array<double>")
-
-
 def _nearest(centres: Centres) -> Column:
     """The nearest centre's ``cluster_id``. The user's own squared length is the same for all, so it is left out."""
 
     def remoteness(centre: list[float]) -> Column:
-        values = _constant(centre)
+        values = constant(centre, _PROFILE_TYPE)
         length = F.lit(sum(value * value for value in centre))
         return F.aggregate("shares", length, lambda total, entry: total - 2 * entry["share"] * values[entry["hour"]])
 
@@ -102,8 +100,8 @@ def _dense_profile() -> Column:
 
 
 def _own_centre(centres: Centres) -> Column:
-    choices = (F.when(F.col("cluster_id") == number, _constant(mean)) for number, mean in centres.items())
-    return F.coalesce(*choices, F.lit(None).cast("array<double>"))
+    choices = (F.when(F.col("cluster_id") == number, constant(mean, _PROFILE_TYPE)) for number, mean in centres.items())
+    return F.coalesce(*choices, F.lit(None).cast(_PROFILE_TYPE))
 
 
 def _squared_distance(centres: Centres) -> Column:

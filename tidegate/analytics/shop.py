@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,30 +75,28 @@ def funnel(actions: DataFrame) -> DataFrame:
     A path is bought if one of its carts lies between its first view and its last buy. Its first and last cart
     nearly always settle that. Only the remaining paths are checked against their carts, so none is ever sorted.
     """
-    path = F.struct(F.to_date("event_time").alias("event_date"), "category_id", "user_id", "item_id")
-    steps = Stored(
-        actions.dropna(subset=["user_id", "item_id"])
-        .where(F.col("behavior").isin("view", "cart", "buy"))
-        .select(path.alias("path"), "behavior", F.struct("event_time", "seq").alias("at"))
-    ).df
+    group = ["event_date", "category_id"]
+    path_key = [*group, "user_id", "item_id"]
+    path = F.struct(*path_key).alias("path")
+    steps = _funnel_steps(actions)
 
-    def at(behavior: str) -> Column:
-        return F.when(did(behavior), F.col("at"))
+    def moment_of(behavior: str) -> Column:
+        return F.when(did(behavior), F.col("moment"))
 
     def converts(cart: str) -> Column:
         return F.col(cart).between(F.col("first_view"), F.col("last_buy"))
 
-    paths = steps.groupBy("path").agg(
-        F.min(at("view")).alias("first_view"),
-        F.min(at("cart")).alias("first_cart"),
-        F.max(at("cart")).alias("last_cart"),
-        F.max(at("buy")).alias("last_buy"),
+    paths = steps.groupBy(*path_key).agg(
+        F.min(moment_of("view")).alias("first_view"),
+        F.min(moment_of("cart")).alias("first_cart"),
+        F.max(moment_of("cart")).alias("last_cart"),
+        F.max(moment_of("buy")).alias("last_buy"),
     )
     is_unsettled = (F.col("first_cart") < F.col("first_view")) & (F.col("last_buy") < F.col("last_cart"))
-    unsettled = F.when(is_unsettled, F.struct("path", "first_view", "last_buy")).alias("unsettled")
+    unsettled = F.when(is_unsettled, F.struct(path, "first_view", "last_buy")).alias("unsettled")
     tally = Stored(
         paths.where(F.col("first_view").isNotNull())
-        .groupBy("path.event_date", "path.category_id", unsettled)
+        .groupBy(*group, unsettled)
         .agg(
             F.count("*").alias("viewed"),
             F.count_if(F.col("last_cart") > F.col("first_view")).alias("carted"),
@@ -105,19 +105,31 @@ def funnel(actions: DataFrame) -> DataFrame:
     )
     open_paths = tally.view(tally.df.where(F.col("unsettled").isNotNull()).select("unsettled.*"))
     also_bought = (
-        lookup_join(steps.where(did("cart")), open_paths, ["path"], "inner")
-        .where(converts("at"))
-        .select("path")
+        lookup_join(steps.where(did("cart")).select(path, "moment"), open_paths, ["path"], "inner")
+        .where(converts("moment"))
+        .select("path.*")
         .distinct()
-        .select("path.event_date", "path.category_id", F.lit(1).alias("bought"))
+        .select(*group, F.lit(1).alias("bought"))
     )
     return (
         tally.df.unionByName(also_bought, allowMissingColumns=True)
-        .groupBy("event_date", "category_id")
+        .groupBy(*group)
         .agg(*(F.sum(stage).alias(stage) for stage in ("viewed", "carted", "bought")))
     )
 
 
+def _funnel_steps(actions: DataFrame) -> DataFrame:
+    """The views, carts and buys of known users and items, with their ``event_date`` and ``moment``.
+
+    The moment is one number that sorts by time and then by ``seq``. Spark can take the least of such numbers in a
+    hash aggregate, whereas for a struct it would sort the rows.
+    """
+    steps = actions.dropna(subset=["user_id", "item_id"]).where(F.col("behavior").isin("view", "cart", "buy"))
+    stored = Stored(steps.select("category_id", "user_id", "item_id", "behavior", "event_time", "seq"))
+    moment = F.unix_micros("event_time").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("seq")
+    return stored.df.withColumns({"event_date": F.to_date("event_time"), "moment": moment})
+
+
 def item_moves(actions: DataFrame, size: Duration = ACTIVITY_WINDOW) -> DataFrame:
     """How often, as ``weight``, a user's view of ``source`` was directly followed by one of ``target`` in a window.
 

@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -90,6 +91,22 @@ _HELP = {
     "lateness": "how long a window that has fired still takes corrections",
     "clock_slack": "how long a window waits for a reader's clock that steps back",
     "on_error": "what to do about a bad record",
+    "tolerance": "how far a record may be dated after its arrival and still move the watermark",
+    "how": "the kind of join",
+    "within": "how far apart in time two lines may be and still match",
+    "wait": "how long a cart waits for its purchase",
+    "check_every": "how often waiting carts are decided",
+    "token_size": "the length of a window of tokens",
+    "cogroup_size": "the length of a window of actions and profile lines",
+    "trigger_every": "the time between batches",
+    "table": "the database table to append to",
+    "first_date": "the first date to take, as YYYY-MM-DD",
+    "last_date": "the last date to take, as YYYY-MM-DD",
+    "feed": "the kind of feed that the source holds",
+    "minutes": "window lengths in minutes, each a multiple of the one before",
+    "task": "what to predict",
+    "clusters": "the number of groups",
+    "report": "the report to compute",
 }
 _FOR_PYTHON_ONLY = {"spark", "finished"}
 _CHOICES = {
@@ -124,10 +141,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if name in _FOR_PYTHON_ONLY:
         return
     if name == "run":
-        until_help = "end: publish open windows once the source is read; idle: leave them open; stopped: keep running"
-        command.add_argument("--until", choices=ENDINGS, default=default.until, help=f"{until_help} (default: end)")
-        command.add_argument("--files-per-batch", type=int, help="the most files in one batch (default: all)")
-        command.add_argument("--trigger-every", default=default.trigger_every, help="(default: %(default)s)")
+        _add_run_options(command, default)
         return
     if name == "database":
         credentials = "credentials come from the Spark settings spark.tidegate.jdbc.user and .password"
@@ -147,6 +161,26 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(f"--{name.replace('_', '-')}", **option)
 
 
+def _add_run_options(command: argparse.ArgumentParser, default: Run) -> None:
+    group = command.add_argument_group("how the stream runs")
+    group.add_argument(
+        "--until",
+        choices=ENDINGS,
+        default=default.until,
+        help="end: publish open windows once the source is read; idle: leave them open for the next run; "
+        "stopped: keep running (default: %(default)s)",
+    )
+    group.add_argument("--files-per-batch", type=int, help="the most files in one batch (default: all)")
+    group.add_argument(
+        "--trigger-every",
+        default=default.trigger_every,
+        help="the time between batches of a job that keeps running (default: %(default)s)",
+    )
+    group.add_argument(
+        "--retention", help="in processing time, how much typed input to keep, such as '2 days' (default: all)"
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
@@ -155,7 +189,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidegate").setLevel(logging.INFO)
     spark = build_session(f"tidegate {job.__name__}")
     if "until" in options:
-        options["run"] = Run(options.pop("until"), options.pop("files_per_batch"), options.pop("trigger_every"))
+        options["run"] = Run(**{field.name: options.pop(field.name) for field in fields(Run)})
     if "jdbc_url" in options:
         options["database"] = Database(options.pop("jdbc_url"), session_properties(spark))
     try:

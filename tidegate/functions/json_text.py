@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 _ENVELOPE = "tidegate_envelope"
 _END_MARK = "tidegate_end_of_text"
+_NO_LIMIT = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
     "columnNameOfCorruptRecord": "corrupt",
 }
 

@@ -10,8 +10,8 @@ from tidegate.analytics.shop import carts_left_unbought, did
 from tidegate.functions.durations import Duration
 from tidegate.operators.ingest import parse_shop_actions
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, Source
-from tidegate.streaming.closing import CLOCK_SLACK, publish_by_arrival
 from tidegate.streaming.intake import Intake
+from tidegate.streaming.publishing import CLOCK_SLACK, publish_by_arrival
 from tidegate.streaming.runs import Run
 
 
@@ -31,9 +31,9 @@ def alert_abandoned_carts(
     Carts wait in the job's typed table, so they survive a restart. They are decided ``check_every`` at a time.
     """
     fields = ["user_id", "item_id", "behavior"]
-    topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
+    actions = parse_shop_actions(BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch), fields)
     needed = did("cart") | did("buy")
-    intake = Intake(parse_shop_actions(topic, fields), output, "arrival_time", fields, on_error, needed=needed)
+    intake = Intake(actions, output, "arrival_time", fields, on_error, needed=needed, retention=run.retention)
     operator = partial(carts_left_unbought, wait=wait, size=check_every)
     return publish_by_arrival(
         spark, output, [intake], operator, size=check_every, clock_slack=clock_slack, run=run, reach=wait

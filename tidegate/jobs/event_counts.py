@@ -13,14 +13,18 @@ from tidegate.functions.times import LONG_PATTERN
 from tidegate.operators.ingest import accepted, parse_named_events, parse_shop_actions
 from tidegate.operators.lateness import WindowRule, with_assigned_time
 from tidegate.operators.windows import aggregate_windows, window_labels, with_running_total
+from tidegate.plans.threads import side_by_side
 from tidegate.sinks.tables import UpsertTable, newest_wins
 from tidegate.sinks.text import TextLog
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES, Source
-from tidegate.streaming.closing import Closing, Due, publish_by_event_time, publish_windows
+from tidegate.streaming.closing import ClosingRule
 from tidegate.streaming.firings import FiringLog
 from tidegate.streaming.intake import DeduplicatingIntake, Intake, run_intakes
 from tidegate.streaming.periodic import keep_periodic_counts
+from tidegate.streaming.publishing import publish_by_event_time, publish_windows
+from tidegate.streaming.results import ClosedWindows
 from tidegate.streaming.runs import Run
+from tidegate.streaming.settings import pin_durations
 
 DELAY = "10 seconds"
 EVENT_WINDOW = "1 minute"
@@ -115,6 +119,7 @@ def count_names(
     A count and each of its corrections are printed to ``<output>/lines`` as ``(window_start,window_end,name,cnt)``.
     The table ``<output>/counts`` holds the latest count of every name and window.
     """
+    pin_durations(spark, output, size=size, delay=delay, lateness=lateness)
     stream = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_named_events(stream, ["name"]), output, "event_time", ["name"], on_error)
     firings = FiringLog(spark, f"{output}/firings")
@@ -124,10 +129,12 @@ def count_names(
     def labelled(rows: DataFrame) -> DataFrame:
         return rows.select(*window_labels(size), "name", "cnt")
 
+    def latest_counts(fired: DataFrame) -> DataFrame:
+        return fired.groupBy("name", "window_start").agg(F.max("cnt").alias("cnt"))
+
     def publish(input_is_over: bool) -> None:
         firings.advance(intake, WindowRule(size, delay, lateness), ["name"], input_is_over)
-        lines.follow(firings, labelled)
-        counts.follow(firings, lambda fired: fired.groupBy("name", "window_start").agg(F.max("cnt").alias("cnt")))
+        side_by_side(spark, lambda: lines.follow(firings, labelled), lambda: counts.follow(firings, latest_counts))
 
     run_intakes(run, [intake], publish)
     return labelled(counts.read())
@@ -151,16 +158,16 @@ def count_names_cumulatively(
     lines = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_named_events(lines, ["name"]), output, "event_time", ["name"], on_error)
 
-    def count(due: Due) -> DataFrame:
-        counts = aggregate_windows(with_assigned_time(*due.rows), ["name"], size, time="assigned_time")
-        totals = with_running_total(counts.drop("window_end"), ["name"], due.records_before)
+    def count(closed: ClosedWindows) -> DataFrame:
+        counts = aggregate_windows(with_assigned_time(*closed.rows), ["name"], size, time="assigned_time")
+        totals = with_running_total(counts.drop("window_end"), ["name"], closed.records_before)
         return totals.select("window_start", "name", F.col("running_total").alias("cnt"))
 
     def labelled(totals: DataFrame) -> DataFrame:
         name = F.concat(F.lit("("), F.coalesce("name", F.lit("null")), F.lit(")"))
         return totals.select(*window_labels(size, LONG_PATTERN), name.alias("name"), "cnt")
 
-    return publish_windows(spark, output, [intake], Closing(size, delay), count, run, labelled)
+    return publish_windows(spark, output, [intake], ClosingRule(size, delay), count, run, labelled)
 
 
 def count_distinct_deliveries(

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.text import decode_utf8
 from tidegate.operators import ingest
 from tidegate.operators.ingest import SHOP_ACTION, ErrorPolicy, accepted, rejected
+from tidegate.plans.threads import side_by_side
 from tidegate.sinks.tables import PartitionedTable, SnapshotTable, SplitTables, UpsertTable, newest_wins
 from tidegate.sinks.text import TextExport
 from tidegate.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC, NAMED_EVENT_LINES, USER_INFO_LINES, Feed, Source
@@ -104,10 +103,9 @@ def load_feeds_strictly(spark: SparkSession, data_dir: str, output: str) -> Data
         raw = typed.feed.read(spark, typed.feed.path(data_dir))
         return _load_until_bad(typed, raw, SnapshotTable(spark, f"{output}/{typed.feed.name}"))
 
-    with ThreadPoolExecutor(len(TYPED_FEEDS)) as pool:
-        loads = [pool.submit(inheritable_thread_target(spark)(load), typed) for typed in TYPED_FEEDS.values()]
+    outcomes = side_by_side(spark, *(partial(load, typed) for typed in TYPED_FEEDS.values()))
     report = SnapshotTable(spark, f"{output}/report")
-    report.write(reduce(DataFrame.unionByName, (loaded.result() for loaded in loads)))
+    report.write(reduce(DataFrame.unionByName, outcomes))
     return report.read()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from tidegate.operators.ingest import accepted, parse_named_events, parse_shop_a
 from tidegate.operators.lateness import DROPPED, STATUSES, WindowRule, with_status
 from tidegate.operators.windows import aggregate_windows
 from tidegate.plans.scratch import Stored
+from tidegate.plans.threads import side_by_side
 from tidegate.sinks.tables import SplitTables, Table, UpsertTable, values_add_up
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES, Source
-from tidegate.streaming.closing import WindowResults
 from tidegate.streaming.intake import Intake, run_intakes
+from tidegate.streaming.results import WindowResults
 from tidegate.streaming.runs import Run
+from tidegate.streaming.settings import pin_durations
 
 
 def route_late_events(
@@ -64,6 +66,7 @@ def count_events_guarded(
     A record dated more than ``tolerance`` after its arrival does not move the watermark and goes to
     ``<output>/ahead``. ``<output>/counts`` holds each window's kept, dropped and future-dated records.
     """
+    pin_durations(spark, output, size=size)
     is_ahead = F.col("event_time") > plus("arrival_time", tolerance)
     lines = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     columns = ["arrival_time", "name", "behavior"]
@@ -74,12 +77,14 @@ def count_events_guarded(
     outcomes = {"cnt": ~is_ahead & ~is_dropped, "dropped": ~is_ahead & is_dropped, "ahead": is_ahead}
 
     def publish(input_is_over: bool) -> None:
-        for progress, events in intake.drain(counts.last_batch):
-            if progress.batch > ahead.last_batch:
-                ahead.write(events.where(is_ahead), batch=progress.batch)
+        for progress, events in intake.drain(min(counts.last_batch, ahead.last_batch)):
             classified = with_status(events, WindowRule(size, delay), progress.clock_before, trusted=~is_ahead)
             tallies = (F.count_if(applies).alias(name) for name, applies in outcomes.items())
-            counts.write(classified.groupBy("window_start").agg(*tallies), batch=progress.batch)
+            side_by_side(
+                spark,
+                partial(counts.write_batch, classified.groupBy("window_start").agg(*tallies), progress.batch),
+                partial(ahead.write_batch, events.df.where(is_ahead), progress.batch),
+            )
 
     run_intakes(run, [intake], publish)
     return counts.read()
@@ -94,9 +99,10 @@ def reconcile_user_activity(
     differ from what the job itself published, so a rerun gives the same report and leaves the same table.
     """
     results = WindowResults(spark, f"{output}/results")
+    live = results.read_published().select("user_id", F.col("window_start").alias("event_time"), "cnt")
+    pin_durations(spark, output, size=size)
     actions = accepted(parse_shop_actions(BEHAVIOR_TOPIC.read(spark, source), ["user_id"]))
     recounted = actions.where(results.published().holds("event_time")).select("user_id", "event_time")
-    live = results.read_published().select("user_id", F.col("window_start").alias("event_time"), "cnt")
     counts = F.zeroifnull(F.sum("cnt")).alias("live_cnt"), F.count_if(F.col("cnt").isNull()).alias("full_cnt")
     compared = aggregate_windows(recounted.unionByName(live, allowMissingColumns=True), ["user_id"], size, *counts)
     dropped = (F.col("full_cnt") - F.col("live_cnt")).alias("dropped_cnt")

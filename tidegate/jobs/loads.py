@@ -11,11 +11,14 @@ from tidegate.analytics.shop import ACTIVITY_WINDOW
 from tidegate.functions.durations import Duration
 from tidegate.functions.times import plus, window_start
 from tidegate.operators.ingest import ErrorPolicy, accepted, parse_shop_actions, rejected
-from tidegate.plans.scratch import Stored
-from tidegate.sinks.tables import PartitionedTable, SnapshotTable
+from tidegate.plans.scratch import Stored, short_lived_storage
+from tidegate.plans.threads import side_by_side
+from tidegate.sinks.tables import PartitionedTable, SnapshotTable, no_rows
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, Source
+from tidegate.streaming.settings import pin_durations
 
 
+@short_lived_storage()
 def backfill_user_activity(
     spark: SparkSession,
     source: Source,
@@ -31,16 +34,19 @@ def backfill_user_activity(
     The dates from ``first_date`` to ``last_date`` are replaced, and all others stay as they are.
     """
     tally = _tally(BEHAVIOR_TOPIC.read(spark, source), size, on_error)
-    SnapshotTable(spark, f"{output}/quarantine").write(rejected(tally))
-    table = PartitionedTable(spark, f"{output}/counts", "event_date")
-    counts = accepted(tally).where(F.col("event_date").between(_day(first_date), _day(last_date)))
-    table.write(
-        counts.select("event_date", "user_id", "window_start", plus("window_start", size).alias("window_end"), "cnt"),
-        clear=[day for day in table.partitions() if first_date <= date.fromisoformat(day) <= last_date],
+    counts = (
+        accepted(tally)
+        .where(F.col("event_date").between(_day(first_date), _day(last_date)))
+        .select("event_date", "user_id", "window_start", plus("window_start", size).alias("window_end"), "cnt")
     )
+    table = PartitionedTable(spark, f"{output}/counts", "event_date")
+    quarantine = SnapshotTable(spark, f"{output}/quarantine")
+    replaced = [day for day in table.partitions() if first_date <= date.fromisoformat(day) <= last_date]
+    side_by_side(spark, lambda: table.write(counts, clear=replaced), lambda: quarantine.write(rejected(tally)))
     return table.read()
 
 
+@short_lived_storage()
 def load_user_activity(
     spark: SparkSession,
     source: Source,
@@ -59,39 +65,42 @@ def load_user_activity(
     applied = table.notes().get("loads", [])
     topic = BEHAVIOR_TOPIC.read(spark, source).withColumn("load", F.to_date("arrival_time"))
     tally = _tally(topic.where(_outside(applied) & (F.col("load") <= _day(last_date))), size, on_error, "load")
-    bad = tally.where(F.col("reason").isNotNull()).select("load", "seq", "reason", "raw_text")
-    added = accepted(tally).select(
-        "event_date",
-        "user_id",
-        "window_start",
-        "cnt",
-        F.col("load").alias("first_load"),
-        F.col("load").alias("last_load"),
-        F.lit(1).cast("long").alias("loads"),
-    )
+    pin_durations(spark, output, size=size)
+    # One row per day of the backlog, with the event dates that it touches.
     pending = sorted(tally.groupBy("load").agg(F.collect_set("event_date")).collect())
+
     quarantine = PartitionedTable(spark, f"{output}/quarantine", "load")
     screened = [*applied, *(load.isoformat() for load, _ in pending)]
     if screened != quarantine.notes().get("loads"):
-        quarantine.write(bad, loads=screened)
+        quarantine.write(tally.dropna(subset="reason").select("load", "seq", "reason", "raw_text"), loads=screened)
+
+    added = _as_single_loads(accepted(tally))
     for load, event_dates in pending:
         rows = added.where(F.col("first_load") == _day(load))
+        merged = _merge_loads(rows.unionByName(table.read(event_dates))) if table.versions else rows
         applied = [*applied, load.isoformat()]
-        table.write(_merge_loads(rows.unionByName(table.read(event_dates))) if table.versions else rows, loads=applied)
-    return (table.read() if table.versions else added).drop("event_date")
+        table.write(merged, rebalance=False, loads=applied)
+    return (table.read() if table.versions else no_rows(spark, added.schema)).drop("event_date")
 
 
-def _tally(topic: DataFrame, size: Duration, on_error: str, *keys: str) -> DataFrame:
+def _tally(topic: DataFrame, size: Duration, on_error: str, *partition_by: str) -> DataFrame:
     """Parse the topic once into counts per user and window, in which each bad record keeps a row of its own."""
     policy = ErrorPolicy(on_error)
     bad_seq = F.when(F.col("reason").isNotNull(), F.col("seq")).alias("seq")
-    start = window_start("event_time", size).alias("window_start")
-    groups = parse_shop_actions(topic, ["user_id"]).groupBy(*keys, "user_id", start, bad_seq, "reason", "raw_text")
-    tally = Stored(groups.agg(F.count("*").alias("cnt")), **policy.metrics())
+    group = [*partition_by, "user_id", window_start("event_time", size).alias("window_start")]
+    counts = parse_shop_actions(topic, ["user_id"]).groupBy(*group, bad_seq, "reason", "raw_text").count()
+    tally = Stored(counts.withColumnRenamed("count", "cnt"), partition_by, **policy.metrics())
     policy.enforce(tally.metrics)
     return tally.df.withColumn("event_date", F.to_date("window_start"))
 
 
+def _as_single_loads(counts: DataFrame) -> DataFrame:
+    """Counts per load in the columns of the stored table, each as if its load were the only one."""
+    load, one = F.col("load"), F.lit(1).cast("long")
+    history = load.alias("first_load"), load.alias("last_load"), one.alias("loads")
+    return counts.select("event_date", "user_id", "window_start", "cnt", *history)
+
+
 def _merge_loads(rows: DataFrame) -> DataFrame:
     return rows.groupBy("event_date", "user_id", "window_start").agg(
         F.sum("cnt").alias("cnt"),

@@ -15,6 +15,7 @@ from tidegate.analytics.segments import cluster_profiles, hourly_profiles
 from tidegate.analytics.shop import ACTIVITY_WINDOW
 from tidegate.functions.durations import Duration, interval_text
 from tidegate.operators.ingest import accepted, parse_shop_actions
+from tidegate.plans.threads import side_by_side
 from tidegate.sinks.tables import SnapshotTable
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, Source
 
@@ -72,9 +73,13 @@ def train_model(
     steps = TASKS[task]
     examples = predictions.hold_out_latest(_examples(spark, steps, source, size))
     model = steps.fit(examples.where(~F.col("is_test")))
-    SnapshotTable(spark, f"{output}/model").write(model.as_table(spark), task=task, size=interval_text(size))
     predicted = steps.predict(examples, model)
-    quality = steps.quality(predicted.where("is_test"))
+    saved = SnapshotTable(spark, f"{output}/model")
+    quality, _ = side_by_side(
+        spark,
+        lambda: steps.quality(predicted.where("is_test")),
+        lambda: saved.write(model.as_table(spark), task=task, size=interval_text(size)),
+    )
     _log.info("quality of the %s model on held-out rows: %s", task, quality)
     figures = (F.lit(value).cast("double").alias(name) for name, value in quality.items())
     SnapshotTable(spark, f"{output}/quality").write(spark.range(1, numPartitions=1).select(*figures))

@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.analytics.profiles import PROFILE_FIELDS, PROFILE_WINDOW, pairs_in_window, pairs_nearby, user_groups
-from tidegate.functions.durations import Duration
+from tidegate.functions.durations import Duration, micros
 from tidegate.functions.times import instant
 from tidegate.operators.callbacks import CoGroupFunction, apply_cogroups
 from tidegate.operators.changes import value_history
@@ -21,22 +21,23 @@ from tidegate.operators.windows import window_labels
 from tidegate.plans.skew import having_keys
 from tidegate.sinks.tables import UpsertTable, newest_wins
 from tidegate.sources.feeds import BEHAVIOR_LINES, USER_INFO_LINES, Source
-from tidegate.streaming.closing import CLOCK_SLACK, publish_by_arrival
 from tidegate.streaming.intake import Intake, run_intakes
+from tidegate.streaming.publishing import CLOCK_SLACK, publish_by_arrival
 from tidegate.streaming.runs import Run
 
 
 def _info_intake(spark: SparkSession, infos: Source, folder: str, on_error: str, run: Run) -> Intake:
     parsed = parse_user_infos(USER_INFO_LINES.read_stream(spark, infos, run.files_per_batch))
-    return Intake(parsed, folder, "arrival_time", ["user_id", *PROFILE_FIELDS], on_error)
+    return Intake(parsed, folder, "arrival_time", ["user_id", *PROFILE_FIELDS], on_error, retention=run.retention)
 
 
 def _intakes(
     spark: SparkSession, behaviors: Source, infos: Source, output: str, on_error: str, run: Run
 ) -> list[Intake]:
     parsed = parse_behaviors(BEHAVIOR_LINES.read_stream(spark, behaviors, run.files_per_batch))
+    columns = ["user_id", "behavior"]
     return [
-        Intake(parsed, f"{output}/behaviors", "arrival_time", ["user_id", "behavior"], on_error),
+        Intake(parsed, f"{output}/behaviors", "arrival_time", columns, on_error, retention=run.retention),
         _info_intake(spark, infos, f"{output}/infos", on_error, run),
     ]
 
@@ -144,18 +145,22 @@ def keep_profile_history(
 
     def publish(input_is_over: bool) -> None:
         now = intake.progress()
-        news = intake.recent(now, lambda batch: batch.batch > history.last_batch)
         if not history.versions:
-            history.write(value_history(intake.rows(news).df, "user_id", PROFILE_FIELDS), batch=now.batch)
+            lines, standing = intake.rows(intake.batches_after(0, now)).df, None
+        elif (earliest := intake.earliest_since(history.notes()["seen"], now)) is not None:
+            lines = intake.rows(intake.batches_from(earliest, now)).df.where(F.col("arrival_time") >= instant(earliest))
+            standing = _versions_just_before(history, lines, instant(earliest))
+        else:
             return
-        earliest = min((batch.earliest for batch in news if batch.earliest is not None), default=None)
-        if earliest is None:
-            return
-        since = instant(earliest)
-        lines = intake.rows(intake.reaching(earliest, now)).df.where(F.col("arrival_time") >= since)
-        known = history.read(lambda versions: having_keys(versions, lines, ["user_id"]))
-        standing = known.where((F.col("valid_from") < since) & (F.coalesce("valid_to", since) >= since))
-        history.write(value_history(lines, "user_id", PROFILE_FIELDS, standing), batch=now.batch)
+        history.write(value_history(lines, "user_id", PROFILE_FIELDS, standing), seen=now.version)
+        if run.retention is not None and now.clock is not None:
+            intake.forget_before(now.clock - micros(run.retention))
 
     run_intakes(run, [intake], publish)
     return history.read()
+
+
+def _versions_just_before(history: UpsertTable, lines: DataFrame, moment: Column) -> DataFrame:
+    """For each user in ``lines``, the version that was in force just before ``moment``."""
+    known = history.read(lambda versions: having_keys(versions, lines, ["user_id"]))
+    return known.where((F.col("valid_from") < moment) & (F.coalesce("valid_to", moment) >= moment))

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration
 from tidegate.functions.text import comma_fields
+from tidegate.functions.times import window_start
 from tidegate.operators.ingest import explode_tokens, never_bad
 from tidegate.operators.windows import aggregate_windows, window_labels
 from tidegate.sinks.tables import UpsertTable, values_add_up
 from tidegate.sources.feeds import TOKEN_LINES, Source
-from tidegate.streaming.closing import CLOCK_SLACK, publish_by_arrival
 from tidegate.streaming.intake import Intake
+from tidegate.streaming.publishing import CLOCK_SLACK, publish_by_arrival
 from tidegate.streaming.runs import Consumer, Run, consume
+from tidegate.streaming.settings import pin_durations
 
 TOKEN_WINDOW = "3 minutes"
 
@@ -56,7 +58,7 @@ def total_tokens(
     return publish_by_arrival(
         spark,
         output,
-        [Intake(never_bad(counted), output, "arrival_time", ["tokens"])],
+        [Intake(counted, output, "arrival_time", ["tokens"], combine=lambda batch: _subtotals(batch, size))],
         lambda lines: token_totals(lines, size),
         size=size,
         clock_slack=clock_slack,
@@ -65,17 +67,24 @@ def total_tokens(
     )
 
 
+def _subtotals(counted: DataFrame, size: Duration) -> DataFrame:
+    """A batch reduced to one row per window, which stands for all of its lines there. Their order does not matter."""
+    windows = counted.groupBy(window_start("arrival_time", size))
+    subtotals = windows.agg(F.max("arrival_time").alias("arrival_time"), F.sum("tokens").alias("tokens"))
+    return never_bad(subtotals.withColumn("seq", F.lit(None).cast("long")))
+
+
 def count_tokens(
     spark: SparkSession, source: Source, output: str, *, size: Duration = TOKEN_WINDOW, run: Run = Run()
 ) -> DataFrame:
     """Count each token per window. Every batch adds its counts to the table ``<output>/counts``."""
+    pin_durations(spark, output, size=size)
     tokens = explode_tokens(TOKEN_LINES.read_stream(spark, source, run.files_per_batch)).select("arrival_time", "token")
     counts = UpsertTable(spark, f"{output}/counts", values_add_up("window_start", "token"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > counts.last_batch:
-            added = aggregate_windows(batch, ["token"], size, time="arrival_time")
-            counts.write(added.select("window_start", "token", "cnt"), batch=batch_id)
+        added = aggregate_windows(batch, ["token"], size, time="arrival_time")
+        counts.write_batch(added.select("window_start", "token", "cnt"), batch_id)
 
-    consume(run, Consumer(tokens, f"{output}/checkpoint", add))
+    consume(run, Consumer(tokens, output, add))
     return counts.read()

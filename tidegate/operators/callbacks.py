@@ -2,7 +2,7 @@
 
 Use these for logic that column expressions cannot state. Spark partitions, shuffles and sorts the rows, and they
 cross to Python in Arrow batches. A function receives rows as named tuples and returns tuples in the order of the
-schema it declares. For windows on a stream, apply the same operators through ``streaming.closing``.
+schema it declares. For windows on a stream, apply the same operators through ``streaming.publishing``.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.operators.running import last_before, next_value, sum_before, with_running
+from tidegate.plans.scratch import Stored
 
 
 def current_rows(df: DataFrame, key: str, modified: str) -> DataFrame:
@@ -33,8 +34,9 @@ def value_history(changes: DataFrame, key: str, values: Sequence[str], standing:
         earlier = standing.select(key, *values, "valid_from", F.col("version_no").alias("_versions"))
         rows = rows.unionByName(earlier, allowMissingColumns=True)
     order = ["valid_from", "seq"]
-    compared = with_running(rows, [key], order, _previous=last_before(F.struct(*values)))
-    openings = compared.where(~F.struct(*values).eqNullSafe(F.col("_previous"))).drop("_previous")
+    timeline = Stored(rows)
+    compared = with_running(timeline, [key], order, _previous=last_before(F.struct(*values)))
+    openings = timeline.derive(compared.where(~F.struct(*values).eqNullSafe(F.col("_previous"))).drop("_previous"))
     numbered = with_running(openings, [key], order, _earlier=sum_before("_versions"), valid_to=next_value("valid_from"))
     version_no = (F.col("_earlier") + F.col("_versions")).alias("version_no")
     return numbered.select(key, version_no, *values, "valid_from", "valid_to")

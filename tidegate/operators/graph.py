@@ -1,76 +1,80 @@
-"""Iterative computations on graphs. Each pass is written to the shared folder, which keeps the lineage short."""
+"""Iterative computations on graphs. Their state is written to the shared folder, which keeps the lineage short."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.plans.scratch import Measured, Stored
 from tidegate.plans.skew import SALT, hot_keys, lookup_join, to_every_slice, to_one_slice
-from tidegate.session import rows_per_task
 
-_FEWEST_LINKS_PER_TASK = 25_000
+_PASSES_PER_WRITE = 5
+
+# The id of an extra node that holds whatever is to be spread evenly: the undamped rest, and the scores of the sinks.
+_POOL = -1
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank as (``node``, ``score``), from distinct (``source``, ``target``, ``weight``) rows.
 
-    Every node must occur as a target; a row with a null source adds a node without adding an edge. A node without
-    outgoing edges passes its score equally to all nodes, so the scores always sum to 1.
+    Every node must occur as a target; a row with a null source adds a node without adding an edge. A sink, which is
+    a node without outgoing edges, passes its score equally to all nodes, so the scores always sum to 1.
 
-    The links are partitioned once and only the scores move. Scores that are measured to be small are broadcast to
-    links that lie by target. Others are shuffled to links that lie by source, with hot sources salted.
+    The links are partitioned by source once, with hot sources salted, and only the scores move in each pass.
     """
-    nodes, links = _weighted_links(Stored(edges))
-    spark = edges.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, links.rows // _FEWEST_LINKS_PER_TASK + 1)
-    tasks = max(busy_cores, math.ceil(links.rows / rows_per_task(spark)))
-    if nodes.is_small:
-        placed = links.df.repartition(tasks, "target").persist()
-
-        def with_scores(scores: DataFrame) -> DataFrame:
-            return placed.join(F.broadcast(scores), "node")
-
-    else:
-        hot = hot_keys(links, ["node"])
-        placed = to_one_slice(links.df, hot, ["node"]).repartition(tasks, "node", *SALT).persist()
-
-        def with_scores(scores: DataFrame) -> DataFrame:
-            return placed.join(to_every_slice(scores, hot, ["node"]).hint("shuffle_hash"), ["node", *SALT])
+    graph = Stored(edges)
+    nodes = _numbered_nodes(graph.df)
+    links = Stored(_links(graph.df, nodes, damping))
+    hot = hot_keys(links, ["id"])
+    meeting = ["id"] if hot is None else ["id", *SALT]
+    placed = to_one_slice(links.df, hot, ["id"]).select(*meeting, "target", "share").repartition(*meeting).persist()
 
     even_share = 1 / max(nodes.rows, 1)
-    received, base, stranded = nodes.df.withColumn("received", F.lit(0.0)), even_share, 0.0
-    passes: list[Stored] = []
+    in_pool = 1 - damping + damping * nodes.metrics["sinks"] * even_share
+    ids = nodes.df.select("id").union(edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1))
+    scores = ids.withColumn("score", F.when(F.col("id") == _POOL, in_pool).otherwise(even_share))
+    received = F.sum(F.col("score") * F.col("share")) + F.when(F.col("target") == _POOL, 1 - damping).otherwise(0)
+    written: list[Stored] = []
     try:
-        for _ in range(iterations):
-            scores = received.select("node", (base + damping * F.col("received")).alias("score"))
-            # What the sinks hold goes to all nodes alike, so it is carried as a number and not as rows.
-            base = (1 - damping + damping * (base * nodes.metrics["sinks"] + damping * stranded)) * even_share
-            totals = with_scores(scores).groupBy("target").agg(
-                F.sum(F.col("score") * F.col("share")).alias("received"), F.bool_or("to_sink").alias("is_sink")
-            )
-            passes.append(Stored(totals, stranded=F.sum(F.when(F.col("is_sink"), F.col("received")))))
-            received, stranded = passes[-1].df.withColumnRenamed("target", "node"), passes[-1].metrics["stranded"] or 0
-            if len(passes) > 1:
-                passes.pop(0).release()
+        # The planner can rely on how a cached table is partitioned only once it has been computed.
+        placed.count()
+        for passes_left in reversed(range(iterations)):
+            salted = to_every_slice(scores, hot, ["id"]).hint("shuffle_hash")
+            scores = placed.join(salted, meeting).groupBy("target").agg(received).toDF("id", "score")
+            if passes_left % _PASSES_PER_WRITE == 0:
+                written.append(Stored(scores))
+                scores = written[-1].df
     finally:
         placed.unpersist()
-    return received.select("node", (base + damping * F.col("received")).alias("score"))
-
-
-def _weighted_links(edges: Measured) -> tuple[Stored, Measured]:
-    """The nodes, and the links with their ``share`` of the source. An empty link to itself keeps each node in play."""
-    real = edges.df.where(F.col("source").isNotNull()).withColumnRenamed("source", "node")
-    is_sink = F.col("outgoing").isNull()
-    mentions = real.unionByName(edges.df.select(F.col("target").alias("node")), allowMissingColumns=True)
-    nodes = Stored(mentions.groupBy("node").agg(F.sum("weight").alias("outgoing")), sinks=F.count_if(is_sink))
-    shares = lookup_join(real, nodes, ["node"]).select(
-        "node", "target", (F.col("weight") / F.col("outgoing")).alias("share"), F.lit(False).alias("to_sink")
+    for table in (graph, links, *written[:-1]):
+        table.release()
+    return nodes.df.join(scores, "id").select("node", "score")
+
+
+def _numbered_nodes(edges: DataFrame) -> Stored:
+    """Each ``node`` with the ``outgoing`` weight of its edges and a numeric ``id``, which is cheaper to join on."""
+    sources = edges.dropna(subset="source").select(F.col("source").alias("node"), "weight")
+    mentions = sources.unionByName(edges.select(F.col("target").alias("node")), allowMissingColumns=True)
+    nodes = mentions.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    return Stored(nodes.withColumn("id", F.monotonically_increasing_id()), sinks=F.count_if(F.isnull("outgoing")))
+
+
+def _links(edges: DataFrame, nodes: Measured, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node ``id`` passes to each ``target`` in one pass, the pool included."""
+    is_sink = F.isnull("outgoing").alias("to_sink")
+    sources = nodes.view(nodes.df.select(F.col("node").alias("source"), "id", "outgoing"))
+    targets = nodes.view(nodes.df.select("node", F.col("id").alias("target"), is_sink))
+    real = edges.dropna(subset="source").withColumnRenamed("target", "node")
+    along_edges = lookup_join(lookup_join(real, sources, ["source"]), targets, ["node"]).select(
+        "id", "target", "to_sink", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    loops = nodes.df.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), is_sink.alias("to_sink"))
-    return nodes, Measured(shares.unionByName(loops), edges.rows + nodes.rows)
+    from_pool = targets.df.select(F.lit(_POOL), "target", "to_sink", F.lit(1 / max(nodes.rows, 1)))
+
+    # What reaches a sink is spread in the next pass, so it is credited to the pool as well.
+    credited = F.when(F.col("to_sink"), damping * F.col("share")).when(F.col("id") == _POOL, 0.0)
+    ends = F.array(F.struct("target", "share"), F.struct(F.lit(_POOL).alias("target"), credited.alias("share")))
+    shares = along_edges.union(from_pool).select("id", F.inline(ends)).dropna(subset="share")
+    return shares.groupBy("id", "target").agg(F.sum("share").alias("share"))
 
 
 def successor_groups(links: DataFrame) -> Measured:
@@ -80,18 +84,11 @@ def successor_groups(links: DataFrame) -> Measured:
     its component's only cycle. Each pass doubles how far a node has looked ahead and keeps the lowest node on the
     way, so a chain of length n takes about log2(n) passes. The label is the lowest node of the cycle.
     """
-    paths = Stored(
-        links.select("node", F.col("successor").alias("ahead"), F.col("node").alias("lowest")).withColumn(
-            "label", F.lit(None).cast(links.schema["node"].dataType)
-        )
-    )
+    no_label = F.lit(None).cast(links.schema["node"].dataType).alias("label")
+    paths = Stored(links.select("node", F.col("successor").alias("ahead"), F.col("node").alias("lowest"), no_label))
+    moved = (F.col("lowest_ahead") < F.col("lowest")) | ~F.col("label").eqNullSafe(F.col("lowest_ahead"))
     while True:
-        onward = paths.view(
-            paths.df.select(
-                F.col("node").alias("ahead"), F.col("ahead").alias("further"), F.col("lowest").alias("lowest_ahead")
-            )
-        )
-        moved = (F.col("lowest_ahead") < F.col("lowest")) | ~F.col("label").eqNullSafe(F.col("lowest_ahead"))
+        onward = paths.view(paths.df.select("node", "ahead", "lowest").toDF("ahead", "further", "lowest_ahead"))
         extended = lookup_join(paths.df, onward, ["ahead"], "inner").select(
             "node",
             F.col("further").alias("ahead"),

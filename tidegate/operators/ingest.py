@@ -159,9 +159,10 @@ class ErrorPolicy:
             raise ValueError(f"on_error must be one of {ERROR_POLICIES}, got {on_error!r}")
         self._fails = on_error == "fail"
 
-    @staticmethod
-    def metrics() -> dict[str, Column]:
-        """Aggregates over a parser's output that find its first bad record."""
+    def metrics(self) -> dict[str, Column]:
+        """Aggregates over a parser's output that find its first bad record, if the policy needs to know it."""
+        if not self._fails:
+            return {}
         bad_seq = F.when(F.col("reason").isNotNull(), F.col("seq"))
         return {"first_bad_seq": F.min(bad_seq), "first_bad_reason": F.min_by("reason", bad_seq)}
 

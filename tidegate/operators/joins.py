@@ -33,6 +33,9 @@ def cogroup_windows(
 
     both = packed(left, "left").unionByName(packed(right, "right"), allowMissingColumns=True)
     tallies = both.groupBy(*keys, window_key(both, time, size), "left", "right").agg(F.count("*").alias("copies"))
+    if not both.isStreaming:
+        # The tallies are distinct already, so collecting them before the shuffle would only make them costlier to move.
+        tallies = tallies.repartition(*keys, "window")
     groups = tallies.groupBy(*keys, "window").agg(contents("left"), contents("right"))
     return groups.select(*keys, *window_bounds(both, size), "left", "right")
 

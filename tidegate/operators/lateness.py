@@ -4,24 +4,31 @@ A record's watermark is the greatest ``event_time`` among the records with a low
 record is *on time* while that is before its window's end, *late* until it passes the end by the allowed lateness,
 and *dropped* from then on. Unlike Spark's own watermark, which moves once per micro-batch, this gives the same
 answer however the records are batched.
+
+A record's status does not need its watermark, which would take a sort of the whole feed. It is enough to know the
+*closer* of its window: the first record that lies far enough past the window's end. Whatever comes after the
+closer is late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration, micros, window_micros
-from tidegate.functions.times import floor_div, minus, window_index, window_start
-from tidegate.operators.running import max_before, min_before, sum_before, with_running
-from tidegate.plans.scratch import Measured, Stored
+from tidegate.functions.times import floor_div, minus, window_start
+from tidegate.operators.running import max_before, min_before, sum_before, with_plain_window, with_running
+from tidegate.plans.scratch import Measured, Stored, measured
 from tidegate.plans.skew import lookup_join
 
 ON_TIME, LATE, DROPPED = STATUSES = ("on_time", "late", "dropped")
 
+_BYTES_PER_NUMBER = 8
+
 
 @dataclass(frozen=True)
 class WindowRule:
@@ -41,6 +48,11 @@ class WindowRule:
         """How far past a window's end, in microseconds, a record must be to close it for good."""
         return micros(self.delay) + micros(self.lateness)
 
+    @property
+    def margins(self) -> dict[str, int]:
+        """Both of those, under the names that :func:`window_closers` should give their closers."""
+        return {"fired_by": self.fires_after, "expired_by": self.expires_after}
+
 
 def with_time_seen(events: DataFrame | Measured) -> DataFrame:
     """Add ``time_seen``, the greatest event time among the earlier records; null for the first."""
@@ -57,65 +69,91 @@ def with_assigned_time(events: DataFrame | Measured) -> DataFrame:
     return with_time_seen(events).withColumn("assigned_time", F.greatest("event_time", "time_seen")).drop("time_seen")
 
 
-def window_closers(events: DataFrame, rule: WindowRule, details: Sequence[str] = ()) -> Measured:
-    """For each window with a record, the first record that makes it fire and the first that makes it expire.
+def window_closers(events: Measured, size: Duration, margins: Mapping[str, int]) -> Measured:
+    """Per ``window_start`` with a record, the lowest ``seq`` that lies each of the ``margins`` past the window's end.
 
-    ``fired_by`` and ``expired_by`` are structs of ``seq`` and ``details``, or null while the window is open. They
-    are found from one minimum per window, so the records themselves are neither shuffled nor sorted.
+    Margins are in microseconds. Each gives a column under its name, which is null while no record has come that far.
     """
-    size = window_micros(rule.size)
-    time = F.unix_micros("event_time")
-    # A record fires or expires every window before the slot that it has in that role.
-    slots = {
-        "occupies": window_index("event_time", rule.size),
-        "fires": floor_div(time - rule.fires_after, size),
-        "expires": floor_div(time - rule.expires_after, size),
-    }
-    firsts = events.groupBy(*(slot.alias(role) for role, slot in slots.items())).agg(
-        F.struct(F.min("seq").alias("seq"), *(F.min_by(name, "seq").alias(name) for name in details)).alias("record")
-    )
-    timeline = Stored(
-        firsts.unpivot("record", list(slots), "role", "slot")
-        .groupBy((-F.col("slot")).alias("slots_back"))
-        .agg(*(F.min(F.when(F.col("role") == role, F.col("record"))).alias(role) for role in slots))
+    timeline = _timeline(events.df, size, margins, F.min("seq"), in_one_task=events.fits_one_task)
+    if not events.fits_one_task:
+        return _scan_timeline(Stored(timeline), size, margins)
+    # A micro-batch of this size has too few windows to be worth storing and counting them.
+    scanned = with_plain_window(timeline, [], ["windows_back"], **{name: min_before(name) for name in margins})
+    row_bytes = (1 + len(margins)) * _BYTES_PER_NUMBER
+    return Measured(_occupied(scanned, size, margins), events.rows, events.rows * row_bytes)
+
+
+def closing_records(events: DataFrame, rule: WindowRule, details: Sequence[str]) -> DataFrame:
+    """Like :func:`window_closers`, but ``fired_by`` and ``expired_by`` are structs of ``seq`` and ``details``."""
+    first = F.struct(F.min("seq").alias("seq"), *(F.min_by(name, "seq").alias(name) for name in details))
+    return _scan_timeline(Stored(_timeline(events, rule.size, rule.margins, first)), rule.size, rule.margins).df
+
+
+def _timeline(
+    events: DataFrame, size: Duration, margins: Mapping[str, int], first: Column, in_one_task: bool = False
+) -> DataFrame:
+    """Per window and margin, the ``first`` record whose time, less that margin, lies in the window.
+
+    Such a record closes every earlier window. Windows are numbered backwards, so that a running minimum finds each
+    one's closer. The margins cut every window into a few parts whose records all close the same windows, so the
+    records are reduced to one per part before the shuffle, and are never sorted.
+    """
+    length, time = window_micros(size), F.unix_micros("event_time")
+    distinct = sorted({0, *margins.values()})
+    since_cuts = (F.pmod(time - cut, F.lit(length)) for cut in sorted({margin % length for margin in distinct}))
+    firsts = events.groupBy((time - reduce(F.least, since_cuts)).alias("part_start")).agg(first.alias("record"))
+    margin, record = F.col("margin"), F.col("record")
+    return (
+        (firsts.coalesce(1) if in_one_task else firsts)
+        .withColumn("margin", F.explode(F.lit(distinct)))
+        .groupBy((-floor_div(F.col("part_start") - margin, length)).alias("windows_back"))
+        .agg(
+            F.bool_or(margin == 0).alias("has_record"),
+            *(F.min(F.when(margin == value, record)).alias(name) for name, value in margins.items()),
+        )
     )
-    scanned = with_running(timeline, [], ["slots_back"], fired_by=min_before("fires"), expired_by=min_before("expires"))
-    start = F.timestamp_micros(-F.col("slots_back") * size).alias("window_start")
-    return timeline.view(scanned.where(F.col("occupies").isNotNull()).select(start, "fired_by", "expired_by"))
+
+
+def _scan_timeline(timeline: Measured, size: Duration, margins: Mapping[str, int]) -> Measured:
+    scanned = with_running(timeline, [], ["windows_back"], **{name: min_before(name) for name in margins})
+    return timeline.view(_occupied(scanned, size, margins))
+
+
+def _occupied(scanned: DataFrame, size: Duration, margins: Mapping[str, int]) -> DataFrame:
+    start = F.timestamp_micros(-F.col("windows_back") * window_micros(size))
+    return scanned.where("has_record").select(start.alias("window_start"), *margins)
 
 
 def with_status(
-    events: DataFrame, rule: WindowRule, time_seen: int | None = None, trusted: Column | None = None
+    events: DataFrame | Measured, rule: WindowRule, time_seen: int | None = None, trusted: Column | None = None
 ) -> DataFrame:
     """Add each record's ``window_start`` and its ``status``: on time, late or dropped.
 
-    ``events`` is read twice, so pass a typed table and not a parser's output. ``time_seen`` is the greatest event
-    time, in epoch microseconds, of any records that came before these. If ``trusted`` is given, only the records
-    that meet it move the watermark.
+    ``time_seen`` is the greatest event time, in epoch microseconds, of any records that came before these. If
+    ``trusted`` is given, only the records that meet it move the watermark. An input that is not measured yet is
+    stored first, since it is read twice.
     """
-    timed = events.withColumn("window_start", window_start("event_time", rule.size))
-    closers = window_closers(events if trusted is None else events.where(trusted), rule)
+    events = measured(events)
+    timed = events.df.withColumn("window_start", window_start("event_time", rule.size))
+    moving = events if trusted is None else events.view(events.df.where(trusted))
+    closers = window_closers(moving, rule.size, rule.margins)
 
-    def came_after(closer: str, margin: int) -> Column:
-        after = F.col(f"{closer}.seq") < F.col("seq")
+    def came_after(closer: str) -> Column:
+        after = F.col(closer) < F.col("seq")
         if time_seen is None:
             return after
-        return after | (F.unix_micros("window_start") <= time_seen - margin - window_micros(rule.size))
+        return after | (F.unix_micros("window_start") <= time_seen - rule.margins[closer] - window_micros(rule.size))
 
-    status = (
-        F.when(came_after("expired_by", rule.expires_after), DROPPED)
-        .when(came_after("fired_by", rule.fires_after), LATE)
-        .otherwise(ON_TIME)
-    )
+    status = F.when(came_after("expired_by"), DROPPED).when(came_after("fired_by"), LATE).otherwise(ON_TIME)
     return lookup_join(timed, closers, ["window_start"]).select(*timed.columns, status.alias("status"))
 
 
-def drop_late(events: DataFrame, rule: WindowRule) -> DataFrame:
+def drop_late(events: DataFrame | Measured, rule: WindowRule) -> DataFrame:
     """Keep the records whose window had not expired when they arrived, and add their ``window_start``."""
     return with_status(events, rule).where(F.col("status") != DROPPED).drop("status")
 
 
-def window_firings(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
+def window_firings(classified: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
     """Every count that a window emits, from the output of :func:`with_status`.
 
     Firing 0 counts the on-time records, if there are any. The k-th late record causes firing k, which repeats the
@@ -123,7 +161,11 @@ def window_firings(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     group = [*keys, "window_start"]
     trigger = F.when(F.col("status") == LATE, F.col("seq")).alias("trigger_seq")
-    steps = classified.where(F.col("status") != DROPPED).groupBy(*group, trigger).agg(F.count("*").alias("added"))
+
+    def steps_of(records: DataFrame) -> DataFrame:
+        return records.where(F.col("status") != DROPPED).groupBy(*group, trigger).agg(F.count("*").alias("added"))
+
+    steps = classified.derive(steps_of(classified.df)) if isinstance(classified, Measured) else steps_of(classified)
     is_late = F.col("trigger_seq").isNotNull().cast("long")
     totals = with_running(steps, group, ["trigger_seq"], counted=sum_before("added"), fired=sum_before(is_late))
     return totals.select(

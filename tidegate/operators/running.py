@@ -1,8 +1,8 @@
 """Running aggregates and neighbouring rows, without sorting a whole table or a hot key in one task.
 
-``Window.partitionBy(keys).orderBy(order)`` sends all rows of a key to one task. Here the rows are cut into
-consecutive ranges instead. Each range is summarised, the small table of summaries is scanned, and every range
-finishes on its own from what the others carry over to it.
+``Window.partitionBy(keys).orderBy(order)`` sends all rows of a key to one task. Here a hot key is cut into
+consecutive ranges instead, and the window runs within each range. What a range needs from the others, such as the
+sum of all earlier rows, comes from a second window over one summary row per range.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tidegate.plans.ranges import RANGE, Ranges
 from tidegate.plans.scratch import Measured, measured
 from tidegate.plans.skew import attach_bounded
-from tidegate.session import rows_per_task
 
-_FEW_ROWS = 4096
+# Without keys a plain window uses one core, so it is kept for tables on which dividing would cost more than it saves.
+_MOST_ROWS_ON_ONE_CORE = 4096
 
 
 @dataclass(frozen=True)
@@ -79,30 +79,35 @@ def with_running(
 ) -> DataFrame:
     """Add running ``columns`` within each key, along the ascending ``order``. With no keys, over the whole table.
 
-    The input is stored first, since it is read more than once. A table measured to be too small to burden any one
-    task gets a plain window.
+    For example, ``with_running(taps, ["card"], ["time"], spent=sum_before("fare"))``. An input that is not measured
+    yet is stored first, since it is read more than once.
     """
     table = measured(table)
-    limit = rows_per_task(table.df.sparkSession)
-    if table.rows <= (limit if keys else min(limit, _FEW_ROWS)):
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        return table.df.withColumns({name: running.scan(running.value, whole) for name, running in columns.items()})
+    is_small = table.fits_one_task and (bool(keys) or table.rows <= _MOST_ROWS_ON_ONE_CORE)
+    if not is_small and (ranges := Ranges(table, keys, order)).divides_any_key:
+        return _range_by_range(table.df, ranges, keys, order, columns)
+    return with_plain_window(table.df, keys, order, **columns)
 
-    ranges = Ranges(table, keys, order)
+
+def with_plain_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Like :func:`with_running`, for a table in which every key is known to fit one task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumns({name: running.scan(running.value, window) for name, running in columns.items()})
+
+
+def _range_by_range(
+    df: DataFrame, ranges: Ranges, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    part = [*keys, RANGE]
     summaries = (
-        ranges.numbered(table.df.where(ranges.is_divided()))
-        .groupBy(*keys, RANGE)
+        ranges.numbered(df.where(ranges.is_divided()))
+        .groupBy(*part)
         .agg(*(running.summarise(running.value, F.struct(*order)).alias(name) for name, running in columns.items()))
     )
     across = Window.partitionBy(*keys).orderBy(RANGE)
-    carried = summaries.select(
-        *keys, RANGE, *(running.scan(name, across).alias(f"_carried_{name}") for name, running in columns.items())
-    )
-    within = Window.partitionBy(*keys, RANGE).orderBy(*order)
-    results = {
-        name: running.combine(running.scan(running.value, within), F.col(f"_carried_{name}"))
-        for name, running in columns.items()
-    }
-    # There are at most two summaries per range, and the number of ranges is capped.
-    joined = attach_bounded(ranges.numbered(table.df), carried, [*keys, RANGE])
-    return joined.withColumns(results).drop(RANGE, *(f"_carried_{name}" for name in columns))
+    carried = F.struct(*(running.scan(name, across).alias(name) for name, running in columns.items()))
+    within = with_plain_window(ranges.numbered(df), part, order, **columns)
+    # There is one summary per range of a hot key, and the number of ranges has a fixed bound.
+    joined = attach_bounded(within, summaries.select(*part, carried.alias("_carried")), part)
+    results = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()}
+    return joined.withColumns(results).drop(RANGE, "_carried")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidegate.functions.durations import Duration, interval_text, window_micros
 from tidegate.functions.times import PLAIN_PATTERN, floor_div, plus, window_index, window_start
 from tidegate.operators.running import sum_before, with_running
+from tidegate.session import shuffle_partitions
 
 _WINDOWS_PER_BLOCK = 4096
 
@@ -78,7 +79,7 @@ def count_sliding(df: DataFrame, keys: Sequence[str], size: Duration, slide: Dur
     starts = [F.timestamp_micros(F.unix_micros("window_start") - back * step) for back in range(copies)]
     slides = aggregate_windows(df, keys, slide)
     return (
-        (slides.repartition(*keys) if keys else slides)
+        (slides.repartition(shuffle_partitions(df.sparkSession), *keys) if keys else slides)
         .select(*keys, F.explode(F.array(*starts)).alias("window_start"), "cnt")
         .groupBy(*keys, "window_start")
         .agg(F.sum("cnt").alias("cnt"))

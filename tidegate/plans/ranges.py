@@ -1,4 +1,4 @@
-"""Cutting ordered data into consecutive ranges of about equal size, however its keys are distributed."""
+"""Salting that keeps order: the rows of a hot key are cut into consecutive ranges of about equal size."""
 
 from __future__ import annotations
 
@@ -10,60 +10,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
+from tidegate.functions.constants import constant
 from tidegate.plans.scratch import Measured
 from tidegate.session import rows_per_task
 
 RANGE = "_range"
 
-MAX_RANGES = 65_536
+_MAX_RANGES = 65_536
 _RANGES_PER_CORE = 4
+_FEWEST_ROWS_PER_RANGE = 1000
 _SAMPLES_PER_RANGE = 20
 
 
 class Ranges:
-    """A division of a table by which a row's range number never falls along ``order`` within its key.
+    """Where to cut the hot keys of a table along ``order``. Without ``keys``, the whole table is one key.
 
-    The bounds are quantiles of a sample, so a hot key fills many ranges and small keys share one. They are
-    constants in the plan, so a retried task assigns the same ranges.
+    The cuts are quantiles of a sample, which affects only how work is divided. Neither the sample nor the number
+    of cuts grows beyond a fixed bound. The cuts are constants in the plan, so a retried task finds the same ranges.
     """
 
     def __init__(self, table: Measured, keys: Sequence[str], order: Sequence[str]):
-        df = table.df
-        self._key_hash = F.xxhash64(*keys) if keys else None
-        parts = [self._key_hash.alias("key")] if keys else []
-        for place, name in enumerate(order):
-            is_time = isinstance(df.schema[name].dataType, TimestampType)
-            parts.append((F.unix_micros(name) if is_time else F.col(name)).alias(f"order_{place}"))
-        self._position = F.struct(*parts).alias("_position")
-
-        spark = df.sparkSession
-        wanted = max(_RANGES_PER_CORE * spark.sparkContext.defaultParallelism, table.rows / rows_per_task(spark))
-        ranges = 2 ** math.ceil(math.log2(min(wanted, MAX_RANGES)))
-        sample = df.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(table.rows, 1)), seed=0).select(self._position)
-        self._bounds_type = ArrayType(sample.schema["_position"].dataType)
-        self._bounds = _quantiles(sample, ranges) if table.rows else []
+        self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+        places = (_as_json_safe(table.df, name).alias(f"order_{place}") for place, name in enumerate(order))
+        self._position = F.struct(self._key_hash.alias("key"), *places)
+
+        range_rows = _rows_per_range(table)
+        samples = min(_SAMPLES_PER_RANGE, range_rows)
+        sample = table.df.sample(samples / range_rows, seed=0).select(self._position.alias("position"))
+        self._cuts_type = ArrayType(sample.schema["position"].dataType)
+        self._cuts = _every_nth_position(sample, samples)
+
+    @property
+    def divides_any_key(self) -> bool:
+        """Whether any key was found to be hot."""
+        return bool(self._cuts)
+
+    def is_divided(self) -> Column:
+        """Whether a row belongs to one of the hot keys."""
+        return self._key_hash.isin({cut["key"] for cut in self._cuts})
 
     def numbered(self, df: DataFrame) -> DataFrame:
-        """Add each row's range number as ``RANGE``, by a binary search with one projection per level."""
-        df = df.select("*", self._position, F.lit(0).alias(RANGE))
-        stride = len(self._bounds) + 1
-        while stride > 1:
-            level = F.from_json(F.lit(json.dumps(self._bounds[stride // 2 - 1 :: stride])), self._bounds_type)
+        """Add ``RANGE``, which never falls along the order within a hot key and is null for every other key.
+
+        It is the number of cuts up to the row, found by a binary search with one projection per level.
+        """
+        df = df.withColumn("_position", F.when(self.is_divided(), self._position))
+        df = df.withColumn(RANGE, F.when(F.col("_position").isNotNull(), 0))
+        for depth in reversed(range(len(self._cuts).bit_length())):
+            level = constant(self._cuts[2**depth - 1 :: 2 ** (depth + 1)], self._cuts_type)
             is_beyond = F.when(F.get(level, RANGE) <= F.col("_position"), 1).otherwise(0)
             df = df.withColumn(RANGE, F.col(RANGE) * 2 + is_beyond)
-            stride //= 2
         return df.drop("_position")
 
-    def is_divided(self) -> Column:
-        """Whether a row's key may lie in more than one range. Each range holds at most two such keys."""
-        if self._key_hash is None:
-            return F.lit(True)
-        return self._key_hash.isin({bound["key"] for bound in self._bounds})
-
-
-def _quantiles(sample: DataFrame, parts: int) -> list[dict]:
-    """The ``parts - 1`` positions that cut a sample evenly, as JSON values."""
-    ordered = sample.agg(F.sort_array(F.collect_list("_position")).alias("positions"))
-    cuts = f"transform(sequence(1L, {parts - 1}), cut -> positions[int(cut * size(positions) div {parts})])"
-    [(text,)] = ordered.select(F.to_json(F.expr(cuts))).collect()
-    return json.loads(text)
+
+def _as_json_safe(df: DataFrame, name: str) -> Column:
+    """The column in a form that sorts the same way and loses no precision as JSON."""
+    return F.unix_micros(name) if isinstance(df.schema[name].dataType, TimestampType) else F.col(name)
+
+
+def _rows_per_range(table: Measured) -> int:
+    """Few enough rows to keep every core busy and to fit one task, unless that would make too many ranges."""
+    spark = table.df.sparkSession
+    even_share = table.rows / (_RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
+    wanted = min(max(even_share, _FEWEST_ROWS_PER_RANGE), rows_per_task(spark))
+    return math.ceil(max(wanted, table.rows / _MAX_RANGES))
+
+
+def _every_nth_position(sample: DataFrame, step: int) -> list[dict]:
+    """Every ``step``-th sampled position of the keys that fill two steps or more, in order, as JSON values."""
+    per_key = sample.groupBy("position.key").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    cuts = F.filter("positions", lambda _, place: (place > 0) & (place % step == 0))
+    hot = per_key.where(F.size("positions") >= 2 * step).select("key", F.to_json(cuts))
+    return [cut for _, text in sorted(hot.collect()) for cut in json.loads(text)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.files import Files
-from tidegate.session import broadcast_rows
+from tidegate.session import broadcast_rows, rows_per_task
 
 _BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -51,7 +51,10 @@ def scratch_folder(spark: SparkSession, prefix: str = "work") -> str:
 
 
 class Measured:
-    """A DataFrame that is cheap to read again, with a bound on its ``rows`` and, if known, its ``size`` on disk."""
+    """A DataFrame with an upper bound on its ``rows`` and, if known, its ``size`` on disk in bytes.
+
+    Operators choose their plan by these measures, and take it that reading ``df`` again is cheap.
+    """
 
     def __init__(self, df: DataFrame, rows: int, size: int | None = None):
         self.df = df
@@ -59,15 +62,24 @@ class Measured:
         self.size = size
 
     @property
-    def is_small(self) -> bool:
+    def fits_one_task(self) -> bool:
+        """Whether the table is too small for any key of it to burden a task."""
+        return self.rows <= rows_per_task(self.df.sparkSession)
+
+    @property
+    def can_broadcast(self) -> bool:
         """Whether both measures allow a broadcast."""
         few_bytes = self.size is not None and self.size <= _BROADCAST_BYTES
         return few_bytes and self.rows <= broadcast_rows(self.df.sparkSession)
 
     def view(self, df: DataFrame) -> Measured:
-        """Pass the measures on to ``df``, which is derived from this table and has no more rows than it."""
+        """Pass the measures on to ``df``, which is cheaply derived from this table and has no more rows than it."""
         return Measured(df, self.rows, self.size)
 
+    def derive(self, df: DataFrame) -> Measured:
+        """Like :meth:`view` for a ``df`` that is costly to derive. It is stored, unless this table is small."""
+        return self.view(df) if self.fits_one_task else Stored(df)
+
 
 class Stored(Measured):
     """A DataFrame computed once into Parquet, for plans that read it several times or must know its size.
@@ -75,7 +87,7 @@ class Stored(Measured):
     ``metrics`` holds the aggregates given by keyword, which are taken during the write.
     """
 
-    def __init__(self, df: DataFrame, **metrics: Column):
+    def __init__(self, df: DataFrame, partition_by: Sequence[str] = (), **metrics: Column):
         spark = df.sparkSession
         parent = _application_folder(spark)
         self._files = Files(spark, parent)
@@ -84,7 +96,8 @@ class Stored(Measured):
             scope.append(self)
         seen = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
-        df.observe(seen, F.count("*").alias("_rows"), *named).write.mode("append").parquet(self._folder)
+        observed = df.observe(seen, F.count("*").alias("_rows"), *named)
+        observed.write.mode("append").partitionBy(*partition_by).parquet(self._folder)
         self.metrics: dict[str, Any] = seen.get
         read_back = spark.read.schema(df.schema).parquet(self._folder)
         super().__init__(read_back, self.metrics.pop("_rows"), self._files.size(self._folder))
@@ -102,7 +115,10 @@ def measured(table: DataFrame | Measured) -> Measured:
 
 @contextmanager
 def short_lived_storage() -> Iterator[None]:
-    """Release whatever is stored inside the block when it ends, so that an endless stream does not fill the disk."""
+    """Release whatever is stored inside the block when it ends, so that an endless stream does not fill the disk.
+
+    It also serves as a decorator, for a job that returns only what it has written to its own output.
+    """
     tables: list[Stored] = []
     outer = _short_lived.set(tables)
     try:

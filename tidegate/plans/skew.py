@@ -1,4 +1,9 @@
-"""Exact joins in which no task receives all the rows of a hot key."""
+"""Exact joins in which no task receives all the rows of a hot key.
+
+Adaptive execution splits skewed partitions too, but not for full outer joins, nor where the next step relies on the
+join's partitioning. These joins therefore salt their hot keys: each row of the hot side goes to one *slice* of its
+key, and its partners are copied to every slice.
+"""
 
 from __future__ import annotations
 
@@ -81,11 +86,14 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"the join kind must be one of {JOIN_KINDS}, got {how!r}")
-    hot_left, hot_right = (hot_keys(side.dropna(subset=list(keys)), keys) for side in (left, right))
     plain = left.join(right, list(keys), how)
-    if hot_left is None and hot_right is None:
+    on_left = F.col("_on_left")
+    both = left.select(*keys, F.lit(True).alias("_on_left")).union(right.select(*keys, F.lit(False)))
+    hot = hot_keys(both.dropna(), [*keys, "_on_left"])
+    if hot is None:
         return plain
 
+    hot_left, hot_right = hot.where(on_left).drop("_on_left"), hot.where(~on_left).drop("_on_left")
     left, right = left.withColumn("_has_left", F.lit(True)), right.withColumn("_has_right", F.lit(True))
     left = to_every_slice(to_one_slice(left, hot_left, keys, "_left"), hot_right, keys, "_right")
     right = to_every_slice(to_one_slice(right, hot_right, keys, "_right"), hot_left, keys, "_left")
@@ -101,7 +109,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     A table that was measured to be small is broadcast. Otherwise the hot keys of ``rows`` are salted.
     """
     if isinstance(lookup, Measured):
-        if lookup.is_small:
+        if lookup.can_broadcast:
             return rows.join(F.broadcast(lookup.df), list(keys), how)
         lookup = lookup.df
     hot = hot_keys(rows, keys)
@@ -111,10 +119,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``; null keys match. Unless those are many, ``rows`` is not shuffled."""
-    distinct = Stored(wanted.select(*keys).distinct())
+    """The rows of a large table whose keys occur in ``wanted``; null keys match.
+
+    The scan skips what lies outside the range of the wanted keys, and unless they are many, nothing is shuffled.
+    """
+    ends = {key: F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys}
+    distinct = Stored(wanted.select(*keys).distinct(), **ends)
+    for key in keys:
+        lowest, highest = (F.lit(end).cast(rows.schema[key].dataType) for end in distinct.metrics[key])
+        rows = rows.where(F.col(key).between(lowest, highest) | F.isnull(key))
     wanted, matches, _ = _keyed_apart(distinct.df, keys)
-    return rows.join(F.broadcast(wanted) if distinct.is_small else wanted, matches, "semi")
+    return rows.join(F.broadcast(wanted) if distinct.can_broadcast else wanted, matches, "semi")
 
 
 def _keyed_apart(other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column, list[str]]:

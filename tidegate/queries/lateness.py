@@ -27,13 +27,13 @@ _SWEPT_DELAYS = [0, 5, 10, 30, 60, 300]
 _SWEPT_LATENESSES = [0, 15, 60]
 
 
-def _stored_events(spark: SparkSession, data_dir: str, *fields: str) -> Stored:
-    return Stored(named_events(spark, data_dir, *fields).select("seq", *fields, "event_time"))
+def _events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return named_events(spark, data_dir, *fields).select("seq", *fields, "event_time")
 
 
 def event_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named event with the watermark that stood when it arrived, and whether it was behind that."""
-    marked = with_watermark(_stored_events(spark, data_dir), DELAY)
+    marked = with_watermark(_events(spark, data_dir), DELAY)
     return marked.withColumn("is_behind", (F.col("event_time") < F.col("watermark")).eqNullSafe(True))
 
 
@@ -44,7 +44,7 @@ SELECT seq, event_time, watermark, coalesce(event_time < watermark, false) AS is
 def restamped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named event with the greatest time seen so far, and whether that lies in another minute than its own."""
     moved = window_start("event_time", EVENT_WINDOW) != window_start("assigned_time", EVENT_WINDOW)
-    restamped = with_assigned_time(_stored_events(spark, data_dir))
+    restamped = with_assigned_time(_events(spark, data_dir))
     return restamped.withColumns({"watermark": minus("assigned_time", DELAY), "moved": moved})
 
 
@@ -56,7 +56,7 @@ FROM minutes"""
 
 def kept_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named events whose minute was still open when they arrived."""
-    return drop_late(_stored_events(spark, data_dir, "name").df, WindowRule(EVENT_WINDOW, DELAY))
+    return drop_late(_events(spark, data_dir, "name"), WindowRule(EVENT_WINDOW, DELAY))
 
 
 KEPT_EVENTS_SQL = f"WITH {NAMED} SELECT seq, name, event_time, w AS window_start FROM minutes WHERE status = 'on_time'"
@@ -64,7 +64,8 @@ KEPT_EVENTS_SQL = f"WITH {NAMED} SELECT seq, name, event_time, w AS window_start
 
 def firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count that a name's minute emits: the on-time one, then one per late record."""
-    return window_firings(with_status(_stored_events(spark, data_dir, "name").df, _MINUTE_RULE), ["name"])
+    events = Stored(_events(spark, data_dir, "name"))
+    return window_firings(events.view(with_status(events, _MINUTE_RULE)), ["name"])
 
 
 FIRINGS_SQL = f"""WITH {NAMED}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.plans.scratch import short_lived_storage
 from tidegate.queries import callbacks, fares, feed_health, lateness, profiles, shop, times, tokens, windows
 from tidegate.sinks.tables import SnapshotTable
 
@@ -55,6 +56,7 @@ REPORTS = {
 }
 
 
+@short_lived_storage()
 def write_report(spark: SparkSession, report: str, data_dir: str, output: str) -> DataFrame:
     """Compute a report over the stored feeds in ``data_dir`` into ``<output>/<report>``, replacing the last one."""
     if report not in REPORTS:

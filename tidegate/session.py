@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.tidegate.rowsPerTask"
 BROADCAST_ROWS = "spark.tidegate.broadcastRows"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results depend on these: times are read and printed in UTC, and the last of a repeated JSON name wins.
 _REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,12 +19,23 @@ _REQUIRED = {
 
 # Only speed depends on these, so a value that the session already has is kept.
 _PREFERRED = {
+    # Unlike the default encoding, this one has statistics, so that filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A write that fills a few partitions then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A megabyte of compressed records is already enough parsing for a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Otherwise every streaming query gets its own class loader, and compiles the same expressions again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Recording the Python call site of every column expression costs several calls into the JVM each.
-_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These also affect only speed, but can be given only when the session starts.
+_AT_START = {
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch uses more generated classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(
@@ -39,12 +52,23 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Every feed reader calls this."""
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
-    for name, value in _PREFERRED.items():
+    on_one_machine = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    for name, value in (_PREFERRED | on_one_machine).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle, before adaptive execution merges small ones."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key's work is spread over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))

@@ -9,10 +9,12 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.session import settings_under
+from tidegate.plans.scratch import scratch_folder
+from tidegate.session import is_local, settings_under
 
 _SETTING_PREFIX = "spark.tidegate.jdbc."
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
@@ -20,6 +22,12 @@ _ROWS_PER_STATEMENT = 5000
 _STAGING_ATTEMPTS = 3
 _SECONDS_PER_MINUTE = 60
 
+# A database that is thrown away needs no log file in the working directory, and need not wait for the disk.
+_TRIAL_DERBY = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.system.durability": "test",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -73,19 +81,26 @@ def session_properties(spark: SparkSession) -> dict[str, str]:
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database at ``spark.tidegate.jdbc.url``.
-
-    A local session without that setting gets a new in-memory Derby database, which is embedded in its own process.
-    """
+    """The database at ``spark.tidegate.jdbc.url``. A local session without that setting gets one for trials."""
     url = spark.conf.get(f"{_SETTING_PREFIX}url", None)
     if url:
         return Database(url, session_properties(spark))
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_SETTING_PREFIX}url to a database that every executor can reach")
-    spark.sparkContext._jvm.java.lang.System.getProperties().putIfAbsent(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    return _trial_database(spark)
+
+
+def _trial_database(spark: SparkSession) -> Database:
+    """A new Derby database that is embedded in the session's own process and lasts as long as the application.
+
+    It lies in the scratch folder, so that it does not fill the heap, unless that folder is on another file system.
+    """
+    properties = spark.sparkContext._jvm.java.lang.System.getProperties()
+    for name, value in _TRIAL_DERBY.items():
+        properties.putIfAbsent(name, value)
+    folder = urlsplit(scratch_folder(spark, "database"))
+    storage = "directory" if folder.scheme in ("", "file") else "memory"
+    return Database(f"jdbc:derby:{storage}:{folder.path}/derby;create=true")
 
 
 class StagingMismatchError(RuntimeError):

@@ -1,15 +1,18 @@
 """Folders of Parquet or text files that change one whole write at a time.
 
-Spark writes into a hidden staging folder, which is then renamed to ``version=N``. A reader therefore sees all of
-a write or none of it, and a job may read a table while writing its next version. Each version carries notes, such
-as the batch it came from, that are committed by the same rename. A table has one writer at a time and needs a
-file system with atomic folder renames.
+``foreachBatch`` may replay a batch, and Spark's ``append`` and ``overwrite`` can both be left half done. Here Spark
+writes into a hidden staging folder, which is then renamed to ``version=N``. A reader therefore sees all of a write
+or none of it, and a job may read a table while writing its next version. Each version carries notes, such as the
+batch it came from, that are committed by the same rename. A table has one writer at a time and needs a file system
+with atomic folder renames.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import fields
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +23,13 @@ from tidegate.files import Files
 
 Notes = dict[str, Any]
 
-_VERSION = "version="
+# The column that says which write a row came from.
+VERSION = "_version"
+
+_FOLDER_COLUMN = "version"
+_FOLDER_PREFIX = f"{_FOLDER_COLUMN}="
 _NOTES_FILE = "_notes.json"
+_NOTES_IN_MEMORY = 4096
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPACT_EVERY = 8
 
@@ -36,8 +44,8 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = files or Files(spark, self.path)
-        self.versions = [int(name.removeprefix(_VERSION)) for name in self.files.names(self.path, _VERSION)]
-        self._notes: dict[int, Notes] = {0: {}}
+        self.versions = [int(name.removeprefix(_FOLDER_PREFIX)) for name in self.files.names(self.path, _FOLDER_PREFIX)]
+        self._read_notes_file = lru_cache(_NOTES_IN_MEMORY)(self.files.read_text)
 
     @property
     def latest(self) -> int:
@@ -50,14 +58,13 @@ class Table:
         return self.notes().get("batch", -1)
 
     def notes(self, version: int | None = None) -> Notes:
-        """The notes of a version, by default the newest."""
+        """The notes of a version, by default the newest; none before the first write."""
         version = self.latest if version is None else version
-        if version not in self._notes:
-            self._notes[version] = json.loads(self.files.read_text(f"{self.folder(version)}/{_NOTES_FILE}"))
-        return self._notes[version]
+        return json.loads(self._read_notes_file(f"{self.folder(version)}/{_NOTES_FILE}")) if version else {}
 
     def folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}{version:09d}"
+        """Where the files of a version lie."""
+        return f"{self.path}/{_FOLDER_PREFIX}{version:09d}"
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table's current content. All others may be cleaned up."""
@@ -67,27 +74,34 @@ class Table:
         """The table's current content."""
         return self._scan(self.live_folders())
 
-    def read_versions(self, versions: Iterable[int]) -> DataFrame:
-        """The rows that the given writes stored."""
-        return self._scan([self.folder(version) for version in versions])
+    def read_versions(self, versions: Iterable[int], numbered: bool = False) -> DataFrame:
+        """The rows that the given writes stored; if ``numbered``, with their ``VERSION``."""
+        return self._scan([self.folder(version) for version in versions], numbered)
+
+    def added_by(self, version: int) -> DataFrame:
+        """The rows with which one write changed the table."""
+        return self.read_versions([version])
 
     def write(self, df: DataFrame, **notes: Any) -> None:
         """Store ``df`` and its notes as the next version."""
         self.commit(self._stage(df), df.schema, notes)
 
-    def follow(self, log: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Catch up with an append-only table, by one write derived from each of its writes."""
-        for version in range(self.latest + 1, log.latest + 1):
-            self.write(derive(log.read_versions([version])))
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Store what a micro-batch gave, unless this is a replay of one that the table holds already."""
+        if batch_id > self.last_batch:
+            self.write(df, batch=batch_id)
+
+    def follow(self, leader: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Catch up with another table, by one write derived from each of its writes."""
+        for version in range(self.latest + 1, leader.latest + 1):
+            self.write(derive(leader.added_by(version)))
 
     def commit(self, staged: str, schema: StructType, notes: Notes) -> None:
         """Turn a completely written folder into the next version."""
         version = self.latest + 1
-        notes = {**notes, "schema": schema.jsonValue()}
-        self.files.write_text(f"{staged}/{_NOTES_FILE}", json.dumps(notes))
+        self.files.write_text(f"{staged}/{_NOTES_FILE}", json.dumps({**notes, "schema": schema.jsonValue()}))
         self.files.make_folder(self.path)
         self.files.rename(staged, self.folder(version))
-        self._notes[version] = notes
         self.versions.append(version)
 
     def forget(self, versions: Iterable[int]) -> None:
@@ -95,20 +109,31 @@ class Table:
         for version in list(versions):
             if version != self.latest and self.files.made(self.folder(version)):
                 self.versions.remove(version)
-                del self._notes[version]
                 self.files.remove(self.folder(version))
 
     def _stage(self, df: DataFrame, *partition_by: str) -> str:
+        if _FOLDER_COLUMN in map(str.lower, df.columns):
+            raise ValueError(f"rename the column {_FOLDER_COLUMN!r}; readers would fill it from the folder names")
         staged = self.files.new_folder(self.path, "_staging")
-        df.write.format(self.file_format).mode("append").partitionBy(*partition_by).save(staged)
+        try:
+            df.write.format(self.file_format).mode("append").partitionBy(*partition_by).save(staged)
+        except Exception:
+            self.files.remove(staged)
+            raise
         return staged
 
-    def _scan(self, folders: list[str], **options: str) -> DataFrame:
+    def _scan(self, folders: list[str], numbered: bool = False) -> DataFrame:
         if not self.versions:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(self.notes()["schema"])
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.read_options, **options)
-        return reader.load(folders).select(*schema.names) if folders else no_rows(self.spark, schema)
+        if folders:
+            reader = self.spark.read.format(self.file_format).schema(schema)
+            rows = reader.options(**self.read_options, basePath=self.path).load(folders)
+        else:
+            rows = no_rows(self.spark, schema)
+        # Spark takes the version from the folder names, and finds none if those hold no files.
+        version = F.col(_FOLDER_COLUMN) if _FOLDER_COLUMN in rows.columns else F.lit(0)
+        return rows.select(*schema.names, *([version.alias(VERSION)] if numbered else []))
 
 
 class SnapshotTable(Table):
@@ -142,12 +167,15 @@ class PartitionedTable(Table):
     def read(self, values: Collection[Any] | None = None) -> DataFrame:
         """The table's current content, or only the partitions with the given values."""
         wanted = self.partitions() if values is None else map(_partition_name, values)
-        return self._scan(self._folders_of(wanted), basePath=self.path)
+        return self._scan(self._folders_of(wanted))
+
+    def write(self, df: DataFrame, clear: Collection[Any] = (), rebalance: bool = True, **notes: Any) -> None:
+        """Replace the partitions that ``df`` has rows for. Those in ``clear`` are emptied if it has none.
 
-    def write(self, df: DataFrame, clear: Collection[Any] = (), **notes: Any) -> None:
-        """Replace the partitions that ``df`` has rows for. Those in ``clear`` are emptied if it has none."""
-        # Rebalancing keeps small partitions in few files and still splits a large one over many tasks.
-        staged = self._stage(df.hint("rebalance", self.column), self.column)
+        Rebalancing keeps small partitions in few files and still splits a large one over many tasks. Its shuffle can
+        be spared where ``df`` has rows for only a few partitions.
+        """
+        staged = self._stage(df.hint("rebalance", self.column) if rebalance else df, self.column)
         prefix = f"{self.column}="
         written = {name.removeprefix(prefix): self.latest + 1 for name in self.files.names(staged, prefix)}
         cleared = set(map(_partition_name, clear))
@@ -164,7 +192,7 @@ class UpsertTable(Table):
 
     Changes are stored as they come and ``merge`` reduces each key's rows to one when the table is read. Every 8th
     write folds in the 7 before it, every 64th the 63 before it, and so on, which keeps few folders live.
-    ``merge`` must be associative. It may use the column ``_version``, and need not return it.
+    ``merge`` must be associative. It may use the column ``VERSION``, and need not return it.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
@@ -174,20 +202,23 @@ class UpsertTable(Table):
     def live_folders(self) -> list[str]:
         return [self.folder(version) for version in _live_versions(self.latest)]
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """One row per key. ``only`` may narrow the stored rows down by key before they are merged."""
-        rows = super().read()
-        rows = only(rows) if only else rows
-        return (self.merge(rows) if len(self.live_folders()) > 1 else rows).drop("_version")
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None, previous: bool = False) -> DataFrame:
+        """One row per key. ``only`` may narrow the stored rows down by key before they are merged.
+
+        With ``previous``, the table is read as it was before the last write.
+        """
+        versions = _live_versions(self.latest - 1 if previous else self.latest)
+        rows = self.read_versions(versions, numbered=True)
+        rows = only(rows) if only and versions else rows
+        return (self.merge(rows) if len(versions) > 1 else rows).drop(VERSION)
 
     def write(self, df: DataFrame, **notes: Any) -> None:
         """Merge in ``df``, which has at most one row per key."""
         version = self.latest + 1
         was_live = _live_versions(self.latest)
-        folded = set(was_live) - set(_live_versions(version))
-        df = df.withColumn("_version", F.lit(version))
-        if folded:
-            df = self.merge(self.read_versions(folded).unionByName(df)).withColumn("_version", F.lit(version))
+        if folded := set(was_live) - set(_live_versions(version)):
+            earlier = self.read_versions(folded, numbered=True)
+            df = self.merge(earlier.unionByName(df.withColumn(VERSION, F.lit(version)))).drop(VERSION)
         super().write(df, **notes)
         # The versions folded in just now stay until the next write, for readers that are still at work.
         self.forget(set(self.versions) - set(was_live))
@@ -197,8 +228,8 @@ def newest_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge rule under which a key's latest row replaces the earlier ones."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "_version"]
-        values = [F.max_by(name, "_version").alias(name) for name in columns if name not in keys]
+        columns = rows.drop(VERSION).columns
+        values = [F.max_by(name, VERSION).alias(name) for name in columns if name not in keys]
         return rows.groupBy(*keys).agg(*values).select(*columns)
 
     return merge
@@ -208,7 +239,7 @@ def values_add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge rule under which a key's rows are summed."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "_version"]
+        columns = rows.drop(VERSION).columns
         values = [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in columns if name not in keys]
         return rows.groupBy(*keys).agg(*values).select(*columns)
 
@@ -262,6 +293,11 @@ class SplitTables:
             self._files.remove(staged)
 
 
+def from_notes[T](kind: type[T], notes: Notes) -> T:
+    """The dataclass ``kind`` with the fields that the notes have, and its defaults for the rest."""
+    return kind(**{field.name: notes[field.name] for field in fields(kind) if field.name in notes})
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
@@ -274,7 +310,7 @@ def _partition_name(value: Any) -> str:
 def _live_versions(version: int) -> list[int]:
     """The versions of an upsert table that together cover writes 1 to ``version``."""
     live = []
-    while version:
+    while version > 0:
         live.append(version)
         covered = 1
         while version % (covered * _COMPACT_EVERY) == 0:

@@ -19,8 +19,8 @@ from tidegate.sources.text import socket_stream, text_folder_stream
 
 Source = str | DataFrame
 
-# Spark cuts files into splits of at least 4 MB, so a feed with less than that per core leaves cores idle.
-_BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
+# A Parquet file is split only between its row groups, so one with less than about this per core leaves cores idle.
+_BYTES_PER_BUSY_CORE = 1024 * 1024
 _BYTES_PER_PARSING_TASK = 256 * 1024
 
 

@@ -1 +1,13 @@
-"""Structured Streaming building blocks whose results do not depend on batch boundaries or restarts."""
+"""The parts from which the streaming jobs are put together.
+
+Spark's own windowed state closes windows by a watermark that moves once per micro-batch, and never emits the last
+windows of a finite input. What it drops therefore depends on timing. ``periodic`` uses it where that is acceptable.
+The other jobs must give the same result for any batching, so they work in ``foreachBatch``, in two steps:
+
+1. ``intake`` parses the batch once and commits its typed rows, its bad records and the feed's clock together.
+2. ``publishing`` asks ``closing`` which windows that clock has closed, runs an ordinary table operator over their
+   rows, and commits the outcome to ``results``. Under allowed lateness, ``firings`` logs the corrections too.
+
+Each step works only from what is committed, so a job that is killed anywhere finishes the work when it is run again.
+``runs`` starts and awaits the queries, and ``settings`` refuses a restart that does not fit the stored state.
+"""

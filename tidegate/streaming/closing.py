@@ -1,47 +1,46 @@
-"""Publishing each window of a stream once, when it has closed, by running a table operator over its rows."""
+"""Which windows a stream's clocks have closed. Times here are epoch microseconds."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration, micros, window_micros
 from tidegate.functions.times import instant
-from tidegate.operators.lateness import WindowRule, drop_late
-from tidegate.plans.scratch import Measured
-from tidegate.sinks.tables import Table, newest_wins
-from tidegate.sinks.text import TextLog
-from tidegate.streaming.intake import Intake, Progress, run_intakes
-from tidegate.streaming.runs import Run
 
+# Earlier than any time that a record can have.
 BEGINNING = -(1 << 62)
-CLOCK_SLACK = "1 minute"
 
 
 @dataclass(frozen=True)
-class Span:
-    """The times from ``start`` up to but excluding ``end``, in epoch microseconds."""
+class TimeSpan:
+    """The times from ``start`` up to but excluding ``end``."""
 
     start: int
     end: int
 
+    @property
+    def is_empty(self) -> bool:
+        return self.start >= self.end
+
     def holds(self, time: str) -> Column:
-        if self.start >= self.end:
+        """Whether the column ``time`` lies in the span, in a form that a Parquet scan can skip by."""
+        if self.is_empty:
             return F.lit(False)
         before_end = F.col(time) < instant(self.end)
         return before_end if self.start <= BEGINNING else before_end & (F.col(time) >= instant(self.start))
 
-    def widened(self, margin: int) -> Span:
-        return Span(self.start - margin, self.end + margin) if self.start < self.end else self
+    def widened(self, margin: Duration) -> TimeSpan:
+        """The span with ``margin`` added on both sides."""
+        return self if self.is_empty else TimeSpan(self.start - micros(margin), self.end + micros(margin))
 
 
 @dataclass(frozen=True)
-class Closing:
-    """When windows close: once the clock of every input is ``wait`` and ``reach`` past their end.
+class ClosingRule:
+    """Windows of ``size`` close once the clock of every input is ``wait`` and ``reach`` past their end.
 
     ``reach`` is how far outside a window a row can lie and still affect its result. With ``reopens``, a row that
     comes for a published window has the windows from there on published again; without, the operator drops it.
@@ -52,181 +51,19 @@ class Closing:
     reach: Duration = "0 seconds"
     reopens: bool = False
 
-    def floor(self, time: int) -> int:
+    def window_start(self, time: int) -> int:
+        """The start of the window that holds ``time``."""
         return time - time % window_micros(self.size)
 
+    def first_affected(self, time: int) -> int:
+        """The start of the earliest window whose result a row at ``time`` can change."""
+        return self.window_start(time - micros(self.reach))
+
     def closed_until(self, clocks: Sequence[int | None]) -> int:
-        """The end of the newest window that the clocks have closed."""
-        return BEGINNING if None in clocks else self.floor(min(clocks) - micros(self.wait) - micros(self.reach))
+        """The end of the newest window that the clocks have closed. An input without a clock holds up all windows."""
+        return BEGINNING if None in clocks else self.first_affected(min(clocks) - micros(self.wait))
 
     def begun_until(self, clocks: Sequence[int | None]) -> int:
         """The end of the newest window that has a row."""
-        ends = (self.floor(clock) + window_micros(self.size) for clock in clocks if clock is not None)
+        ends = (self.window_start(clock) + window_micros(self.size) for clock in clocks if clock is not None)
         return max(ends, default=BEGINNING)
-
-
-@dataclass(frozen=True)
-class Due:
-    """The windows to publish now, each input's rows that can matter to them, and how many records came before those."""
-
-    windows: Span
-    rows: list[Measured]
-    records_before: int
-
-
-class WindowResults(Table):
-    """The results of closed windows, which have a ``window_start`` column.
-
-    Writes are appended, so as a rule the folder is a plain Parquet table. :meth:`read` also accounts for the two
-    exceptions: windows that were published again, and rows that were amended.
-    """
-
-    def read(self) -> DataFrame:
-        published = self.read_published()
-        amendments = self.notes().get("amendments")
-        if not amendments:
-            return published
-        changes = (self._standing([version]).withColumn("_version", F.lit(version)) for version in amendments)
-        layers = reduce(DataFrame.unionByName, changes, published.withColumn("_version", F.lit(0)))
-        return newest_wins(*self.notes()["key"])(layers)
-
-    def published(self) -> Span:
-        """The time that the published windows cover."""
-        return Span(BEGINNING, self.notes().get("published", BEGINNING))
-
-    def read_published(self) -> DataFrame:
-        """What the stream itself published, without amendments."""
-        return self._standing(sorted(set(self.versions) - set(self.notes().get("amendments", []))))
-
-    def amend(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Upsert rows by ``key`` into the published results. The stream must not be running meanwhile."""
-        notes = self.notes()
-        self.write(rows, **notes | {"key": list(key), "amendments": [*notes.get("amendments", []), self.latest + 1]})
-
-    def advance(
-        self, intakes: Sequence[Intake], closing: Closing, compute: Callable[[Due], DataFrame], input_is_over: bool
-    ) -> None:
-        """Publish the windows that have closed since the last write, or all of them if the input is over.
-
-        Windows that were published only because the input seemed over are published again if more of it comes.
-        """
-        notes = self.notes()
-        seen = notes.get("seen", [0] * len(intakes))
-        start, published = notes.get("closed", BEGINNING), notes.get("published", BEGINNING)
-        now = [intake.progress() for intake in intakes]
-        clocks = [progress.clock for progress in now]
-        news = [
-            batch
-            for intake, progress, version in zip(intakes, now, seen)
-            for batch in _batches_after(intake, version, progress)
-            if batch.earliest is not None
-        ]
-        reach = micros(closing.reach)
-        if closing.reopens:
-            start = min([start, *(closing.floor(batch.earliest - reach) for batch in news)])
-        closed = closing.closed_until(clocks)
-        end = max(published, closing.begun_until(clocks) if input_is_over else closed)
-        if self.versions and (start >= end or (end == published and not news)):
-            return
-
-        batches = [intake.reaching(start - reach, progress) for intake, progress in zip(intakes, now)]
-        due = Due(
-            Span(start, end),
-            [intake.rows(held) for intake, held in zip(intakes, batches)],
-            sum(held[0].records_before for held in batches if held),
-        )
-        reopened = [[self.latest + 1, start]] if start < published else []
-        state = {
-            "seen": [progress.version for progress in now],
-            "closed": closed,
-            "published": end,
-            "reopened": notes.get("reopened", []) + reopened,
-        }
-        self.write(compute(due).where(due.windows.holds("window_start")), **notes | state)
-        if not closing.reopens:
-            for intake in intakes:
-                intake.forget_before(closed - reach)
-
-    def _standing(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of some writes, except those of windows that a later write published again."""
-        parts, valid = [], F.lit(True)
-        for reopened_by, start in reversed(self.notes().get("reopened", [])):
-            parts.append(self.read_versions(version for version in versions if version >= reopened_by).where(valid))
-            versions = [version for version in versions if version < reopened_by]
-            valid &= Span(BEGINNING, start).holds("window_start")
-        return reduce(DataFrame.unionByName, parts, self.read_versions(versions).where(valid))
-
-
-def _batches_after(intake: Intake, version: int, through: Progress) -> list[Progress]:
-    return intake.recent(through, lambda batch: batch.version > version)
-
-
-def publish_windows(
-    spark: SparkSession,
-    output: str,
-    intakes: Sequence[Intake],
-    closing: Closing,
-    compute: Callable[[Due], DataFrame],
-    run: Run,
-    printed: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Run the intakes, publish closed windows to ``<output>/results``, and return that table.
-
-    With ``printed``, each result is also printed to ``<output>/lines``, and returned, as shaped by that function.
-    """
-    results = WindowResults(spark, f"{output}/results")
-    lines = TextLog(spark, f"{output}/lines")
-
-    def publish(input_is_over: bool) -> None:
-        results.advance(intakes, closing, compute, input_is_over)
-        if printed:
-            lines.follow(results, printed)
-
-    run_intakes(run, intakes, publish)
-    return printed(results.read()) if printed else results.read()
-
-
-def publish_by_event_time(
-    spark: SparkSession,
-    output: str,
-    intake: Intake,
-    operator: Callable[[DataFrame], DataFrame],
-    *,
-    size: Duration,
-    delay: Duration,
-    run: Run,
-    printed: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Run ``operator`` over windows of event time. It gets the records that came in time, with ``window_start``."""
-
-    def compute(due: Due) -> DataFrame:
-        kept = drop_late(due.rows[0].df, WindowRule(size, delay))
-        return operator(kept.where(due.windows.holds("event_time")))
-
-    return publish_windows(spark, output, [intake], Closing(size, delay), compute, run, printed)
-
-
-def publish_by_arrival(
-    spark: SparkSession,
-    output: str,
-    intakes: Sequence[Intake],
-    operator: Callable[..., DataFrame],
-    *,
-    size: Duration,
-    clock_slack: Duration,
-    run: Run,
-    reach: Duration = "0 seconds",
-    printed: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Run ``operator``, which takes one table per intake, over windows of processing time. Nothing is ever late.
-
-    A window waits ``clock_slack`` for a reader's clock that steps back. If one steps back further, the windows it
-    touches are published again, so no row is lost.
-    """
-
-    def compute(due: Due) -> DataFrame:
-        nearby = due.windows.widened(micros(reach)).holds("arrival_time")
-        return operator(*(rows.df.where(nearby) for rows in due.rows))
-
-    closing = Closing(size, clock_slack, reach, reopens=True)
-    return publish_windows(spark, output, intakes, closing, compute, run, printed)

@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import functions as F
 
 from tidegate.operators.lateness import WindowRule, window_firings, with_status
-from tidegate.sinks.tables import Table
-from tidegate.streaming.closing import BEGINNING, Closing, Span
+from tidegate.sinks.tables import Table, from_notes
+from tidegate.streaming.closing import BEGINNING, ClosingRule, TimeSpan
 from tidegate.streaming.intake import Intake
 
 
+@dataclass(frozen=True)
+class _Bookmark:
+    """The notes of a write: the intake's ``records`` and ``last_seq`` then, and three times in epoch microseconds.
+
+    Windows were ``closed`` by the watermark up to the first, had ``fired`` up to the second, which is later only if
+    the input seemed to be over, and had ``expired`` up to the third.
+    """
+
+    records: int = 0
+    last_seq: int | None = None
+    closed: int = BEGINNING
+    fired: int = BEGINNING
+    expired: int = BEGINNING
+
+
 class FiringLog(Table):
     """An append-only table with the columns of ``window_firings``."""
 
@@ -20,25 +36,21 @@ class FiringLog(Table):
 
         If the input is over, the open windows fire too. Should more input come after all, they fire again.
         """
-        notes, now = self.notes(), intake.progress()
-        closing = Closing(rule.size, rule.delay)
+        before, now = from_notes(_Bookmark, self.notes()), intake.progress()
+        closing = ClosingRule(rule.size, rule.delay)
         closed = closing.closed_until([now.clock])
         fired = closing.begun_until([now.clock]) if input_is_over else closed
-        unexpired = notes.get("unexpired", BEGINNING)
-        may_correct = notes.get("records") != now.records and unexpired < fired
-        if self.versions and fired <= notes["fired"] and not may_correct:
+        correctable = TimeSpan(before.expired, fired)
+        may_correct = now.records > before.records and not correctable.is_empty
+        if self.versions and fired <= before.fired and not may_correct:
             return
 
-        classified = with_status(intake.rows(intake.reaching(unexpired, now)).df, rule)
-        firings = window_firings(classified.where(Span(unexpired, fired).holds("window_start")), keys)
-        newly_closed = Span(notes.get("closed", BEGINNING), fired).holds("window_start")
-        newly_corrected = F.col("trigger_seq") > F.lit(notes.get("last_seq"))
-        self.write(
-            firings.where(newly_closed | newly_corrected),
-            records=now.records,
-            last_seq=now.last_seq,
-            closed=closed,
-            fired=fired,
-            unexpired=BEGINNING if now.clock is None else closing.floor(now.clock - rule.expires_after),
-        )
-        intake.forget_before(self.notes()["unexpired"])
+        events = intake.rows(intake.batches_from(before.expired, now))
+        classified = with_status(events, rule).where(correctable.holds("window_start"))
+        firings = window_firings(events.view(classified), keys)
+        newly_closed = TimeSpan(before.closed, fired).holds("window_start")
+        newly_corrected = F.col("trigger_seq") > F.lit(before.last_seq)
+        expired = BEGINNING if now.clock is None else closing.window_start(now.clock - rule.expires_after)
+        after = _Bookmark(now.records, now.last_seq, closed, fired, expired)
+        self.write(firings.where(newly_closed | newly_corrected), **asdict(after))
+        intake.forget_before(expired)

@@ -5,32 +5,37 @@ Later stages read those rows and the progress committed with them, so they can b
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.durations import Duration, micros
 from tidegate.operators.changes import first_deliveries, merge_bitmaps, offset_bitmaps, offset_word
 from tidegate.operators.ingest import ErrorPolicy
 from tidegate.operators.running import sum_before, with_running
 from tidegate.plans.scratch import Measured, Stored, short_lived_storage
 from tidegate.plans.skew import having_keys
-from tidegate.sinks.tables import Notes, SplitTables, UpsertTable, no_rows
+from tidegate.sinks.tables import Notes, SplitTables, UpsertTable, from_notes, no_rows
 from tidegate.streaming.runs import Consumer, Run, consume
 
 _QUARANTINE_COLUMNS = ("seq", "reason", "raw_text")
 _TOPIC_POSITION = ("topic_partition", "topic_offset")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Progress:
     """Where an intake stood after one of its batches. Times are epoch microseconds.
 
     ``clock`` is the greatest time so far and ``earliest`` the least of this batch. ``records`` counts the accepted
-    records so far. The ``_before`` fields hold the values from before this batch.
+    records so far, and ``quarantined`` the bad ones of this batch. The ``_before`` fields hold the values from before
+    this batch.
     """
 
     version: int = 0
@@ -41,14 +46,25 @@ class Progress:
     clock_before: int | None = None
     records: int = 0
     records_before: int = 0
+    quarantined: int = 0
+
+    @property
+    def accepted(self) -> int:
+        """The accepted records of this batch."""
+        return self.records - self.records_before
 
 
 class Intake:
     """Commits the batches of a parsed stream to ``accepted`` and ``quarantine`` tables in ``folder``.
 
-    Accepted rows keep ``seq``, ``time`` and ``columns``, and ``time`` drives the clock. If given, only the rows that
-    are ``trusted`` move the clock and only those that are ``needed`` are stored. Under event time the order of
+    Accepted rows keep ``seq``, ``time`` and ``columns``, and ``time`` drives the clock. Under event time the order of
     arrival decides results, so batches must come in ``seq`` order. A live source, which has none, is numbered here.
+
+    :param trusted: only the rows that meet this move the clock.
+    :param needed: only the rows that meet this are stored.
+    :param combine: aggregates each batch before it is stored, for a job that has no use for single rows.
+    :param retention: how far behind the clock a row may lie. Older ones are quarantined as ``beyond_retention``, which
+        lets the job give up the rows that it would need to take them in.
     """
 
     quarantine_columns: Sequence[str] = _QUARANTINE_COLUMNS
@@ -63,59 +79,83 @@ class Intake:
         *,
         trusted: Column | None = None,
         needed: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        retention: Duration | None = None,
     ):
         self.stream = parsed
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder
+        self.retention = retention
         self._time = time
         self._columns = ["seq", time, *columns]
         self._policy = ErrorPolicy(on_error)
         self._trusted = F.lit(True) if trusted is None else trusted
         self._needed = F.lit(True) if needed is None else needed
+        self._combine = combine
         self._tables = SplitTables(parsed.sparkSession, folder, ["quarantine", "accepted"])
-        self._log = self._tables["accepted"]
+        self._accepted = self._tables["accepted"]
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a micro-batch, unless this is a replay of one that is committed already."""
         if batch_id <= self._tables.last_batch:
             return
-        if "seq" in batch.columns:
-            return self._commit(batch, batch_id)
-        lines = Stored(batch.withColumn("_line", F.monotonically_increasing_id()))
-        numbered = with_running(lines, [], ["position", "_line"], seq=sum_before(F.lit(1)))
-        self._commit(numbered.withColumn("seq", F.col("seq") + (self.progress().last_seq or 0) + 1), batch_id)
+        if self._combine:
+            batch = self._combine(batch)
+        if "seq" not in batch.columns:
+            batch = _numbered(batch, after=self.progress().last_seq or 0)
+        self._commit(self._screened(batch.select(*self._columns, "reason", "raw_text")), batch_id)
+        now = self.progress()
+        _log.info("%s: batch %d has %d good and %d bad rows", self.folder, batch_id, now.accepted, now.quarantined)
 
     def progress(self, version: int | None = None) -> Progress:
         """The progress after a version of the accepted table, by default the newest."""
-        notes = self._log.notes(version)
-        return Progress(**{field.name: notes[field.name] for field in fields(Progress) if field.name in notes})
+        return from_notes(Progress, self._accepted.notes(version))
 
-    def recent(self, through: Progress, wanted: Callable[[Progress], bool]) -> list[Progress]:
-        """The unbroken run of batches, oldest first, that ends with ``through`` and in which all are ``wanted``."""
-        versions = (version for version in reversed(self._log.versions[:]) if version <= through.version)
-        return list(takewhile(wanted, map(self.progress, versions)))[::-1]
+    def batches_after(self, version: int, through: Progress) -> list[Progress]:
+        """The batches, oldest first, that were committed after ``version`` and up to ``through``."""
+        return self._newest_batches(through, lambda batch: batch.version > version)
 
-    def reaching(self, time: int, through: Progress) -> list[Progress]:
+    def batches_from(self, time: int, through: Progress) -> list[Progress]:
         """The batches that hold every record at or after ``time``, and all that arrived since the first of those."""
-        return self.recent(through, lambda batch: batch.clock is not None and batch.clock >= time)
+        return self._newest_batches(through, lambda batch: batch.clock is not None and batch.clock >= time)
+
+    def earliest_since(self, version: int, through: Progress) -> int | None:
+        """The earliest time in :meth:`batches_after`; ``None`` if they have no record."""
+        times = (batch.earliest for batch in self.batches_after(version, through))
+        return min((time for time in times if time is not None), default=None)
 
     def rows(self, batches: Sequence[Progress]) -> Measured:
         """The accepted rows of some batches."""
-        if not self._log.versions:
+        if not self._accepted.versions:
             numbered = self.stream.withColumn("seq", F.lit(None).cast("long"))
             return Measured(no_rows(self.stream.sparkSession, numbered.select(*self._columns).schema), 0)
-        records = sum(batch.records - batch.records_before for batch in batches)
-        return Measured(self._log.read_versions(batch.version for batch in batches), records)
+        rows = self._accepted.read_versions(batch.version for batch in batches)
+        return Measured(rows, sum(batch.accepted for batch in batches))
 
-    def drain(self, after_batch: int) -> Iterator[tuple[Progress, DataFrame]]:
+    def drain(self, after_batch: int) -> Iterator[tuple[Progress, Measured]]:
         """Each batch after the given one with its rows, for a job that has no use for them afterwards."""
-        for batch in self.recent(self.progress(), lambda batch: batch.batch > after_batch):
-            yield batch, self.rows([batch]).df
-        self._log.forget(self._log.versions)
+        for batch in self._newest_batches(self.progress(), lambda batch: batch.batch > after_batch):
+            yield batch, self.rows([batch])
+        self._accepted.forget(self._accepted.versions)
 
     def forget_before(self, time: int) -> None:
-        """Give up the batches that :meth:`reaching` will not return for ``time`` or any later time."""
-        needed = {batch.version for batch in self.reaching(time, self.progress())}
-        self._log.forget(set(self._log.versions) - needed)
+        """Give up the batches that :meth:`batches_from` will not return for ``time`` or any later time."""
+        needed = self.batches_from(time, now := self.progress())
+        first_needed = needed[0].version if needed else now.version
+        self._accepted.forget(version for version in self._accepted.versions if version < first_needed)
+
+    def _newest_batches(self, through: Progress, wanted: Callable[[Progress], bool]) -> list[Progress]:
+        """The unbroken run of batches, oldest first, that ends with ``through`` and in which all are ``wanted``."""
+        versions = (version for version in self._accepted.versions[::-1] if version <= through.version)
+        return list(takewhile(wanted, map(self.progress, versions)))[::-1]
+
+    def _screened(self, batch: DataFrame) -> DataFrame:
+        """The batch as it is to be stored: here, with the rows beyond the retention marked as bad."""
+        clock = self.progress().clock
+        if self.retention is None or clock is None:
+            return batch
+        too_old = F.col("reason").isNull() & (F.unix_micros(self._time) < clock - micros(self.retention))
+        verdict = {"reason": F.lit("beyond_retention"), "raw_text": F.to_json(F.struct(*self._columns))}
+        return batch.withColumns({name: F.when(too_old, text).otherwise(F.col(name)) for name, text in verdict.items()})
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         good = F.col("reason").isNull()
@@ -125,18 +165,20 @@ class Intake:
             "last_seq": F.max("seq"),
             "earliest": F.min(time),
             "latest": F.max(time),
-            "records": F.count_if(good),
+            "accepted": F.count_if(good),
+            "quarantined": F.count("reason"),
         }
         self._tables.write(
-            batch.select(*self._columns, "reason", "raw_text"),
+            batch,
             F.when(~good, "quarantine").when(self._needed, "accepted"),
             columns={"accepted": self._columns, "quarantine": self.quarantine_columns},
             metrics=metrics | self._policy.metrics(),
-            review=self._review,
+            review=self._progress_after,
             batch=batch_id,
         )
 
-    def _review(self, measured: Notes) -> Notes:
+    def _progress_after(self, measured: Notes) -> Notes:
+        """The notes for a batch that has been written. Raises if it must not be committed."""
         self._policy.enforce(measured)
         before = self.progress()
         first_seq = measured["first_seq"]
@@ -148,8 +190,9 @@ class Intake:
             earliest=measured["earliest"],
             clock=_greatest(before.clock, measured["latest"]),
             clock_before=before.clock,
-            records=before.records + measured["records"],
+            records=before.records + measured["accepted"],
             records_before=before.records,
+            quarantined=measured["quarantined"],
         )
         return asdict(after)
 
@@ -170,22 +213,24 @@ class DeduplicatingIntake(Intake):
         super().take(batch, batch_id)
         if batch_id > self._seen.last_batch:
             good, bad = (
-                table.read_versions([table.latest]).select(*_TOPIC_POSITION)
+                table.added_by(table.latest).select(*_TOPIC_POSITION)
                 for table in (self._tables["accepted"], self._tables["quarantine"])
             )
             self._seen.write(offset_bitmaps(good.unionByName(bad)), batch=batch_id)
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*self._columns, "reason", "raw_text")
+    def _screened(self, batch: DataFrame) -> DataFrame:
         if not self._seen.versions:
-            return super()._commit(first_deliveries(batch), batch_id)
-        messages = Stored(batch, lowest=F.min(offset_word()))
+            return first_deliveries(batch)
+        messages = Stored(batch).df
+        words = messages.select("topic_partition", offset_word())
+        return first_deliveries(messages, self._seen.read(lambda bitmaps: having_keys(bitmaps, words, words.columns)))
 
-        def relevant(bitmaps: DataFrame) -> DataFrame:
-            recent = bitmaps.where(F.col("word") >= F.lit(messages.metrics["lowest"]))
-            return having_keys(recent, messages.df.select("*", offset_word()), ["topic_partition", "word"])
 
-        super()._commit(first_deliveries(messages.df, self._seen.read(relevant)), batch_id)
+def _numbered(batch: DataFrame, after: int) -> DataFrame:
+    """Add ``seq``, counting on from ``after`` in the order of ``position``. Ties keep the order they were read in."""
+    lines = Stored(batch.withColumn("_line", F.monotonically_increasing_id()))
+    counted = with_running(lines, [], ["position", "_line"], seq=sum_before(F.lit(1)))
+    return counted.withColumn("seq", F.col("seq") + after + 1)
 
 
 def _greatest(*values: int | None) -> int | None:
@@ -208,7 +253,7 @@ def run_intakes(run: Run, intakes: Sequence[Intake], publish: Callable[[bool], N
                 with publishing:
                     publish(False)
 
-        return Consumer(intake.stream, intake.checkpoint, handle)
+        return Consumer(intake.stream, intake.folder, handle)
 
     consume(run, *map(consumer, intakes))
     with short_lived_storage():

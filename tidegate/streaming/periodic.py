@@ -13,6 +13,7 @@ from tidegate.operators.lateness import WindowRule
 from tidegate.operators.windows import aggregate_windows
 from tidegate.sinks.tables import UpsertTable, newest_wins
 from tidegate.streaming.runs import Consumer, Run, consume
+from tidegate.streaming.settings import pin_durations
 
 _YEAR_ONE_TO_EPOCH = datetime(1970, 1, 1) - datetime.min
 
@@ -22,6 +23,7 @@ def keep_periodic_counts(events: DataFrame, keys: Sequence[str], rule: WindowRul
 
     Spark drops late rows and forgets a window at the same watermark, so that trails by the delay plus the lateness.
     """
+    pin_durations(events.sparkSession, output, size=rule.size)
     # Spark's watermark starts at the epoch. Moving time forward by whole windows keeps earlier dates from being late.
     length = window_micros(rule.size)
     shift = timedelta(microseconds=(micros(_YEAR_ONE_TO_EPOCH) // length + 1) * length)
@@ -32,5 +34,5 @@ def keep_periodic_counts(events: DataFrame, keys: Sequence[str], rule: WindowRul
     counts = UpsertTable(events.sparkSession, f"{output}/counts", newest_wins(*keys, "window_start"))
 
     # A replayed batch must be computed again to rebuild Spark's state; upserting the same counts twice is harmless.
-    consume(run, Consumer(updates, f"{output}/checkpoint", lambda batch, _: counts.write(batch), "update"))
+    consume(run, Consumer(updates, output, lambda batch, _: counts.write(batch), "update"))
     return counts.read()

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidegate.files import Files
 from tidegate.functions.durations import Duration, interval_text
 from tidegate.plans.scratch import short_lived_storage
 from tidegate.sinks.tables import no_rows
+from tidegate.streaming.settings import pin_checkpoint
 
 ENDINGS = ("end", "idle", "stopped")
 
 _STOP_PATIENCE_SECONDS = 5
+_POLL_SECONDS = 0.02
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -29,11 +34,15 @@ class Run:
     ``until="end"`` reads what the source holds and then publishes the windows that are still open.
     ``until="idle"`` reads the same but leaves those windows open for a later run. ``until="stopped"`` keeps
     running, with a batch every ``trigger_every``. A run always resumes where the last one on its output stopped.
+
+    A job in processing time keeps its typed input, so that it can take in a row however far the reader's clock has
+    stepped back. ``retention`` limits how much it keeps, and rows that lie further back are then quarantined.
     """
 
     until: str = "end"
     files_per_batch: int | None = None
     trigger_every: Duration = "10 seconds"
+    retention: Duration | None = None
 
     def __post_init__(self) -> None:
         if self.until not in ENDINGS:
@@ -49,14 +58,19 @@ class Run:
 
 @dataclass(frozen=True)
 class Consumer:
-    """A stream, the folder of its checkpoint, and the function that takes its batches. Batches may be replayed."""
+    """A stream, the folder that holds its checkpoint, and the function that takes its batches, some of them twice."""
 
     stream: DataFrame
-    checkpoint: str
+    folder: str
     handle: BatchHandler
     output_mode: str = "append"
 
 
+def checkpoint_id(spark: SparkSession, folder: str) -> uuid.UUID:
+    """The id that Spark gave the checkpoint of the consumer in ``folder``. Batch numbers are unique only within it."""
+    return uuid.UUID(json.loads(Files(spark, folder).read_text(f"{folder}/checkpoint/metadata"))["id"])
+
+
 def run_writers(
     writers: Sequence[DataStreamWriter], finished: Callable[[Sequence[StreamingQuery]], bool] | None = None
 ) -> None:
@@ -73,11 +87,19 @@ def run_writers(
 def _stop_gently(query: StreamingQuery) -> None:
     """Give the batch under way a moment to finish, so that the next run need not repeat it."""
     deadline = time.monotonic() + _STOP_PATIENCE_SECONDS
+    finished = _last_finished_batch(query)
     while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
-        time.sleep(0.01)
+        if _last_finished_batch(query) != finished:
+            break
+        time.sleep(_POLL_SECONDS)
     query.stop()
 
 
+def _last_finished_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress if query.isActive else None
+    return progress.batchId if progress else None
+
+
 def consume(run: Run, *consumers: Consumer) -> None:
     """Feed streams to their handlers in batches numbered from 1.
 
@@ -88,16 +110,21 @@ def consume(run: Run, *consumers: Consumer) -> None:
     served: set[str] = set()
 
     def writer(consumer: Consumer) -> DataStreamWriter:
+        spark = consumer.stream.sparkSession
+
         def handle(batch: DataFrame, spark_batch_id: int) -> None:
-            served.add(consumer.checkpoint)
             try:
+                if consumer.folder not in served:
+                    served.add(consumer.folder)
+                    pin_checkpoint(spark, consumer.folder, checkpoint_id(spark, consumer.folder))
                 with short_lived_storage():
                     consumer.handle(batch, spark_batch_id + 1)
             except Exception as error:
                 errors.append(error)
                 raise
 
-        return run.writer(consumer.stream, consumer.checkpoint).outputMode(consumer.output_mode).foreachBatch(handle)
+        checkpoint = f"{consumer.folder}/checkpoint"
+        return run.writer(consumer.stream, checkpoint).outputMode(consumer.output_mode).foreachBatch(handle)
 
     try:
         run_writers([writer(consumer) for consumer in consumers])
@@ -106,7 +133,7 @@ def consume(run: Run, *consumers: Consumer) -> None:
             raise errors[0] from None
         raise
     for consumer in consumers:
-        if consumer.checkpoint not in served:
+        if consumer.folder not in served:
             consumer.handle(no_rows(consumer.stream.sparkSession, consumer.stream.schema), 0)
 
 
