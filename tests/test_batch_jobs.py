@@ -86,6 +86,12 @@ def test_daily_loads_are_applied_once_whenever_they_are_cut_off(spark, awkward_d
     assert counts.notes()["loads"] == [str(LEAP_DAY), str(MARCH_FIRST)]
 
 
+def test_a_day_that_has_not_ended_is_not_loaded(spark, topic, tmp_path):
+    tomorrow = F.date_add(F.current_date(), 1).cast("timestamp")
+    still_arriving = BEHAVIOR_TOPIC.read(spark, topic).withColumn("arrival_time", tomorrow)
+    assert loads.load_user_activity(spark, still_arriving, str(tmp_path)).isEmpty()
+
+
 def test_settling_again_replaces_only_the_days_settled(spark, awkward_dir, tmp_path):
     feed = PAY_CARD_FEED.read(spark, PAY_CARD_FEED.path(awkward_dir))
     before = fares.settle_fares(spark, feed, str(tmp_path))

@@ -4,7 +4,7 @@ import pytest
 
 from tests.landing import printed_lines
 from tidegate.cli import JOBS, main
-from tidegate.sources.feeds import NAMED_EVENT_LINES
+from tidegate.sources.feeds import NAMED_EVENT_LINES, TOKEN_LINES
 
 
 @pytest.mark.parametrize("command", ["", *(job.__name__.replace("_", "-") for job in JOBS)])
@@ -20,6 +20,13 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     assert printed_lines(tmp_path)[-1].startswith("(2024-02-29 00:00:00,2024-03-01 00:00:00,")
 
 
+def test_printed_lines_can_be_watched(spark, awkward_dir, tmp_path, capsys):
+    paths = ["--source", TOKEN_LINES.path(awkward_dir), "--output", str(tmp_path)]
+    assert main(["total-tokens", *paths, "--echo", "2"]) == 0
+    shown = capsys.readouterr().out.splitlines()
+    assert len(shown) == 2 and set(shown) < set(printed_lines(tmp_path))
+
+
 def test_a_report_is_saved_and_shown(spark, awkward_dir, tmp_path, capsys):
     paths = ["--data-dir", awkward_dir, "--output", str(tmp_path)]
     assert main(["write-report", "--report", "topic_offsets", *paths, "--show", "3"]) == 0

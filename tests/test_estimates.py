@@ -13,7 +13,7 @@ from tests.comparing import assert_matches_sql, duckdb_table, rows
 from tidegate.analytics import segments, sketches
 from tidegate.jobs import models
 from tidegate.queries import feed_health, shop, tokens
-from tidegate.queries.inputs import ACTIONS, TOKENS, bucket, floor_millis
+from tidegate.queries.sql_fragments import ACTIONS, TOKENS, bucket, floor_millis
 from tidegate.sinks.tables import SnapshotTable
 from tidegate.sources.feeds import BEHAVIOR_TOPIC
 

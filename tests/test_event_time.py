@@ -17,7 +17,7 @@ from tidegate.jobs import event_counts, late_data
 from tidegate.operators.ingest import BadRecordError
 from tidegate.operators.lateness import WindowRule, window_firings, with_status, with_watermark
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import ACTIONS
+from tidegate.queries.sql_fragments import ACTIONS
 from tidegate.queries.windows import USER_WINDOW_COUNTS_SQL
 from tidegate.sources.feeds import BEHAVIOR_TOPIC
 from tidegate.streaming.results import WindowResults

@@ -30,9 +30,10 @@ def skewed(spark, count, seed, hot="hot", value="value"):
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
-def test_running_values_equal_those_of_a_plain_window(cramped, keys):
+@pytest.mark.parametrize("order", [["value_place"], ["value", "value_place"]], ids=["distinct", "tied"])
+def test_running_values_equal_those_of_a_plain_window(cramped, keys, order):
     df = skewed(cramped, 900, seed=1)
-    ordered = Window.partitionBy(*keys).orderBy("value_place")
+    ordered = Window.partitionBy(*keys).orderBy(*order)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     rare = F.when(F.col("value") == 8, F.col("value_place"))
     pairs = {
@@ -42,13 +43,15 @@ def test_running_values_equal_those_of_a_plain_window(cramped, keys):
         "latest": (running.last_before(rare), F.last(rare, ignorenulls=True).over(before)),
         "following": (running.next_value("value_place"), F.lead("value_place").over(ordered)),
     }
-    actual = running.with_running(df, keys, ["value_place"], **{name: pair[0] for name, pair in pairs.items()})
+    actual = running.with_running(df, keys, order, **{name: pair[0] for name, pair in pairs.items()})
     assert rows(actual) == rows(df.withColumns({name: pair[1] for name, pair in pairs.items()}))
 
 
-def test_ranges_divide_a_hot_key_and_keep_its_order(spark):
+@pytest.mark.parametrize("leading", ["id", "0", "id + 9000000000000000000", "lpad(id, 5, '0')"])
+def test_ranges_divide_a_hot_key_and_keep_its_order(spark, leading):
     df = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key"), "id")
-    ranged = Ranges(Stored(df), ["key"], ["id"]).numbered(df)
+    df = df.withColumn("leading", F.expr(leading))
+    ranged = Ranges(Stored(df), ["key"], ["leading", "id"]).numbered(df)
     assert ranged.groupBy("key", RANGE).count().agg(F.max("count")).first()[0] < 30_000 / 3
     spans = rows(ranged.where("key = -1").groupBy(RANGE).agg(F.min("id"), F.max("id")))
     bounds = [bound for _, *span in spans for bound in span]

@@ -90,13 +90,14 @@ def transfers(current: DataFrame, within: Duration = "60 minutes") -> DataFrame:
         rides, ["card_no"], ["txn_date", "id"], previous=last_before(F.struct("line_name", "txn_date"))
     )
     gap = F.unix_micros("txn_date") - F.unix_micros("previous.txn_date")
+    total_gap = F.sum(gap.cast("decimal(20,0)")).cast("double")
     return (
         linked.where((F.col("previous.line_name") != F.col("line_name")) & (gap < micros(within)))
         .groupBy(F.col("previous.line_name").alias("from_line"), F.col("line_name").alias("to_line"))
         .agg(
             F.count("*").alias("transfers"),
             F.count_distinct("card_no").alias("cards"),
-            F.avg(gap / micros("1 second")).alias("mean_gap_seconds"),
+            (total_gap / F.count("*") / micros("1 second")).alias("mean_gap_seconds"),
         )
     )
 

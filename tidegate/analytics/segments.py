@@ -23,9 +23,8 @@ _SAME_PROFILE = 1e-18
 def hourly_profiles(actions: DataFrame) -> DataFrame:
     """Per known user: ``records``, the earliest busiest hour, and the ``shares`` of the hours that have any."""
     hours = actions.dropna(subset="user_id").groupBy("user_id", F.hour("event_time").alias("hour")).count()
-    users = hours.groupBy("user_id").agg(
-        F.sum("count").alias("records"), F.sort_array(F.collect_list(F.struct("hour", "count"))).alias("hours")
-    )
+    by_hour = F.sort_array(F.collect_list(F.struct("hour", "count")))
+    users = hours.repartition("user_id").groupBy("user_id").agg(F.sum("count").alias("records"), by_hour.alias("hours"))
     counts = F.col("hours.count")
     peak_hour = F.get("hours.hour", (F.array_position(counts, F.array_max(counts)) - 1).cast("int"))
     shares = F.transform(

@@ -119,6 +119,7 @@ _CHOICES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job. Its help and its options come from the job's docstring and signature."""
     parser = argparse.ArgumentParser(prog="tidegate", description="Time-windowed analytics on event feeds.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
@@ -150,11 +151,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     option = {"help": _HELP.get(name, ""), "choices": _CHOICES.get(name)}
     if default is inspect.Parameter.empty:
         option["required"] = True
-    else:
+    elif default is not None:
         option |= {"default": default, "help": f"{option['help']} (default: %(default)s)".strip()}
     if isinstance(default, tuple):
         option |= {"nargs": "+", "type": type(default[0])}
-    elif isinstance(default, date):
+    elif name.endswith("_date"):
         option["type"] = date.fromisoformat
     elif isinstance(default, int):
         option["type"] = int
@@ -179,6 +180,9 @@ def _add_run_options(command: argparse.ArgumentParser, default: Run) -> None:
     group.add_argument(
         "--retention", help="in processing time, how much typed input to keep, such as '2 days' (default: all)"
     )
+    group.add_argument(
+        "--echo", type=int, default=0, metavar="LINES", help="also show up to this many printed lines of each batch"
+    )
 
 
 def main(argv: Sequence[str] | None = None) -> int:

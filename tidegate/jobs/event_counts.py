@@ -47,7 +47,11 @@ def count_user_activity(
 ) -> DataFrame:
     """Count each user's shop actions per window, dropping the records of closed windows.
 
-    Each result is printed once to ``<output>/lines`` as ``(user_id,window_start,window_end,cnt)``.
+    It tells downstream systems who is active, with results that never change afterwards. A window closes when the feed
+    is ``delay`` past its end, and ``reconcile_user_activity`` can later add what came after that.
+
+    Each result is stored in ``<output>/results`` and printed once to ``<output>/lines`` as
+    ``(user_id,window_start,window_end,cnt)``. Bad records go to ``<output>/quarantine``.
     """
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_shop_actions(topic, ["user_id"]), output, "event_time", ["user_id"], on_error)
@@ -123,7 +127,7 @@ def count_names(
     stream = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_named_events(stream, ["name"]), output, "event_time", ["name"], on_error)
     firings = FiringLog(spark, f"{output}/firings")
-    lines = TextLog(spark, f"{output}/lines")
+    lines = TextLog(spark, f"{output}/lines", echo=run.echo)
     counts = UpsertTable(spark, f"{output}/counts", newest_wins("name", "window_start"))
 
     def labelled(rows: DataFrame) -> DataFrame:
@@ -180,7 +184,11 @@ def count_distinct_deliveries(
     on_error: str = "quarantine",
     run: Run = Run(),
 ) -> DataFrame:
-    """Count each user's shop actions per window, ignoring messages that the topic delivered before."""
+    """Count each user's shop actions per window, ignoring messages that the topic delivered before.
+
+    A broker delivers at least once, which inflates plain counts after every reconnect. The positions already seen are
+    kept in ``<output>/seen``, and the counts go to ``<output>/results``.
+    """
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
     intake = DeduplicatingIntake(parse_shop_actions(topic, ["user_id"]), output, "event_time", ["user_id"], on_error)
     return publish_by_event_time(spark, output, intake, _counter("user_id"), size=size, delay=delay, run=run)
@@ -196,7 +204,10 @@ def count_category_behaviors(
     on_error: str = "quarantine",
     run: Run = Run(),
 ) -> DataFrame:
-    """Count views, favourites, carts, purchases and active users per category and window, for a dashboard."""
+    """Count views, favourites, carts, purchases and active users per category and window, for a dashboard.
+
+    Each window is appended to ``<output>/results`` when the feed is ``delay`` past its end; later records are dropped.
+    """
     fields = ["user_id", "category_id", "behavior"]
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_shop_actions(topic, fields), output, "event_time", fields, on_error)

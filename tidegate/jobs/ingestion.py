@@ -132,7 +132,11 @@ def _load_until_bad(typed: TypedFeed, raw: DataFrame, table: SnapshotTable) -> D
 
 
 def archive_topic(spark: SparkSession, source: Source, output: str, *, run: Run = Run()) -> DataFrame:
-    """Archive a topic from its earliest offset as decoded text in ``<output>/archive``, divided by arrival date."""
+    """Archive a topic from its earliest offset as decoded text in ``<output>/archive``, divided by arrival date.
+
+    The archive outlives the broker's retention. Nothing is parsed or left out, so it also holds the records that jobs
+    reject.
+    """
     topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
     records = topic.select(
         *(name for name in ("seq", "topic_partition", "topic_offset") if name in topic.columns),

@@ -35,7 +35,11 @@ def route_late_events(
     on_error: str = "quarantine",
     run: Run = Run(),
 ) -> DataFrame:
-    """Write each named event to ``<output>/on_time``, ``<output>/late`` or ``<output>/dropped``."""
+    """Write each named event to ``<output>/on_time``, ``<output>/late`` or ``<output>/dropped``.
+
+    The statuses are those that ``count_names`` gives under the same settings, so the records that it corrects for or
+    loses can be inspected and reprocessed.
+    """
     lines = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_named_events(lines), output, "event_time", ["name", "behavior"], on_error)
     outputs = SplitTables(spark, output, STATUSES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ def backfill_user_activity(
 ) -> DataFrame:
     """Recount user activity into ``<output>/counts``, divided by ``event_date``.
 
-    The dates from ``first_date`` to ``last_date`` are replaced, and all others stay as they are.
+    Run it after an outage or a change of parser, since it counts every valid record however late it came. The dates
+    from ``first_date`` to ``last_date`` are replaced, and all others stay as they are.
     """
     tally = _tally(BEHAVIOR_TOPIC.read(spark, source), size, on_error)
     counts = (
@@ -52,15 +53,17 @@ def load_user_activity(
     source: Source,
     output: str,
     *,
-    last_date: date = date.max,
+    last_date: date | None = None,
     size: Duration = ACTIVITY_WINDOW,
     on_error: str = "quarantine",
 ) -> DataFrame:
     """Merge the daily loads that are not applied yet, up to ``last_date``, into ``<output>/counts``.
 
-    A load is the records that arrived on one UTC date, so give the last date that is complete. It rewrites only the
-    event dates that it touches, and is recorded in the same commit: a stop leaves it wholly applied or not at all.
+    This keeps complete counts without recounting the history. A load is the records that arrived on one UTC date. It is
+    never read again, so ``last_date`` must be complete, and is yesterday by default. A load rewrites only the event
+    dates that it touches, and is recorded in the same commit: a stop leaves it wholly applied or not at all.
     """
+    last_date = last_date or datetime.now(UTC).date() - timedelta(days=1)
     table = PartitionedTable(spark, f"{output}/counts", "event_date")
     applied = table.notes().get("loads", [])
     topic = BEHAVIOR_TOPIC.read(spark, source).withColumn("load", F.to_date("arrival_time"))

@@ -58,7 +58,11 @@ def cogroup_users(
     on_error: str = "quarantine",
     run: Run = Run(),
 ) -> DataFrame:
-    """Bring together each user's actions and profile lines per window, and write each complete group once."""
+    """Bring together each user's actions and profile lines per window, and write each complete group once.
+
+    A group is complete when both feeds have passed its window, and either of its sides may be empty. Groups go to
+    ``<output>/results``, and bad lines to ``quarantine`` under ``<output>/behaviors`` and ``<output>/infos``.
+    """
     intakes = _intakes(spark, behaviors, infos, output, on_error, run)
     operator = partial(user_groups, size=size)
     groups = publish_by_arrival(spark, output, intakes, operator, size=size, clock_slack=clock_slack, run=run)
@@ -77,7 +81,11 @@ def join_in_windows(
     on_error: str = "quarantine",
     run: Run = Run(),
 ) -> DataFrame:
-    """Join actions and profile lines per user and window; ``how`` is inner, left, right or full."""
+    """Join actions and profile lines per user and window; ``how`` is inner, left, right or full.
+
+    A window is joined into ``<output>/results`` once both feeds have passed it, so no line is declared unmatched while
+    its partner may still come.
+    """
     intakes = _intakes(spark, behaviors, infos, output, on_error, run)
     operator = partial(pairs_in_window, size=size, how=how)
     return publish_by_arrival(spark, output, intakes, operator, size=size, clock_slack=clock_slack, run=run)
@@ -95,7 +103,11 @@ def join_nearby(
     on_error: str = "quarantine",
     run: Run = Run(),
 ) -> DataFrame:
-    """Join actions to the profile lines sent up to ``within`` before or after them, across window boundaries."""
+    """Join actions to the profile lines sent up to ``within`` before or after them, across window boundaries.
+
+    The pairs go to ``<output>/results``, where ``same_window`` says whether a join in windows of ``size`` finds them
+    too.
+    """
     intakes = _intakes(spark, behaviors, infos, output, on_error, run)
     operator = partial(pairs_nearby, within=within, size=size)
     return publish_by_arrival(

@@ -77,7 +77,10 @@ def _subtotals(counted: DataFrame, size: Duration) -> DataFrame:
 def count_tokens(
     spark: SparkSession, source: Source, output: str, *, size: Duration = TOKEN_WINDOW, run: Run = Run()
 ) -> DataFrame:
-    """Count each token per window. Every batch adds its counts to the table ``<output>/counts``."""
+    """Count each token per window. Every batch adds its counts to the table ``<output>/counts``.
+
+    Sums can be merged in any order, so no window has to close and no line can be late.
+    """
     pin_durations(spark, output, size=size)
     tokens = explode_tokens(TOKEN_LINES.read_stream(spark, source, run.files_per_batch)).select("arrival_time", "token")
     counts = UpsertTable(spark, f"{output}/counts", values_add_up("window_start", "token"))

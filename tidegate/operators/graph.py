@@ -13,6 +13,9 @@ _PASSES_PER_WRITE = 5
 # The id of an extra node that holds whatever is to be spread evenly: the undamped rest, and the scores of the sinks.
 _POOL = -1
 
+# Scores are summed as whole multiples of this. The order of the terms is then irrelevant, so a retried task agrees.
+_SCORE_UNIT = 2.0**-62
+
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank as (``node``, ``score``), from distinct (``source``, ``target``, ``weight``) rows.
@@ -33,7 +36,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     in_pool = 1 - damping + damping * nodes.metrics["sinks"] * even_share
     ids = nodes.df.select("id").union(edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1))
     scores = ids.withColumn("score", F.when(F.col("id") == _POOL, in_pool).otherwise(even_share))
-    received = F.sum(F.col("score") * F.col("share")) + F.when(F.col("target") == _POOL, 1 - damping).otherwise(0)
+    units = F.rint(F.col("score") * F.col("share") / _SCORE_UNIT).cast("long")
+    received = F.sum(units) * _SCORE_UNIT + F.when(F.col("target") == _POOL, 1 - damping).otherwise(0)
     written: list[Stored] = []
     try:
         # The planner can rely on how a cached table is partitioned only once it has been computed.

@@ -78,7 +78,8 @@ def _fold_openings(instants: DataFrame, key: str, length: Duration) -> DataFrame
     rows = F.sort_array(F.collect_list(F.struct("_time", *instants.drop(key, "_time").columns)))
     times = F.col("_rows._time")
     return (
-        instants.groupBy(key)
+        instants.repartition(key)
+        .groupBy(key)
         .agg(rows.alias("_rows"))
         .withColumn("_openings", F.aggregate(times, F.slice(times, 1, 1), open_if_due))
         .select(key, F.inline(F.transform("_rows", with_opening)))

@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
@@ -31,8 +32,9 @@ class Ranges:
 
     def __init__(self, table: Measured, keys: Sequence[str], order: Sequence[str]):
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        places = (_as_json_safe(table.df, name).alias(f"order_{place}") for place, name in enumerate(order))
-        self._position = F.struct(self._key_hash.alias("key"), *places)
+        leading, *rest = (_as_json_safe(table.df, name) for name in order)
+        tie_breaks = (column.alias(f"tie_break_{place}") for place, column in enumerate(rest))
+        self._position = F.struct(self._key_hash.alias("key"), leading.alias("leading"), *tie_breaks)
 
         range_rows = _rows_per_range(table)
         samples = min(_SAMPLES_PER_RANGE, range_rows)
@@ -50,10 +52,26 @@ class Ranges:
         return self._key_hash.isin({cut["key"] for cut in self._cuts})
 
     def numbered(self, df: DataFrame) -> DataFrame:
-        """Add ``RANGE``, which never falls along the order within a hot key and is null for every other key.
+        """Add ``RANGE``, which never falls along the order within a hot key and is null for every other key."""
+        return self._by_leading_column(df) if self._leading_column_suffices() else self._by_whole_position(df)
 
-        It is the number of cuts up to the row, found by a binary search with one projection per level.
+    def _leading_column_suffices(self) -> bool:
+        """Whether the first column of the order is a whole number that tells each key's cuts apart.
+
+        All hot keys then share all cuts, so there must also be few enough of both.
         """
+        places = {(cut["key"], float(cut["leading"])) for cut in self._cuts if isinstance(cut.get("leading"), int)}
+        hot_keys = {key for key, _ in places}
+        return 0 < len(places) == len(self._cuts) and len(hot_keys) * len(places) <= _MAX_RANGES
+
+    def _by_leading_column(self, df: DataFrame) -> DataFrame:
+        splits = [-math.inf, *sorted({float(cut["leading"]) for cut in self._cuts}), math.inf]
+        leading = df.withColumn("_leading", F.when(self.is_divided(), self._position["leading"].cast("double")))
+        bucketed = Bucketizer(splits=splits, inputCol="_leading", outputCol=RANGE).transform(leading)
+        return bucketed.select(*df.columns, F.col(RANGE).cast("int"))
+
+    def _by_whole_position(self, df: DataFrame) -> DataFrame:
+        """Count the cuts up to each row, by a binary search with one projection per level."""
         df = df.withColumn("_position", F.when(self.is_divided(), self._position))
         df = df.withColumn(RANGE, F.when(F.col("_position").isNotNull(), 0))
         for depth in reversed(range(len(self._cuts).bit_length())):
@@ -65,7 +83,7 @@ class Ranges:
 
 def _as_json_safe(df: DataFrame, name: str) -> Column:
     """The column in a form that sorts the same way and loses no precision as JSON."""
-    return F.unix_micros(name) if isinstance(df.schema[name].dataType, TimestampType) else F.col(name)
+    return F.unix_micros(name) if isinstance(df.select(name).schema[0].dataType, TimestampType) else F.col(name)
 
 
 def _rows_per_range(table: Measured) -> int:

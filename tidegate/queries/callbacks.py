@@ -14,13 +14,17 @@ from tidegate.jobs.profiles import apply_to_cogroups
 from tidegate.operators.callbacks import apply_windows, flat_map_rows, fold_windows, map_rows
 from tidegate.operators.windows import aggregate_windows
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import ACTIONS, NAMED, PROFILES, TOKENS, named_events, raw, shop_actions
+from tidegate.queries.inputs import named_events, raw, shop_actions
 from tidegate.queries.profiles import both_paths
+from tidegate.queries.sql_fragments import ACTIONS, NAMED, PROFILES, TOKENS
 from tidegate.sources.feeds import NAMED_EVENT_LINES, TOKEN_LINES
 
 
 def normalised_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each named event with its name in one Unicode form and case, its epoch milliseconds and a weight."""
+    """Each named event with its name in one Unicode form and case, its epoch milliseconds and a weight.
+
+    Senders spell one name in several ways, and ``name_key`` lets them be counted together. It shows ``map_rows``.
+    """
     events = named_events(spark, data_dir, "name").select("seq", "name", "event_time")
     return map_rows(events, row_functions.normalise_name, row_functions.NORMALISED_SCHEMA)
 
@@ -31,7 +35,10 @@ FROM named"""
 
 
 def line_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's distinct tokens, with their first position and their number."""
+    """Each line's distinct tokens, with their first position and their number.
+
+    Tallying within the line shrinks the input of any later word count. It shows ``flat_map_rows``.
+    """
     lines = raw(spark, data_dir, TOKEN_LINES).select("seq", comma_fields(F.col("raw_line")).alias("tokens"))
     return flat_map_rows(lines, row_functions.tally_tokens, row_functions.TALLY_SCHEMA)
 
@@ -41,7 +48,11 @@ SELECT seq, token, min(token_index) AS first_index, count(*) AS weight FROM toke
 
 
 def activity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's count, time span and mean gap per half hour, from a mergeable aggregate."""
+    """Each user's count, time span and mean gap per half hour, from a mergeable aggregate.
+
+    A very small ``mean_gap_seconds`` points to a script and not a person; it is null for a single action. It shows
+    ``fold_windows``.
+    """
     actions = shop_actions(spark, data_dir, "user_id").select("user_id", "event_time")
     return fold_windows(actions, ["user_id"], ACTIVITY_WINDOW, row_functions.TIME_SPAN, row_functions.SPAN_SCHEMA)
 
@@ -78,7 +89,11 @@ FROM stretches GROUP BY name, w"""
 
 
 def behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of equal behavior in each name's minute."""
+    """The runs of equal behavior in each name's minute.
+
+    Long runs reveal retry loops and stuck clients. Events are ordered by time and then by ``seq``, and the earliest of
+    several longest runs is reported. It shows ``apply_windows`` with a key.
+    """
     return _measure_runs(named_events(spark, data_dir, "name", "behavior"))
 
 
@@ -86,7 +101,10 @@ BEHAVIOR_RUNS_SQL = f"WITH {NAMED}, counted_events AS (FROM minutes), {_RUNS_OF_
 
 
 def streamed_behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of equal behavior in each name's minute on the stream, without the records of closed windows."""
+    """The runs of equal behavior in each name's minute on the stream, without the records of closed windows.
+
+    The function is that of :func:`behavior_runs`. It is called once per window, when the watermark has closed it.
+    """
     return process_event_windows(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark), _measure_runs)
 
 
@@ -95,7 +113,10 @@ counted_events AS (FROM minutes WHERE status = 'on_time'), {_RUNS_OF_EVENTS}"""
 
 
 def name_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How concentrated each minute's events are on few names. The function is given the minute's counts per name."""
+    """How concentrated each minute's events are on few names. The function is given the minute's counts per name.
+
+    A minute in which one name floods the feed has a low ``entropy_bits``. It shows ``apply_windows`` without a key.
+    """
     counts = aggregate_windows(named_events(spark, data_dir, "name"), ["name"], EVENT_WINDOW).drop("window_end")
     return apply_windows(
         counts,
@@ -117,7 +138,11 @@ FROM shares GROUP BY w"""
 
 
 def nearest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed action with the profile line of its user and window that is nearest in time."""
+    """Each streamed action with the profile line of its user and window that is nearest in time.
+
+    An action without a profile line keeps nulls, and a user who only sent profile lines gives one row with the last of
+    them. It shows ``apply_cogroups`` on whole groups, however they were batched.
+    """
     return apply_to_cogroups(
         spark,
         *both_paths(data_dir),

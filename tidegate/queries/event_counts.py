@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.jobs import event_counts
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import ACTIONS, LONG_FORMAT, NAMED, bucket, labels
+from tidegate.queries.sql_fragments import ACTIONS, LONG_FORMAT, NAMED, bucket, labels
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's shop actions per half hour, without the records of closed windows."""
+    """Each user's shop actions per half hour, without the records of closed windows.
+
+    This is what a live consumer of the topic would have published: a record is dropped if, before it came, the feed was
+    already 10 seconds past the end of its window. Records without a user count together under null.
+    """
     return event_counts.count_user_activity(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
@@ -20,7 +24,11 @@ SELECT user_id, {labels(30)}, count(*) AS cnt FROM half_hours WHERE kept GROUP B
 
 
 def name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per name and minute, corrected for records up to 15 seconds late."""
+    """Events per name and minute, corrected for records up to 15 seconds late.
+
+    A minute is first published when the feed is 10 seconds past its end, so that readers need not wait for stragglers.
+    This is the table after all corrections.
+    """
     return event_counts.count_names(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -29,7 +37,11 @@ SELECT {labels(1)}, name, count(*) AS cnt FROM minutes WHERE status <> 'dropped'
 
 
 def cumulative_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running count per name and minute, where every record takes the greatest time seen so far."""
+    """The running count per name and minute, where every record takes the greatest time seen so far.
+
+    No record is ever late on such a clock, at the price of counting stragglers in a later minute. ``cnt`` runs on
+    across names and windows, so its last value is the number of valid records. A null name prints as ``(null)``.
+    """
     return event_counts.count_names_cumulatively(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -42,7 +54,10 @@ FROM counts"""
 
 
 def global_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All events per minute, without the records of closed windows."""
+    """All events per minute, without the records of closed windows.
+
+    This is the feed's overall pulse. It has no key, yet no task sees a whole minute, since counts are combined first.
+    """
     return event_counts.count_all_events(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -51,7 +66,11 @@ SELECT {labels(1)}, count(*) AS cnt FROM minutes WHERE status = 'on_time' GROUP
 
 
 def deduplicated_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User activity in which a message that the topic delivered twice counts once."""
+    """User activity in which a message that the topic delivered twice counts once.
+
+    A redelivery is recognised by its partition and offset, so two equal payloads at different offsets both count.
+    Records of closed windows are dropped, as in :func:`user_activity`.
+    """
     return event_counts.count_distinct_deliveries(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
@@ -64,7 +83,11 @@ SELECT user_id, w AS window_start, count(*) AS cnt FROM firsts WHERE mark < w +
 
 
 def category_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actions of each kind and active users per category and half hour."""
+    """Actions of each kind and active users per category and half hour.
+
+    It shows merchandisers where demand is right now. Unknown behaviors count as ``other_cnt``, ``user_cnt`` is exact,
+    and records of closed windows are dropped.
+    """
     return event_counts.count_category_behaviors(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
@@ -77,10 +100,17 @@ FROM half_hours WHERE kept GROUP BY category_id, w"""
 
 
 def periodic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User activity under a watermark that moves once per batch, and so may keep some late records."""
+    """User activity under a watermark that moves once per batch, and so may keep some late records.
+
+    Each count lies between that of :func:`user_activity` and a full recount. In exchange, counts appear while their
+    window is still open.
+    """
     return event_counts.count_user_activity_periodically(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
 def periodic_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per name and minute with allowed lateness, under a watermark that moves once per batch."""
+    """Events per name and minute with allowed lateness, under a watermark that moves once per batch.
+
+    Each count lies between that of :func:`name_counts` and a full recount, and appears while its minute is still open.
+    """
     return event_counts.count_names_periodically(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))

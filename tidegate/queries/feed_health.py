@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidegate.analytics import feed_health
 from tidegate.operators.ingest import NAMED_EVENT, SHOP_ACTION, payload_lines
-from tidegate.queries.inputs import ACTIONS, NAMED, bucket, floor_millis, named_events, raw, shop_actions
+from tidegate.queries.inputs import named_events, raw, shop_actions
+from tidegate.queries.sql_fragments import ACTIONS, NAMED, bucket, floor_millis
 from tidegate.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC, NAMED_EVENT_LINES, TOKEN_LINES, USER_INFO_LINES, Feed
 
 _TIMED_FEEDS = (BEHAVIOR_TOPIC, NAMED_EVENT_LINES, TOKEN_LINES, BEHAVIOR_LINES, USER_INFO_LINES)
@@ -21,7 +22,10 @@ def _by_feed(tables: dict[Feed, DataFrame]) -> DataFrame:
 
 
 def json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields occur in the JSON feeds, with which types, how often and since when."""
+    """Which fields occur in the JSON feeds, with which types, how often and since when.
+
+    A new field, or an id that turns from a string into a number, is the first sign that a sender has changed.
+    """
     topic = feed_health.field_profile(payload_lines(raw(spark, data_dir, BEHAVIOR_TOPIC)), SHOP_ACTION)
     events = feed_health.field_profile(raw(spark, data_dir, NAMED_EVENT_LINES), NAMED_EVENT)
     return _by_feed({BEHAVIOR_TOPIC: topic, NAMED_EVENT_LINES: events})
@@ -40,7 +44,11 @@ FROM members GROUP BY ALL"""
 
 
 def topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic partition's missing offsets and redelivered records."""
+    """Each topic partition's missing offsets and redelivered records.
+
+    Missing offsets may be lost records, and redeliveries inflate counts. ``holes`` is the number of unbroken runs of
+    missing offsets.
+    """
     return feed_health.offset_audit(raw(spark, data_dir, BEHAVIOR_TOPIC, spread=False))
 
 
@@ -54,7 +62,11 @@ GROUP BY topic_partition"""
 
 
 def idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of more than a minute in which a feed delivered nothing."""
+    """The stretches of more than a minute in which a feed delivered nothing.
+
+    Windows close only when records move the clock, so these are the times at which results were held up. Bad records
+    count as deliveries too.
+    """
     arrivals = {feed: raw(spark, data_dir, feed, spread=False).select("arrival_time") for feed in _TIMED_FEEDS}
     return feed_health.idle_gaps(_by_feed(arrivals))
 
@@ -71,7 +83,10 @@ FROM ({_ARRIVALS}) QUALIFY gap_end > gap_start + INTERVAL 60 SECOND"""
 
 
 def clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named events per minute by event time, by processing time, and by both."""
+    """Named events per minute by event time, by processing time, and by both.
+
+    The difference is the error that counting by arrival would make. It is greatest around an outage and its backlog.
+    """
     return feed_health.compare_clocks(named_events(spark, data_dir))
 
 
@@ -83,7 +98,10 @@ FROM (SELECT *, unnest(list_distinct([happened, arrived])) AS window_start FROM
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's named events against the mean of the hour before, flagged if over three times that."""
+    """Each minute's named events against the mean of the hour before, flagged if over three times that.
+
+    Minutes without events count as zero towards the ``baseline``, and a minute after an empty hour is never a spike.
+    """
     return feed_health.volume_spikes(named_events(spark, data_dir))
 
 
@@ -95,5 +113,9 @@ SELECT w AS window_start, cnt, before / 60 AS baseline, before > 0 AND cnt * 20
 
 
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of how late shop actions arrive, per hour of arrival."""
+    """Estimated percentiles of how late shop actions arrive, per hour of arrival.
+
+    They suggest how long a watermark should wait. The count and ``max_ms`` are exact, and the rank of each percentile
+    is off by at most 0.01% of the hour's records.
+    """
     return feed_health.delay_percentiles(shop_actions(spark, data_dir))

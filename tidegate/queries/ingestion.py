@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.jobs import ingestion
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import ACTIONS, ISO_FORMAT, NAMED, PLAIN_FORMAT, PROFILES, strict_time
+from tidegate.queries.sql_fragments import ACTIONS, ISO_FORMAT, NAMED, PLAIN_FORMAT, PROFILES, strict_time
 from tidegate.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC, NAMED_EVENT_LINES, USER_INFO_LINES, Feed
 
 
@@ -15,7 +15,11 @@ def _load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def typed_shop_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's valid JSON payloads as a typed table."""
+    """The topic's valid JSON payloads as a typed table.
+
+    Parsing once spares every later report that work. Ids stay text, and ``ts`` is kept beside the ``event_time`` that
+    was read from it.
+    """
     return _load(spark, data_dir, BEHAVIOR_TOPIC)
 
 
@@ -24,7 +28,10 @@ SELECT seq, user_id, item_id, category_id, behavior, ts, event_time FROM actions
 
 
 def typed_named_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid named events as a typed table."""
+    """The valid named events as a typed table.
+
+    A line needs only to be a JSON object with a real time; a missing name or behavior becomes null.
+    """
     return _load(spark, data_dir, NAMED_EVENT_LINES)
 
 
@@ -32,7 +39,10 @@ TYPED_NAMED_EVENTS_SQL = f"WITH {NAMED} SELECT seq, name, behavior, event_time F
 
 
 def typed_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The action lines as a typed table of users and behaviors."""
+    """The action lines as a typed table of users and behaviors.
+
+    A line needs two comma-separated fields. Further ones are ignored, and empty ones stay empty text.
+    """
     return _load(spark, data_dir, BEHAVIOR_LINES)
 
 
@@ -40,7 +50,10 @@ TYPED_BEHAVIORS_SQL = f"WITH {PROFILES} SELECT seq, arrival_time, user_id, behav
 
 
 def typed_user_infos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile lines as a typed table."""
+    """The profile lines as a typed table.
+
+    A line needs four comma-separated fields: the user, ``info_1``, one that is not used, and ``info_3``.
+    """
     return _load(spark, data_dir, USER_INFO_LINES)
 
 
@@ -55,7 +68,11 @@ checked AS (
 
 
 def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bad records of all four parsed feeds, with their reasons and original text."""
+    """The bad records of all four parsed feeds, with their reasons and original text.
+
+    This is where to look when counts fall short. The ``reason`` is null_payload, not_json_object, missing_time,
+    bad_time or too_few_fields.
+    """
     return ingestion.quarantine_feeds(spark, data_dir, scratch_folder(spark))
 
 
@@ -63,7 +80,11 @@ BAD_RECORDS_SQL = f"WITH {_CHECKED} SELECT * FROM checked WHERE reason IS NOT NU
 
 
 def strict_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feed loads when its first bad record stops it."""
+    """How far each feed loads when its first bad record stops it.
+
+    It serves consumers for whom a shorter table is better than one with gaps. Each feed has one row, and is not
+    affected by the others.
+    """
     return ingestion.load_feeds_strictly(spark, data_dir, scratch_folder(spark)).drop("reason", "raw_text")
 
 
@@ -76,7 +97,11 @@ FROM feeds LEFT JOIN marked USING (feed) GROUP BY feed, stop"""
 
 
 def repaired_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined shop actions that are recovered by reading their time in another known pattern."""
+    """The quarantined shop actions that are recovered by reading their time in another known pattern.
+
+    Some senders write the time with a space, with slashes, with milliseconds or as epoch milliseconds. ``new_ts`` is
+    that time in the feed's own pattern.
+    """
     output = scratch_folder(spark)
     ingestion.load_feed(spark, BEHAVIOR_TOPIC.name, BEHAVIOR_TOPIC.path(data_dir), output)
     return ingestion.repair_quarantined_actions(spark, output)
@@ -92,7 +117,11 @@ FROM actions_parsed WHERE reason = 'bad_time' AND new_ts IS NOT NULL"""
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the topic as decoded text, with its position."""
+    """Every message of the topic as decoded text, with its position.
+
+    A broker forgets old messages, and the archive keeps them for backfills and audits, redeliveries and bad payloads
+    included.
+    """
     return ingestion.archive_topic(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
@@ -102,7 +131,11 @@ FROM actions_texts"""
 
 
 def printed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid named events, exported as printed tuples and read back."""
+    """The valid named events, exported as printed tuples and read back.
+
+    Each line reads ``(name,behavior,millis)``, for tools that take plain text. Line breaks inside a value become
+    spaces.
+    """
     return ingestion.export_events(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
 
 

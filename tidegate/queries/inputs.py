@@ -1,4 +1,4 @@
-"""The valid records of each stored feed, as DataFrames and as DuckDB common table expressions."""
+"""The records of the feeds in a folder of stored feeds."""
 
 from __future__ import annotations
 
@@ -15,109 +15,23 @@ from tidegate.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC, NAMED_EVENT_L
 
 
 def raw(spark: SparkSession, data_dir: str, feed: Feed, spread: bool = True) -> DataFrame:
+    """All rows of a feed as they were received. Turn ``spread`` off if they will not be parsed."""
     return feed.read(spark, feed.path(data_dir), spread)
 
 
 def shop_actions(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The valid shop actions with their ``event_time`` and the given ``fields``."""
     return accepted(parse_shop_actions(raw(spark, data_dir, BEHAVIOR_TOPIC), fields))
 
 
 def named_events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The valid named events with their ``event_time`` and the given ``fields``."""
     return accepted(parse_named_events(raw(spark, data_dir, NAMED_EVENT_LINES), fields))
 
 
 def behaviors_and_infos(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The valid action lines and the valid profile lines."""
     return (
         accepted(parse_behaviors(raw(spark, data_dir, BEHAVIOR_LINES))),
         accepted(parse_user_infos(raw(spark, data_dir, USER_INFO_LINES))),
     )
-
-
-PLAIN_FORMAT = "'%Y-%m-%d %H:%M:%S'"
-ISO_FORMAT = "'%Y-%m-%dT%H:%M:%SZ'"
-LONG_FORMAT = "'%a %b %d %H:%M:%S UTC %Y'"
-
-
-def bucket(time: str, minutes: int | str) -> str:
-    """SQL for the start of an epoch-aligned window."""
-    return f"time_bucket(to_minutes({minutes}), {time}, TIMESTAMP '1970-01-01')"
-
-
-def labels(minutes: int, time_format: str = PLAIN_FORMAT) -> str:
-    """SQL for the bounds of the window that starts at ``w``, as text."""
-    end = f"w + INTERVAL {minutes} MINUTE"
-    return f"strftime(w, {time_format}) AS window_start, strftime({end}, {time_format}) AS window_end"
-
-
-def strict_time(text: str, time_format: str) -> str:
-    """SQL for a time that must print as the very text it was read from."""
-    parsed = f"try_strptime({text}, {time_format})"
-    return f"CASE WHEN strftime({parsed}, {time_format}) = {text} AND year({parsed}) > 0 THEN {parsed} END"
-
-
-def floor_millis(start: str, end: str) -> str:
-    """SQL for the milliseconds from ``start`` to ``end``, rounded down."""
-    span = f"(epoch_us({end}) - epoch_us({start}))"
-    return f"({span} - ({span} % 1000 + 1000) % 1000) // 1000"
-
-
-_ARRIVAL = "make_timestamp(epoch_us(arrival_time)) AS arrival_time"
-
-
-def _json_feed(name: str, table: str, text: str, fields: list[str], time_format: str) -> str:
-    values = ", ".join(f"object ->> '{field}' AS {field}" for field in fields)
-    time = fields[-1]
-    return rf"""
-{name}_texts AS (SELECT * REPLACE ({_ARRIVAL}), {text} AS raw_text FROM {table}),
-{name}_objects AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(raw_text) AND regexp_matches(raw_text, '^\s*[{{]') THEN raw_text END AS object
-    FROM {name}_texts),
-{name}_parsed AS (
-    SELECT *, {strict_time(time, time_format)} AS event_time,
-        CASE WHEN raw_text IS NULL THEN 'null_payload' WHEN object IS NULL THEN 'not_json_object'
-             WHEN {time} IS NULL THEN 'missing_time' WHEN event_time IS NULL THEN 'bad_time' END AS reason
-    FROM (SELECT *, {values} FROM {name}_objects)),
-{name} AS (
-    SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS time_seen,
-        time_seen - INTERVAL 10 SECOND AS watermark
-    FROM {name}_parsed WHERE reason IS NULL)"""
-
-
-def _comma_feed(name: str, table: str) -> str:
-    return f"""
-{name}_fields AS (
-    SELECT seq, {_ARRIVAL}, raw_line AS raw_text,
-        CASE WHEN regexp_full_match(raw_line, ',+') THEN [] ELSE string_split(rtrim(raw_line, ','), ',') END AS fields
-    FROM {table})"""
-
-
-# DuckDB marks each ill-formed byte with a question mark, which matches U+FFFD as long as such bytes stand alone.
-_PAYLOAD_TEXT = "coalesce(try(decode(payload)), replace(decode(payload, 'replace'), '?', chr(65533)))"
-_ACTION_FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
-
-ACTIONS = f"""{_json_feed("actions", "behavior_topic", _PAYLOAD_TEXT, _ACTION_FIELDS, ISO_FORMAT)},
-half_hours AS (
-    SELECT *, {bucket("event_time", 30)} AS w, coalesce(watermark < w + INTERVAL 30 MINUTE, true) AS kept
-    FROM actions)"""
-
-NAMED = f"""{_json_feed("named", "named_event_lines", "raw_line", ["name", "behavior", "time"], PLAIN_FORMAT)},
-minutes AS (
-    SELECT *, {bucket("event_time", 1)} AS w,
-        CASE WHEN watermark >= w + INTERVAL 75 SECOND THEN 'dropped'
-             WHEN watermark >= w + INTERVAL 60 SECOND THEN 'late' ELSE 'on_time' END AS status
-    FROM named)"""
-
-TOKENS = f"""{_comma_feed("token", "token_lines")},
-tokens AS (
-    SELECT seq, arrival_time, {bucket("arrival_time", 3)} AS w, unnest(fields) AS token,
-        CAST(generate_subscripts(fields, 1) - 1 AS INTEGER) AS token_index
-    FROM token_fields)"""
-
-PROFILES = f"""{_comma_feed("behavior", "behavior_lines")}, {_comma_feed("info", "user_info_lines")},
-behaviors AS (
-    SELECT seq, arrival_time, {bucket("arrival_time", 2)} AS w, fields[1] AS user_id, fields[2] AS behavior
-    FROM behavior_fields WHERE len(fields) >= 2),
-infos AS (
-    SELECT seq, arrival_time, {bucket("arrival_time", 2)} AS w,
-        fields[1] AS user_id, fields[2] AS info_1, fields[4] AS info_3
-    FROM info_fields WHERE len(fields) >= 4)"""

@@ -19,7 +19,8 @@ from tidegate.operators.lateness import (
     with_watermark,
 )
 from tidegate.plans.scratch import Stored, scratch_folder
-from tidegate.queries.inputs import ACTIONS, NAMED, bucket, floor_millis, named_events, shop_actions
+from tidegate.queries.inputs import named_events, shop_actions
+from tidegate.queries.sql_fragments import ACTIONS, NAMED, bucket, floor_millis
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES
 
 _MINUTE_RULE = WindowRule(EVENT_WINDOW, DELAY, LATENESS)
@@ -32,7 +33,11 @@ def _events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def event_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each named event with the watermark that stood when it arrived, and whether it was behind that."""
+    """Each named event with the watermark that stood when it arrived, and whether it was behind that.
+
+    Use it to trace why a record was or was not counted. There is one watermark over all names, and the first record has
+    none.
+    """
     marked = with_watermark(_events(spark, data_dir), DELAY)
     return marked.withColumn("is_behind", (F.col("event_time") < F.col("watermark")).eqNullSafe(True))
 
@@ -42,7 +47,10 @@ SELECT seq, event_time, watermark, coalesce(event_time < watermark, false) AS is
 
 
 def restamped_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each named event with the greatest time seen so far, and whether that lies in another minute than its own."""
+    """Each named event with the greatest time seen so far, and whether that lies in another minute than its own.
+
+    ``moved`` marks the records that a clock which never goes back would count in the wrong minute.
+    """
     moved = window_start("event_time", EVENT_WINDOW) != window_start("assigned_time", EVENT_WINDOW)
     restamped = with_assigned_time(_events(spark, data_dir))
     return restamped.withColumns({"watermark": minus("assigned_time", DELAY), "moved": moved})
@@ -55,7 +63,10 @@ FROM minutes"""
 
 
 def kept_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named events whose minute was still open when they arrived."""
+    """The named events whose minute was still open when they arrived.
+
+    This is the input that a live count without allowed lateness sees, rebuilt from the stored feed.
+    """
     return drop_late(_events(spark, data_dir, "name"), WindowRule(EVENT_WINDOW, DELAY))
 
 
@@ -63,7 +74,11 @@ KEPT_EVENTS_SQL = f"WITH {NAMED} SELECT seq, name, event_time, w AS window_start
 
 
 def firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every count that a name's minute emits: the on-time one, then one per late record."""
+    """Every count that a name's minute emits: the on-time one, then one per late record.
+
+    It shows how many corrections the readers of a live count have to absorb. ``trigger_seq`` names the late record, and
+    is null for the on-time count.
+    """
     events = Stored(_events(spark, data_dir, "name"))
     return window_firings(events.view(with_status(events, _MINUTE_RULE)), ["name"])
 
@@ -77,7 +92,10 @@ FROM minutes WHERE status <> 'dropped' WINDOW so_far AS (PARTITION BY name, w OR
 
 
 def routed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The on-time, late and dropped outputs of the stream of named events, read back together."""
+    """The on-time, late and dropped outputs of the stream of named events, read back together.
+
+    Every valid record is in exactly one of them, so that what a count drops can still be inspected or added later.
+    """
     return late_data.route_late_events(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -85,7 +103,11 @@ ROUTED_EVENTS_SQL = f"WITH {NAMED} SELECT seq, name, behavior, event_time, w AS
 
 
 def understated_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts that the user activity job understated by dropping late records, after correcting its table."""
+    """The counts that the user activity job understated by dropping late records, after correcting its table.
+
+    ``live_cnt`` is what the job published and ``full_cnt`` what a recount finds. Windows that lost nothing are not
+    listed.
+    """
     topic, output = BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark)
     count_user_activity(spark, topic, output)
     return late_data.reconcile_user_activity(spark, topic, output)
@@ -98,7 +120,11 @@ FROM half_hours GROUP BY user_id, w HAVING dropped_cnt > 0"""
 
 
 def guarded_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept, dropped and future-dated events per minute, when the future-dated ones do not move the watermark."""
+    """Kept, dropped and future-dated events per minute, when the future-dated ones do not move the watermark.
+
+    One sender with a fast clock would otherwise close windows early for everyone. A record is ``ahead`` if it is dated
+    more than 10 seconds after its arrival.
+    """
     return late_data.count_events_guarded(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -113,7 +139,10 @@ FROM guarded GROUP BY w"""
 
 
 def partition_watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop actions lost per half hour under one global watermark, and when waiting for the slowest partition."""
+    """Shop actions lost per half hour under one global watermark, and when waiting for the slowest partition.
+
+    The difference is the loss that is due to partitions running ahead of each other, and not to late senders.
+    """
     rule = WindowRule(ACTIVITY_WINDOW, DELAY)
     return watermark_tuning.compare_partition_watermarks(shop_actions(spark, data_dir), rule)
 
@@ -133,7 +162,10 @@ FROM judged GROUP BY w"""
 
 
 def delay_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named events that each choice of delay and allowed lateness would take on time, correct or lose."""
+    """The named events that each choice of delay and allowed lateness would take on time, correct or lose.
+
+    Waiting longer loses fewer records but publishes later, and this table prices that trade for the minute jobs.
+    """
     return watermark_tuning.delay_sweep(named_events(spark, data_dir), EVENT_WINDOW, _SWEPT_DELAYS, _SWEPT_LATENESSES)
 
 
@@ -149,7 +181,10 @@ FROM choices"""
 
 
 def watermark_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The future-dated named events that pushed the watermark ahead, and the records lost behind each."""
+    """The future-dated named events that pushed the watermark ahead, and the records lost behind each.
+
+    It names the senders whose clocks cost the most records, and shows whether the guarded count is needed.
+    """
     return watermark_tuning.watermark_jumps(named_events(spark, data_dir, "name"), _MINUTE_RULE)
 
 
@@ -164,7 +199,11 @@ GROUP BY ALL"""
 
 
 def fire_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after its end each minute's result became available, and which record made it final."""
+    """How long after its end each minute's result became available, and which record made it final.
+
+    A window fires only when a later record arrives, so quiet spells delay it. A negative ``latency_ms`` means that a
+    future-dated record fired it early, and null that it never fired.
+    """
     return watermark_tuning.fire_latency(named_events(spark, data_dir), _MINUTE_RULE)
 
 

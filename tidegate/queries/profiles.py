@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.analytics import profiles
 from tidegate.jobs.profiles import cogroup_users, join_in_windows, join_nearby, keep_profile_history
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import PROFILES, behaviors_and_infos, labels
+from tidegate.queries.inputs import behaviors_and_infos
+from tidegate.queries.sql_fragments import PROFILES, labels
 from tidegate.sources.feeds import BEHAVIOR_LINES, USER_INFO_LINES
 
 
 def both_paths(data_dir: str) -> tuple[str, str]:
+    """Where the action lines and the profile lines lie in a folder of stored feeds."""
     return BEHAVIOR_LINES.path(data_dir), USER_INFO_LINES.path(data_dir)
 
 
 def stored_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's actions and profile lines per 2 minutes, from the stored feeds."""
+    """Each user's actions and profile lines per 2 minutes, from the stored feeds.
+
+    ``behaviors`` lists the actions and ``infos`` the pairs of profile fields, both sorted and with their repeats. A
+    side without lines is empty text.
+    """
     return profiles.user_groups(*behaviors_and_infos(spark, data_dir))
 
 
@@ -32,7 +38,11 @@ FROM acted FULL JOIN described USING (user_id, w)"""
 
 
 def streamed_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's actions and profile lines per 2 minutes, from the two streams."""
+    """Each user's actions and profile lines per 2 minutes, from the two streams.
+
+    Unlike a join, this keeps what a user did and what they said about themselves in one row, even if one side is empty.
+    The values are those of :func:`stored_user_groups`.
+    """
     return cogroup_users(spark, *both_paths(data_dir), scratch_folder(spark))
 
 
@@ -45,7 +55,10 @@ SELECT behaviors.seq AS behavior_seq, infos.seq AS info_seq, user_id, w AS windo
 
 
 def window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each action with each profile line that its user sent in the same 2 minutes."""
+    """Each action with each profile line that its user sent in the same 2 minutes.
+
+    Lines without a partner in their own window give nothing; :func:`nearby_pairs` also matches across a boundary.
+    """
     return profiles.pairs_in_window(*behaviors_and_infos(spark, data_dir))
 
 
@@ -53,7 +66,10 @@ WINDOW_PAIRS_SQL = f"{_PAIRS} FROM behaviors JOIN infos USING (user_id, w)"
 
 
 def streamed_window_pairs(spark: SparkSession, data_dir: str, how: str = "full") -> DataFrame:
-    """The two streams joined per user and 2 minutes, by default with the unmatched lines of both."""
+    """The two streams joined per user and 2 minutes, by default with the unmatched lines of both.
+
+    A window is joined only once both streams have passed it, so a line never appears both matched and unmatched.
+    """
     return join_in_windows(spark, *both_paths(data_dir), scratch_folder(spark), how=how)
 
 
@@ -61,7 +77,10 @@ STREAMED_WINDOW_PAIRS_SQL = f"{_PAIRS} FROM behaviors FULL JOIN infos USING (use
 
 
 def nearby_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed action with its user's profile lines from up to 2 minutes before or after."""
+    """Each streamed action with its user's profile lines from up to 2 minutes before or after.
+
+    ``same_window`` is false for the matches that a join in fixed windows would lose.
+    """
     return join_nearby(spark, *both_paths(data_dir), scratch_folder(spark))
 
 
@@ -72,7 +91,11 @@ WHERE abs(epoch_us(b.arrival_time) - epoch_us(i.arrival_time)) <= 120000000"""
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actions and users per 2 minutes, profile segment and behavior."""
+    """Actions and users per 2 minutes, profile segment and behavior.
+
+    It shows how tiers and areas differ in what they do. An action takes its user's last profile line of the window, or
+    nulls, so every action counts once.
+    """
     return profiles.segment_counts(*behaviors_and_infos(spark, data_dir))
 
 
@@ -83,7 +106,11 @@ FROM behaviors LEFT JOIN latest USING (user_id, w) GROUP BY ALL"""
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the two feeds meet in each 2 minutes."""
+    """How well the two feeds meet in each 2 minutes.
+
+    Many one-sided users mean that a feed lags or has lost lines, and ``joined_pairs`` tells how large the join would be
+    before anyone runs it.
+    """
     return profiles.coverage(*behaviors_and_infos(spark, data_dir))
 
 
@@ -98,7 +125,11 @@ FROM ({STREAMED_WINDOW_PAIRS_SQL}) GROUP BY window_start"""
 
 
 def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each action with its user's last known profile at that moment."""
+    """Each action with its user's last known profile at that moment.
+
+    Profiles are sent rarely, so most actions have none in their own window. A later profile line never changes an
+    earlier row.
+    """
     return profiles.with_latest_profile(*behaviors_and_infos(spark, data_dir))
 
 
@@ -109,7 +140,11 @@ FROM behaviors AS b ASOF LEFT JOIN latest AS i ON b.user_id = i.user_id AND b.ar
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's profile versions and when they were valid, kept from the stream of profile lines."""
+    """Each user's profile versions and when they were valid, kept from the stream of profile lines.
+
+    A line that repeats the current values opens no version. ``valid_to`` is null for the current one, so that facts of
+    any date can be joined to the profile of their time.
+    """
     return keep_profile_history(spark, USER_INFO_LINES.path(data_dir), scratch_folder(spark))
 
 

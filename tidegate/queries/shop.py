@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.analytics import shop
 from tidegate.jobs import carts, models, summaries
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import ACTIONS, bucket, shop_actions
+from tidegate.queries.inputs import shop_actions
+from tidegate.queries.sql_fragments import ACTIONS, bucket
 from tidegate.sources.feeds import BEHAVIOR_TOPIC
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most viewed items of the last half hour, every 5 minutes."""
+    """The five most viewed items of the last half hour, every 5 minutes.
+
+    This feeds a list of what is trending. Ties go to the lowest ``item_id``, so ranks are repeatable.
+    """
     return shop.top_items(shop_actions(spark, data_dir, "item_id", "behavior"))
 
 
@@ -27,7 +31,11 @@ FROM views GROUP BY window_start, item_id QUALIFY item_rank <= 5"""
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions, which end after 30 idle minutes."""
+    """Each user's sessions, which end after 30 idle minutes.
+
+    Fixed windows cut a visit in two wherever it crosses a boundary, and sessions do not. A pause of exactly 30 minutes
+    continues the session.
+    """
     return shop.sessions(shop_actions(spark, data_dir, "user_id", "behavior"))
 
 
@@ -44,7 +52,11 @@ FROM numbered GROUP BY user_id, session"""
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and category, how many viewed items went on to the cart and then to purchase."""
+    """Per day and category, how many viewed items went on to the cart and then to purchase.
+
+    It shows at which step a category loses its buyers. Each user and item counts at most once per day and step, and the
+    steps must come in order.
+    """
     return shop.funnel(shop_actions(spark, data_dir, "user_id", "item_id", "category_id", "behavior"))
 
 
@@ -60,7 +72,10 @@ FROM paths WHERE steps LIKE '%view%' GROUP BY ALL"""
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's alerts for cart actions that no purchase followed within 30 minutes."""
+    """The stream's alerts for cart actions that no purchase followed within 30 minutes.
+
+    An alert can prompt a reminder at its ``deadline``. Only a purchase of the same item by the same user clears a cart.
+    """
     return carts.alert_abandoned_carts(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
@@ -83,7 +98,11 @@ moves AS MATERIALIZED (
 
 
 def item_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items scored by how browsing flows towards them."""
+    """Items scored by how browsing flows towards them.
+
+    The score is PageRank over the moves from one viewed item to the next within a user's half hour. Unlike a count of
+    views, it favours the items that shoppers end up at. Scores sum to 1.
+    """
     return shop.item_ranks(shop_actions(spark, data_dir, "user_id", "item_id", "behavior"))
 
 
@@ -103,7 +122,11 @@ SELECT item_id, score FROM scores WHERE iteration = 20"""
 
 
 def browse_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of items that users browse together."""
+    """Groups of items that users browse together.
+
+    Each item is linked to the one most often viewed next, and linked items form a group, named by its lowest id. Such
+    groups suggest what to show side by side.
+    """
     return shop.browse_groups(shop_actions(spark, data_dir, "user_id", "item_id", "behavior"))
 
 
@@ -121,20 +144,36 @@ FROM rooted"""
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per half hour and per day, from stored sketches."""
+    """Estimated distinct users per half hour and per day, from stored sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so a day needs no second pass over the records. The
+    standard error is 0.8%.
+    """
     return summaries.estimate_active_users(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's half hours with the learned chance of a purchase in the next one."""
+    """Each user's half hours with the learned chance of a purchase in the next one.
+
+    The ``score`` ranks users for offers. ``label`` says whether the purchase came, and ``is_test`` marks the latest
+    fifth of the rows, which the model has not seen.
+    """
     return models.train_model(spark, "purchases", BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's half hours with the learned forecast of its actions in the next one."""
+    """Each category's half hours with the learned forecast of its actions in the next one.
+
+    The ``forecast`` helps to plan capacity. ``next_cnt`` is what really came, and ``is_test`` marks the latest fifth of
+    the rows, which the model has not seen.
+    """
     return models.train_model(spark, "volumes", BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
 def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in four groups by the hours of the day in which they are active."""
+    """Users in four groups by the hours of the day in which they are active.
+
+    The groups tell when to reach whom. ``distance`` is how far a user's 24 hourly shares lie from the mean of their
+    group.
+    """
     return models.segment_users(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))

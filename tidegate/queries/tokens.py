@@ -9,7 +9,8 @@ from tidegate.jobs.tokens import END_PREFIX, START_PREFIX, TOKEN_WINDOW, count_t
 from tidegate.operators.ingest import explode_tokens
 from tidegate.operators.windows import sum_windows
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import TOKENS, labels, raw
+from tidegate.queries.inputs import raw
+from tidegate.queries.sql_fragments import TOKENS, labels
 from tidegate.sources.feeds import TOKEN_LINES
 
 
@@ -18,7 +19,10 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weighted row per token of every line."""
+    """One weighted row per token of every line.
+
+    Summing ``weight`` then counts tokens. Empty tokens stay, except at the end of a line: ``a,,b,`` gives three rows.
+    """
     return _tokens(spark, data_dir).select("seq", "token_index", "token", "weight")
 
 
@@ -35,7 +39,10 @@ SELECT w AS window_start, w + INTERVAL 3 MINUTE AS window_end, count(*) AS total
 
 
 def token_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's tokens per 3 minutes of processing time, with labelled window bounds."""
+    """The stream's tokens per 3 minutes of processing time, with labelled window bounds.
+
+    This measures the load on the feed. It is one total over all tokens; :func:`token_counts` counts each word.
+    """
     return total_tokens(spark, TOKEN_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -45,7 +52,10 @@ FROM (SELECT {labels(3)}, count(*) AS total FROM tokens GROUP BY w)"""
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each token's count per 3 minutes of processing time on the stream."""
+    """Each token's count per 3 minutes of processing time on the stream.
+
+    This is the windowed word count. Tokens compare exactly, and the empty token is one of them.
+    """
     return count_tokens(spark, TOKEN_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -53,5 +63,9 @@ TOKEN_COUNTS_SQL = f"WITH {TOKENS} SELECT w AS window_start, token, count(*) AS
 
 
 def heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens that make up about 1% or more of their hour, found in bounded memory."""
+    """The tokens that make up about 1% or more of their hour, found in bounded memory.
+
+    An exact count would shuffle every one-off token to find a few frequent ones. ``hour_total`` is exact, and
+    ``approx_cnt`` is off by less than 0.25% of it.
+    """
     return sketches.heavy_tokens(_tokens(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +13,18 @@ from tidegate.jobs import loads, summaries
 from tidegate.jobs.event_counts import EVENT_WINDOW
 from tidegate.operators.windows import aggregate_windows, sum_windows, window_labels, with_running_total
 from tidegate.plans.scratch import scratch_folder
-from tidegate.queries.inputs import ACTIONS, NAMED, bucket, labels, named_events, shop_actions
+from tidegate.queries.inputs import named_events, shop_actions
+from tidegate.queries.sql_fragments import ACTIONS, NAMED, bucket, labels
 from tidegate.session import configure
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES
 
 
 def event_value_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event type and minute of the typed ``events`` table, its rows and the sum of their finite values."""
+    """Per event type and minute of the typed ``events`` table, its rows and the sum of their finite values.
+
+    It shows the window operators on a table that needs no parsing. One NaN would spoil a whole sum, so such values are
+    ignored.
+    """
     events = configure(spark).read.parquet(f"{data_dir}/events.parquet")
     timed = events.withColumn("event_time", F.col("ts").cast("timestamp"))
     return sum_windows(timed, ["event_type"], EVENT_WINDOW, weight="value")
@@ -30,7 +37,10 @@ FROM (SELECT *, {bucket("ts", 1)} AS w FROM events WHERE ts IS NOT NULL) GROUP B
 
 
 def user_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's shop actions per half hour."""
+    """Each user's shop actions per half hour.
+
+    Every valid record counts, however late it came, so this is the truth that live counts can be held against.
+    """
     return aggregate_windows(shop_actions(spark, data_dir, "user_id"), ["user_id"], ACTIVITY_WINDOW)
 
 
@@ -59,7 +69,10 @@ FROM minutes GROUP BY w"""
 
 
 def labelled_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's count of named events, with its bounds and its last millisecond as text."""
+    """Each minute's count of named events, with its bounds and its last millisecond as text.
+
+    The last millisecond is for consumers whose ranges include their end, which a window does not.
+    """
     counts = aggregate_windows(named_events(spark, data_dir), [], EVENT_WINDOW)
     last_instant = F.date_format(minus("window_end", "1 millisecond"), f"{PLAIN_PATTERN}.SSS")
     return counts.select(*window_labels(EVENT_WINDOW), last_instant.alias("last_instant"), "cnt")
@@ -70,7 +83,11 @@ SELECT {labels(1)}, strftime(w, '%Y-%m-%d %H:%M:59.999') AS last_instant, count(
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per name and minute, with running totals for each name and over all names."""
+    """Counts per name and minute, with running totals for each name and over all names.
+
+    ``name_total`` is a name's growth curve. ``running_total`` runs through all rows by window and then by name, and
+    ends at the number of valid records.
+    """
     counts = aggregate_windows(named_events(spark, data_dir, "name"), ["name"], EVENT_WINDOW).drop("window_end")
     # A name has at most one row per minute, so even the hottest is a small group by now.
     name_total = F.sum("cnt").over(Window.partitionBy("name").orderBy("window_start"))
@@ -84,7 +101,11 @@ FROM (SELECT name, w, count(*) AS cnt FROM minutes GROUP BY ALL)"""
 
 
 def rolled_up_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named events per minute, half hour and day, for each name and overall."""
+    """Named events per minute, half hour and day, for each name and overall.
+
+    Dashboards can zoom out without reading the feed again. ``all_names`` tells an overall row from that of the null
+    name.
+    """
     return summaries.roll_up_events(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
 
 
@@ -96,7 +117,10 @@ GROUP BY window_minutes, w, ROLLUP (name)"""
 
 
 def backfilled_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User activity recounted over the whole topic, read back from a table stored by day."""
+    """User activity recounted over the whole topic, read back from a table stored by day.
+
+    Late records are included, so it repairs whatever the live job dropped or missed.
+    """
     return loads.backfill_user_activity(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
 
 
@@ -104,8 +128,12 @@ BACKFILLED_ACTIVITY_SQL = f"SELECT CAST(window_start AS DATE) AS event_date, * F
 
 
 def loaded_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User activity after every day's arrivals were merged in as one load."""
-    return loads.load_user_activity(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
+    """User activity after every day's arrivals were merged in as one load.
+
+    ``cnt`` equals a full recount at the cost of one day per run. ``first_load``, ``last_load`` and ``loads`` show which
+    windows were still changed by later days.
+    """
+    return loads.load_user_activity(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark), last_date=date.max)
 
 
 LOADED_ACTIVITY_SQL = f"""WITH {ACTIONS}

@@ -25,8 +25,8 @@ _PREFERRED = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A megabyte of compressed records is already enough parsing for a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
-    # Otherwise every streaming query gets its own class loader, and compiles the same expressions again.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # Stages that do the same work, as in the passes of an iteration, then share one generated class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # These also affect only speed, but can be given only when the session starts.
@@ -52,13 +52,23 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Every feed reader calls this."""
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
-    on_one_machine = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    for name, value in (_PREFERRED | on_one_machine).items():
+    for name, value in (_PREFERRED | _preferred_locally(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _preferred_locally(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return {}
+    return {
+        # Every micro-batch commits every state partition, and the default of 200 is meant for a cluster.
+        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        # Otherwise every streaming query gets its own class loader, and compiles the same expressions again.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

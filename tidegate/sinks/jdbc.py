@@ -21,6 +21,8 @@ _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _ROWS_PER_STATEMENT = 5000
 _STAGING_ATTEMPTS = 3
 _SECONDS_PER_MINUTE = 60
+_TRIAL_CONNECTIONS = 4
+_MYSQL_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
 
 # A database that is thrown away needs no log file in the working directory, and need not wait for the disk.
 _TRIAL_DERBY = {
@@ -100,7 +102,7 @@ def _trial_database(spark: SparkSession) -> Database:
         properties.putIfAbsent(name, value)
     folder = urlsplit(scratch_folder(spark, "database"))
     storage = "directory" if folder.scheme in ("", "file") else "memory"
-    return Database(f"jdbc:derby:{storage}:{folder.path}/derby;create=true")
+    return Database(f"jdbc:derby:{storage}:{folder.path}/derby;create=true", connections=_TRIAL_CONNECTIONS)
 
 
 class StagingMismatchError(RuntimeError):
@@ -157,7 +159,7 @@ class JdbcAppender:
         staging = f"{self._table}_stage_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(self._database.quoted(self._spark, name) for name in batch.columns)
         try:
-            self._database.append(batch, staging)
+            self._stage(batch, staging, columns)
             with self._database.transaction(self._spark) as statement:
                 statement.execute(f"INSERT INTO {self._ledger} VALUES ('{stream_id}', {batch_id:d}, {rows:d})")
                 moved = statement.executeLargeUpdate(
@@ -170,6 +172,13 @@ class JdbcAppender:
                 if _table_exists(statement.getConnection(), staging):
                     statement.execute(f"DROP TABLE {staging}")
 
+    def _stage(self, batch: DataFrame, staging: str, columns: str) -> None:
+        if self._database.url.startswith(_MYSQL_URLS):
+            # The time columns that Spark would create there hold neither fractions nor dates before 1970.
+            with self._database.transaction(self._spark) as statement:
+                statement.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {self._table} WHERE 1 = 0")
+        self._database.append(batch, staging)
+
 
 def _table_exists(connection: Any, table: str) -> bool:
     catalog = connection.getMetaData()

@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.text import tuple_line
 from tidegate.sinks.tables import SnapshotTable, Table
 
 
 class TextLog(Table):
-    """A text folder that only grows. Rows are printed as ``(a,b,c)`` and read back as ``line_text``."""
+    """A text folder that only grows. Rows are printed as ``(a,b,c)`` and read back as ``line_text``.
+
+    Up to ``echo`` lines of each write are also shown on the console, for watching a job at work.
+    """
 
     file_format = "text"
     read_options = {"lineSep": "\n"}
 
+    def __init__(self, spark: SparkSession, path: str, *, echo: int = 0):
+        super().__init__(spark, path)
+        self._echo = echo
+
     def write(self, df: DataFrame, **notes: Any) -> None:
         super().write(df.select(tuple_line(*df.columns).alias("line_text")), **notes)
+        if self._echo:
+            for (line,) in self.added_by(self.latest).take(self._echo):
+                print(line, flush=True)
 
 
 class TextExport(TextLog, SnapshotTable):

@@ -229,7 +229,8 @@ class DeduplicatingIntake(Intake):
 def _numbered(batch: DataFrame, after: int) -> DataFrame:
     """Add ``seq``, counting on from ``after`` in the order of ``position``. Ties keep the order they were read in."""
     lines = Stored(batch.withColumn("_line", F.monotonically_increasing_id()))
-    counted = with_running(lines, [], ["position", "_line"], seq=sum_before(F.lit(1)))
+    order = [f"position.{name}" for name in batch.schema["position"].dataType.names]
+    counted = with_running(lines, [], [*order, "_line"], seq=sum_before(F.lit(1)))
     return counted.withColumn("seq", F.col("seq") + after + 1)
 
 

@@ -33,7 +33,7 @@ def publish_windows(
     """
     pin_durations(spark, output, size=rule.size, wait=rule.wait, reach=rule.reach)
     results = WindowResults(spark, f"{output}/results")
-    lines = TextLog(spark, f"{output}/lines")
+    lines = TextLog(spark, f"{output}/lines", echo=run.echo)
 
     def publish(input_is_over: bool) -> None:
         results.advance(intakes, rule, compute, input_is_over)

@@ -37,12 +37,15 @@ class Run:
 
     A job in processing time keeps its typed input, so that it can take in a row however far the reader's clock has
     stepped back. ``retention`` limits how much it keeps, and rows that lie further back are then quarantined.
+
+    A job that prints lines also shows up to ``echo`` of each batch's lines on the console.
     """
 
     until: str = "end"
     files_per_batch: int | None = None
     trigger_every: Duration = "10 seconds"
     retention: Duration | None = None
+    echo: int = 0
 
     def __post_init__(self) -> None:
         if self.until not in ENDINGS:
