@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import random
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, duckdb_table, rows
+from tests.awkward_feeds import TOPIC, as_table
+from tests.comparing import assert_matches_sql, at, duckdb_table, rows
 from tidegate.analytics import segments, sketches
 from tidegate.jobs import models
 from tidegate.queries import feed_health, shop, tokens
@@ -113,6 +117,45 @@ def test_volume_model(spark, sample_dir, tmp_path):
     assert rows(SnapshotTable(spark, str(tmp_path / "quality")).read()) == [pytest.approx((error, baseline))]
 
 
+def built_topic(spark, actions):
+    """A topic of the given actions, each a pair of its minute and its fields, and of some made-up bad payloads."""
+    start = at("1969-12-31 00:00")
+    texts = (json.dumps({**fields, "ts": f"{(start + timedelta(minutes=m)).isoformat()}Z"}) for m, fields in actions)
+    payloads = [*(text.encode() for text in texts), None, b"\xff", b'{"ts":"1970-01-01T00:00:00Z"}']
+    records = [(seq, start, 0, seq, None, payload) for seq, payload in enumerate(payloads)]
+    return spark.createDataFrame(as_table(records, TOPIC))
+
+
+def test_purchase_model_finds_a_sign_that_carts_do_not_show(spark, tmp_path):
+    chance, actions = random.Random(1), []
+    for user in range(900):
+        minute, first_step = chance.randrange(3000), chance.choice(["view", "cart", "fav", None])
+        actions.append((minute, {"user_id": user, "behavior": first_step}))
+        if chance.random() < (0.9 if first_step == "fav" else 0.05):
+            actions.append((minute + 30, {"user_id": user, "behavior": "buy"}))
+    scored = models.train_model(spark, "purchases", built_topic(spark, actions), str(tmp_path))
+    held_out = scored.where("is_test").toArrow().to_pandas()
+    assert area_under_curve(held_out.label, held_out.score) > 0.85 > area_under_curve(held_out.label, held_out.cart_cnt)
+
+
+def test_volume_model_learns_neither_from_a_flood_of_copies_nor_from_held_out_rows(spark, tmp_path):
+    chance = random.Random(2)
+    usual = [(chance.randrange(6000), {"category_id": size}) for size in (1, 2, 4, 8) for _ in range(600 * size)]
+    flood = [(2009, {"category_id": 8})] * (len(usual) // 2)
+    more_at_the_end = [action for action in usual if action[0] >= 5400]
+
+    def forecasts(actions):
+        predicted = models.train_model(spark, "volumes", built_topic(spark, actions), str(tmp_path))
+        return predicted.orderBy("category_id", "window_start").toArrow().to_pandas()
+
+    flooded, changed_later = forecasts(usual + flood), forecasts(usual + flood + more_at_the_end)
+    held_out = flooded[flooded.is_test]
+    error, baseline = (np.sqrt(((held_out[name] - held_out.next_cnt) ** 2).mean()) for name in ("forecast", "cnt"))
+    assert error < 0.9 * baseline
+    learned_from = ~flooded.is_test
+    assert changed_later.forecast[learned_from].tolist() == pytest.approx(flooded.forecast[learned_from].tolist())
+
+
 def test_volume_examples(spark, awkward_dir):
     sql = f"""WITH {ACTIONS},
         counts AS (SELECT category_id, w, count(*) AS cnt FROM half_hours WHERE category_id IS NOT NULL GROUP BY ALL),

@@ -99,6 +99,17 @@ def test_salted_joins_are_exact(cramped, how):
     assert rows(skew_join(left, right, ["key"], how)) == rows(left.join(right, "key", how))
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_divided(cramped):
+    left, right = (cramped.range(rows).select((F.col("id") < rows).alias("key"), "id") for rows in (12, 11))
+    cramped.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = skew_join(left, right.withColumnRenamed("id", "other"), ["key"])
+        per_task = [pairs for _, pairs in rows(joined.groupBy(F.spark_partition_id()).count())]
+    finally:
+        cramped.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(per_task) == 12 * 11 and len(per_task) > 2
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookups_are_exact(any_scale, how):
     facts = skewed(any_scale, 200, seed=4)

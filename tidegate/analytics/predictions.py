@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegate.analytics.shop import behavior_counts
@@ -25,7 +25,10 @@ from tidegate.plans.threads import side_by_side
 
 _TRAINING_PERCENT = 80
 _RECENCY_STEPS = 10
-_TRAILING_WINDOWS = (1, 2, 8, 48)
+_HISTORY_WINDOWS = 48
+_TRAILING_WINDOWS = (1, 2, 8, _HISTORY_WINDOWS)
+_BURST_FACTOR = 10
+_SMALLEST_BURST = 100
 
 
 @dataclass(frozen=True)
@@ -58,10 +61,13 @@ def hold_out_latest(examples: DataFrame) -> DataFrame:
     return table.df.withColumn("is_test", (F.col("window_start") >= instant(first_test)).eqNullSafe(True))
 
 
+def _nearby(key: str, size: Duration, first: int, last: int) -> WindowSpec:
+    """A key's windows from ``first`` to ``last`` windows away. Even a hot key has only one row per window."""
+    return Window.partitionBy(key).orderBy(window_index("window_start", size)).rangeBetween(first, last)
+
+
 def _nearby_sum(value: str, key: str, size: Duration, first: int, last: int) -> Column:
-    """The sum over a key's windows from ``first`` to ``last`` windows away. A key has at most one row per window."""
-    frame = Window.partitionBy(key).orderBy(window_index("window_start", size)).rangeBetween(first, last)
-    return F.zeroifnull(F.sum(value).over(frame))
+    return F.zeroifnull(F.sum(value).over(_nearby(key, size, first, last)))
 
 
 def _fit(estimator: LogisticRegression | LinearRegression, training: DataFrame, features: list[str]) -> LinearModel:
@@ -132,19 +138,32 @@ def volume_examples(actions: DataFrame, size: Duration) -> DataFrame:
     counts = F.count("*").alias("cnt"), F.count_if(in_last_quarter).alias("closing_cnt")
     windows = aggregate_windows(actions.dropna(subset="category_id"), ["category_id"], size, *counts)
     trailing = {f"trailing_{back}": _nearby_sum("cnt", "category_id", size, -back, -1) for back in _TRAILING_WINDOWS}
-    return windows.withColumns({**trailing, "next_cnt": _nearby_sum("cnt", "category_id", size, 1, 1)})
+    peak = F.max("cnt").over(_nearby("category_id", size, -_HISTORY_WINDOWS, 0))
+    following = _nearby_sum("cnt", "category_id", size, 1, 1)
+    return windows.withColumns({**trailing, "recent_peak": peak, "next_cnt": following})
+
+
+def _is_burst(count: str) -> Column:
+    """Whether a count is far above its category's recent mean, as in a flood of copies or a replayed backlog."""
+    recent_mean = F.col(f"trailing_{_HISTORY_WINDOWS}") / _HISTORY_WINDOWS
+    return F.col(count) > F.greatest(_BURST_FACTOR * recent_mean, F.lit(_SMALLEST_BURST))
 
 
 def fit_volume_model(training: DataFrame) -> LinearModel:
-    """A ridge regression, solved in one pass. Without examples, the forecast is that nothing changes."""
-    if training.isEmpty():
+    """A ridge regression for ordinary traffic, solved in one pass. Without examples, it forecasts no change.
+
+    A single burst would outweigh all other windows in a sum of squares, so the model does not learn from those.
+    """
+    ordinary = training.where(~_is_burst("recent_peak") & ~_is_burst("next_cnt"))
+    if ordinary.isEmpty():
         return LinearModel(0.0, {"cnt": 1.0})
-    return _fit(LinearRegression(labelCol="next_cnt", regParam=1e-3, solver="normal"), training, _VOLUME_FEATURES)
+    return _fit(LinearRegression(labelCol="next_cnt", regParam=1e-3, solver="normal"), ordinary, _VOLUME_FEATURES)
 
 
 def with_volume_forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
-    """Add ``forecast``, the estimated count of the next window."""
-    return examples.withColumn("forecast", F.greatest(model.margin(), F.lit(0.0)))
+    """Add ``forecast``, the estimated count of the next window. While a burst distorts the inputs, it is ``cnt``."""
+    modelled = F.greatest(model.margin(), F.lit(0.0))
+    return examples.withColumn("forecast", F.when(_is_burst("recent_peak"), F.col("cnt")).otherwise(modelled))
 
 
 def volume_quality(forecasts: DataFrame) -> dict[str, float | None]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration, micros, window_micros
 from tidegate.functions.times import floor_div, millis_between, minus, plus, window_index, window_start
-from tidegate.operators.lateness import WindowRule, closing_records, window_closers, with_time_seen
+from tidegate.operators.lateness import WindowRule, window_closers, with_time_seen
 from tidegate.operators.running import max_before, min_before, with_running
 from tidegate.plans.scratch import Measured, Stored
 from tidegate.plans.skew import lookup_join
@@ -25,9 +25,9 @@ def delay_sweep(events: DataFrame, size: Duration, delays: Sequence[int], latene
     the whole sweep takes two passes over the records and shuffles none of them.
     """
     margins = sorted({delay + lateness for delay, lateness in product(delays, [0, *latenesses])})
-    typed = Stored(events.select("seq", "event_time"))
+    typed = Stored(events.select("seq", "event_time")).df
     closers = window_closers(typed, size, {f"closer_{margin}": micros(f"{margin} seconds") for margin in margins})
-    timed = typed.df.withColumn("window_start", window_start("event_time", size))
+    timed = typed.withColumn("window_start", window_start("event_time", size))
     totals = lookup_join(timed, closers, ["window_start"]).agg(
         F.count("*").alias("records"),
         *(F.count_if(F.col("seq") > F.col(f"closer_{margin}")).alias(f"past_{margin}") for margin in margins),
@@ -67,7 +67,7 @@ def watermark_jumps(events: DataFrame, rule: WindowRule, tolerance: Duration = "
 def fire_latency(events: DataFrame, rule: WindowRule) -> DataFrame:
     """Per window: the record that made it fire, how long after its end that one arrived, and the one that ended it."""
     fire_time = F.col("fired_by.arrival_time")
-    return closing_records(events, rule, ["arrival_time"]).select(
+    return window_closers(events, rule.size, rule.margins, ["arrival_time"]).df.select(
         "window_start",
         F.col("fired_by.seq").alias("fire_seq"),
         fire_time.alias("fire_time"),

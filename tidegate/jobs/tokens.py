@@ -54,7 +54,7 @@ def total_tokens(
 
     Each result is printed once to ``<output>/lines`` as ``(start_label,end_label,total)``.
     """
-    counted = with_token_count(TOKEN_LINES.read_stream(spark, source, run.files_per_batch))
+    counted = with_token_count(TOKEN_LINES.read_stream(spark, source, run.files_per_batch, spread=False))
     return publish_by_arrival(
         spark,
         output,

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -29,7 +29,7 @@ from tidegate.plans.scratch import Stored
 from tidegate.plans.skew import SALT, hot_keys, to_every_slice, to_one_slice, with_slices
 from tidegate.session import rows_per_task
 
-_PICKLED = StructField("_pickled", BinaryType())
+_PICKLED = StructType([StructField("_pickled", BinaryType())])
 
 
 class TimeWindow(NamedTuple):
@@ -45,6 +45,7 @@ class TimeWindow(NamedTuple):
 
 WindowFunction = Callable[[tuple, TimeWindow, Iterator[Any]], Iterable[tuple]]
 CoGroupFunction = Callable[[list, list], Iterable[tuple]]
+_GroupFunction = Callable[[tuple, Iterator[Any]], Iterable[tuple]]
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class InSlices:
 def map_rows(df: DataFrame, function: Callable[[Any], tuple], schema: str) -> DataFrame:
     """Turn each row into exactly one. Works on tables and on streams."""
     named = _row_namer(df.columns)
-    return map_partition_rows(df, lambda rows: map(function, map(named(), rows)), StructType.fromDDL(schema))
+    return map_partition_rows(df, lambda rows: map(function, map(named, rows)), StructType.fromDDL(schema))
 
 
 def flat_map_rows(df: DataFrame, function: Callable[[Any], Iterable[tuple]], schema: str) -> DataFrame:
@@ -80,8 +81,7 @@ def flat_map_rows(df: DataFrame, function: Callable[[Any], Iterable[tuple]], sch
     named = _row_namer(df.columns)
 
     def transform(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row in map(named(), rows):
-            yield from function(row)
+        return chain.from_iterable(map(function, map(named, rows)))
 
     return map_partition_rows(df, transform, StructType.fromDDL(schema))
 
@@ -91,30 +91,33 @@ def fold_windows(
 ) -> DataFrame:
     """Run an :class:`Aggregate` per key and window, and put the keys and ``window_start`` before each result.
 
-    Every task folds its own rows first, so only states are shuffled and a hot key costs one state per task.
+    Every task folds its own rows first, so only states are shuffled and a hot key costs one state per task. A task
+    that has gathered too many states hands them on and starts afresh.
     """
-    windowed, group = _with_window(df, keys, size, time)
-    width, named = len(group), _row_namer(windowed.columns[len(group) :])
-    limit = rows_per_task(df.sparkSession)
+    windowed, group, values = _group_first(df, keys, size, time)
+    width, named = len(group), _row_namer(values)
+    most_states = rows_per_task(df.sparkSession)
+
+    def handed_on(states: dict[tuple, Any]) -> Iterator[tuple]:
+        return ((*key, pickle.dumps(state)) for key, state in states.items())
 
     def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
-        make, states = named(), {}
+        states: dict[tuple, Any] = {}
         for row in rows:
             key = row[:width]
             if key not in states:
-                if len(states) >= limit:
-                    yield from ((*done, pickle.dumps(state)) for done, state in states.items())
+                if len(states) >= most_states:
+                    yield from handed_on(states)
                     states = {}
                 states[key] = aggregate.create()
-            states[key] = aggregate.add(states[key], make(row[width:]))
-        yield from ((*done, pickle.dumps(state)) for done, state in states.items())
+            states[key] = aggregate.add(states[key], named(row[width:]))
+        yield from handed_on(states)
 
-    def finish(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, parts in _groups(rows, width):
-            yield *key, *aggregate.finish(reduce(aggregate.merge, (pickle.loads(part[-1]) for part in parts)))
+    def finish(key: tuple, states: Iterator[Any]) -> Iterator[tuple]:
+        yield aggregate.finish(reduce(aggregate.merge, states))
 
-    partial = map_partition_rows(windowed, fold, StructType([*windowed.schema[:width], _PICKLED]))
-    return map_partition_rows(_clustered(partial, group), finish, _result_schema(windowed, group, schema))
+    partial_states = map_partition_rows(windowed, fold, StructType([*windowed.schema[:width], *_PICKLED]))
+    return _per_group(partial_states, group, finish, StructType.fromDDL(schema), read=_unpickled)
 
 
 def apply_windows(
@@ -134,21 +137,23 @@ def apply_windows(
     ``window_start`` are put before each tuple that the function yields. One call runs in one task, so give
     ``in_slices`` if a window may be very large: hot windows are then worked on in parallel.
     """
-    windowed, group = _with_window(df, keys, size, time)
-    result = _result_schema(windowed, group, schema)
-    named = _row_namer(windowed.columns[len(group) :])
+    windowed, group, _ = _group_first(df, keys, size, time)
+    length, declared = timedelta(microseconds=window_micros(size)), StructType.fromDDL(schema)
+
+    def given_window(called: WindowFunction) -> _GroupFunction:
+        return lambda key, rows: called(key[:-1], TimeWindow(key[-1], length), rows)
+
     hot = None
     if in_slices:
         table = Stored(windowed)
         windowed, hot = table.df, hot_keys(table, group)
     if hot is None:
-        return _call_per_window(_clustered(windowed, group, order), len(group), size, function, named, result)
+        return _per_group(windowed, group, given_window(function), declared, order)
 
-    whole, large = _apart(windowed, hot, group)
-    summaries = _clustered(_summarise_slices(large, group, order, in_slices.summarise), group, [RANGE])
-    return _call_per_window(_clustered(whole, group, order), len(group), size, function, named, result).unionByName(
-        _call_per_window(summaries, len(group), size, in_slices.combine, lambda: _unpickle_last, result)
-    )
+    ordinary, large = _apart(windowed, hot, group)
+    summaries = _summarise_slices(large, group, order, in_slices.summarise)
+    combined = _per_group(summaries, group, given_window(in_slices.combine), declared, [RANGE], read=_unpickled)
+    return _per_group(ordinary, group, given_window(function), declared, order).unionByName(combined)
 
 
 def apply_cogroups(
@@ -170,111 +175,97 @@ def apply_cogroups(
     own: the left rows are then divided over several calls, each with all the right rows. ``thin_right`` reduces the
     right rows of such groups, as a table, to those that can affect the result.
     """
-    (left, group), (right, _) = (_with_window(side, keys, size, time) for side in (left, right))
-    result = _result_schema(left, group, schema)
-    left_columns, right_columns = (side.columns[len(group) :] for side in (left, right))
+    left, group, left_values = _group_first(left, keys, size, time)
+    right, _, right_values = _group_first(right, keys, size, time)
     if thin_right and (hot_right := hot_keys(right, group)) is not None:
         ordinary, crowded = _apart(right, hot_right, group)
         right = ordinary.unionByName(thin_right(crowded))
     hot_left = hot_keys(left, group) if divisible_left else None
-    left, right = to_one_slice(left, hot_left, group), to_every_slice(right, hot_left, group)
     call = [*group, *SALT]
 
-    def tagged(side: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-        values = (F.col(column).alias(f"_{name}_{column}") for column in columns)
-        return side.select(*call, F.lit(name == "left").alias("_is_left"), *values)
-
-    both = tagged(left, "left", left_columns).unionByName(
-        tagged(right, "right", right_columns), allowMissingColumns=True
-    )
-    width, middle = len(call), len(call) + 1 + len(left_columns)
-    named_left, named_right = _row_namer(left_columns), _row_namer(right_columns)
-
-    def transform(rows: Iterator[tuple]) -> Iterator[tuple]:
-        make_left, make_right = named_left(), named_right()
-        for (*key, _, slices), members in _groups(rows, width):
-            left_rows, right_rows = [], []
-            for row in members:
-                if row[width]:
-                    left_rows.append(make_left(row[width + 1 : middle]))
-                else:
-                    right_rows.append(make_right(row[middle:]))
-            # A divided group has left rows, so a slice that got none must not pose as a group without them.
-            if left_rows or slices == 1:
-                yield from ((*key, *values) for values in function(left_rows, right_rows))
-
-    return map_partition_rows(_clustered(both, call), transform, result)
-
-
-def _with_window(df: DataFrame, keys: Sequence[str], size: Duration, time: str) -> tuple[DataFrame, list[str]]:
-    """The timed rows with the keys and ``window_start`` as their first columns, and the names of those."""
-    start = window_start(time, size).alias("window_start")
-    rest = df.drop(*keys, "window_start").columns
-    return df.where(F.col(time).isNotNull()).select(*keys, start, *rest), [*keys, "window_start"]
-
-
-def _apart(df: DataFrame, hot: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups and those of hot ones."""
-    marked, is_hot = with_slices(df, hot, group, "_slices"), F.col("_slices") > 1
-    return marked.where(~is_hot).drop("_slices"), marked.where(is_hot).drop("_slices")
-
-
-def _clustered(df: DataFrame, group: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    return df.repartition(*group).sortWithinPartitions(*group, *order)
-
-
-def _result_schema(df: DataFrame, group: Sequence[str], schema: str) -> StructType:
-    return StructType([*df.schema[: len(group)], *StructType.fromDDL(schema)])
-
-
-def _row_namer(columns: Sequence[str]) -> Callable[[], Callable[[tuple], Any]]:
-    """A factory, to be called once per task, of the function that turns a plain tuple into a named one."""
-    return lambda: namedtuple("Row", columns, rename=True)._make
+    def tagged(side: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
+        renamed = (F.col(value).alias(f"_{name}_{value}") for value in values)
+        return side.select(*call, F.lit(name == "left").alias("_is_left"), *renamed)
 
+    left = tagged(to_one_slice(left, hot_left, group), "left", left_values)
+    right = tagged(to_every_slice(right, hot_left, group), "right", right_values)
+    named_left, named_right = _row_namer(left_values), _row_namer(right_values)
+    right_from = 1 + len(left_values)
 
-def _unpickle_last(row: tuple) -> Any:
-    return pickle.loads(row[-1])
+    def call_with_both(key: tuple, members: Iterator[tuple]) -> Iterable[tuple]:
+        left_rows, right_rows = [], []
+        for member in members:
+            if member[0]:
+                left_rows.append(named_left(member[1:right_from]))
+            else:
+                right_rows.append(named_right(member[right_from:]))
+        # A divided group has left rows, so a slice that got none must not pose as a group without them.
+        is_divided = key[-1] > 1
+        return () if is_divided and not left_rows else function(left_rows, right_rows)
 
+    both = left.unionByName(right, allowMissingColumns=True)
+    return _per_group(both, call, call_with_both, StructType.fromDDL(schema), read=tuple).drop(*SALT)
 
-def _groups(rows: Iterator[tuple], width: int) -> Iterator[tuple[tuple, Iterator[tuple]]]:
-    return groupby(rows, itemgetter(slice(width)))
 
-
-def _call_per_window(
-    clustered: DataFrame,
-    width: int,
-    size: Duration,
-    function: WindowFunction,
-    reader: Callable[[], Callable[[tuple], Any]],
-    result: StructType,
+def _per_group(
+    df: DataFrame,
+    group: Sequence[str],
+    function: _GroupFunction,
+    schema: StructType,
+    order: Sequence[str] = (),
+    read: Callable[[tuple], Any] | None = None,
 ) -> DataFrame:
-    length = timedelta(microseconds=window_micros(size))
+    """Call ``function(key, rows)`` per ``group``, which are the first columns, and put the key before each result.
+
+    Spark shuffles and sorts, and many groups cross to Python in one batch, which is far cheaper for small groups than
+    ``applyInPandas``. ``read`` makes a row from the other columns; by default, a named tuple.
+    """
+    width = len(group)
+    read = read or _row_namer(df.columns[width:])
+    key_of, values_of = itemgetter(slice(width)), itemgetter(slice(width, None))
 
     def transform(rows: Iterator[tuple]) -> Iterator[tuple]:
-        read = reader()
-        for key, members in _groups(rows, width):
-            contents = (read(row[width:]) for row in members)
-            yield from ((*key, *values) for values in function(key[:-1], TimeWindow(key[-1], length), contents))
+        for key, members in groupby(rows, key_of):
+            for result in function(key, map(read, map(values_of, members))):
+                yield *key, *result
 
-    return map_partition_rows(clustered, transform, result)
+    clustered = df.repartition(*group).sortWithinPartitions(*group, *order)
+    return map_partition_rows(clustered, transform, StructType([*df.schema[:width], *schema]))
 
 
 def _summarise_slices(
     windowed: DataFrame, group: Sequence[str], order: Sequence[str], summarise: Callable[[Iterator[Any]], Any]
 ) -> DataFrame:
+    """One pickled summary per window and ``RANGE`` of its rows."""
     values = windowed.columns[len(group) :]
     # The hash settles ties in the order, so that a window is divided even where no order is asked for.
     table = Stored(windowed.withColumn("_tie", F.xxhash64(*values)))
     sliced = Ranges(table, group, [*order, "_tie"]).numbered(table.df).select(*group, RANGE, *values)
-    width, named = len(group) + 1, _row_namer(values)
+    return _per_group(sliced, [*group, RANGE], lambda _, rows: [(pickle.dumps(summarise(rows)),)], _PICKLED, order)
+
+
+def _group_first(
+    df: DataFrame, keys: Sequence[str], size: Duration, time: str
+) -> tuple[DataFrame, list[str], list[str]]:
+    """The timed rows with the keys and ``window_start`` as their first columns, the names of those, and of the rest."""
+    start = window_start(time, size).alias("window_start")
+    values = df.drop(*keys, "window_start").columns
+    return df.where(F.col(time).isNotNull()).select(*keys, start, *values), [*keys, "window_start"], values
+
+
+def _apart(df: DataFrame, hot: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups and those of hot ones."""
+    marked, is_hot = with_slices(df, hot, group, "_slices"), F.col("_slices") > 1
+    return marked.where(~is_hot).drop("_slices"), marked.where(is_hot).drop("_slices")
+
+
+def _row_namer(columns: Sequence[str]) -> Callable[[tuple], Any]:
+    """The function that turns a plain tuple into one whose fields are named after ``columns``."""
+    return namedtuple("Row", columns, rename=True)._make
 
-    def transform(rows: Iterator[tuple]) -> Iterator[tuple]:
-        make = named()
-        for key, members in _groups(rows, width):
-            yield *key, pickle.dumps(summarise(make(row[width:]) for row in members))
 
-    schema = StructType([*sliced.schema[:width], _PICKLED])
-    return map_partition_rows(_clustered(sliced, [*group, RANGE], order), transform, schema)
+def _unpickled(values: tuple) -> Any:
+    return pickle.loads(values[-1])
 
 
 ship_with_tasks(__name__)

@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration, micros, window_micros
 from tidegate.functions.times import floor_div, minus, window_start
-from tidegate.operators.running import max_before, min_before, sum_before, with_plain_window, with_running
+from tidegate.operators.running import max_before, min_before, sum_before, with_running
 from tidegate.plans.scratch import Measured, Stored, measured
 from tidegate.plans.skew import lookup_join
 
 ON_TIME, LATE, DROPPED = STATUSES = ("on_time", "late", "dropped")
 
-_BYTES_PER_NUMBER = 8
-
 
 @dataclass(frozen=True)
 class WindowRule:
@@ -69,29 +67,24 @@ def with_assigned_time(events: DataFrame | Measured) -> DataFrame:
     return with_time_seen(events).withColumn("assigned_time", F.greatest("event_time", "time_seen")).drop("time_seen")
 
 
-def window_closers(events: Measured, size: Duration, margins: Mapping[str, int]) -> Measured:
+def window_closers(
+    events: DataFrame, size: Duration, margins: Mapping[str, int], details: Sequence[str] = ()
+) -> Measured:
     """Per ``window_start`` with a record, the lowest ``seq`` that lies each of the ``margins`` past the window's end.
 
     Margins are in microseconds. Each gives a column under its name, which is null while no record has come that far.
+    With ``details``, the column is a struct of ``seq`` and those columns of that record.
     """
-    timeline = _timeline(events.df, size, margins, F.min("seq"), in_one_task=events.fits_one_task)
-    if not events.fits_one_task:
-        return _scan_timeline(Stored(timeline), size, margins)
-    # A micro-batch of this size has too few windows to be worth storing and counting them.
-    scanned = with_plain_window(timeline, [], ["windows_back"], **{name: min_before(name) for name in margins})
-    row_bytes = (1 + len(margins)) * _BYTES_PER_NUMBER
-    return Measured(_occupied(scanned, size, margins), events.rows, events.rows * row_bytes)
-
-
-def closing_records(events: DataFrame, rule: WindowRule, details: Sequence[str]) -> DataFrame:
-    """Like :func:`window_closers`, but ``fired_by`` and ``expired_by`` are structs of ``seq`` and ``details``."""
-    first = F.struct(F.min("seq").alias("seq"), *(F.min_by(name, "seq").alias(name) for name in details))
-    return _scan_timeline(Stored(_timeline(events, rule.size, rule.margins, first)), rule.size, rule.margins).df
+    first = F.min("seq")
+    if details:
+        first = F.struct(first.alias("seq"), *(F.min_by(name, "seq").alias(name) for name in details))
+    timeline = Stored(_timeline(events, size, margins, first))
+    scanned = with_running(timeline, [], ["windows_back"], **{name: min_before(name) for name in margins})
+    start = F.timestamp_micros(-F.col("windows_back") * window_micros(size))
+    return timeline.view(scanned.where("has_record").select(start.alias("window_start"), *margins))
 
 
-def _timeline(
-    events: DataFrame, size: Duration, margins: Mapping[str, int], first: Column, in_one_task: bool = False
-) -> DataFrame:
+def _timeline(events: DataFrame, size: Duration, margins: Mapping[str, int], first: Column) -> DataFrame:
     """Per window and margin, the ``first`` record whose time, less that margin, lies in the window.
 
     Such a record closes every earlier window. Windows are numbered backwards, so that a running minimum finds each
@@ -104,8 +97,7 @@ def _timeline(
     firsts = events.groupBy((time - reduce(F.least, since_cuts)).alias("part_start")).agg(first.alias("record"))
     margin, record = F.col("margin"), F.col("record")
     return (
-        (firsts.coalesce(1) if in_one_task else firsts)
-        .withColumn("margin", F.explode(F.lit(distinct)))
+        firsts.withColumn("margin", F.explode(F.lit(distinct)))
         .groupBy((-floor_div(F.col("part_start") - margin, length)).alias("windows_back"))
         .agg(
             F.bool_or(margin == 0).alias("has_record"),
@@ -114,16 +106,6 @@ def _timeline(
     )
 
 
-def _scan_timeline(timeline: Measured, size: Duration, margins: Mapping[str, int]) -> Measured:
-    scanned = with_running(timeline, [], ["windows_back"], **{name: min_before(name) for name in margins})
-    return timeline.view(_occupied(scanned, size, margins))
-
-
-def _occupied(scanned: DataFrame, size: Duration, margins: Mapping[str, int]) -> DataFrame:
-    start = F.timestamp_micros(-F.col("windows_back") * window_micros(size))
-    return scanned.where("has_record").select(start.alias("window_start"), *margins)
-
-
 def with_status(
     events: DataFrame | Measured, rule: WindowRule, time_seen: int | None = None, trusted: Column | None = None
 ) -> DataFrame:
@@ -133,10 +115,8 @@ def with_status(
     ``trusted`` is given, only the records that meet it move the watermark. An input that is not measured yet is
     stored first, since it is read twice.
     """
-    events = measured(events)
-    timed = events.df.withColumn("window_start", window_start("event_time", rule.size))
-    moving = events if trusted is None else events.view(events.df.where(trusted))
-    closers = window_closers(moving, rule.size, rule.margins)
+    timed = measured(events).df.withColumn("window_start", window_start("event_time", rule.size))
+    closers = window_closers(timed if trusted is None else timed.where(trusted), rule.size, rule.margins)
 
     def came_after(closer: str) -> Column:
         after = F.col(closer) < F.col("seq")

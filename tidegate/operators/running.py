@@ -7,7 +7,7 @@ sum of all earlier rows, comes from a second window over one summary row per ran
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -35,6 +35,9 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
+Columns = Mapping[str, Running]
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -86,17 +89,16 @@ def with_running(
     is_small = table.fits_one_task and (bool(keys) or table.rows <= _MOST_ROWS_ON_ONE_CORE)
     if not is_small and (ranges := Ranges(table, keys, order)).divides_any_key:
         return _range_by_range(table.df, ranges, keys, order, columns)
-    return with_plain_window(table.df, keys, order, **columns)
+    return _in_plain_window(table.df, keys, order, columns)
 
 
-def with_plain_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Like :func:`with_running`, for a table in which every key is known to fit one task."""
+def _in_plain_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Columns) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumns({name: running.scan(running.value, window) for name, running in columns.items()})
 
 
 def _range_by_range(
-    df: DataFrame, ranges: Ranges, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+    df: DataFrame, ranges: Ranges, keys: Sequence[str], order: Sequence[str], columns: Columns
 ) -> DataFrame:
     part = [*keys, RANGE]
     summaries = (
@@ -106,7 +108,7 @@ def _range_by_range(
     )
     across = Window.partitionBy(*keys).orderBy(RANGE)
     carried = F.struct(*(running.scan(name, across).alias(name) for name, running in columns.items()))
-    within = with_plain_window(ranges.numbered(df), part, order, **columns)
+    within = _in_plain_window(ranges.numbered(df), part, order, columns)
     # There is one summary per range of a hot key, and the number of ranges has a fixed bound.
     joined = attach_bounded(within, summaries.select(*part, carried.alias("_carried")), part)
     results = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()}

@@ -23,6 +23,7 @@ SALT = ("_salt", "_salt_slices")
 MAX_HOT_KEYS = 20_000
 _MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 100
+_JOIN_SAMPLES_PER_SLICE = 2500
 
 
 def hot_keys(table: DataFrame | Measured, keys: Sequence[str]) -> DataFrame | None:
@@ -31,21 +32,30 @@ def hot_keys(table: DataFrame | Measured, keys: Sequence[str]) -> DataFrame | No
     Sizes are estimated from a sample, which affects only how work is divided. The ``MAX_HOT_KEYS`` largest are
     listed, which bounds the broadcast; any other key holds a smaller share of the rows than each of those.
     """
-    df = table.df if isinstance(table, Measured) else table
-    spark = df.sparkSession
-    limit = rows_per_task(spark)
-    if isinstance(table, Measured) and table.rows <= limit:
+    if isinstance(table, Measured) and table.fits_one_task:
         return None
-    fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
-    slices = F.ceil(F.count("*") / (fraction * limit))
-    largest = (
-        df.sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.least(slices, F.lit(_MAX_SLICES)).cast("int").alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .limit(MAX_HOT_KEYS)
-    )
+    df = table.df if isinstance(table, Measured) else table
+    fraction = min(1.0, _SAMPLES_PER_SLICE / rows_per_task(df.sparkSession))
+    return _needing_slices(df.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows")))
+
+
+def _hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Like :func:`hot_keys`, by the pairs that a key will give. ``_more_on_left`` tells which side has more of it."""
+    fraction = min(1.0, _JOIN_SAMPLES_PER_SLICE / rows_per_task(left.sparkSession))
+    both = left.select(*keys, F.lit(True).alias("_on_left")).union(right.select(*keys, F.lit(False)))
+    on_left, on_right = F.count_if("_on_left"), F.count_if(~F.col("_on_left"))
+    # A few partners multiply the work even though the sample misses them, so one more is assumed than it found.
+    pairs = (F.greatest(on_left, on_right) / fraction) * ((F.least(on_left, on_right) + 1) / fraction)
+    sampled = both.dropna().sample(fraction, seed=0).groupBy(*keys)
+    return _needing_slices(sampled.agg((on_left >= on_right).alias("_more_on_left"), pairs.alias("_rows")))
+
+
+def _needing_slices(sizes: DataFrame) -> DataFrame | None:
+    """The largest keys of a table of estimated ``_rows``, with their ``slices``, fixed as a small local table."""
+    spark = sizes.sparkSession
+    slices = F.least(F.ceil(F.col("_rows") / rows_per_task(spark)), F.lit(_MAX_SLICES)).cast("int")
+    hot = sizes.withColumn("slices", slices).where(F.col("slices") > 1)
+    largest = hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")
     found = largest.toArrow()
     return spark.createDataFrame(found, largest.schema) if found.num_rows else None
 
@@ -79,21 +89,20 @@ def to_every_slice(df: DataFrame, hot: DataFrame | None, keys: Sequence[str], sa
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``left.join(right, keys, how)``, with the hot keys of either side spread over many tasks.
+    """``left.join(right, keys, how)``, with every key that gives many rows spread over many tasks.
 
-    A row that was copied to several slices has a partner in one of them, since the other side is hot for its key.
-    Its unmatched copies are therefore removed, which keeps outer joins exact.
+    The side that has more of a hot key is divided, and the other is copied. A copied row has a partner in at least
+    one slice, since the sample saw one. Its unmatched copies are therefore removed, which keeps outer joins exact.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"the join kind must be one of {JOIN_KINDS}, got {how!r}")
     plain = left.join(right, list(keys), how)
-    on_left = F.col("_on_left")
-    both = left.select(*keys, F.lit(True).alias("_on_left")).union(right.select(*keys, F.lit(False)))
-    hot = hot_keys(both.dropna(), [*keys, "_on_left"])
+    hot = _hot_join_keys(left, right, keys)
     if hot is None:
         return plain
 
-    hot_left, hot_right = hot.where(on_left).drop("_on_left"), hot.where(~on_left).drop("_on_left")
+    more_on_left = F.col("_more_on_left")
+    hot_left, hot_right = (hot.where(side).drop("_more_on_left") for side in (more_on_left, ~more_on_left))
     left, right = left.withColumn("_has_left", F.lit(True)), right.withColumn("_has_right", F.lit(True))
     left = to_every_slice(to_one_slice(left, hot_left, keys, "_left"), hot_right, keys, "_right")
     right = to_every_slice(to_one_slice(right, hot_right, keys, "_right"), hot_left, keys, "_left")

@@ -29,6 +29,14 @@ _PREFERRED = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Open windows are kept off the executors' heap, and a batch uploads only what it changed.
+_PREFERRED_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # These also affect only speed, but can be given only when the session starts.
 _AT_START = {
     # Recording the Python call site of every column expression costs several calls into the JVM each.
@@ -52,15 +60,15 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Every feed reader calls this."""
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
-    for name, value in (_PREFERRED | _preferred_locally(spark)).items():
+    for name, value in (_PREFERRED | _preferred_for_master(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def _preferred_locally(spark: SparkSession) -> dict[str, str]:
+def _preferred_for_master(spark: SparkSession) -> dict[str, str]:
     if not is_local(spark):
-        return {}
+        return _PREFERRED_ON_A_CLUSTER
     return {
         # Every micro-batch commits every state partition, and the default of 200 is meant for a cluster.
         _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),

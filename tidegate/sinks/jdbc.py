@@ -28,6 +28,9 @@ _MYSQL_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
 _TRIAL_DERBY = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
     "derby.system.durability": "test",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.logBufferSize": str(512 * 1024),
+    "derby.storage.checkpointInterval": str(128 * 1024 * 1024),
 }
 
 

@@ -39,7 +39,7 @@ class Feed:
     def read(self, spark: SparkSession, source: Source, spread: bool = True) -> DataFrame:
         """The stored feed at ``source`` as a table. A DataFrame is passed through.
 
-        Turn ``spread`` off if the rows will not be parsed.
+        A small file is spread over the cores for parsing. Turn ``spread`` off if the rows need little work.
         """
         configure(spark)
         if isinstance(source, DataFrame):
@@ -47,8 +47,10 @@ class Feed:
         table = spark.read.schema(self.schema).parquet(source)
         return self._spread(table, source) if spread else table
 
-    def read_stream(self, spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
-        """The feed as a stream, from its beginning.
+    def read_stream(
+        self, spark: SparkSession, source: Source, files_per_batch: int | None = None, spread: bool = True
+    ) -> DataFrame:
+        """The feed as a stream, from its beginning. ``spread`` is as for :meth:`read`.
 
         ``source`` is a Parquet file or landing folder, ``text:<folder>``, ``socket://<host>:<port>``,
         ``kafka://<servers>/<topic>``, or a streaming DataFrame, which is passed through.
@@ -66,7 +68,8 @@ class Feed:
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._spread(reader.parquet(_streamable(spark, source)), source)
+        stream = reader.parquet(_streamable(spark, source))
+        return self._spread(stream, source) if spread else stream
 
     def check_columns(self, df: DataFrame) -> None:
         """Raise unless ``df`` has exactly the declared column names and types."""
