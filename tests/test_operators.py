@@ -89,10 +89,16 @@ def test_actions_side_by_side_all_finish_and_keep_the_job_group(spark):
 
 def test_only_hot_keys_are_listed(cramped):
     df = cramped.createDataFrame([("hot",)] * 40 + [(None,)] * 20 + [("cold",)] * 12, "key string")
-    assert rows(hot_keys(df, ["key"])) == [(None, 2), ("hot", 4)]
+    assert rows(hot_keys(df, ["key"]).df) == [(None, 2), ("hot", 4)]
     assert hot_keys(df.where("key = 'cold'"), ["key"]) is None
 
 
+def test_every_hot_key_is_listed_however_many_there_are(cramped):
+    many = cramped.range(25_000 * 13).select((F.col("id") % 25_000).alias("key"))
+    hot = hot_keys(many.union(cramped.range(60_000).select(F.lit(-1))), ["key"])
+    assert (hot.rows, hot.df.agg(F.max("slices")).first()[0]) == (25_001, 5_000)
+
+
 @pytest.mark.parametrize("how", JOIN_KINDS)
 def test_salted_joins_are_exact(cramped, how):
     left, right = skewed(cramped, 200, seed=2), skewed(cramped, 150, seed=3, hot="k1", value="other")

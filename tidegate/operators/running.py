@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidegate.plans.ranges import RANGE, Ranges
 from tidegate.plans.scratch import Measured, measured
-from tidegate.plans.skew import attach_bounded
+from tidegate.plans.skew import attach
 
 # Without keys a plain window uses one core, so it is kept for tables on which dividing would cost more than it saves.
 _MOST_ROWS_ON_ONE_CORE = 4096
@@ -110,6 +110,6 @@ def _range_by_range(
     carried = F.struct(*(running.scan(name, across).alias(name) for name, running in columns.items()))
     within = _in_plain_window(ranges.numbered(df), part, order, columns)
     # There is one summary per range of a hot key, and the number of ranges has a fixed bound.
-    joined = attach_bounded(within, summaries.select(*part, carried.alias("_carried")), part)
+    joined = attach(within, F.broadcast(summaries.select(*part, carried.alias("_carried"))), part)
     results = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()}
     return joined.withColumns(results).drop(RANGE, "_carried")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -72,6 +72,10 @@ class Measured:
         few_bytes = self.size is not None and self.size <= _BROADCAST_BYTES
         return few_bytes and self.rows <= broadcast_rows(self.df.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The table as a side of a join, marked for a broadcast if its measures allow one."""
+        return F.broadcast(self.df) if self.can_broadcast else self.df
+
     def view(self, df: DataFrame) -> Measured:
         """Pass the measures on to ``df``, which is cheaply derived from this table and has no more rows than it."""
         return Measured(df, self.rows, self.size)
@@ -84,10 +88,17 @@ class Measured:
 class Stored(Measured):
     """A DataFrame computed once into Parquet, for plans that read it several times or must know its size.
 
-    ``metrics`` holds the aggregates given by keyword, which are taken during the write.
+    ``options`` go to the Parquet writer. ``metrics`` holds the aggregates given by keyword, which are taken during the
+    write.
     """
 
-    def __init__(self, df: DataFrame, partition_by: Sequence[str] = (), **metrics: Column):
+    def __init__(
+        self,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+        **metrics: Column,
+    ):
         spark = df.sparkSession
         parent = _application_folder(spark)
         self._files = Files(spark, parent)
@@ -97,7 +108,7 @@ class Stored(Measured):
         seen = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         observed = df.observe(seen, F.count("*").alias("_rows"), *named)
-        observed.write.mode("append").partitionBy(*partition_by).parquet(self._folder)
+        observed.write.mode("append").options(**options or {}).partitionBy(*partition_by).parquet(self._folder)
         self.metrics: dict[str, Any] = seen.get
         read_back = spark.read.schema(df.schema).parquet(self._folder)
         super().__init__(read_back, self.metrics.pop("_rows"), self._files.size(self._folder))

@@ -7,6 +7,7 @@ key, and its partners are copied to every slice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -14,95 +15,95 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.plans.scratch import Measured, Stored
+from tidegate.plans.scratch import Measured, Stored, measured
+from tidegate.plans.threads import side_by_side
 from tidegate.session import rows_per_task
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 SALT = ("_salt", "_salt_slices")
 
-MAX_HOT_KEYS = 20_000
-_MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 100
-_JOIN_SAMPLES_PER_SLICE = 2500
 
 
-def hot_keys(table: DataFrame | Measured, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one task should take, and how many ``slices`` each needs; ``None`` if none.
+def hot_keys(table: DataFrame | Measured, keys: Sequence[str]) -> Measured | None:
+    """Every key with more rows than one task should take, and how many ``slices`` it needs; ``None`` if none.
 
-    Sizes are estimated from a sample, which affects only how work is divided. The ``MAX_HOT_KEYS`` largest are
-    listed, which bounds the broadcast; any other key holds a smaller share of the rows than each of those.
+    Sizes are estimated from a sample, which affects only how work is divided.
     """
     if isinstance(table, Measured) and table.fits_one_task:
         return None
     df = table.df if isinstance(table, Measured) else table
-    fraction = min(1.0, _SAMPLES_PER_SLICE / rows_per_task(df.sparkSession))
-    return _needing_slices(df.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows")))
+    task_rows = rows_per_task(df.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_SLICE / task_rows)
+    slices = F.ceil(F.count("*") / fraction / task_rows)
+    return _needing_slices(df.sample(fraction, seed=0).groupBy(*keys).agg(slices.cast("int").alias("slices")))
 
 
-def _hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Like :func:`hot_keys`, by the pairs that a key will give. ``_more_on_left`` tells which side has more of it."""
-    fraction = min(1.0, _JOIN_SAMPLES_PER_SLICE / rows_per_task(left.sparkSession))
+def _hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Measured | None:
+    """Like :func:`hot_keys`, by the exact number of pairs. ``_more_on_left`` tells which side has more of a key."""
+    task_rows = rows_per_task(left.sparkSession)
     both = left.select(*keys, F.lit(True).alias("_on_left")).union(right.select(*keys, F.lit(False)))
     on_left, on_right = F.count_if("_on_left"), F.count_if(~F.col("_on_left"))
-    # A few partners multiply the work even though the sample misses them, so one more is assumed than it found.
-    pairs = (F.greatest(on_left, on_right) / fraction) * ((F.least(on_left, on_right) + 1) / fraction)
-    sampled = both.dropna().sample(fraction, seed=0).groupBy(*keys)
-    return _needing_slices(sampled.agg((on_left >= on_right).alias("_more_on_left"), pairs.alias("_rows")))
+    divided, partners = F.greatest(on_left, on_right), F.greatest(F.least(on_left, on_right), F.lit(1))
+    # Each slice costs a copy of the partners, so it gets enough rows to make many pairs from each of them.
+    slice_rows = F.greatest(task_rows / partners, F.lit(math.sqrt(task_rows)))
+    slices = F.ceil(divided / slice_rows).cast("int").alias("slices")
+    return _needing_slices(both.dropna().groupBy(*keys).agg((on_left >= on_right).alias("_more_on_left"), slices))
 
 
-def _needing_slices(sizes: DataFrame) -> DataFrame | None:
-    """The largest keys of a table of estimated ``_rows``, with their ``slices``, fixed as a small local table."""
-    spark = sizes.sparkSession
-    slices = F.least(F.ceil(F.col("_rows") / rows_per_task(spark)), F.lit(_MAX_SLICES)).cast("int")
-    hot = sizes.withColumn("slices", slices).where(F.col("slices") > 1)
-    largest = hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")
-    found = largest.toArrow()
-    return spark.createDataFrame(found, largest.schema) if found.num_rows else None
+def _needing_slices(keys: DataFrame) -> Measured | None:
+    hot = Stored(keys.where(F.col("slices") > 1))
+    return hot if hot.rows else None
 
 
-def attach_bounded(df: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size has a fixed bound by broadcasting it. Null keys match each other."""
-    bounded, matches, helpers = _keyed_apart(bounded, keys)
-    return df.join(F.broadcast(bounded), matches, "left").drop(*helpers)
+def attach(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table with at most one row per key. Null keys match each other."""
+    other, matches, helpers = _keyed_apart(other, keys)
+    return df.join(other, matches, "left").drop(*helpers)
 
 
-def with_slices(df: DataFrame, hot: DataFrame | None, keys: Sequence[str], name: str) -> DataFrame:
+def with_slices(df: DataFrame, hot: Measured | None, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of slices of each row's key as column ``name``; it is 1 unless the key is hot."""
     if hot is None:
         return df.withColumn(name, F.lit(1))
-    attached = attach_bounded(df, hot.withColumnRenamed("slices", name), keys)
+    attached = attach(df, hot.hinted().withColumnRenamed("slices", name), keys)
     return attached.withColumn(name, F.coalesce(name, F.lit(1)))
 
 
-def to_one_slice(df: DataFrame, hot: DataFrame | None, keys: Sequence[str], salt: str = "_salt") -> DataFrame:
+def to_one_slice(df: DataFrame, hot: Measured | None, keys: Sequence[str], salt: str = "_salt") -> DataFrame:
     """Add ``<salt>_slices`` and, as ``salt``, one of the key's slices. It is a hash of the row, so retries agree."""
     slices = f"{salt}_slices"
     chosen = F.lit(0) if hot is None else F.pmod(F.xxhash64(*df.columns), F.col(slices)).cast("int")
     return with_slices(df, hot, keys, slices).withColumn(salt, chosen)
 
 
-def to_every_slice(df: DataFrame, hot: DataFrame | None, keys: Sequence[str], salt: str = "_salt") -> DataFrame:
+def to_every_slice(df: DataFrame, hot: Measured | None, keys: Sequence[str], salt: str = "_salt") -> DataFrame:
     """Add the columns of :func:`to_one_slice`, copying each row to all the slices of its key."""
     slices = f"{salt}_slices"
     chosen = F.lit(0) if hot is None else F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
     return with_slices(df, hot, keys, slices).withColumn(salt, chosen)
 
 
-def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame | Measured, right: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """``left.join(right, keys, how)``, with every key that gives many rows spread over many tasks.
 
-    The side that has more of a hot key is divided, and the other is copied. A copied row has a partner in at least
-    one slice, since the sample saw one. Its unmatched copies are therefore removed, which keeps outer joins exact.
+    The keys are counted first, so a side that is not measured yet is stored. The side that has more of a hot key is
+    divided, and the other is copied. A copied row has a partner in at least one slice. Its unmatched copies are
+    therefore removed, which keeps outer joins exact.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"the join kind must be one of {JOIN_KINDS}, got {how!r}")
+    spark = (left.df if isinstance(left, Measured) else left).sparkSession
+    left, right = (side.df for side in side_by_side(spark, lambda: measured(left), lambda: measured(right)))
     plain = left.join(right, list(keys), how)
     hot = _hot_join_keys(left, right, keys)
     if hot is None:
         return plain
 
-    more_on_left = F.col("_more_on_left")
-    hot_left, hot_right = (hot.where(side).drop("_more_on_left") for side in (more_on_left, ~more_on_left))
+    sides = (F.col("_more_on_left"), ~F.col("_more_on_left"))
+    hot_left, hot_right = (hot.view(hot.df.where(side).drop("_more_on_left")) for side in sides)
     left, right = left.withColumn("_has_left", F.lit(True)), right.withColumn("_has_right", F.lit(True))
     left = to_every_slice(to_one_slice(left, hot_left, keys, "_left"), hot_right, keys, "_right")
     right = to_every_slice(to_one_slice(right, hot_right, keys, "_right"), hot_left, keys, "_left")
@@ -112,16 +113,19 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.select(*plain.columns)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key; ``how`` is ``left`` or ``inner``.
+def lookup_join(
+    table: DataFrame | Measured, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a table to one with at most one row per key; ``how`` is ``left`` or ``inner``.
 
-    A table that was measured to be small is broadcast. Otherwise the hot keys of ``rows`` are salted.
+    A ``lookup`` that was measured to be small is broadcast. Otherwise the hot keys of the table are salted.
     """
+    rows = table.df if isinstance(table, Measured) else table
     if isinstance(lookup, Measured):
         if lookup.can_broadcast:
             return rows.join(F.broadcast(lookup.df), list(keys), how)
         lookup = lookup.df
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(table, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     return to_one_slice(rows, hot, keys).join(to_every_slice(lookup, hot, keys), [*keys, *SALT], how).drop(*SALT)
@@ -137,8 +141,8 @@ def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     for key in keys:
         lowest, highest = (F.lit(end).cast(rows.schema[key].dataType) for end in distinct.metrics[key])
         rows = rows.where(F.col(key).between(lowest, highest) | F.isnull(key))
-    wanted, matches, _ = _keyed_apart(distinct.df, keys)
-    return rows.join(F.broadcast(wanted) if distinct.can_broadcast else wanted, matches, "semi")
+    wanted, matches, _ = _keyed_apart(distinct.hinted(), keys)
+    return rows.join(wanted, matches, "semi")
 
 
 def _keyed_apart(other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column, list[str]]:
