@@ -143,7 +143,7 @@ class Blocks:
         asked = self._table.df.mapInArrow(questions, "block bigint, bucket bigint, keys binary, values binary")
         schema = "block bigint, bucket bigint, answers binary, not_zero bigint, sum double"
         answered = asked.groupBy("bucket").applyInArrow(lambda rows: _answered(rows, combine), schema)
-        with _shuffle_files_freed(self._spark):
+        with shuffle_files_freed(self._spark):
             return Stored(answered, options=_LARGE_ROWS, not_zero=F.sum("not_zero"), sum=F.sum("sum"))
 
     def map(
@@ -215,7 +215,7 @@ def _answered(questions: pa.Table, combine: np.ufunc) -> pa.Table:
 
 
 @contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of a write when it ends, and not at some later garbage collection."""
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")

@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import offsets_of, owners_of, ranges
-from tidegate.llm.blocks import Blocks, Windows
+from tidegate.llm.blocks import Blocks, Windows, shuffle_files_freed
 from tidegate.llm.documents import doc_id, whole_text
 from tidegate.llm.words import LOWER_CASE, Words
+from tidegate.plans.scratch import Stored
 
 MAX_ORDER = 3
 
@@ -91,7 +92,9 @@ class InterpolatedModel:
         totals, order = self.totals, len(self._counts)
         schema = "cell bigint, tokens bigint"
         events = self._blocks.map(self._counts, lambda rows, found: _Tokens(rows).deleted(found, totals), schema)
-        histogram = events.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
+        with shuffle_files_freed(events.sparkSession):
+            summed = Stored(events.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
+        histogram = summed.df.toArrow().sort_by("cell")
         cells = np.unravel_index(histogram["cell"].to_numpy(), _cell_shape(order))
         return np.array(cells), histogram["tokens"].to_numpy()
 
