@@ -36,7 +36,7 @@ THREADS = 2
 
 _WORDS_PER_CALL = 16_384
 _WORDS_PER_PHRASE = 32
-_REMEMBERED_BYTES = 96 * 1024 * 1024
+_REMEMBERED_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 130
 
 # A word with neither a space nor the first byte of the marker in it. Only its first piece starts with a marker.
