@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, rows
-from tests.killing import killed_after_every_commit, restart_until_done
+from tests.killing import Killed, killed_after_every_commit, restart_until_done
 from tidegate.jobs import fares, ingestion, loads, summaries
 from tidegate.operators.ingest import BadRecordError
 from tidegate.queries.ingestion import BAD_RECORDS_SQL, REPAIRED_TIMES_SQL
 from tidegate.queries.windows import LOADED_ACTIVITY_SQL
-from tidegate.sinks.tables import PartitionedTable, SnapshotTable
-from tidegate.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC, PAY_CARD_FEED
+from tidegate.sinks.tables import PartitionedTable
+from tidegate.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC, NAMED_EVENT_LINES, PAY_CARD_FEED
 
 LEAP_DAY, MARCH_FIRST = date(2024, 2, 29), date(2024, 3, 1)
 
@@ -25,7 +25,12 @@ def topic(awkward_dir):
 
 
 def snapshot(spark, folder):
-    return SnapshotTable(spark, str(folder)).read()
+    """A folder as a reader without this library finds it."""
+    return spark.read.parquet(str(folder)).drop("version")
+
+
+def assert_folder_holds(folder, result):
+    assert rows(snapshot(result.sparkSession, folder).select(*result.columns)) == rows(result)
 
 
 def seqs(*tables):
@@ -36,11 +41,12 @@ def test_typed_and_quarantined_rows_make_up_the_input_before_and_after_repairs(s
     everything = seqs(BEHAVIOR_TOPIC.read(spark, topic))
     typed = ingestion.load_feed(spark, BEHAVIOR_TOPIC.name, topic, str(tmp_path))
     assert seqs(typed, snapshot(spark, tmp_path / "quarantine")) == everything
+    valid = seqs(typed)
 
     for _ in range(2):
         repairs = ingestion.repair_quarantined_actions(spark, str(tmp_path))
         assert_matches_sql(repairs, REPAIRED_TIMES_SQL, awkward_dir)
-        assert seqs(snapshot(spark, tmp_path / "typed")) == seqs(typed, repairs)
+        assert seqs(snapshot(spark, tmp_path / "typed")) == sorted(valid + seqs(repairs))
         assert seqs(snapshot(spark, tmp_path / "typed"), snapshot(spark, tmp_path / "quarantine")) == everything
 
 
@@ -67,6 +73,28 @@ def test_collecting_bad_records_again_adds_no_duplicates(spark, awkward_dir, tmp
     assert_matches_sql(ingestion.quarantine_feeds(spark, awkward_dir, str(tmp_path)), BAD_RECORDS_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "folder"),
+    [
+        (ingestion.export_events, NAMED_EVENT_LINES, "lines"),
+        (ingestion.quarantine_feeds, None, "quarantine"),
+        (fares.settle_fares, PAY_CARD_FEED, "settlement"),
+        (loads.backfill_user_activity, BEHAVIOR_TOPIC, "counts"),
+    ],
+)
+def test_any_reader_finds_each_row_once_after_a_kill_and_a_rerun(spark, awkward_dir, tmp_path, job, feed, folder):
+    paths = feed.path(awkward_dir) if feed else awkward_dir, str(tmp_path)
+    first = rows(job(spark, *paths))
+    with killed_after_every_commit(), pytest.raises(Killed):
+        job(spark, *paths)
+    result = job(spark, *paths)
+    assert rows(result) == first
+    if folder == "lines":
+        assert rows(spark.read.text(str(tmp_path / folder)).drop("version")) == first
+    else:
+        assert_folder_holds(tmp_path / folder, result)
+
+
 def test_a_backfill_of_some_dates_leaves_the_others(spark, topic, tmp_path):
     whole = rows(loads.backfill_user_activity(spark, topic, str(tmp_path)))
     assert rows(loads.backfill_user_activity(spark, topic, str(tmp_path))) == whole
@@ -82,6 +110,7 @@ def test_daily_loads_are_applied_once_whenever_they_are_cut_off(spark, awkward_d
     with killed_after_every_commit():
         result = restart_until_done(lambda: loads.load_user_activity(spark, topic, str(tmp_path)))
     assert_matches_sql(result, LOADED_ACTIVITY_SQL, awkward_dir)
+    assert_folder_holds(tmp_path / "counts", result)
     counts = PartitionedTable(spark, str(tmp_path / "counts"), "event_date")
     assert counts.notes()["loads"] == [str(LEAP_DAY), str(MARCH_FIRST)]
 
@@ -94,18 +123,18 @@ def test_a_day_that_has_not_ended_is_not_loaded(spark, topic, tmp_path):
 
 def test_settling_again_replaces_only_the_days_settled(spark, awkward_dir, tmp_path):
     feed = PAY_CARD_FEED.read(spark, PAY_CARD_FEED.path(awkward_dir))
-    before = fares.settle_fares(spark, feed, str(tmp_path))
     on_leap_day = F.col("run_date").eqNullSafe(LEAP_DAY)
+    other_days = rows(fares.settle_fares(spark, feed, str(tmp_path)).where(~on_leap_day))
     one_ride = feed.where(on_leap_day & F.col("id").isNotNull() & (F.col("txn_type") == "ride")).limit(1)
     after = fares.settle_fares(spark, one_ride, str(tmp_path))
-    assert rows(after.where(~on_leap_day)) == rows(before.where(~on_leap_day))
+    assert rows(after.where(~on_leap_day)) == other_days
     assert rows(after.where(on_leap_day).select("total_level", "txns")) == [("company", 1), ("day", 1), ("depot", 1)]
 
 
 def test_validation_splits_whole_rows_and_checks_the_columns(spark, awkward_dir, tmp_path):
     feed = PAY_CARD_FEED.read(spark, PAY_CARD_FEED.path(awkward_dir))
     rejected = fares.validate_fares(spark, feed, str(tmp_path))
-    assert rows(snapshot(spark, tmp_path / "clean").unionByName(rejected.drop("reasons"))) == rows(feed)
+    assert rows(snapshot(spark, tmp_path / "clean").unionByName(rejected).drop("reasons")) == rows(feed)
 
     altered = feed.drop("bus_no").withColumn("txn_price", F.col("txn_price").cast("double"))
     with pytest.raises(ValueError, match=r"bus_no should be string but is absent; txn_price should be decimal"):

@@ -90,6 +90,10 @@ def test_upserts_survive_compaction(spark, tmp_path, rule, expected):
     assert len(list(tmp_path.iterdir())) == len(table.live_folders()) == 3
     assert rows(reopened.read(previous=True).select("key")) == [(None,), *zip(range(1, 10))]
 
+    merged = rows(reopened.read())
+    reopened.consolidate()
+    assert rows(spark.read.parquet(str(tmp_path)).drop("version")) == merged
+
 
 def test_versions_of_an_earlier_run_are_never_removed(spark, tmp_path):
     Table(spark, str(tmp_path)).write(spark.range(1))

@@ -75,6 +75,7 @@ def repair_quarantined_actions(spark: SparkSession, output: str) -> DataFrame:
     typed, quarantine = tables["typed"], tables["quarantine"]
     repairs = UpsertTable(spark, f"{output}/repairs", newest_wins("seq"))
     repairs.write(ingest.repair_times(quarantine.read(), SHOP_ACTION))
+    repairs.consolidate()
     repaired = repairs.read().join(quarantine.read(), "seq", "semi")
     present = typed.read().select("seq").join(repairs.read(), "seq", "semi")
     typed.extend(repaired.join(present, "seq", "anti").select(*typed.read().columns))

@@ -83,6 +83,8 @@ def load_user_activity(
         merged = _merge_loads(rows.unionByName(table.read(event_dates))) if table.versions else rows
         applied = [*applied, load.isoformat()]
         table.write(merged, rebalance=False, loads=applied)
+    for written in (table, quarantine):
+        written.hide_superseded()
     return (table.read() if table.versions else no_rows(spark, added.schema)).drop("event_date")
 
 

@@ -5,6 +5,8 @@ writes into a hidden staging folder, which is then renamed to ``version=N``. A r
 or none of it, and a job may read a table while writing its next version. Each version carries notes, such as the
 batch it came from, that are committed by the same rename. A table has one writer at a time and needs a file system
 with atomic folder renames.
+
+What a write replaces is kept in ``_superseded``, which Spark's readers skip, so the folder shows any reader the table.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ VERSION = "_version"
 _FOLDER_COLUMN = "version"
 _FOLDER_PREFIX = f"{_FOLDER_COLUMN}="
 _NOTES_FILE = "_notes.json"
+_SUPERSEDED = "_superseded"
 _NOTES_IN_MEMORY = 4096
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPACT_EVERY = 8
@@ -93,8 +96,9 @@ class Table:
 
     def follow(self, leader: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with another table, by one write derived from each of its writes."""
-        for version in range(self.latest + 1, leader.latest + 1):
-            self.write(derive(leader.added_by(version)))
+        for version in range(self.notes().get("follows", 0) + 1, leader.latest + 1):
+            if not leader.notes(version).get("restates"):
+                self.write(derive(leader.added_by(version)), follows=version)
 
     def commit(self, staged: str, schema: StructType, notes: Notes) -> None:
         """Turn a completely written folder into the next version."""
@@ -111,6 +115,17 @@ class Table:
                 self.versions.remove(version)
                 self.files.remove(self.folder(version))
 
+    def _set_aside(self, folder: str) -> None:
+        """Keep a folder of the table where readers no longer see it."""
+        self.files.make_folder(f"{self.path}/{_SUPERSEDED}")
+        name = folder.removeprefix(f"{self.path}/").replace("/", ",")
+        self.files.rename(folder, f"{self.path}/{_SUPERSEDED}/{name}")
+
+    def _show_only(self, live: Collection[int]) -> None:
+        for version in sorted(set(self.versions) - {self.latest, *live}):
+            self._set_aside(self.folder(version))
+            self.versions.remove(version)
+
     def _stage(self, df: DataFrame, *partition_by: str) -> str:
         if _FOLDER_COLUMN in map(str.lower, df.columns):
             raise ValueError(f"rename the column {_FOLDER_COLUMN!r}; readers would fill it from the folder names")
@@ -146,6 +161,10 @@ class SnapshotTable(Table):
         """Add rows to the current content instead of replacing it."""
         self.write(df, extends=self._first_live())
 
+    def commit(self, staged: str, schema: StructType, notes: Notes) -> None:
+        super().commit(staged, schema, notes)
+        self._show_only(range(self._first_live(), self.latest))
+
     def _first_live(self) -> int:
         return self.notes().get("extends", self.latest)
 
@@ -181,6 +200,16 @@ class PartitionedTable(Table):
         cleared = set(map(_partition_name, clear))
         kept = {value: version for value, version in self.partitions().items() if value not in cleared}
         self.commit(staged, df.schema, {**notes, "partitions": kept | written})
+        self.hide_superseded()
+
+    def hide_superseded(self) -> None:
+        """The last step of a write. A job that finds nothing left to write calls it, in case it was cut off before."""
+        live = set(self.live_folders())
+        self._show_only(self.partitions().values())
+        for folder in map(self.folder, self.versions[:-1]):
+            for name in self.files.names(folder, f"{self.column}="):
+                if f"{folder}/{name}" not in live:
+                    self._set_aside(f"{folder}/{name}")
 
     def _folders_of(self, values: Iterable[str]) -> list[str]:
         held = self.partitions()
@@ -192,7 +221,8 @@ class UpsertTable(Table):
 
     Changes are stored as they come and ``merge`` reduces each key's rows to one when the table is read. Every 8th
     write folds in the 7 before it, every 64th the 63 before it, and so on, which keeps few folders live.
-    ``merge`` must be associative. It may use the column ``VERSION``, and need not return it.
+    ``merge`` must be associative. It may use the column ``VERSION``, and need not return it. After
+    :meth:`consolidate` the folder is a plain Parquet table, until the next write.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
@@ -200,14 +230,14 @@ class UpsertTable(Table):
         self.merge = merge
 
     def live_folders(self) -> list[str]:
-        return [self.folder(version) for version in _live_versions(self.latest)]
+        return [self.folder(version) for version in self._live(self.latest)]
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None, previous: bool = False) -> DataFrame:
         """One row per key. ``only`` may narrow the stored rows down by key before they are merged.
 
         With ``previous``, the table is read as it was before the last write.
         """
-        versions = _live_versions(self.latest - 1 if previous else self.latest)
+        versions = self._live(self.latest - 1 if previous else self.latest)
         rows = self.read_versions(versions, numbered=True)
         rows = only(rows) if only and versions else rows
         return (self.merge(rows) if len(versions) > 1 else rows).drop(VERSION)
@@ -215,14 +245,28 @@ class UpsertTable(Table):
     def write(self, df: DataFrame, **notes: Any) -> None:
         """Merge in ``df``, which has at most one row per key."""
         version = self.latest + 1
-        was_live = _live_versions(self.latest)
-        if folded := set(was_live) - set(_live_versions(version)):
+        was_live = self._live(self.latest)
+        live, writes = dict(was_live), 1
+        while list(live.values()).count(writes) == _COMPACT_EVERY - 1:
+            live = {earlier: covered for earlier, covered in live.items() if covered != writes}
+            writes *= _COMPACT_EVERY
+        if folded := was_live.keys() - live.keys():
             earlier = self.read_versions(folded, numbered=True)
             df = self.merge(earlier.unionByName(df.withColumn(VERSION, F.lit(version)))).drop(VERSION)
-        super().write(df, **notes)
+        super().write(df, **notes, live=[*live.items(), (version, writes)])
         # The versions folded in just now stay until the next write, for readers that are still at work.
         self.forget(set(self.versions) - set(was_live))
 
+    def consolidate(self) -> None:
+        """Merge all changes into one version, so that a reader needs no merge rule. This rewrites the table."""
+        if len(self._live(self.latest)) > 1:
+            super().write(self.read(), **self.notes() | {"live": [(self.latest + 1, 0)], "restates": True})
+        self._show_only([])
+
+    def _live(self, version: int) -> dict[int, int]:
+        """The versions that made up the table after a write, each with the number of writes that it holds."""
+        return dict(self.notes(version).get("live", []))
+
 
 def newest_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge rule under which a key's latest row replaces the earlier ones."""
@@ -305,15 +349,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _partition_name(value: Any) -> str:
     return _NULL_PARTITION if value is None else str(value)
-
-
-def _live_versions(version: int) -> list[int]:
-    """The versions of an upsert table that together cover writes 1 to ``version``."""
-    live = []
-    while version > 0:
-        live.append(version)
-        covered = 1
-        while version % (covered * _COMPACT_EVERY) == 0:
-            covered *= _COMPACT_EVERY
-        version -= covered
-    return live
