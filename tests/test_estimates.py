@@ -156,6 +156,16 @@ def test_volume_model_learns_neither_from_a_flood_of_copies_nor_from_held_out_ro
     assert changed_later.forecast[learned_from].tolist() == pytest.approx(flooded.forecast[learned_from].tolist())
 
 
+def test_a_hundred_times_the_volume_gives_a_hundred_times_the_forecasts(spark, tmp_path):
+    chance = random.Random(3)
+    topic = built_topic(spark, [(chance.randrange(6000), {"category_id": n % 3 % 2}) for n in range(1500)])
+    once, hundredfold = (
+        models.train_model(spark, "volumes", source, str(tmp_path)).orderBy("category_id", "window_start").toArrow()
+        for source in (topic, topic.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100)))))
+    )
+    np.testing.assert_allclose(hundredfold["forecast"], 100 * once["forecast"].to_numpy(), rtol=0.01)
+
+
 def test_volume_examples(spark, awkward_dir):
     sql = f"""WITH {ACTIONS},
         counts AS (SELECT category_id, w, count(*) AS cnt FROM half_hours WHERE category_id IS NOT NULL GROUP BY ALL),

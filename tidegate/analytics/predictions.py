@@ -27,8 +27,9 @@ _TRAINING_PERCENT = 80
 _RECENCY_STEPS = 10
 _HISTORY_WINDOWS = 48
 _TRAILING_WINDOWS = (1, 2, 8, _HISTORY_WINDOWS)
-_BURST_FACTOR = 10
-_SMALLEST_BURST = 100
+
+# At this multiple of its category's typical count, a window has half its say in a forecast.
+FLOOD_FACTOR = 10
 
 
 @dataclass(frozen=True)
@@ -128,42 +129,47 @@ def purchase_quality(scored: DataFrame) -> dict[str, float]:
     return {"auc": auc, "baseline_auc": baseline_auc}
 
 
-_VOLUME_FEATURES = ["cnt", "closing_cnt", *(f"trailing_{windows}" for windows in _TRAILING_WINDOWS)]
+_VOLUME_FEATURES = ["damped_cnt", "closing_cnt", *(f"trailing_{windows}" for windows in _TRAILING_WINDOWS)]
+
 
+def volume_examples(actions: DataFrame, size: Duration, flood_factor: float = FLOOD_FACTOR) -> DataFrame:
+    """Per category and window: its count, that of its last quarter and of earlier windows, and ``next_cnt``.
 
-def volume_examples(actions: DataFrame, size: Duration) -> DataFrame:
-    """Per category and window: its count, that of its last quarter and of earlier windows, and ``next_cnt``."""
+    One flood of copies would outweigh all other windows in a sum of squares. So the inputs level off smoothly towards
+    ``flood_factor`` times the category's typical count, and an example's ``weight`` falls as its counts pass that.
+    Both depend only on ratios, so a feed that is a hundred times as busy gets forecasts a hundred times as large.
+    """
     length = window_micros(size)
     in_last_quarter = F.pmod(F.unix_micros("event_time"), F.lit(length)) >= 0.75 * length
     counts = F.count("*").alias("cnt"), F.count_if(in_last_quarter).alias("closing_cnt")
     windows = aggregate_windows(actions.dropna(subset="category_id"), ["category_id"], size, *counts)
-    trailing = {f"trailing_{back}": _nearby_sum("cnt", "category_id", size, -back, -1) for back in _TRAILING_WINDOWS}
-    peak = F.max("cnt").over(_nearby("category_id", size, -_HISTORY_WINDOWS, 0))
-    following = _nearby_sum("cnt", "category_id", size, 1, 1)
-    return windows.withColumns({**trailing, "recent_peak": peak, "next_cnt": following})
-
-
-def _is_burst(count: str) -> Column:
-    """Whether a count is far above its category's recent mean, as in a flood of copies or a replayed backlog."""
-    recent_mean = F.col(f"trailing_{_HISTORY_WINDOWS}") / _HISTORY_WINDOWS
-    return F.col(count) > F.greatest(_BURST_FACTOR * recent_mean, F.lit(_SMALLEST_BURST))
+    recent = _nearby("category_id", size, -_HISTORY_WINDOWS, 0)
+    level = F.col("flood_level")
+    in_context = {
+        "flood_level": flood_factor * F.exp(F.avg(F.log("cnt")).over(recent)),
+        "recent_peak": F.max("cnt").over(recent),
+        "next_cnt": _nearby_sum("cnt", "category_id", size, 1, 1),
+    }
+    damped = {
+        "damped_cnt": level * F.tanh(F.col("cnt") / level),
+        "closing_cnt": level * F.tanh(F.col("closing_cnt") / level),
+        "weight": 1 / (1 + (F.greatest("recent_peak", "next_cnt") / level) ** 4),
+    }
+    trailing = {f"trailing_{n}": _nearby_sum("damped_cnt", "category_id", size, -n, -1) for n in _TRAILING_WINDOWS}
+    return windows.withColumns(in_context).withColumns(damped).withColumns(trailing)
 
 
 def fit_volume_model(training: DataFrame) -> LinearModel:
-    """A ridge regression for ordinary traffic, solved in one pass. Without examples, it forecasts no change.
-
-    A single burst would outweigh all other windows in a sum of squares, so the model does not learn from those.
-    """
-    ordinary = training.where(~_is_burst("recent_peak") & ~_is_burst("next_cnt"))
-    if ordinary.isEmpty():
+    """A weighted ridge regression on all examples, solved in one pass. Without any, it forecasts no change."""
+    if training.isEmpty():
         return LinearModel(0.0, {"cnt": 1.0})
-    return _fit(LinearRegression(labelCol="next_cnt", regParam=1e-3, solver="normal"), ordinary, _VOLUME_FEATURES)
+    estimator = LinearRegression(labelCol="next_cnt", weightCol="weight", regParam=1e-3, solver="normal")
+    return _fit(estimator, training, _VOLUME_FEATURES)
 
 
 def with_volume_forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
-    """Add ``forecast``, the estimated count of the next window. While a burst distorts the inputs, it is ``cnt``."""
-    modelled = F.greatest(model.margin(), F.lit(0.0))
-    return examples.withColumn("forecast", F.when(_is_burst("recent_peak"), F.col("cnt")).otherwise(modelled))
+    """Add ``forecast``, the estimated count of the next window."""
+    return examples.withColumn("forecast", F.greatest(model.margin(), F.lit(0.0)))
 
 
 def volume_quality(forecasts: DataFrame) -> dict[str, float | None]:

@@ -15,7 +15,6 @@ HOURS = 24
 Centres = Mapping[int, list[float]]
 
 _PROFILE_TYPE = "array<double>"
-_MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.01
 _SAME_PROFILE = 1e-18
 
@@ -42,7 +41,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> tuple[DataFrame,
     table = Stored(profiles)
     cluster = F.floor(F.col("peak_hour") * clusters / HOURS).cast("int")
     centres, _ = _means(table.df, cluster, cluster)
-    for _ in range(_MAX_ITERATIONS if centres else 0):
+    while centres:
         candidates = _with_spare_centre(table.df, centres, clusters)
         nearest = _nearest(candidates)["cluster_id"]
         means, moved = _means(table.df, nearest, cluster)
