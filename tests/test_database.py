@@ -80,6 +80,35 @@ def test_columns_go_by_name_and_errors_are_raised(spark, database, batch):
     assert rows(database.read(spark, "target", "time").select("n", "time")) == rows(batch.dropna())
 
 
+def test_instants_survive_both_clock_changes_of_the_machines_zone(spark, database):
+    times = ["2024-11-03 05:30:00", "2024-11-03 06:30:00.000001", "2024-03-10 02:30:59.999999", "1969-12-31 23:59:59.5"]
+    texts = spark.createDataFrame(zip(times), "time string")
+    batch, zones = texts.select(texts.time.cast("timestamp")), spark.sparkContext._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        appender = JdbcAppender(spark, database, "target")
+        appender.prepare(batch)
+        appender.append(batch, uuid.uuid4(), 1)
+        assert rows(database.read(spark, "target", "time")) == rows(batch)
+    finally:
+        zones.setDefault(before)
+    assert rows(database.read(spark, "target", "time")) == rows(batch)
+
+
+def test_a_large_batch_goes_in_bounded_transactions_and_resumes_between_them(spark, database, monkeypatch):
+    batch, stream_id = spark.range(90).selectExpr("id", "timestamp_seconds(id * 20000) AS time"), uuid.uuid4()
+    appender, load = JdbcAppender(spark, database, "target", rows_per_transaction=30), JdbcAppender._load
+    appender.prepare(batch)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(JdbcAppender, "_load", lambda *arguments: load(*arguments) or 1 / 0)
+        appender.append(batch, stream_id, 1)
+    appender.append(batch, stream_id, 1)
+    assert rows(database.read(spark, "target", "time")) == rows(batch)
+    sizes = rows(spark.read.jdbc(database.url, "target_batches").select("row_count"))
+    assert len(sizes) == 3 and max(sizes) < (45,)
+
+
 def test_table_names_are_checked_and_credentials_are_not_shown(spark):
     # The password is made up for this test.
     database = Database("jdbc:example", {"password": "not-a-secret"})

@@ -1,37 +1,40 @@
-"""Exactly-once appends to a relational table that has no key."""
+"""Exactly-once appends to a relational table that has no key.
+
+The table's timestamps are clock readings in UTC. JDBC would convert them through the JVM's own zone, which
+loses the hours around its clock changes, so they are written as text and read back by their parts.
+"""
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
+from datetime import date
+from itertools import accumulate, pairwise
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidegate.plans.scratch import scratch_folder
-from tidegate.session import is_local, settings_under
+from tidegate.plans.scratch import Stored, scratch_folder
+from tidegate.session import configure, is_local, settings_under
 
 _SETTING_PREFIX = "spark.tidegate.jdbc."
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _ROWS_PER_STATEMENT = 5000
 _STAGING_ATTEMPTS = 3
-_SECONDS_PER_MINUTE = 60
 _TRIAL_CONNECTIONS = 4
-_MYSQL_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
+_TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_TIME_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+
+# These databases have a function for each part of a time where the standard has EXTRACT, and one in place of the cast.
+_WITH_TIME_FUNCTIONS = ("jdbc:derby:", "jdbc:mysql:", "jdbc:mariadb:")
 
-# A database that is thrown away needs no log file in the working directory, and need not wait for the disk.
-_TRIAL_DERBY = {
-    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
-    "derby.system.durability": "test",
-    "derby.storage.pageCacheSize": "4000",
-    "derby.storage.logBufferSize": str(512 * 1024),
-    "derby.storage.checkpointInterval": str(128 * 1024 * 1024),
-}
+ROWS_PER_TRANSACTION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,13 +46,39 @@ class Database:
     connections: int = 8
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """Read a whole table in parallel. It has no key, so tasks share it by the seconds of the time ``split_by``."""
-        column = self.quoted(spark, split_by)
-        tasks = min(self.connections, _SECONDS_PER_MINUTE)
-        bounds = [task * _SECONDS_PER_MINUTE // tasks for task in range(tasks)] + [_SECONDS_PER_MINUTE + 1]
-        second = f"COALESCE({{fn SECOND({column})}}, 0)"
-        predicates = [f"{second} >= {low} AND {second} < {high}" for low, high in pairwise(bounds)]
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
+        """Read a whole table in parallel, by ranges of the time column ``split_by``, which an index on it can serve."""
+        reader, properties = configure(spark).read, dict(self.properties)
+        layout = reader.jdbc(self.url, table, properties=properties)
+        times = [name for name, kind in layout.dtypes if kind == "timestamp"]
+        parts = (
+            f"{self._part(part, self.quoted(spark, name))} AS {self.quoted(spark, f'{name}_{part}')}"
+            for name in times
+            for part in _TIME_PARTS
+        )
+        source = f"(SELECT {', '.join(['stored_rows.*', *parts])} FROM {table} stored_rows) with_parts"
+        rows = reader.jdbc(self.url, source, predicates=self._ranges(spark, table, split_by), properties=properties)
+        return rows.withColumns({name: _from_parts(name) for name in times}).select(*layout.columns)
+
+    def timestamp_from(self, text: str) -> str:
+        """SQL that turns a column of text into a timestamp."""
+        text = f"CAST({text} AS CHAR({len(_TIME_TEXT)}))"
+        return f"TIMESTAMP({text})" if self.url.startswith(_WITH_TIME_FUNCTIONS) else f"CAST({text} AS TIMESTAMP)"
+
+    def _part(self, part: str, time: str) -> str:
+        return f"{part}({time})" if self.url.startswith(_WITH_TIME_FUNCTIONS) else f"EXTRACT({part} FROM {time})"
+
+    def _ranges(self, spark: SparkSession, table: str, split_by: str) -> list[str]:
+        """Conditions that share the rows about evenly among the connections, in whole days, and one for the nulls."""
+        time = self.quoted(spark, split_by)
+        dates = ", ".join(f"{self._part(part, time)} AS {name}" for part, name in zip(_TIME_PARTS, "ymd"))
+        dated = f"(SELECT {dates} FROM {table} WHERE {time} IS NOT NULL) dated"
+        counted = f"(SELECT y, m, d, COUNT(*) AS n FROM {dated} GROUP BY y, m, d) counted"
+        days = sorted(spark.read.jdbc(self.url, counted, properties=dict(self.properties)).collect())
+        before = list(accumulate((rows for *_, rows in days), initial=0))
+        firsts = {rows * self.connections // before[-1]: day for day, rows in reversed(list(zip(days, before)))}
+        cuts = [f"{{ts '{date(*map(int, day[:3]))} 00:00:00'}}" for day in sorted(firsts.values())]
+        between = (f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts))
+        return [*between, *(f"{time} >= {last}" for last in cuts[-1:]), f"{time} IS NULL"]
 
     def quoted(self, spark: SparkSession, column: str) -> str:
         """A column name as Spark writes it for this database."""
@@ -80,6 +109,12 @@ class Database:
                 raise
 
 
+def _from_parts(name: str) -> Column:
+    """A time from its parts. No zone affects the fraction of a second, so that is taken from the converted value."""
+    whole = F.make_timestamp(*(F.floor(F.col(f"{name}_{part}")).cast("int") for part in _TIME_PARTS))
+    return F.timestamp_micros(F.unix_micros(whole) + F.pmod(F.unix_micros(name), 1_000_000))
+
+
 def session_properties(spark: SparkSession) -> dict[str, str]:
     """Connection properties from the session's ``spark.tidegate.jdbc.*`` settings, such as the credentials."""
     return {name: value for name, value in settings_under(spark, _SETTING_PREFIX).items() if name != "url"}
@@ -101,8 +136,8 @@ def _trial_database(spark: SparkSession) -> Database:
     It lies in the scratch folder, so that it does not fill the heap, unless that folder is on another file system.
     """
     properties = spark.sparkContext._jvm.java.lang.System.getProperties()
-    for name, value in _TRIAL_DERBY.items():
-        properties.putIfAbsent(name, value)
+    # Without this, Derby leaves a log file in the working directory.
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     folder = urlsplit(scratch_folder(spark, "database"))
     storage = "directory" if folder.scheme in ("", "file") else "memory"
     return Database(f"jdbc:derby:{storage}:{folder.path}/derby;create=true", connections=_TRIAL_CONNECTIONS)
@@ -115,15 +150,19 @@ class StagingMismatchError(RuntimeError):
 class JdbcAppender:
     """Appends numbered batches to a table, each exactly once.
 
-    Executors load a batch into a staging table of its own. One transaction then copies it into the target and
-    enters the batch in the ledger ``<table>_batches``, whose primary key refuses a batch a second time. Every
+    A hash of the rows cuts a batch into parts of about ``rows_per_transaction``, which must not change between a batch
+    and its replay. Executors load a part into a staging table of its own. One transaction then copies it into the
+    target and enters it in the ledger ``<table>_batches``, whose primary key refuses a part a second time. Every
     database error is raised.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, table: str):
+    def __init__(
+        self, spark: SparkSession, database: Database, table: str, rows_per_transaction: int = ROWS_PER_TRANSACTION
+    ):
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"not a plain table name: {table!r}")
-        self._spark = spark
+        self._spark = configure(spark)
+        self._rows_per_transaction = rows_per_transaction
         self._database = database
         self._table = table
         self._ledger = f"{table}_batches"
@@ -135,53 +174,57 @@ class JdbcAppender:
             if not _table_exists(statement.getConnection(), self._ledger):
                 statement.execute(
                     f"CREATE TABLE {self._ledger} (stream_id VARCHAR(36) NOT NULL, batch_id BIGINT NOT NULL, "
-                    "row_count BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id))"
+                    "part_no INTEGER NOT NULL, row_count BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id, part_no))"
                 )
 
     def append(self, batch: DataFrame, stream_id: uuid.UUID, batch_id: int) -> None:
-        """Append a batch unless the ledger has it already."""
-        if self._is_recorded(stream_id, batch_id):
-            return
+        """Append the parts of a batch that the ledger does not have yet."""
         rows = batch.count()
+        parts = math.ceil(rows / self._rows_per_transaction)
+        if parts <= 1:
+            return self._append_part(batch, rows, (stream_id, batch_id, 0))
+        divided = Stored(batch.withColumn("part_no", F.pmod(F.xxhash64(*batch.columns), parts)), ["part_no"])
+        for number in range(parts):
+            part = divided.df.where(F.col("part_no") == number).drop("part_no")
+            self._append_part(part, part.count(), (stream_id, batch_id, number))
+        divided.release()
+
+    def _append_part(self, part: DataFrame, rows: int, key: tuple[uuid.UUID, int, int]) -> None:
+        if self._is_recorded(*key):
+            return
         tasks = min(self._database.connections, rows // _ROWS_PER_STATEMENT)
-        if batch.rdd.getNumPartitions() < tasks:
-            batch = batch.repartition(tasks, *batch.columns)
+        if part.rdd.getNumPartitions() < tasks:
+            part = part.repartition(tasks, *part.columns)
         for attempts_left in reversed(range(_STAGING_ATTEMPTS)):
             try:
-                return self._load(batch, rows, stream_id, batch_id)
+                return self._load(part, rows, *key)
             except StagingMismatchError:
                 if not attempts_left:
                     raise
 
-    def _is_recorded(self, stream_id: uuid.UUID, batch_id: int) -> bool:
+    def _is_recorded(self, stream_id: uuid.UUID, batch_id: int, part_no: int) -> bool:
         with self._database.transaction(self._spark) as statement:
-            query = f"SELECT 1 FROM {self._ledger} WHERE stream_id = '{stream_id}' AND batch_id = {batch_id:d}"
-            return statement.executeQuery(query).next()
-
-    def _load(self, batch: DataFrame, rows: int, stream_id: uuid.UUID, batch_id: int) -> None:
-        staging = f"{self._table}_stage_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(self._database.quoted(self._spark, name) for name in batch.columns)
+            is_part = f"stream_id = '{stream_id}' AND batch_id = {batch_id:d} AND part_no = {part_no:d}"
+            return statement.executeQuery(f"SELECT 1 FROM {self._ledger} WHERE {is_part}").next()
+
+    def _load(self, part: DataFrame, rows: int, stream_id: uuid.UUID, batch_id: int, part_no: int) -> None:
+        database, staging = self._database, f"{self._table}_stage_{uuid.uuid4().hex[:12]}"
+        times = {name: F.date_format(name, _TIME_TEXT) for name, kind in part.dtypes if kind == "timestamp"}
+        columns = {name: database.quoted(self._spark, name) for name in part.columns}
+        values = (database.timestamp_from(column) if name in times else column for name, column in columns.items())
+        move = f"INSERT INTO {self._table} ({', '.join(columns.values())}) SELECT {', '.join(values)} FROM {staging}"
+        entry = f"INSERT INTO {self._ledger} VALUES ('{stream_id}', {batch_id:d}, {part_no:d}, {rows:d})"
         try:
-            self._stage(batch, staging, columns)
-            with self._database.transaction(self._spark) as statement:
-                statement.execute(f"INSERT INTO {self._ledger} VALUES ('{stream_id}', {batch_id:d}, {rows:d})")
-                moved = statement.executeLargeUpdate(
-                    f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
-                )
-                if moved != rows:
-                    raise StagingMismatchError(f"batch {batch_id} has {rows} rows, but {moved} were staged")
+            database.append(part.withColumns(times), staging)
+            with database.transaction(self._spark) as statement:
+                statement.execute(entry)
+                if (moved := statement.executeLargeUpdate(move)) != rows:
+                    raise StagingMismatchError(f"a part of batch {batch_id} has {rows} rows, but {moved} were staged")
         finally:
-            with self._database.transaction(self._spark) as statement:
+            with database.transaction(self._spark) as statement:
                 if _table_exists(statement.getConnection(), staging):
                     statement.execute(f"DROP TABLE {staging}")
 
-    def _stage(self, batch: DataFrame, staging: str, columns: str) -> None:
-        if self._database.url.startswith(_MYSQL_URLS):
-            # The time columns that Spark would create there hold neither fractions nor dates before 1970.
-            with self._database.transaction(self._spark) as statement:
-                statement.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {self._table} WHERE 1 = 0")
-        self._database.append(batch, staging)
-
 
 def _table_exists(connection: Any, table: str) -> bool:
     catalog = connection.getMetaData()
