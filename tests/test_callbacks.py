@@ -12,18 +12,28 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import at, rows
-from tests.landing import Landing
+from tests.landing import Landing, in_parts
+from tidegate.analytics import row_functions
+from tidegate.functions.text import comma_fields
+from tidegate.jobs.fares import deliver_fares
 from tidegate.operators.callbacks import (
     Aggregate,
     InSlices,
     apply_cogroups,
     apply_windows,
+    apply_with_partners,
     flat_map_rows,
     fold_windows,
+    map_batches,
     map_rows,
 )
-from tidegate.sinks.custom import write_rows
-from tidegate.sources.feeds import TOKEN_LINES
+from tidegate.queries import callbacks as queries
+from tidegate.queries.fares import delivered_fares
+from tidegate.queries.inputs import named_events, raw, shop_actions
+from tidegate.sinks import custom
+from tidegate.sinks.custom import JsonLinesWriter, read_json_sessions, write_in_sessions, write_rows
+from tidegate.sinks.tables import Table
+from tidegate.sources.feeds import PAY_CARD_FEED, TOKEN_LINES
 from tidegate.streaming.runs import Run, append_to_folder
 
 FIRST, SECOND = at("1970-01-01 00:00"), at("1970-01-01 00:01")
@@ -84,31 +94,82 @@ def test_a_window_function_gets_key_window_and_ordered_rows(events):
 
 
 def test_only_a_hot_window_is_sliced_and_its_slices_come_in_order(cramped, events):
-    def whole(key, window, members):
-        yield False, [row.n for row in members]
-
     def combine(key, window, summaries):
         slices = list(summaries)
         yield len(slices) > 1, [n for numbers in slices for n in numbers]
 
     in_slices = InSlices(lambda members: [row.n for row in members], combine)
     schema = "sliced boolean, ns array<int>"
-    result = apply_windows(events, ["key"], "1 minute", whole, schema, order=["n"], in_slices=in_slices)
+    result = apply_windows(events, ["key"], "1 minute", in_slices, schema, order=["n"])
     assert rows(result)[2:] == [("hot", FIRST, True, list(range(60))), ("hot", SECOND, False, list(range(60, 65)))]
 
 
-def test_a_cogroup_function_sees_both_sides_and_either_may_be_empty(cramped, events):
+def test_a_cogroup_function_sees_whole_groups_at_any_size_and_either_side_may_be_empty(any_scale, events):
     def sizes(left, right):
         yield len(left), len(right)
 
-    def calls(**options):
-        left, right = events.where("key = 'hot'"), events.where("n = 3")
-        schema = "left_rows int, right_rows int"
-        return rows(apply_cogroups(left, right, ["key"], "1 minute", sizes, schema, time="event_time", **options))
+    def partners(row, right):
+        yield row.n, len(right)
+
+    sides = events.where("key = 'hot'"), events.where("n = 3"), ["key"], "1 minute"
+    calls = apply_cogroups(*sides, sizes, "left_rows int, right_rows int", time="event_time")
+    assert rows(calls) == [(None, FIRST, 0, 1), ("hot", FIRST, 60, 1), ("hot", SECOND, 5, 0)]
+    singly = apply_with_partners(*sides, partners, "n int, right_rows int", time="event_time")
+    assert rows(singly) == [("hot", FIRST if n < 60 else SECOND, n, int(n < 60)) for n in range(65)]
+
+
+def test_the_forms_on_rows_agree_with_those_on_batches_and_columns(spark, awkward_dir):
+    events, actions = named_events(spark, awkward_dir, "name"), shop_actions(spark, awkward_dir, "user_id")
+    lines = raw(spark, awkward_dir, TOKEN_LINES).withColumn("tokens", comma_fields(F.col("raw_line")))
+    mapped = map_rows(events, row_functions.normalise_name, row_functions.NORMALISED_SCHEMA)
+    assert rows(mapped) == rows(queries.normalised_names(spark, awkward_dir))
+    tallied = flat_map_rows(lines, row_functions.tally_tokens, row_functions.TALLY_SCHEMA)
+    assert rows(tallied) == rows(queries.line_tallies(spark, awkward_dir))
+    folded = fold_windows(actions, ["user_id"], "30 minutes", row_functions.TIME_SPAN, row_functions.SPAN_SCHEMA)
+    assert rows(folded) == rows(queries.activity_spans(spark, awkward_dir))
+    with pytest.raises(PySparkException, match="exactly one row"):
+        map_batches(spark.range(1), lambda batch: {"n": [1, 2]}, "n int").collect()
+
+
+def test_a_writer_stores_each_streamed_row_once_across_a_replay(spark, awkward_dir, tmp_path, monkeypatch):
+    landing, store = Landing(tmp_path / "in"), str(tmp_path / "store")
+    for part in in_parts(PAY_CARD_FEED.path(awkward_dir), 2):
+        landing.deliver(part)
+    monkeypatch.setattr(custom, "_ROWS_PER_SESSION", 50)
+
+    def run():
+        return deliver_fares(spark, landing.path, f"{tmp_path}/out", JsonLinesWriter(store), run=Run(files_per_batch=1))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "commit", lambda *_: 1 / 0)
+        run()
+    logged, stored = rows(run()), read_json_sessions(spark, store, PAY_CARD_FEED.schema)
+    assert rows(stored.drop("session_id", "session_rows")) == rows(raw(spark, awkward_dir, PAY_CARD_FEED))
+    assert rows(stored.groupBy("session_id", "session_rows").count()) == [(*entry, entry[1]) for entry in logged]
+    assert len(logged) > 2
+
+
+@pytest.mark.parametrize("feeds", ["sample_dir", "empty_dir"])
+def test_the_delivered_fares_are_the_feed(spark, request, feeds):
+    folder = request.getfixturevalue(feeds)
+    delivered = delivered_fares(spark, folder).drop("session_id", "session_rows")
+    assert rows(delivered) == rows(raw(spark, folder, PAY_CARD_FEED))
+
+
+def test_a_writer_is_closed_when_a_write_fails_and_the_error_is_raised(spark, tmp_path):
+    class Failing:
+        def open(self, session_id):
+            pass
+
+        def write(self, row):
+            raise OSError("the store is full")
+
+        def close(self, error):
+            (tmp_path / "closed").write_text(str(error))
 
-    assert calls() == [(None, FIRST, 0, 1), ("hot", FIRST, 60, 1), ("hot", SECOND, 5, 0)]
-    divided = [(left, right) for *group, left, right in calls(divisible_left=True) if group == ["hot", FIRST]]
-    assert len(divided) > 1 and sum(left for left, _ in divided) == 60 and {right for _, right in divided} == {1}
+    with pytest.raises(PySparkException, match="the store is full"):
+        write_in_sessions(spark.range(3), Failing(), "batch").collect()
+    assert (tmp_path / "closed").read_text() == "the store is full"
 
 
 def test_a_custom_writer_is_opened_and_closed_once_per_task_with_rows(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +16,7 @@ from tests.comparing import at, duckdb_table, rows
 from tests.landing import Landing, in_parts, printed_lines
 from tidegate.jobs import event_counts, late_data
 from tidegate.operators.ingest import BadRecordError
-from tidegate.operators.lateness import WindowRule, window_firings, with_status, with_watermark
+from tidegate.operators.lateness import WindowRule, window_firings, with_assigned_window, with_status, with_watermark
 from tidegate.plans.scratch import scratch_folder
 from tidegate.queries.sql_fragments import ACTIONS
 from tidegate.queries.windows import USER_WINDOW_COUNTS_SQL
@@ -119,11 +120,21 @@ def test_bad_records_are_quarantined_or_stop_the_job(spark, landing, tmp_path):
     assert len(printed_lines(tmp_path / "out")) == 3
 
 
-def test_files_that_land_out_of_order_are_refused(spark, landing, tmp_path):
-    for seq in (2, 1):
-        landing.deliver(as_table([(seq, at("10:00:00"), TRACE_LINES[0][1])], LINES))
-    with pytest.raises(ValueError, match="seq order"):
-        event_counts.count_all_events(spark, landing.path, str(tmp_path / "out"), run=Run(files_per_batch=1))
+def test_a_record_that_belongs_before_a_publication_is_quarantined(spark, landing, tmp_path):
+    for seqs, run in (([2], IDLE), ([1, 3], Run())):
+        landing.deliver(as_table([(seq, at("10:00:00"), TRACE_LINES[0][1]) for seq in seqs], LINES))
+        result = event_counts.count_all_events(spark, landing.path, str(tmp_path / "out"), run=run)
+    assert [cnt for *_, cnt in rows(result)] == [2]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows(quarantine.select("seq", "reason")) == [(1, "out_of_order")]
+
+
+def test_assigned_windows_are_found_without_a_window_over_the_records(trace, capsys):
+    assigned = with_assigned_window(trace, "1 minute")
+    assert [start.minute for _, start in rows(assigned.select("seq", "window_start"))] == [0, 0, *[1] * 7, 2]
+    assigned.explain()
+    costly = [line for line in capsys.readouterr().out.splitlines() if re.search(r"- (Window|Sort|Exchange) ", line)]
+    assert costly and not any("seq#" in line or "name#" in line for line in costly)
 
 
 def test_rows_of_closed_windows_are_given_up(spark, landing, tmp_path):
@@ -171,6 +182,7 @@ def test_reconciliation_completes_the_published_counts(spark, awkward_dir, tmp_p
     for _ in range(2):
         reports.append(rows(late_data.reconcile_user_activity(spark, topic, output)))
         assert rows(WindowResults(spark, f"{output}/results").read()) == full
+        assert rows(spark.read.parquet(f"{output}/counts").drop("version")) == full
     assert reports[0] == reports[1]
 
 

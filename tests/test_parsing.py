@@ -24,6 +24,7 @@ from tidegate.functions.times import (
     window_start,
 )
 from tidegate.operators.ingest import NAMED_EVENT, accepted, parse_named_events, parse_shop_actions
+from tidegate.queries.times import almaty_in_new_york, convert_zones
 
 TIME = '"time":"2020-03-02 10:00:05"'
 
@@ -81,6 +82,7 @@ def test_usable_json_in_all_its_spellings(spark):
 def test_bad_json_gets_the_first_reason_that_applies(spark):
     good = f"{{{TIME}}}"
     broken = ["", " ", "null", "7", f"[{good}]", json.dumps(good), good[:-1], f"{good} x", f"{good}}}", good * 2]
+    broken += [good + ',{"tidegate_end_of_text":""}]} junk']
     broken += [f"{good},{good}", f"{good},", f'{good}],"x":[1', f"{{{TIME},}}", good.replace('"', "'"), f"\ufeff{good}"]
     broken += [f'{{"x":NaN,{TIME}}}', f'{{"x":01,{TIME}}}', f'{{"name":"a\t","behavior":"b",{TIME}}}']
     cases = {
@@ -163,3 +165,39 @@ def test_durations():
     for wrong in ("soon", "1 month", "-1 second", timedelta(-1), "0 seconds"):
         with pytest.raises(ValueError):
             window_micros(wrong)
+
+
+def test_fields_are_profiled_however_deep_or_long_their_values_are(spark):
+    texts = [f'{{"deep":{"[" * 1100}{"]" * 1100},"long":{"9" * 1100}}}', '{"a":1,"":"true","a":"\\"{","b":null}']
+    lines = spark.createDataFrame(zip(texts), "raw_line string").withColumn("arrival_time", F.current_timestamp())
+    assert rows(field_profile(lines, NAMED_EVENT).select("field_name", "json_type")) == [
+        ("", "string"),
+        ("a", "string"),
+        ("b", "null"),
+        ("deep", "array"),
+        ("long", "number"),
+    ]
+
+
+def test_zones_are_converted_across_clock_changes_whatever_the_sessions_zone(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+
+    def converted(times, *zones):
+        payloads = [(seq, json.dumps({"ts": f"{time}Z"}).encode()) for seq, time in enumerate(times)]
+        topic = session.createDataFrame(payloads, "seq bigint, payload binary")
+        return [row[2:] for row in rows(convert_zones(topic, *zones))]
+
+    evening = ["2024-02-29T22:59:59", "2024-02-29T23:30:00", "2024-03-01T00:00:00"]
+    others = ["2000-03-26T02:30:00", "1970-01-01T00:00:00", "0001-01-01T00:00:00", "2024-02-30T00:00:00"]
+    assert converted(evening + others, "Asia/Almaty", "America/New_York") == [
+        (1709225999000, "2024-02-29 11:59:59", "ok"),
+        (1709227800000, "2024-02-29 12:30:00", "ambiguous"),
+        (1709233200000, "2024-02-29 14:00:00", "ok"),
+        (None, None, "nonexistent"),
+        (-21600000, "1969-12-31 13:00:00", "ok"),
+        (-62135615268000, None, "ok"),
+    ]
+    assert converted(["2024-03-10T02:30:00", "0000-01-01T00:00:00"]) == [(1710037800000, "2024-03-10 02:30:00", "ok")]
+    assert not almaty_in_new_york(session, awkward_dir).isEmpty()
+    assert session.conf.get("spark.sql.session.timeZone") == "America/New_York"

@@ -64,3 +64,7 @@ def test_top_items_are_cut_before_the_last_shuffle(plan_of):
 )
 def test_only_the_needed_columns_are_read(plan_of, query, columns):
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan_of(query))) == {columns}
+
+
+def test_a_window_join_reads_typed_rows_and_parses_nothing_again(plan_of):
+    assert "raw_line" not in plan_of(profiles.window_pairs)

@@ -20,7 +20,7 @@ def total_line(start: str, end: str, total: int) -> str:
     return f"(窗口开始时间：2020-03-02 {start}:00,窗口结束时间：2020-03-02 {end}:00,{total})"
 
 
-def test_a_window_waits_for_a_small_step_back_and_reopens_for_a_large_one(spark, tmp_path):
+def test_a_window_waits_for_a_small_step_back_and_is_corrected_for_a_large_one(spark, tmp_path):
     landing, output = Landing(tmp_path / "in"), tmp_path / "out"
 
     def after(*lines):
@@ -31,34 +31,36 @@ def test_a_window_waits_for_a_small_step_back_and_reopens_for_a_large_one(spark,
     first, corrected = total_line("10:00", "10:03", 3), total_line("10:00", "10:03", 4)
     assert after(("10:00:00", "a,b,,"), ("10:03:30", "c")) == ([], [])
     assert after(("10:02:59", ""), ("10:04:00", ",,")) == ([3], [first])
-    assert after(("10:01:00", "d")) == ([4], [first, corrected])
+    assert after(("10:01:00", "d")) == ([4], [first])
+    assert printed_lines(output / "corrected_lines") == [corrected]
 
 
-def test_reopening_prints_only_the_results_that_changed(spark, tmp_path):
-    landing, output = Landing(tmp_path / "in"), tmp_path / "out"
-    landing.deliver_lines(("10:00:00", "a"), ("10:03:00", "a,b"), ("10:07:00", "a"))
-    landing.deliver_lines(("10:04:00", "c"))
-    landing.deliver_lines(("10:01:00", "d"), ("10:10:00", "a"))
-    result = tokens.total_tokens(spark, landing.path, str(output), run=Run("idle", files_per_batch=1))
-    assert [total for *_, total in rows(result)] == [2, 3, 1]
-    assert printed_lines(output / "lines") == [
-        total_line("10:00", "10:03", 1),
-        total_line("10:00", "10:03", 2),
-        total_line("10:03", "10:06", 2),
-        total_line("10:03", "10:06", 3),
-        total_line("10:06", "10:09", 1),
-    ]
+def test_an_old_row_corrects_only_the_group_that_it_changes(spark, tmp_path):
+    behaviors, infos, output = Landing(tmp_path / "behaviors"), Landing(tmp_path / "infos"), tmp_path / "out"
+    infos.deliver_lines(("11:00:00", "w,gold,,north"))
+    first = [("10:00:00", "u,view"), ("10:00:00", "v,view"), ("10:30:00", "u,view"), ("11:00:00", "u,view")]
+    for lines in (first, [("10:01:00", "u,buy")]):
+        behaviors.deliver_lines(*lines)
+        result = profiles.cogroup_users(spark, behaviors.path, infos.path, str(output), run=IDLE)
+    assert rows(result.select("user_id", "behaviors")) == [("u", "buy,view"), ("u", "view"), ("v", "view")]
+    assert spark.read.parquet(str(output / "results")).count() == 3
+    corrections = spark.read.parquet(str(output / "corrections")).select("user_id", "behaviors", "change")
+    assert rows(corrections) == [("u", "buy,view", 1), ("u", "view", -1)]
 
 
-def test_a_retention_frees_old_input_and_quarantines_what_would_need_it(spark, tmp_path):
+def test_a_retention_frees_old_input_and_quarantines_only_what_comes_after_a_publication(spark, tmp_path):
     landing, output = Landing(tmp_path / "in"), tmp_path / "out"
-    for seq, (arrival, item) in enumerate([("01:00", "a"), ("10:00", "b"), ("09:00", "c"), ("08:59", "d")], 1):
-        action = {"user_id": "u", "item_id": item, "behavior": "cart", "ts": "2020-03-02T10:00:00Z"}
-        landing.deliver(as_table([(seq, at(arrival), 0, seq, None, json.dumps(action).encode())], TOPIC))
-    run = Run(files_per_batch=1, retention="1 hour")
-    alerts = carts.alert_abandoned_carts(spark, landing.path, str(output), run=run)
-    assert rows(alerts.select("item_id")) == [("a",), ("b",), ("c",)]
-    assert rows(spark.read.parquet(str(output / "accepted")).select("item_id")) == [("b",), ("c",)]
+
+    def alerts_after(*arrivals):
+        for seq, arrival, item in arrivals:
+            action = {"user_id": "u", "item_id": item, "behavior": "cart", "ts": "2020-03-02T10:00:00Z"}
+            landing.deliver(as_table([(seq, at(arrival), 0, seq, None, json.dumps(action).encode())], TOPIC))
+        run = Run(files_per_batch=1, retention="1 hour")
+        return rows(carts.alert_abandoned_carts(spark, landing.path, str(output), run=run).select("item_id"))
+
+    assert alerts_after((1, "01:00", "a"), (2, "10:00", "b"), (3, "02:00", "old")) == [("a",), ("b",), ("old",)]
+    assert alerts_after((4, "09:00", "c"), (5, "08:59", "d")) == [("a",), ("b",), ("c",), ("old",)]
+    assert rows(spark.read.parquet(str(output / "accepted")).select("item_id")) == [("b",), ("c",), ("old",)]
     [(reason, text)] = rows(spark.read.parquet(str(output / "quarantine")).select("reason", "raw_text"))
     assert (reason, json.loads(text)["item_id"]) == ("beyond_retention", "d")
 
@@ -129,3 +131,5 @@ def test_wall_clock_closes_windows_while_the_feeds_are_idle(spark, tmp_path):
     [(_, group), (_, volume)] = rows(result)
     assert group.startswith("(u,") and group.endswith(",2,1,buy,view,gold,north)")
     assert volume.startswith("(窗口开始时间：") and volume.endswith(",3)")
+    quarantine = spark.read.parquet(str(output / "quarantine")).drop("arrival_time")
+    assert rows(quarantine) == [("behavior_lines", "too_few_fields", "short")]

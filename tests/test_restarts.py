@@ -7,9 +7,9 @@ from functools import partial
 import pytest
 
 from tests.comparing import assert_matches_sql, rows
-from tests.killing import killed_after_every_commit, restart_until_done
+from tests.killing import Killed, killed_after_every_commit, restart_until_done
 from tests.landing import Landing, in_parts, printed_lines
-from tidegate.analytics.row_functions import NEAREST_SCHEMA, nearest_profile
+from tidegate.analytics.row_functions import ITEM_ENDS, ITEM_ENDS_SCHEMA, NEAREST_SCHEMA, nearest_profile
 from tidegate.functions.text import tuple_line
 from tidegate.jobs import carts, event_counts, fares, ingestion, late_data, profiles, tokens
 from tidegate.queries import callbacks as callback_queries
@@ -36,6 +36,17 @@ JOBS = {
     "categories": (event_counts.count_category_behaviors, TOPIC, count_queries.CATEGORY_DASHBOARD_SQL),
     "routed": (late_data.route_late_events, NAMED, lateness_queries.ROUTED_EVENTS_SQL),
     "guarded": (late_data.count_events_guarded, NAMED, lateness_queries.GUARDED_COUNTS_SQL),
+    "window_function": (
+        partial(event_counts.process_event_windows, operator=callback_queries.measure_runs),
+        NAMED,
+        callback_queries.STREAMED_BEHAVIOR_RUNS_SQL,
+    ),
+    "aggregate": (
+        partial(event_counts.aggregate_user_activity, aggregate=ITEM_ENDS, schema=ITEM_ENDS_SCHEMA),
+        TOPIC,
+        callback_queries.FIRST_AND_LAST_ITEMS_SQL,
+    ),
+    "day_to_date": (event_counts.count_users_today, TOPIC, count_queries.USERS_SO_FAR_SQL),
     "token_volume": (tokens.total_tokens, TOKENS, token_queries.TOKEN_VOLUME_SQL),
     "token_counts": (tokens.count_tokens, TOKENS, token_queries.TOKEN_COUNTS_SQL),
     "cogroup": (profiles.cogroup_users, BOTH, profile_queries.STREAMED_USER_GROUPS_SQL),
@@ -53,6 +64,8 @@ JOBS = {
     "archive": (ingestion.archive_topic, TOPIC, ingestion_queries.TOPIC_ARCHIVE_SQL),
 }
 PRINT_EACH_RESULT_ONCE = {"user_activity", "cumulative", "all_events"}
+IN_EVENT_TIME = list(JOBS)[: list(JOBS).index("token_volume")]
+IN_PROCESSING_TIME = ["token_volume", "cogroup", "window_join", "interval_join", "cogroup_function", "carts"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -81,6 +94,27 @@ def test_result_survives_stops_and_kills(spark, awkward_dir, tmp_path, name):
         assert printed_lines(tmp_path / "out" / "lines") == [line for (line,) in expected]
 
 
+@pytest.mark.parametrize("name", IN_EVENT_TIME + IN_PROCESSING_TIME)
+def test_a_backlog_in_any_file_order_is_taken_in_steps_and_written_once(spark, awkward_dir, tmp_path, name):
+    job, sources, sql = JOBS[name]
+    landings, output = [Landing(tmp_path / feed.name) for feed in sources], tmp_path / "out"
+    for landing, feed in zip(landings, sources):
+        [whole] = in_parts(feed.path(awkward_dir), 1)
+        for first in (2, 0, 1):
+            landing.deliver(whole[first::3])
+    run = partial(job, spark, *(landing.path for landing in landings), str(output), run=Run(files_per_batch=1))
+    with killed_after_every_commit(), pytest.raises(Killed):
+        run()
+    result = run()
+
+    assert_matches_sql(result, sql, awkward_dir)
+    for table in (output / "results", output / "counts"):
+        assert not table.exists() or spark.read.parquet(str(table)).count() == result.count()
+    if name in {*PRINT_EACH_RESULT_ONCE, "token_volume"}:
+        assert len(printed_lines(output / "lines")) == result.count()
+    assert not (output / "corrections").exists()
+
+
 @pytest.mark.parametrize("name", ["all_events", "names", "cumulative", "token_volume"])
 def test_more_input_may_follow_a_supposed_end(spark, awkward_dir, tmp_path, name):
     job, [feed], sql = JOBS[name]
@@ -90,6 +124,9 @@ def test_more_input_may_follow_a_supposed_end(spark, awkward_dir, tmp_path, name
         landing.deliver(part)
         result = job(spark, landing.path, str(tmp_path / "out"))
     assert_matches_sql(result, sql, awkward_dir)
+    if name in ("all_events", "token_volume"):
+        windows = [line.rpartition(",")[0] for line in printed_lines(tmp_path / "out" / "lines")]
+        assert len(windows) == len(set(windows))
 
 
 def test_corrections_are_applied_across_a_compaction(spark, awkward_dir, tmp_path):
@@ -111,3 +148,11 @@ def test_a_restart_that_does_not_fit_the_stored_state_is_refused(spark, tmp_path
     (output / "checkpoint").rename(output / "mislaid")
     with pytest.raises(ChangedSettingError, match="checkpoint id"):
         count()
+
+
+@pytest.mark.parametrize("job", [late_data.route_late_events, late_data.count_events_guarded])
+def test_a_changed_delay_is_refused(spark, tmp_path, job):
+    paths = Landing(tmp_path / "in").path, str(tmp_path / "out")
+    job(spark, *paths)
+    with pytest.raises(ChangedSettingError, match="delay is 0:01:00"):
+        job(spark, *paths, delay="1 minute")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, rows
+from tests.awkward_feeds import TOPIC, as_table
+from tests.comparing import at, rows
+from tests.landing import Landing
 from tidegate.jobs.event_counts import count_user_activity
 from tidegate.jobs.ingestion import collect_lines
-from tidegate.queries.event_counts import USER_ACTIVITY_SQL
 from tidegate.sources.feeds import BEHAVIOR_TOPIC
 from tidegate.sources.kafka import as_topic_feed, topic_options
+from tidegate.streaming.runs import Run
 
 
 def test_each_text_file_is_read_once_and_only_line_ends_are_removed(spark, tmp_path):
@@ -35,13 +40,32 @@ def test_a_topic_is_subscribed_from_its_earliest_offset(spark):
     }
 
 
-def test_broker_records_are_taken_in_the_order_of_their_timestamps(spark, awkward_dir, tmp_path):
-    records = BEHAVIOR_TOPIC.read_stream(spark, BEHAVIOR_TOPIC.path(awkward_dir)).select(
+@pytest.mark.parametrize("until", ["end", "idle"])
+def test_partitions_are_interleaved_by_time_but_each_keeps_the_order_of_its_offsets(spark, tmp_path, until):
+    # partition, offset, timestamp, user, event time
+    first = [(0, 0, "12:00", "early", "10:00:00")]
+    second = [
+        (0, 1, "11:00", "closer", "10:31:00"),
+        (1, 0, "13:00", "late", "10:00:00"),
+        (1, 1, "09:00", "later", "10:00:00"),
+    ]
+    landing = Landing(tmp_path / "in")
+    records = BEHAVIOR_TOPIC.read_stream(spark, landing.path).select(
         F.col("record_key").cast("binary").alias("key"),
         F.col("payload").alias("value"),
         F.col("topic_partition").alias("partition"),
-        F.col("seq").alias("offset"),
+        F.col("topic_offset").alias("offset"),
         F.col("arrival_time").alias("timestamp"),
     )
-    sql = USER_ACTIVITY_SQL.replace("ORDER BY seq", "ORDER BY arrival_time, topic_partition, seq")
-    assert_matches_sql(count_user_activity(spark, as_topic_feed(records), str(tmp_path)), sql, awkward_dir)
+
+    def deliver(messages):
+        for partition, offset, stamp, user, time in messages:
+            payload = json.dumps({"user_id": user, "ts": f"2020-03-02T{time}Z"}).encode()
+            landing.deliver(as_table([(0, at(stamp), partition, offset, None, payload)], TOPIC))
+
+    deliver(first)
+    if until == "idle":
+        count_user_activity(spark, as_topic_feed(records), str(tmp_path / "out"), run=Run(until))
+    deliver(second)
+    counted = count_user_activity(spark, as_topic_feed(records), str(tmp_path / "out"))
+    assert rows(counted.select("user_id", "cnt")) == [("closer", 1), ("early", 1)]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidegate.functions.durations import Duration, micros
 from tidegate.functions.times import window_start
 from tidegate.operators.changes import current_rows
+from tidegate.operators.joins import Side, cogroup_windows, side_size
+from tidegate.operators.lateness import DROPPED, WindowRule, with_status
 from tidegate.operators.running import last_before, with_running
 from tidegate.operators.sessions import capped_sessions
 
@@ -38,6 +40,35 @@ def with_broken_rules(fares: DataFrame) -> DataFrame:
     return fares.withColumn("reasons", F.nullif(reasons, F.lit("")))
 
 
+def refund_matches(current: DataFrame, size: Duration = "1 day") -> DataFrame:
+    """Per card, amount and window: the rides for that amount, the refunds of it, and those that no ride covers."""
+    known = current.dropna(subset=["card_no", "txn_amount", "txn_date"])
+
+    def side(kind: str, amount: Column) -> Side:
+        return Side(known.where(F.col("txn_type") == kind), ["card_no", amount.alias("amount")], time="txn_date")
+
+    groups = cogroup_windows(side("ride", F.col("txn_amount")), side("refund", -F.col("txn_amount")), size)
+    rides, refunds = side_size("left"), side_size("right")
+    unmatched = F.greatest(refunds - rides, F.lit(0)).alias("unmatched_refunds")
+    return groups.select("card_no", "amount", "window_start", rides.alias("rides"), refunds.alias("refunds"), unmatched)
+
+
+def upload_losses(current: DataFrame, rule: WindowRule = WindowRule("30 minutes")) -> DataFrame:
+    """Per depot and window, the fares that a job would keep and drop if it got them in the order of their upload.
+
+    A tap that is dated after its upload counts as made at the upload.
+    """
+    times = ["txn_date", "create_time"]
+    known = current.dropna(subset=times).select("org_name", "txn_amount", *times)
+    judged = with_status(known, rule, time=F.least(*times), order="create_time")
+    is_dropped = F.col("status") == DROPPED
+    return judged.groupBy("org_name", "window_start").agg(
+        F.count_if(~is_dropped).alias("kept"),
+        F.count_if(is_dropped).alias("dropped"),
+        F.zeroifnull(F.sum(F.when(is_dropped, F.col("txn_amount")))).cast(MONEY).alias("dropped_amount"),
+    )
+
+
 def settlement(current: DataFrame) -> DataFrame:
     """Rides and refunds per operating day and depot, with subtotals per company and per day."""
     levels = ["run_date", "parent_org_name", "org_name"]

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration
 from tidegate.functions.times import window_start
-from tidegate.operators.joins import as_of_join, cogroup_windows, interval_join, side_size, side_text, window_join
+from tidegate.operators.joins import (
+    Side,
+    as_of_join,
+    cogroup_tallies,
+    cogroup_windows,
+    interval_join,
+    side_size,
+    side_text,
+    window_join,
+)
 from tidegate.operators.windows import aggregate_windows
 
 PROFILE_WINDOW = "2 minutes"
@@ -18,14 +27,19 @@ def _sides(behaviors: DataFrame, infos: DataFrame) -> tuple[DataFrame, DataFrame
     return behaviors.withColumnRenamed("seq", "behavior_seq"), infos.withColumnRenamed("seq", "info_seq")
 
 
+def _by_user(behaviors: DataFrame, infos: DataFrame) -> tuple[Side, Side]:
+    return Side(behaviors, ["user_id"], ["behavior"]), Side(infos, ["user_id"], PROFILE_FIELDS)
+
+
+def user_tallies(behaviors: DataFrame, infos: DataFrame, size: Duration = PROFILE_WINDOW) -> DataFrame:
+    """Per user and window, each distinct behavior and each distinct profile with its ``copies``."""
+    tallies = cogroup_tallies(*_by_user(behaviors, infos), size)
+    return tallies.select("user_id", "window_start", "left.*", "right.*", "copies")
+
+
 def user_groups(behaviors: DataFrame, infos: DataFrame, size: Duration = PROFILE_WINDOW) -> DataFrame:
     """Per user and window, the number of lines on each side and their sorted values as text."""
-    groups = cogroup_windows(
-        behaviors.select("user_id", "arrival_time", "behavior"),
-        infos.select("user_id", "arrival_time", *PROFILE_FIELDS),
-        ["user_id"],
-        size,
-    )
+    groups = cogroup_windows(*_by_user(behaviors, infos), size)
     return groups.select(
         "user_id",
         "window_start",
@@ -63,13 +77,6 @@ def with_latest_profile(behaviors: DataFrame, infos: DataFrame) -> DataFrame:
     )
 
 
-def distinct_moments(infos: DataFrame) -> DataFrame:
-    """Of a user's profile lines with one arrival time, only the first and the last. No other is nearest or latest."""
-    line = F.struct(*infos.columns)
-    ends = F.array_distinct(F.array(F.min_by(line, "seq"), F.max_by(line, "seq")))
-    return infos.groupBy("user_id", "arrival_time").agg(ends.alias("ends")).select(F.inline("ends"))
-
-
 def segment_counts(behaviors: DataFrame, infos: DataFrame, size: Duration = PROFILE_WINDOW) -> DataFrame:
     """Actions and distinct users per window, behavior and the segment of each user's last profile in that window.
 

@@ -11,8 +11,13 @@ from functools import reduce
 from itertools import groupby
 from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
+
 from tidegate.operators.arrow_rows import ship_with_tasks
-from tidegate.operators.callbacks import Aggregate, InSlices, TimeWindow
+from tidegate.operators.callbacks import Aggregate, ColumnAggregate, InSlices, TimeWindow
 
 _EPOCH = datetime(1970, 1, 1)
 _MILLISECOND = timedelta(milliseconds=1)
@@ -20,10 +25,21 @@ _MILLISECOND = timedelta(milliseconds=1)
 NORMALISED_SCHEMA = "seq bigint, name_key string, event_ms bigint, weight bigint"
 
 
+def _name_key(name: str | None) -> str | None:
+    return None if name is None else unicodedata.normalize("NFC", name).lower()
+
+
 def normalise_name(event: Any) -> tuple:
     """Give an event a key under which the spellings of its name agree, and a weight of 1."""
-    key = None if event.name is None else unicodedata.normalize("NFC", event.name).lower()
-    return event.seq, key, (event.event_time - _EPOCH) // _MILLISECOND, 1
+    return event.seq, _name_key(event.name), (event.event_time - _EPOCH) // _MILLISECOND, 1
+
+
+def normalise_names(events: pa.RecordBatch) -> dict[str, Any]:
+    """:func:`normalise_name` for a whole batch, in which each distinct name is worked on once."""
+    names = events["name"].dictionary_encode()
+    keys = pa.array(map(_name_key, names.dictionary.to_pylist()), pa.string()).take(names.indices)
+    millis = events["event_time"].cast(pa.int64()).to_numpy() // 1000
+    return {"seq": events["seq"], "name_key": keys, "event_ms": millis, "weight": np.ones_like(millis)}
 
 
 TALLY_SCHEMA = "seq bigint, token string, first_index int, weight bigint"
@@ -37,6 +53,19 @@ def tally_tokens(line: Any) -> Iterator[tuple]:
     return ((line.seq, token, first_index, weight) for token, (first_index, weight) in tallies.items())
 
 
+def tally_lines(lines: pa.RecordBatch) -> dict[str, Any]:
+    """:func:`tally_tokens` for a whole batch."""
+    tokens, owners = lines["tokens"].flatten(), pc.list_parent_indices(lines["tokens"]).to_numpy()
+    pairs = owners * len(tokens) + tokens.dictionary_encode().indices.to_numpy()
+    _, firsts, weights = np.unique(pairs, return_index=True, return_counts=True)
+    return {
+        "seq": lines["seq"].take(owners[firsts]),
+        "token": tokens.take(firsts),
+        "first_index": firsts - np.searchsorted(owners, owners[firsts]),
+        "weight": weights,
+    }
+
+
 SPAN_SCHEMA = "cnt bigint, first_time timestamp, last_time timestamp, mean_gap_seconds double"
 
 
@@ -56,6 +85,35 @@ TIME_SPAN = Aggregate(
     finish=_finish_span,
 )
 
+
+def time_span_columns() -> ColumnAggregate:
+    """``TIME_SPAN`` as column expressions."""
+    seconds = (F.unix_micros("last") - F.unix_micros("first")) / 1e6
+    return ColumnAggregate(
+        create={"count": 0},
+        add={"count": F.lit(1), "first": F.col("event_time"), "last": F.col("event_time")},
+        merge={"count": F.sum, "first": F.min, "last": F.max},
+        finish=["count", "first", "last", F.try_divide(seconds, F.col("count") - 1)],
+    )
+
+
+ITEM_ENDS_SCHEMA = "cnt bigint, first_item string, last_item string"
+
+
+def _merge_ends(one: tuple, other: tuple) -> tuple:
+    return _merge_spans(one, other) if one and other else one or other
+
+
+def _add_to_ends(ends: tuple, action: Any) -> tuple:
+    placed = action.event_time, action.seq, action.item_id
+    return _merge_ends(ends, (1, placed, placed))
+
+
+# The number of actions, and the item of the first and of the last by time and then by seq.
+ITEM_ENDS = Aggregate(
+    create=tuple, add=_add_to_ends, merge=_merge_ends, finish=lambda ends: (ends[0], ends[1][-1], ends[2][-1])
+)
+
 RUNS_SCHEMA = "cnt bigint, runs bigint, longest_run bigint, longest_behavior string"
 
 
@@ -90,11 +148,7 @@ def _combine_runs(key: tuple, window: TimeWindow, summaries: Iterable[tuple]) ->
     yield whole.events, whole.runs, *whole.longest
 
 
-def measure_runs(key: tuple, window: TimeWindow, events: Iterable[Any]) -> Iterator[tuple]:
-    """Count a window's ordered events and their runs of equal ``behavior``, and find the first longest run."""
-    return _combine_runs(key, window, [_summarise_runs(events)])
-
-
+# Counts a window's ordered events and their runs of equal ``behavior``, and finds the first longest run.
 RUNS_IN_SLICES = InSlices(_summarise_runs, _combine_runs)
 
 CONCENTRATION_SCHEMA = "cnt bigint, name_cnt bigint, top_name string, top_cnt bigint, entropy_bits double"
@@ -118,11 +172,7 @@ def _combine_shares(key: tuple, window: TimeWindow, summaries: Iterable[tuple])
     yield records, names, top_name, -negated_top, entropy
 
 
-def measure_concentration(key: tuple, window: TimeWindow, names: Iterable[Any]) -> Iterator[tuple]:
-    """From a window's (``name``, ``cnt``) rows: its records, names, most frequent name and Shannon entropy."""
-    return _combine_shares(key, window, [_summarise_shares(names)])
-
-
+# From a window's (``name``, ``cnt``) rows: its records, names, most frequent name and Shannon entropy.
 CONCENTRATION_IN_SLICES = InSlices(_summarise_shares, _combine_shares)
 
 NEAREST_SCHEMA = "behavior_seq bigint, behavior string, info_seq bigint, info_1 string, info_3 string"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration
@@ -54,6 +54,24 @@ def sessions(actions: DataFrame, gap: Duration = "30 minutes") -> DataFrame:
     return gap_sessions(actions.dropna(subset="user_id"), "user_id", "event_time", gap, sums)
 
 
+def day_to_date_users(actions: DataFrame) -> DataFrame:
+    """For each ``window_start`` of the actions, the date's actions, distinct users and distinct buyers up to its end.
+
+    A user is new only in the first window of a date, so the distinct counts are running sums of newcomers.
+    """
+    dated = actions.withColumn("event_date", F.to_date("window_start"))
+    first_buy = F.min(F.when(did("buy"), F.col("window_start")))
+    firsts = dated.dropna(subset="user_id").groupBy("event_date", "user_id")
+    firsts = firsts.agg(F.min("window_start").alias("users"), first_buy.alias("buyers"))
+    newcomers = firsts.unpivot("event_date", ["users", "buyers"], "figure", "window_start").dropna()
+    steps = newcomers.unionByName(dated.select("event_date", F.lit("actions").alias("figure"), "window_start"))
+    figures = ("actions", "users", "buyers")
+    added = (F.count_if(F.col("figure") == name).alias(name) for name in figures)
+    so_far = Window.partitionBy("event_date").orderBy("window_start")
+    windows = steps.groupBy("event_date", "window_start").agg(*added)
+    return windows.withColumns({name: F.sum(name).over(so_far) for name in figures})
+
+
 def carts_left_unbought(actions: DataFrame, wait: Duration = "30 minutes", size: Duration = "1 minute") -> DataFrame:
     """The cart actions that no purchase of that item by that user follows within ``wait`` of processing time.
 

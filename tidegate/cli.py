@@ -41,6 +41,7 @@ JOBS: tuple[Job, ...] = (
     event_counts.count_all_events,
     event_counts.count_distinct_deliveries,
     event_counts.count_category_behaviors,
+    event_counts.count_users_today,
     event_counts.count_user_activity_periodically,
     event_counts.count_names_periodically,
     late_data.route_late_events,
@@ -53,6 +54,8 @@ JOBS: tuple[Job, ...] = (
     profiles.join_nearby,
     profiles.keep_profile_history,
     carts.alert_abandoned_carts,
+    wall_clock.total_tokens_live,
+    wall_clock.cogroup_users_live,
     wall_clock.run_on_wall_clock,
     fares.append_fares,
     fares.copy_fares,
@@ -100,6 +103,7 @@ _HELP = {
     "cogroup_size": "the length of a window of actions and profile lines",
     "trigger_every": "the time between batches",
     "table": "the database table to append to",
+    "load": "a name for this copy, under which a rerun adds only what is missing",
     "first_date": "the first date to take, as YYYY-MM-DD",
     "last_date": "the last date to take, as YYYY-MM-DD",
     "feed": "the kind of feed that the source holds",
@@ -118,11 +122,11 @@ _CHOICES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job], program: str, summary: str) -> argparse.ArgumentParser:
     """A parser with one command per job. Its help and its options come from the job's docstring and signature."""
-    parser = argparse.ArgumentParser(prog="tidegate", description="Time-windowed analytics on event feeds.")
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -157,8 +161,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         option |= {"nargs": "+", "type": type(default[0])}
     elif name.endswith("_date"):
         option["type"] = date.fromisoformat
-    elif isinstance(default, int):
-        option["type"] = int
+    elif isinstance(default, int | float):
+        option["type"] = type(default)
     command.add_argument(f"--{name.replace('_', '-')}", **option)
 
 
@@ -185,9 +189,14 @@ def _add_run_options(command: argparse.ArgumentParser, default: Run) -> None:
     )
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name, and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Sequence[Job] = JOBS,
+    program: str = "tidegate",
+    summary: str = "Time-windowed analytics on event feeds.",
+) -> int:
+    """Run the one of ``jobs`` that the arguments name, and return the exit status."""
+    options = vars(build_parser(jobs, program, summary).parse_args(argv))
     job, shown = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tidegate").setLevel(logging.INFO)

@@ -17,26 +17,29 @@ _STANDARD_JSON = {
     "maxNestingDepth": _NO_LIMIT,
     "maxNumLen": _NO_LIMIT,
     "maxStringLen": _NO_LIMIT,
-    "columnNameOfCorruptRecord": "corrupt",
 }
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPES_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def json_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the top-level ``fields`` as text, or null unless the whole text is one standard JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. The text is therefore parsed inside an
-    envelope, where an end mark directly follows the object only if nothing else does.
+    envelope, where an end mark directly follows the object only if nothing else does. The mark is a hash of the text,
+    so the text cannot contain it.
     """
+    mark = F.xxhash64(text).cast("string")
     record = ", ".join(f"`{name}`: string" for name in [*fields, _END_MARK])
     envelope = F.from_json(
-        F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}')),
+        F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}')),
         f"{_ENVELOPE} array<struct<{record}>>, corrupt string",
-        _STANDARD_JSON,
+        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"},
     )
 
     def only_record(parsed: Column) -> Column:
         values = parsed[_ENVELOPE]
-        whole = parsed["corrupt"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
+        whole = parsed["corrupt"].isNull() & (F.size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark)
         return F.when(whole, F.get(values, 0))
 
     # Binding the envelope to a lambda variable keeps it from being parsed once per use.
@@ -62,15 +65,38 @@ def compact_field(text: Column, layout: Sequence[str], name: str) -> Column:
 
 
 def field_types(text: Column) -> Column:
-    """An array of (field_name, json_type) for the top-level fields of a valid JSON object."""
+    """An array of (field_name, json_type) for the top-level fields of a valid JSON object, however deep or long.
+
+    The parser gives every value as text. A letter is first put at the start of every string, so that the first
+    character of a value tells its type. Of a repeated name, the last counts.
+    """
+    tagged = F.regexp_replace(text, _STRING, '"s$1"')
+    # The parser reads any depth, but can print only a thousand levels back as text.
+    parsed = (F.from_json(form, "map<string,string>", _STANDARD_JSON) for form in (tagged, _top_level_only(tagged)))
+    members = F.reverse(F.map_entries(F.coalesce(*parsed)))
+    types = F.create_map(*(F.lit(part) for pair in _TYPES_BY_INITIAL.items() for part in pair))
 
     def describe(member: Column) -> Column:
-        kind = F.substring_index(F.coalesce(F.schema_of_variant(member["value"]), F.lit("VOID")), "<", 1)
-        json_type = (
-            F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
-            .when(kind == "VOID", "null")
-            .otherwise("number")
-        )
-        return F.struct(member["key"].alias("field_name"), json_type.alias("json_type"))
-
-    return F.transform(F.map_entries(F.try_parse_json(text).try_cast("map<string,variant>")), describe)
+        json_type = F.coalesce(types[F.substring(F.coalesce(member["value"], F.lit("null")), 1, 1)], F.lit("number"))
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+
+    def once_each(listed: Column) -> Column:
+        firsts = F.filter(listed, lambda member, place: F.array_position(listed["key"], member["key"]) == place + 1)
+        return F.when(F.size(F.array_distinct(listed["key"])) == F.size(listed), listed).otherwise(firsts)
+
+    return F.transform(F.transform(F.array(members), once_each)[0], describe)
+
+
+def _top_level_only(text: Column) -> Column:
+    """A JSON object with the objects and arrays in it emptied."""
+
+    def state(depth: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    def step(before: Column, token: Column) -> Column:
+        depth = before["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_nested = F.least(depth, before["depth"]) > 1
+        return state(depth, F.when(is_nested, before["kept"]).otherwise(F.concat(before["kept"], token)))
+
+    tokens = F.regexp_extract_all(text, F.lit(_STRING + r'|[\[\]{}]|[^"\[\]{}]++'), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit("")), step)["kept"]

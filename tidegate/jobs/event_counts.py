@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.analytics.shop import ACTIVITY_WINDOW, category_counts
-from tidegate.functions.durations import Duration
+from tidegate.analytics.shop import ACTIVITY_WINDOW, category_counts, day_to_date_users
+from tidegate.functions.durations import Duration, micros, window_micros
 from tidegate.functions.times import LONG_PATTERN
-from tidegate.operators.ingest import accepted, parse_named_events, parse_shop_actions
-from tidegate.operators.lateness import WindowRule, with_assigned_time
-from tidegate.operators.windows import aggregate_windows, window_labels, with_running_total
+from tidegate.operators.callbacks import Aggregate, ColumnAggregate, fold_windows
+from tidegate.operators.ingest import SHOP_ACTION, accepted, parse_named_events, parse_shop_actions
+from tidegate.operators.lateness import WindowRule, with_assigned_window
+from tidegate.operators.windows import window_labels, with_running_total
 from tidegate.plans.threads import side_by_side
 from tidegate.sinks.tables import UpsertTable, newest_wins
 from tidegate.sinks.text import TextLog
@@ -107,6 +108,61 @@ def process_event_windows(
     return publish_by_event_time(spark, output, intake, operator, size=size, delay=delay, run=run)
 
 
+def aggregate_user_activity(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    aggregate: Aggregate | ColumnAggregate,
+    schema: str,
+    *,
+    fields: Sequence[str] = SHOP_ACTION.fields,
+    size: Duration = ACTIVITY_WINDOW,
+    delay: Duration = DELAY,
+    on_error: str = "quarantine",
+    run: Run = Run(),
+) -> DataFrame:
+    """Run your own ``aggregate`` over each user's shop actions per window, dropping the records of closed windows.
+
+    It sees ``seq``, ``event_time`` and the ``fields`` of each record, in any order. Each finished result is written
+    once to ``<output>/results``, after its ``user_id`` and ``window_start``. The records of open windows wait in the
+    job's typed table, so they survive a restart.
+    """
+    fields = list(dict.fromkeys(["user_id", *fields]))
+    topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
+    intake = Intake(parse_shop_actions(topic, fields), output, "event_time", fields, on_error)
+
+    def fold(kept: DataFrame) -> DataFrame:
+        return fold_windows(kept, ["user_id"], size, aggregate, schema)
+
+    return publish_by_event_time(spark, output, intake, fold, size=size, delay=delay, run=run)
+
+
+def count_users_today(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: Duration = ACTIVITY_WINDOW,
+    delay: Duration = DELAY,
+    on_error: str = "quarantine",
+    run: Run = Run(),
+) -> DataFrame:
+    """Publish the day's actions, distinct users and distinct buyers so far at the end of every window.
+
+    Distinct counts of single windows cannot be added up, so a dashboard needs these. They start afresh at midnight UTC.
+    Each row is appended to ``<output>/results`` when the feed is ``delay`` past its window; later records are dropped.
+    The job keeps a day of typed records, so a restart never counts a user twice.
+    """
+    if micros("1 day") % window_micros(size):
+        raise ValueError(f"a day must be a whole number of windows, got windows of {size}")
+    fields = ["user_id", "behavior"]
+    topic = BEHAVIOR_TOPIC.read_stream(spark, source, run.files_per_batch)
+    intake = Intake(parse_shop_actions(topic, fields), output, "event_time", fields, on_error)
+    return publish_by_event_time(
+        spark, output, intake, day_to_date_users, size=size, delay=delay, run=run, history="1 day"
+    )
+
+
 def count_names(
     spark: SparkSession,
     source: Source,
@@ -141,7 +197,7 @@ def count_names(
         side_by_side(spark, lambda: lines.follow(firings, labelled), lambda: counts.follow(firings, latest_counts))
 
     run_intakes(run, [intake], publish)
-    return labelled(counts.read())
+    return labelled(run.finish(counts))
 
 
 def count_names_cumulatively(
@@ -163,8 +219,8 @@ def count_names_cumulatively(
     intake = Intake(parse_named_events(lines, ["name"]), output, "event_time", ["name"], on_error)
 
     def count(closed: ClosedWindows) -> DataFrame:
-        counts = aggregate_windows(with_assigned_time(*closed.rows), ["name"], size, time="assigned_time")
-        totals = with_running_total(counts.drop("window_end"), ["name"], closed.records_before)
+        counts = _counter("name")(with_assigned_window(*closed.rows, size))
+        totals = with_running_total(counts, ["name"], closed.records_before)
         return totals.select("window_start", "name", F.col("running_total").alias("cnt"))
 
     def labelled(totals: DataFrame) -> DataFrame:

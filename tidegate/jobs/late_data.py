@@ -16,7 +16,7 @@ from tidegate.operators.lateness import DROPPED, STATUSES, WindowRule, with_stat
 from tidegate.operators.windows import aggregate_windows
 from tidegate.plans.scratch import Stored
 from tidegate.plans.threads import side_by_side
-from tidegate.sinks.tables import SplitTables, Table, UpsertTable, values_add_up
+from tidegate.sinks.tables import SnapshotTable, SplitTables, Table, UpsertTable, values_add_up
 from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES, Source
 from tidegate.streaming.intake import Intake, run_intakes
 from tidegate.streaming.results import WindowResults
@@ -40,6 +40,7 @@ def route_late_events(
     The statuses are those that ``count_names`` gives under the same settings, so the records that it corrects for or
     loses can be inspected and reprocessed.
     """
+    pin_durations(spark, output, size=size, delay=delay, lateness=lateness)
     lines = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     intake = Intake(parse_named_events(lines), output, "event_time", ["name", "behavior"], on_error)
     outputs = SplitTables(spark, output, STATUSES)
@@ -70,7 +71,7 @@ def count_events_guarded(
     A record dated more than ``tolerance`` after its arrival does not move the watermark and goes to
     ``<output>/ahead``. ``<output>/counts`` holds each window's kept, dropped and future-dated records.
     """
-    pin_durations(spark, output, size=size)
+    pin_durations(spark, output, size=size, delay=delay, tolerance=tolerance)
     is_ahead = F.col("event_time") > plus("arrival_time", tolerance)
     lines = NAMED_EVENT_LINES.read_stream(spark, source, run.files_per_batch)
     columns = ["arrival_time", "name", "behavior"]
@@ -91,7 +92,7 @@ def count_events_guarded(
             )
 
     run_intakes(run, [intake], publish)
-    return counts.read()
+    return run.finish(counts)
 
 
 def reconcile_user_activity(
@@ -99,8 +100,9 @@ def reconcile_user_activity(
 ) -> DataFrame:
     """Correct the counts that the stopped user activity job in ``output`` understated by dropping late records.
 
-    The stored topic is recounted and the full counts are upserted into the job's results. Returns the rows that
-    differ from what the job itself published, so a rerun gives the same report and leaves the same table.
+    The stored topic is recounted. Each count that changes is withdrawn and added anew in the ``corrections`` of the
+    job's results, and ``<output>/counts`` becomes the whole corrected table. Returns the rows that differ from what
+    the job itself published, so a rerun gives the same report and leaves the same tables.
     """
     results = WindowResults(spark, f"{output}/results")
     live = results.read_published().select("user_id", F.col("window_start").alias("event_time"), "cnt")
@@ -111,6 +113,7 @@ def reconcile_user_activity(
     compared = aggregate_windows(recounted.unionByName(live, allowMissingColumns=True), ["user_id"], size, *counts)
     dropped = (F.col("full_cnt") - F.col("live_cnt")).alias("dropped_cnt")
     key = ["user_id", "window_start"]
-    understated = Stored(compared.where(dropped > 0).select(*key, "live_cnt", dropped, "full_cnt")).df
-    results.amend(understated.select(*key, F.col("full_cnt").alias("cnt")), key)
-    return understated
+    compared = Stored(compared).df
+    results.amend(compared.select(*key, F.greatest("live_cnt", "full_cnt").alias("cnt")))
+    SnapshotTable(spark, f"{output}/counts").write(results.read())
+    return compared.where(dropped > 0).select(*key, "live_cnt", dropped, "full_cnt")

@@ -5,7 +5,6 @@ Where a job reads both feeds, each is taken in by its own query, and a window cl
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,7 +110,7 @@ def join_nearby(
     intakes = _intakes(spark, behaviors, infos, output, on_error, run)
     operator = partial(pairs_nearby, within=within, size=size)
     return publish_by_arrival(
-        spark, output, intakes, operator, size=size, clock_slack=clock_slack, run=run, reach=within
+        spark, output, intakes, operator, size=size, clock_slack=clock_slack, run=run, reach=within, history=within
     ).drop("window_start")
 
 
@@ -123,8 +122,6 @@ def apply_to_cogroups(
     function: CoGroupFunction,
     schema: str,
     *,
-    divisible_left: bool = False,
-    thin_right: Callable[[DataFrame], DataFrame] | None = None,
     size: Duration = PROFILE_WINDOW,
     clock_slack: Duration = CLOCK_SLACK,
     on_error: str = "quarantine",
@@ -132,12 +129,11 @@ def apply_to_cogroups(
 ) -> DataFrame:
     """Hand each user's whole window of actions and profile lines to ``function``, however they were batched.
 
-    The function and the options for hot groups are those of ``apply_cogroups``.
+    The function is as for ``apply_cogroups``.
     """
 
     def operator(*sides: DataFrame) -> DataFrame:
-        hot_groups = {"divisible_left": divisible_left, "thin_right": thin_right}
-        return apply_cogroups(*sides, ["user_id"], size, function, schema, **hot_groups)
+        return apply_cogroups(*sides, ["user_id"], size, function, schema)
 
     intakes = _intakes(spark, behaviors, infos, output, on_error, run)
     return publish_by_arrival(spark, output, intakes, operator, size=size, clock_slack=clock_slack, run=run)
@@ -169,7 +165,7 @@ def keep_profile_history(
             intake.forget_before(now.clock - micros(run.retention))
 
     run_intakes(run, [intake], publish)
-    return history.read()
+    return run.finish(history)
 
 
 def _versions_just_before(history: UpsertTable, lines: DataFrame, moment: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +57,11 @@ def total_tokens(
     Each result is printed once to ``<output>/lines`` as ``(start_label,end_label,total)``.
     """
     counted = with_token_count(TOKEN_LINES.read_stream(spark, source, run.files_per_batch, spread=False))
+    subtotals = partial(_subtotals, size=size)
     return publish_by_arrival(
         spark,
         output,
-        [Intake(counted, output, "arrival_time", ["tokens"], combine=lambda batch: _subtotals(batch, size))],
+        [Intake(counted, output, "arrival_time", ["tokens"], combine=subtotals, retention=run.retention)],
         lambda lines: token_totals(lines, size),
         size=size,
         clock_slack=clock_slack,
@@ -90,4 +93,4 @@ def count_tokens(
         counts.write_batch(added.select("window_start", "token", "cnt"), batch_id)
 
     consume(run, Consumer(tokens, output, add))
-    return counts.read()
+    return run.finish(counts)

@@ -1,4 +1,8 @@
-"""Token volume and co-groups of live text sources, in windows of the wall clock."""
+"""Token volume and co-groups of live text sources, in windows of the wall clock.
+
+Lines are stamped when they are read, whatever time they carry. Open windows live in Spark's state store, and a
+heartbeat closes them even while a feed is idle. A job runs until it is stopped or its ``finished`` function says so.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidegate.analytics.profiles import PROFILE_WINDOW, user_groups
 from tidegate.functions.durations import Duration
@@ -17,6 +21,45 @@ from tidegate.operators.ingest import accepted, parse_behaviors, parse_user_info
 from tidegate.sources.clock import on_wall_clock
 from tidegate.sources.feeds import BEHAVIOR_LINES, TOKEN_LINES, USER_INFO_LINES, Feed, Source
 from tidegate.streaming.runs import Run, run_writers
+from tidegate.streaming.settings import pin_durations
+
+Finished = Callable[[Sequence[StreamingQuery]], bool]
+
+
+def total_tokens_live(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: Duration = TOKEN_WINDOW,
+    trigger_every: Duration = "1 second",
+    finished: Finished | None = None,
+) -> DataFrame:
+    """Total the tokens read in each window of the wall clock, closing windows even while the feed is idle.
+
+    Each total is printed once to ``<output>/token_volume`` as its window ends. Returns the printed lines.
+    """
+    run_writers([_volume_writer(spark, source, output, size, trigger_every)], finished)
+    return _printed(spark, output, "token_volume")
+
+
+def cogroup_users_live(
+    spark: SparkSession,
+    behaviors: Source,
+    infos: Source,
+    output: str,
+    *,
+    size: Duration = PROFILE_WINDOW,
+    trigger_every: Duration = "1 second",
+    finished: Finished | None = None,
+) -> DataFrame:
+    """Bring together each user's actions and profile lines per window of the wall clock, even while a feed is idle.
+
+    Each group is printed once to ``<output>/behavior_cogroup`` as its window ends, and bad lines go to
+    ``<output>/quarantine`` with their feed and reason. Returns the printed lines.
+    """
+    run_writers(_cogroup_writers(spark, behaviors, infos, output, size, trigger_every), finished)
+    return _printed(spark, output, "behavior_cogroup")
 
 
 def run_on_wall_clock(
@@ -29,40 +72,58 @@ def run_on_wall_clock(
     token_size: Duration = TOKEN_WINDOW,
     cogroup_size: Duration = PROFILE_WINDOW,
     trigger_every: Duration = "1 second",
-    finished: Callable[[Sequence[StreamingQuery]], bool] | None = None,
+    finished: Finished | None = None,
 ) -> DataFrame:
-    """Total tokens and co-group users on the wall clock, closing windows even while the feeds are idle.
+    """Run ``total_tokens_live`` and ``cogroup_users_live`` side by side, and return their printed lines by ``job``."""
+    volume = _volume_writer(spark, tokens, output, token_size, trigger_every)
+    run_writers([volume, *_cogroup_writers(spark, behaviors, infos, output, cogroup_size, trigger_every)], finished)
+    volumes, cogroups = (
+        _printed(spark, output, job).select(F.lit(job).alias("job"), "line_text")
+        for job in ("token_volume", "behavior_cogroup")
+    )
+    return volumes.unionByName(cogroups)
 
-    Lines are stamped when they are read, whatever time they carry, and bad ones are skipped. Open windows live in
-    Spark's state store, and each is printed once, to ``<output>/token_volume`` or ``<output>/behavior_cogroup``.
-    The job runs until it is stopped or ``finished`` says so, and returns the printed lines by ``job``.
-    """
 
-    def stamped(feed: Feed, source: Source) -> DataFrame:
-        return feed.read_stream(spark, source).select(F.current_timestamp().alias("arrival_time"), "raw_line")
+def _volume_writer(
+    spark: SparkSession, source: Source, output: str, size: Duration, every: Duration
+) -> DataStreamWriter:
+    totals = token_totals(on_wall_clock(with_token_count(_stamped(spark, TOKEN_LINES, source))), size)
+    return _line_writer(labelled_totals(totals, size), output, "token_volume", size, every)
 
-    totals = token_totals(on_wall_clock(with_token_count(stamped(TOKEN_LINES, tokens))), token_size)
-    groups = user_groups(
-        on_wall_clock(accepted(parse_behaviors(stamped(BEHAVIOR_LINES, behaviors)))),
-        on_wall_clock(accepted(parse_user_infos(stamped(USER_INFO_LINES, infos)))),
-        cogroup_size,
-    )
+
+def _cogroup_writers(
+    spark: SparkSession, behaviors: Source, infos: Source, output: str, size: Duration, every: Duration
+) -> list[DataStreamWriter]:
+    parsed = {
+        BEHAVIOR_LINES.name: parse_behaviors(_stamped(spark, BEHAVIOR_LINES, behaviors)),
+        USER_INFO_LINES.name: parse_user_infos(_stamped(spark, USER_INFO_LINES, infos)),
+    }
+    groups = user_groups(*(on_wall_clock(accepted(lines)) for lines in parsed.values()), size)
     # Heartbeats form the group of the null user. Testing it together with an aggregate keeps the filter in place.
     lines_of_user = F.when(F.col("user_id").isNotNull(), F.col("n_behaviors") + F.col("n_infos"))
-    results = {
-        "token_volume": labelled_totals(totals, token_size),
-        "behavior_cogroup": labelled_groups(groups.where(lines_of_user > 0), cogroup_size),
-    }
-    run = Run(until="stopped", trigger_every=trigger_every)
-    writers = [
-        run.writer(rows.select(tuple_line(*rows.columns)), f"{output}/checkpoints/{job}")
-        .format("text")
-        .option("path", f"{output}/{job}")
-        for job, rows in results.items()
-    ]
-    run_writers(writers, finished)
-    volume, cogroups = (
-        spark.read.text(f"{output}/{job}").select(F.lit(job).alias("job"), F.col("value").alias("line_text"))
-        for job in results
+    bad_behaviors, bad_infos = (
+        lines.dropna(subset="reason").select(F.lit(feed).alias("feed"), "arrival_time", "reason", "raw_text")
+        for feed, lines in parsed.items()
     )
-    return volume.unionByName(cogroups)
+    return [
+        _line_writer(labelled_groups(groups.where(lines_of_user > 0), size), output, "behavior_cogroup", size, every),
+        _file_writer(bad_behaviors.union(bad_infos), output, "quarantine", every).format("parquet"),
+    ]
+
+
+def _stamped(spark: SparkSession, feed: Feed, source: Source) -> DataFrame:
+    return feed.read_stream(spark, source).select(F.current_timestamp().alias("arrival_time"), "raw_line")
+
+
+def _line_writer(rows: DataFrame, output: str, name: str, size: Duration, every: Duration) -> DataStreamWriter:
+    pin_durations(rows.sparkSession, f"{output}/checkpoints/{name}", size=size)
+    return _file_writer(rows.select(tuple_line(*rows.columns)), output, name, every).format("text")
+
+
+def _file_writer(rows: DataFrame, output: str, name: str, every: Duration) -> DataStreamWriter:
+    writer = Run(until="stopped", trigger_every=every).writer(rows, f"{output}/checkpoints/{name}")
+    return writer.option("path", f"{output}/{name}")
+
+
+def _printed(spark: SparkSession, output: str, name: str) -> DataFrame:
+    return spark.read.text(f"{output}/{name}").toDF("line_text")

@@ -2,14 +2,18 @@
 
 Use these for logic that column expressions cannot state. Spark partitions, shuffles and sorts the rows, and they
 cross to Python in Arrow batches. A function receives rows as named tuples and returns tuples in the order of the
-schema it declares. For windows on a stream, apply the same operators through ``streaming.publishing``.
+schema it declares. Where they fit, the forms on whole Arrow batches and on columns are several times faster. For
+windows on a stream, apply the same operators through ``streaming.publishing``.
+
+Each form means the same at every size. Those that can share a hot group among tasks are declared as such: mergeable
+aggregates, :class:`InSlices` and :func:`apply_with_partners`.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -17,15 +21,17 @@ from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tidegate.functions.durations import Duration, window_micros
 from tidegate.functions.times import window_start
 from tidegate.operators.arrow_rows import map_partition_rows, ship_with_tasks
 from tidegate.plans.ranges import RANGE, Ranges
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Measured, Stored
 from tidegate.plans.skew import SALT, hot_keys, to_every_slice, to_one_slice, with_slices
 from tidegate.session import rows_per_task
 
@@ -45,6 +51,7 @@ class TimeWindow(NamedTuple):
 
 WindowFunction = Callable[[tuple, TimeWindow, Iterator[Any]], Iterable[tuple]]
 CoGroupFunction = Callable[[list, list], Iterable[tuple]]
+BatchFunction = Callable[[pa.RecordBatch], Mapping[str, Any]]
 _GroupFunction = Callable[[tuple, Iterator[Any]], Iterable[tuple]]
 
 
@@ -58,12 +65,26 @@ class Aggregate:
     finish: Callable[[Any], tuple]
 
 
+@dataclass(frozen=True)
+class ColumnAggregate:
+    """A mergeable aggregate that runs in the JVM. Its state has named parts.
+
+    ``add`` is what one row adds to each part, ``merge`` the aggregate function that combines values of that part, and
+    ``create`` its value if nothing but null was added. ``finish`` computes the results from the parts.
+    """
+
+    create: Mapping[str, Any]
+    add: Mapping[str, Column]
+    merge: Mapping[str, Callable[[Column], Column]]
+    finish: Sequence[Column | str]
+
+
 @dataclass(frozen=True)
 class InSlices:
-    """How to compute a window function for a window too large for one task.
+    """A window function that can be worked on in parallel.
 
     ``summarise`` reduces a consecutive slice of the window's rows to any picklable value. ``combine`` is a window
-    function that receives those summaries, in order, in place of the rows.
+    function that receives those summaries, in order, in place of the rows. A small window is a single slice.
     """
 
     summarise: Callable[[Iterator[Any]], Any]
@@ -86,15 +107,46 @@ def flat_map_rows(df: DataFrame, function: Callable[[Any], Iterable[tuple]], sch
     return map_partition_rows(df, transform, StructType.fromDDL(schema))
 
 
+def map_batches(df: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """Like :func:`map_rows`, for a function that takes an Arrow batch and returns a column of results by each name."""
+
+    def checked(batch: pa.RecordBatch) -> Mapping[str, Any]:
+        columns = function(batch)
+        if any(len(column) != len(batch) for column in columns.values()):
+            raise ValueError("the function must return exactly one row for each that it is given")
+        return columns
+
+    return flat_map_batches(df, checked, schema)
+
+
+def flat_map_batches(df: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """Like :func:`map_batches`, with any number of results."""
+    target = to_arrow_schema(StructType.fromDDL(schema))
+    return df.mapInArrow(lambda batches: (pa.record_batch(function(batch), schema=target) for batch in batches), schema)
+
+
 def fold_windows(
-    df: DataFrame, keys: Sequence[str], size: Duration, aggregate: Aggregate, schema: str, time: str = "event_time"
+    df: DataFrame,
+    keys: Sequence[str],
+    size: Duration,
+    aggregate: Aggregate | ColumnAggregate,
+    schema: str,
+    time: str = "event_time",
 ) -> DataFrame:
-    """Run an :class:`Aggregate` per key and window, and put the keys and ``window_start`` before each result.
+    """Run an aggregate per key and window, and put the keys and ``window_start`` before each result.
 
     Every task folds its own rows first, so only states are shuffled and a hot key costs one state per task. A task
     that has gathered too many states hands them on and starts afresh.
     """
     windowed, group, values = _group_first(df, keys, size, time)
+    if isinstance(aggregate, ColumnAggregate):
+        parts = (
+            F.coalesce(aggregate.merge[name](added), F.lit(aggregate.create.get(name))).alias(name)
+            for name, added in aggregate.add.items()
+        )
+        result = F.struct(*aggregate.finish).cast(StructType.fromDDL(schema)).alias("_result")
+        return windowed.groupBy(*group).agg(*parts).select(*group, result).select(*group, "_result.*")
+
     width, named = len(group), _row_namer(values)
     most_states = rows_per_task(df.sparkSession)
 
@@ -124,18 +176,17 @@ def apply_windows(
     df: DataFrame,
     keys: Sequence[str],
     size: Duration,
-    function: WindowFunction,
+    function: WindowFunction | InSlices,
     schema: str,
     *,
     order: Sequence[str] = (),
     time: str = "event_time",
-    in_slices: InSlices | None = None,
 ) -> DataFrame:
     """Call ``function(key, window, rows)`` once per key and window; with no keys, once per window.
 
     ``rows`` iterates over the whole window in ``order`` without holding it in memory. The keys and
-    ``window_start`` are put before each tuple that the function yields. One call runs in one task, so give
-    ``in_slices`` if a window may be very large: hot windows are then worked on in parallel.
+    ``window_start`` are put before each tuple that the function yields. One call runs in one task, so state the
+    function as :class:`InSlices` if a window may be very large.
     """
     windowed, group, _ = _group_first(df, keys, size, time)
     length, declared = timedelta(microseconds=window_micros(size)), StructType.fromDDL(schema)
@@ -143,17 +194,19 @@ def apply_windows(
     def given_window(called: WindowFunction) -> _GroupFunction:
         return lambda key, rows: called(key[:-1], TimeWindow(key[-1], length), rows)
 
-    hot = None
-    if in_slices:
-        table = Stored(windowed)
-        windowed, hot = table.df, hot_keys(table, group)
-    if hot is None:
+    if not isinstance(function, InSlices):
         return _per_group(windowed, group, given_window(function), declared, order)
 
-    ordinary, large = _apart(windowed, hot, group)
-    summaries = _summarise_slices(large, group, order, in_slices.summarise)
-    combined = _per_group(summaries, group, given_window(in_slices.combine), declared, [RANGE], read=_unpickled)
-    return _per_group(ordinary, group, given_window(function), declared, order).unionByName(combined)
+    def in_one_slice(key: tuple, rows: Iterator[Any]) -> Iterable[tuple]:
+        return given_window(function.combine)(key, iter([function.summarise(rows)]))
+
+    table = Stored(windowed)
+    if (hot := hot_keys(table, group)) is None:
+        return _per_group(table.df, group, in_one_slice, declared, order)
+    ordinary, large = _apart(table.df, hot, group)
+    summaries = _summarise_slices(large, group, order, function.summarise)
+    combined = _per_group(summaries, group, given_window(function.combine), declared, [RANGE], read=_unpickled)
+    return _per_group(ordinary, group, in_one_slice, declared, order).unionByName(combined)
 
 
 def apply_cogroups(
@@ -165,46 +218,68 @@ def apply_cogroups(
     schema: str,
     *,
     time: str = "arrival_time",
-    divisible_left: bool = False,
-    thin_right: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Call ``function(left_rows, right_rows)`` once per key and window; either list may be empty.
+    """Call ``function(left_rows, right_rows)`` once per key and window with all its rows; either list may be empty.
 
     The keys and ``window_start`` are put before each tuple that the function yields. A call holds its group in
-    memory, so two options apply to hot groups. Set ``divisible_left`` if the function treats each left row on its
-    own: the left rows are then divided over several calls, each with all the right rows. ``thin_right`` reduces the
-    right rows of such groups, as a table, to those that can affect the result.
+    memory. If the function treats each left row on its own, :func:`apply_with_partners` needs no such bound.
     """
-    left, group, left_values = _group_first(left, keys, size, time)
-    right, _, right_values = _group_first(right, keys, size, time)
-    if thin_right and (hot_right := hot_keys(right, group)) is not None:
-        ordinary, crowded = _apart(right, hot_right, group)
-        right = ordinary.unionByName(thin_right(crowded))
-    hot_left = hot_keys(left, group) if divisible_left else None
-    call = [*group, *SALT]
+    left, group, _ = _group_first(left, keys, size, time)
+    right, _, _ = _group_first(right, keys, size, time)
+    return _per_cogroup(left, right, group, lambda rows, partners: function(list(rows), partners), schema)
 
-    def tagged(side: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
-        renamed = (F.col(value).alias(f"_{name}_{value}") for value in values)
-        return side.select(*call, F.lit(name == "left").alias("_is_left"), *renamed)
 
-    left = tagged(to_one_slice(left, hot_left, group), "left", left_values)
-    right = tagged(to_every_slice(right, hot_left, group), "right", right_values)
+def apply_with_partners(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    size: Duration,
+    function: Callable[[Any, list], Iterable[tuple]],
+    schema: str,
+    *,
+    time: str = "arrival_time",
+) -> DataFrame:
+    """Call ``function(left_row, right_rows)`` once per left row, with all the right rows of its key and window.
+
+    The left rows of a hot group are shared among tasks, and only the right rows are held in memory.
+    """
+    left, group, _ = _group_first(left, keys, size, time)
+    right, _, _ = _group_first(right, keys, size, time)
+    hot = hot_keys(left, group)
+
+    def for_each(rows: Iterator[Any], partners: list) -> Iterator[tuple]:
+        return chain.from_iterable(function(row, partners) for row in rows)
+
+    sides = to_one_slice(left, hot, group), to_every_slice(right, hot, group)
+    return _per_cogroup(*sides, [*group, *SALT], for_each, schema).drop(*SALT)
+
+
+def _per_cogroup(
+    left: DataFrame,
+    right: DataFrame,
+    group: Sequence[str],
+    function: Callable[[Iterator[Any], list], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` per group with an iterator over its left rows and a list of its right rows."""
+    left_values, right_values = (side.drop(*group).columns for side in (left, right))
     named_left, named_right = _row_namer(left_values), _row_namer(right_values)
     right_from = 1 + len(left_values)
 
+    def tagged(side: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
+        renamed = (F.col(value).alias(f"_{name}_{value}") for value in values)
+        return side.select(*group, F.lit(name == "left").alias("_is_left"), *renamed)
+
     def call_with_both(key: tuple, members: Iterator[tuple]) -> Iterable[tuple]:
-        left_rows, right_rows = [], []
-        for member in members:
-            if member[0]:
-                left_rows.append(named_left(member[1:right_from]))
-            else:
-                right_rows.append(named_right(member[right_from:]))
-        # A divided group has left rows, so a slice that got none must not pose as a group without them.
-        is_divided = key[-1] > 1
-        return () if is_divided and not left_rows else function(left_rows, right_rows)
+        right_rows = []
+        for is_left, side in groupby(members, itemgetter(0)):
+            if is_left:
+                return function((named_left(member[1:right_from]) for member in side), right_rows)
+            right_rows = [named_right(member[right_from:]) for member in side]
+        return function(iter(()), right_rows)
 
-    both = left.unionByName(right, allowMissingColumns=True)
-    return _per_group(both, call, call_with_both, StructType.fromDDL(schema), read=tuple).drop(*SALT)
+    both = tagged(left, "left", left_values).unionByName(tagged(right, "right", right_values), allowMissingColumns=True)
+    return _per_group(both, group, call_with_both, StructType.fromDDL(schema), ["_is_left"], read=tuple)
 
 
 def _per_group(
@@ -253,7 +328,7 @@ def _group_first(
     return df.where(F.col(time).isNotNull()).select(*keys, start, *values), [*keys, "window_start"], values
 
 
-def _apart(df: DataFrame, hot: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _apart(df: DataFrame, hot: Measured, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary groups and those of hot ones."""
     marked, is_hot = with_slices(df, hot, group, "_slices"), F.col("_slices") > 1
     return marked.where(~is_hot).drop("_slices"), marked.where(is_hot).drop("_slices")

@@ -3,41 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.durations import Duration, micros
+from tidegate.functions.durations import Duration, interval_text, micros
 from tidegate.functions.times import floor_div, plus, window_index, window_start
 from tidegate.operators.running import last_before, with_running
 from tidegate.operators.windows import window_bounds, window_key
 from tidegate.plans.skew import lookup_join, skew_join
 
 
-def cogroup_windows(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], size: Duration, time: str = "arrival_time"
-) -> DataFrame:
-    """One row per key and window with the contents of both sides; either may be empty.
+@dataclass(frozen=True)
+class Side:
+    """One input of a co-group: its ``rows``, and the expressions on them that give a row's ``keys`` and its ``time``.
+
+    ``values`` are the columns to keep of each row. A stream that is not watermarked by its time needs a ``delay``.
+    """
+
+    rows: DataFrame
+    keys: Sequence[Column | str]
+    values: Sequence[Column | str] = ()
+    time: Column | str = "arrival_time"
+    delay: Duration | None = None
+
+    def packed(self, names: Sequence[str], side: str) -> DataFrame:
+        """The keys under ``names``, the ``_time``, and the values as a struct called ``side``."""
+        values = F.struct(*self.values or [F.lit(True).alias("present")])
+        rows = self.rows.select(*self.keys, self.time, values).toDF(*names, "_time", side)
+        return rows if self.delay is None else rows.withWatermark("_time", interval_text(self.delay))
+
 
-    ``left`` and ``right`` are sorted arrays of (``row``, ``copies``), where ``row`` holds that side's other
-    columns. Equal rows are counted before they are collected, so a hot group is only as large as its distinct
-    rows. Works on tables and on watermarked streams.
+def cogroup_tallies(left: Side, right: Side, size: Duration) -> DataFrame:
+    """The co-groups in long form: per key and window, each distinct ``left`` or ``right`` value and its ``copies``.
+
+    The keys are named as on the left. No group is ever gathered in one place, so this suits groups of any size.
     """
+    keys, tallies = _tallies(left, right, size)
+    return tallies.select(*keys, *window_bounds(tallies, size), "left", "right", "copies")
+
 
-    def packed(side: DataFrame, name: str) -> DataFrame:
-        return side.select(*keys, time, F.struct(*side.drop(*keys, time).columns).alias(name))
+def cogroup_windows(left: Side, right: Side, size: Duration) -> DataFrame:
+    """One row per key and window with the contents of both sides; either may be empty.
+
+    ``left`` and ``right`` are sorted arrays of (``row``, ``copies``), where ``row`` holds that side's values. Equal
+    rows are counted before they are collected, so a hot group is only as large as its distinct rows. Works on tables
+    and on watermarked streams.
+    """
 
     def contents(name: str) -> Column:
         entry = F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("row"), "copies"))
         return F.sort_array(F.collect_list(entry)).alias(name)
 
-    both = packed(left, "left").unionByName(packed(right, "right"), allowMissingColumns=True)
-    tallies = both.groupBy(*keys, window_key(both, time, size), "left", "right").agg(F.count("*").alias("copies"))
-    if not both.isStreaming:
+    keys, tallies = _tallies(left, right, size)
+    if not tallies.isStreaming:
         # The tallies are distinct already, so collecting them before the shuffle would only make them costlier to move.
         tallies = tallies.repartition(*keys, "window")
     groups = tallies.groupBy(*keys, "window").agg(contents("left"), contents("right"))
-    return groups.select(*keys, *window_bounds(both, size), "left", "right")
+    return groups.select(*keys, *window_bounds(tallies, size), "left", "right")
+
+
+def _tallies(left: Side, right: Side, size: Duration) -> tuple[list[str], DataFrame]:
+    keys = left.rows.select(*left.keys).columns
+    both = left.packed(keys, "left").unionByName(right.packed(keys, "right"), allowMissingColumns=True)
+    timed = both if both.isStreaming else both.dropna(subset="_time")
+    values = timed.groupBy(*keys, window_key(both, "_time", size), "left", "right")
+    return keys, values.agg(F.count("*").alias("copies"))
 
 
 def side_size(side: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.durations import Duration, micros, window_micros
-from tidegate.functions.times import floor_div, minus, window_start
+from tidegate.functions.times import floor_div, minus, window_index, window_start
 from tidegate.operators.running import max_before, min_before, sum_before, with_running
 from tidegate.plans.scratch import Measured, Stored, measured
 from tidegate.plans.skew import lookup_join
@@ -67,6 +67,30 @@ def with_assigned_time(events: DataFrame | Measured) -> DataFrame:
     return with_time_seen(events).withColumn("assigned_time", F.greatest("event_time", "time_seen")).drop("time_seen")
 
 
+def with_assigned_window(events: DataFrame | Measured, size: Duration) -> DataFrame:
+    """Add the ``window_start`` of each record's :func:`with_assigned_time`, without sorting the records.
+
+    It is a step function of ``seq``, which rises at the first record of a window unless a later window has begun
+    before. The steps are filed under equal stretches of ``seq``, and each record looks up those of its stretch.
+    """
+    events = measured(events).df
+    windows = events.groupBy((-window_index("event_time", size)).alias("windows_back"))
+    ends = windows.agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    firsts = Stored(ends, lowest=F.zeroifnull(F.min("first")), highest=F.zeroifnull(F.max("last")))
+    lowest, highest = firsts.metrics["lowest"], firsts.metrics["highest"]
+    stretch_bits = min(((highest - lowest) // max(firsts.rows, 1)).bit_length(), 63)
+
+    scanned = with_running(firsts, [], ["windows_back"], overtaken=min_before("first"))
+    until = F.coalesce(F.col("overtaken") - 1, F.lit(highest))
+    stretches = F.sequence(F.shiftright("first", stretch_bits), F.shiftright(until, stretch_bits))
+    steps = scanned.where(F.col("first") <= until).withColumn("_stretch", F.explode(stretches))
+    filed = steps.groupBy("_stretch").agg(F.collect_list(F.struct("first", "windows_back")).alias("_steps"))
+    records = events.withColumn("_stretch", F.shiftright("seq", stretch_bits))
+    step = F.array_max(F.filter("_steps", lambda step: step["first"] <= F.col("seq")))
+    start = F.timestamp_micros(-step["windows_back"] * window_micros(size))
+    return lookup_join(records, firsts.derive(filed), ["_stretch"]).select(*events.columns, start.alias("window_start"))
+
+
 def window_closers(
     events: DataFrame, size: Duration, margins: Mapping[str, int], details: Sequence[str] = ()
 ) -> Measured:
@@ -107,19 +131,28 @@ def _timeline(events: DataFrame, size: Duration, margins: Mapping[str, int], fir
 
 
 def with_status(
-    events: DataFrame | Measured, rule: WindowRule, time_seen: int | None = None, trusted: Column | None = None
+    events: DataFrame | Measured,
+    rule: WindowRule,
+    time_seen: int | None = None,
+    trusted: Column | None = None,
+    *,
+    time: Column | str = "event_time",
+    order: Column | str = "seq",
 ) -> DataFrame:
     """Add each record's ``window_start`` and its ``status``: on time, late or dropped.
 
-    ``time_seen`` is the greatest event time, in epoch microseconds, of any records that came before these. If
-    ``trusted`` is given, only the records that meet it move the watermark. An input that is not measured yet is
-    stored first, since it is read twice.
+    ``time`` and ``order`` give a record's event time and its place in the order of arrival; neither may be null, and
+    records that tie in the order do not see each other. ``time_seen`` is the greatest event time, in epoch
+    microseconds, of any records that came before these. If ``trusted`` is given, only the records that meet it move
+    the watermark. An input that is not measured yet is stored first, since it is read twice.
     """
-    timed = measured(events).df.withColumn("window_start", window_start("event_time", rule.size))
-    closers = window_closers(timed if trusted is None else timed.where(trusted), rule.size, rule.margins)
+    order = F.col(order) if isinstance(order, str) else order
+    timed = measured(events).df.withColumn("window_start", window_start(time, rule.size))
+    movers = (timed if trusted is None else timed.where(trusted)).select(time, order).toDF("event_time", "seq")
+    closers = window_closers(movers, rule.size, rule.margins)
 
     def came_after(closer: str) -> Column:
-        after = F.col(closer) < F.col("seq")
+        after = F.col(closer) < order
         if time_seen is None:
             return after
         return after | (F.unix_micros("window_start") <= time_seen - rule.margins[closer] - window_micros(rule.size))

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.analytics import row_functions
-from tidegate.analytics.profiles import distinct_moments
 from tidegate.analytics.shop import ACTIVITY_WINDOW
 from tidegate.functions.text import comma_fields
-from tidegate.jobs.event_counts import EVENT_WINDOW, process_event_windows
+from tidegate.jobs.event_counts import EVENT_WINDOW, aggregate_user_activity, process_event_windows
 from tidegate.jobs.profiles import apply_to_cogroups
-from tidegate.operators.callbacks import apply_windows, flat_map_rows, fold_windows, map_rows
+from tidegate.operators.callbacks import apply_windows, flat_map_batches, fold_windows, map_batches
 from tidegate.operators.windows import aggregate_windows
 from tidegate.plans.scratch import scratch_folder
 from tidegate.queries.inputs import named_events, raw, shop_actions
 from tidegate.queries.profiles import both_paths
 from tidegate.queries.sql_fragments import ACTIONS, NAMED, PROFILES, TOKENS
-from tidegate.sources.feeds import NAMED_EVENT_LINES, TOKEN_LINES
+from tidegate.sources.feeds import BEHAVIOR_TOPIC, NAMED_EVENT_LINES, TOKEN_LINES
 
 
 def normalised_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named event with its name in one Unicode form and case, its epoch milliseconds and a weight.
 
-    Senders spell one name in several ways, and ``name_key`` lets them be counted together. It shows ``map_rows``.
+    Senders spell one name in several ways, and ``name_key`` lets them be counted together. It shows ``map_batches``.
     """
     events = named_events(spark, data_dir, "name").select("seq", "name", "event_time")
-    return map_rows(events, row_functions.normalise_name, row_functions.NORMALISED_SCHEMA)
+    return map_batches(events, row_functions.normalise_names, row_functions.NORMALISED_SCHEMA)
 
 
 NORMALISED_NAMES_SQL = f"""WITH {NAMED}
@@ -37,10 +36,10 @@ FROM named"""
 def line_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's distinct tokens, with their first position and their number.
 
-    Tallying within the line shrinks the input of any later word count. It shows ``flat_map_rows``.
+    Tallying within the line shrinks the input of any later word count. It shows ``flat_map_batches``.
     """
     lines = raw(spark, data_dir, TOKEN_LINES).select("seq", comma_fields(F.col("raw_line")).alias("tokens"))
-    return flat_map_rows(lines, row_functions.tally_tokens, row_functions.TALLY_SCHEMA)
+    return flat_map_batches(lines, row_functions.tally_lines, row_functions.TALLY_SCHEMA)
 
 
 LINE_TALLIES_SQL = f"""WITH {TOKENS}
@@ -54,7 +53,8 @@ def activity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     ``fold_windows``.
     """
     actions = shop_actions(spark, data_dir, "user_id").select("user_id", "event_time")
-    return fold_windows(actions, ["user_id"], ACTIVITY_WINDOW, row_functions.TIME_SPAN, row_functions.SPAN_SCHEMA)
+    span = row_functions.time_span_columns()
+    return fold_windows(actions, ["user_id"], ACTIVITY_WINDOW, span, row_functions.SPAN_SCHEMA)
 
 
 ACTIVITY_SPANS_SQL = f"""WITH {ACTIONS}
@@ -63,15 +63,31 @@ SELECT user_id, w AS window_start, count(*) AS cnt, min(event_time) AS first_tim
 FROM half_hours GROUP BY user_id, w"""
 
 
-def _measure_runs(events: DataFrame) -> DataFrame:
+def first_and_last_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's count and first and last item per half hour on the stream, without the records of closed windows.
+
+    They tell where a visit began and where it ended. It shows a Python aggregate in ``aggregate_user_activity``.
+    """
+    paths = BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark)
+    ends, schema = row_functions.ITEM_ENDS, row_functions.ITEM_ENDS_SCHEMA
+    return aggregate_user_activity(spark, *paths, ends, schema, fields=["item_id"])
+
+
+FIRST_AND_LAST_ITEMS_SQL = f"""WITH {ACTIONS}
+SELECT user_id, w AS window_start, count(*) AS cnt, first(item_id ORDER BY event_time, seq) AS first_item,
+    last(item_id ORDER BY event_time, seq) AS last_item
+FROM half_hours WHERE kept GROUP BY user_id, w"""
+
+
+def measure_runs(events: DataFrame) -> DataFrame:
+    """The runs of equal behavior in each name's minute of some named events."""
     return apply_windows(
         events.select("name", "behavior", "event_time", "seq"),
         ["name"],
         EVENT_WINDOW,
-        row_functions.measure_runs,
+        row_functions.RUNS_IN_SLICES,
         row_functions.RUNS_SCHEMA,
         order=["event_time", "seq"],
-        in_slices=row_functions.RUNS_IN_SLICES,
     )
 
 
@@ -94,7 +110,7 @@ def behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     Long runs reveal retry loops and stuck clients. Events are ordered by time and then by ``seq``, and the earliest of
     several longest runs is reported. It shows ``apply_windows`` with a key.
     """
-    return _measure_runs(named_events(spark, data_dir, "name", "behavior"))
+    return measure_runs(named_events(spark, data_dir, "name", "behavior"))
 
 
 BEHAVIOR_RUNS_SQL = f"WITH {NAMED}, counted_events AS (FROM minutes), {_RUNS_OF_EVENTS}"
@@ -105,7 +121,7 @@ def streamed_behavior_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The function is that of :func:`behavior_runs`. It is called once per window, when the watermark has closed it.
     """
-    return process_event_windows(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark), _measure_runs)
+    return process_event_windows(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark), measure_runs)
 
 
 STREAMED_BEHAVIOR_RUNS_SQL = f"""WITH {NAMED},
@@ -122,10 +138,9 @@ def name_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         counts,
         [],
         EVENT_WINDOW,
-        row_functions.measure_concentration,
+        row_functions.CONCENTRATION_IN_SLICES,
         row_functions.CONCENTRATION_SCHEMA,
         time="window_start",
-        in_slices=row_functions.CONCENTRATION_IN_SLICES,
     )
 
 
@@ -149,8 +164,6 @@ def nearest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark),
         row_functions.nearest_profile,
         row_functions.NEAREST_SCHEMA,
-        divisible_left=True,
-        thin_right=distinct_moments,
     )
 
 

@@ -114,3 +114,19 @@ def periodic_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Each count lies between that of :func:`name_counts` and a full recount, and appears while its minute is still open.
     """
     return event_counts.count_names_periodically(spark, NAMED_EVENT_LINES.path(data_dir), scratch_folder(spark))
+
+
+def users_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's actions, distinct users and distinct buyers up to the end of each half hour.
+
+    The records of closed windows are left out, as a live consumer would have to. Within a date no figure falls.
+    """
+    return event_counts.count_users_today(spark, BEHAVIOR_TOPIC.path(data_dir), scratch_folder(spark))
+
+
+USERS_SO_FAR_SQL = f"""WITH {ACTIONS},
+counted AS (SELECT *, CAST(w AS DATE) AS event_date FROM half_hours WHERE kept)
+SELECT event_date, window_start, count(*) AS actions, count(DISTINCT user_id) AS users,
+    count(DISTINCT user_id) FILTER (behavior = 'buy') AS buyers
+FROM (SELECT DISTINCT event_date, w AS window_start FROM counted) JOIN counted USING (event_date)
+WHERE w <= window_start GROUP BY event_date, window_start"""

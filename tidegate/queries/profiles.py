@@ -20,13 +20,17 @@ def both_paths(data_dir: str) -> tuple[str, str]:
 def stored_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's actions and profile lines per 2 minutes, from the stored feeds.
 
-    ``behaviors`` lists the actions and ``infos`` the pairs of profile fields, both sorted and with their repeats. A
-    side without lines is empty text.
+    A row is one distinct behavior or one distinct profile with its ``copies``, and has nulls for the other side. In
+    this form a group may be of any size.
     """
-    return profiles.user_groups(*behaviors_and_infos(spark, data_dir))
+    return profiles.user_tallies(*behaviors_and_infos(spark, data_dir))
 
 
-STORED_USER_GROUPS_SQL = f"""WITH {PROFILES},
+STORED_USER_GROUPS_SQL = f"""WITH {PROFILES}
+SELECT user_id, w AS window_start, behavior, info_1, info_3, count(*) AS copies
+FROM (FROM behaviors UNION ALL BY NAME FROM infos) GROUP BY ALL"""
+
+_WHOLE_GROUPS = f"""WITH {PROFILES},
 acted AS (
     SELECT user_id, w, count(*) AS n, string_agg(behavior, ',' ORDER BY behavior) AS text FROM behaviors GROUP BY ALL),
 described AS (
@@ -48,7 +52,7 @@ def streamed_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAMED_USER_GROUPS_SQL = f"""
 SELECT user_id, {labels(2)}, n_behaviors, n_infos, behaviors, infos
-FROM (SELECT * RENAME (window_start AS w) FROM ({STORED_USER_GROUPS_SQL}))"""
+FROM (SELECT * RENAME (window_start AS w) FROM ({_WHOLE_GROUPS}))"""
 
 _PAIRS = f"""WITH {PROFILES}
 SELECT behaviors.seq AS behavior_seq, infos.seq AS info_seq, user_id, w AS window_start, behavior, info_1, info_3"""

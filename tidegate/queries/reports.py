@@ -35,6 +35,7 @@ REPORTS = {
         tokens.heavy_tokens,
         times.reformatted_times,
         times.epoch_conversions,
+        times.almaty_in_new_york,
         profiles.stored_user_groups,
         profiles.window_pairs,
         profiles.segment_counts,
@@ -52,6 +53,8 @@ REPORTS = {
         shop.browse_groups,
         fares.line_transfers,
         fares.card_journeys,
+        fares.unmatched_refunds,
+        fares.late_upload_losses,
     )
 }
 

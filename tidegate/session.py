@@ -11,11 +11,8 @@ BROADCAST_ROWS = "spark.tidegate.broadcastRows"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Results depend on these: times are read and printed in UTC, and the last of a repeated JSON name wins.
-_REQUIRED = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+# Results depend on this: times are read and printed in UTC.
+_REQUIRED = {"spark.sql.session.timeZone": "UTC"}
 
 # Only speed depends on these, so a value that the session already has is kept.
 _PREFERRED = {
@@ -69,12 +66,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def _preferred_for_master(spark: SparkSession) -> dict[str, str]:
     if not is_local(spark):
         return _PREFERRED_ON_A_CLUSTER
-    return {
-        # Every micro-batch commits every state partition, and the default of 200 is meant for a cluster.
-        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
-        # Otherwise every streaming query gets its own class loader, and compiles the same expressions again.
-        "spark.sql.artifact.isolation.enabled": "false",
-    }
+    # Every micro-batch commits every state partition, and the default of 200 is meant for a cluster.
+    return {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+import math
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidegate.operators.arrow_rows import map_partition_rows, ship_with_tasks
+from tidegate.plans.scratch import Stored
+from tidegate.plans.skew import lookup_join
+
+_ROWS_PER_SESSION = 25_000
 
 
 def write_rows(df: DataFrame, open_writer: Callable[[], AbstractContextManager[Callable[[Row], object]]]) -> None:
-    """Pass every row to a writer of your own, on the executors. For a stream, call this from a batch handler.
+    """Pass every row of a table to a writer of your own, on the executors and without a shuffle.
 
     ``open_writer`` is a context manager that opens a connection, yields the function that writes one row, and closes
     it again. It is entered once per task that has rows. Errors are raised, and a retried task writes its rows again.
@@ -24,3 +38,95 @@ def write_rows(df: DataFrame, open_writer: Callable[[], AbstractContextManager[C
                     write(row)
 
     df.foreachPartition(write_partition)
+
+
+class Writer(Protocol):
+    """A writer that works in named sessions. Each task gets its own copy.
+
+    A retry or a replay repeats a session under the same name and with the same rows. A writer that makes a session
+    visible only when it closes, and declines one that it has already, therefore stores each row exactly once.
+    """
+
+    def open(self, session_id: str) -> bool | None:
+        """Begin a session, or return ``False`` to decline it."""
+
+    def write(self, row: Mapping[str, Any]) -> None:
+        """Take one row. Timestamps are naive ``datetime`` values in UTC."""
+
+    def close(self, error: BaseException | None) -> None:
+        """End the session. If a write failed, this gets its error, which is raised afterwards."""
+
+
+def write_in_sessions(batch: DataFrame, writer: Writer, name: str) -> DataFrame:
+    """The ``session_id`` and ``session_rows`` of a batch's sessions. Computing this table is what does the writing.
+
+    A hash of a row decides its session, whose name starts with ``name``.
+    """
+    columns = batch.columns
+    sessions = max(1, math.ceil(batch.count() / _ROWS_PER_SESSION))
+    session_id = F.concat_ws("-", F.lit(name), F.pmod(F.xxhash64(*columns), sessions)).alias("_session")
+
+    def deliver(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for session, members in groupby(rows, itemgetter(0)):
+            if writer.open(session) is False:
+                yield session, sum(1 for _ in members)
+                continue
+            written = 0
+            try:
+                for written, (_, *values) in enumerate(members, 1):
+                    writer.write(dict(zip(columns, values)))
+            except BaseException as error:
+                writer.close(error)
+                raise
+            writer.close(None)
+            yield session, written
+
+    dealt = batch.select(session_id, *columns).repartition(sessions, "_session").sortWithinPartitions("_session")
+    return map_partition_rows(dealt, deliver, StructType.fromDDL("session_id string, session_rows bigint"))
+
+
+class JsonLinesWriter:
+    """A :class:`Writer` that stores each session as one file of JSON lines, whose last line counts the others.
+
+    ``folder`` is an absolute path or an address that PyArrow can open from every executor.
+    """
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def open(self, session_id: str) -> bool:
+        self._files, folder = fs.FileSystem.from_uri(self._folder)
+        self._session_id, self._rows = session_id, 0
+        self._draft, self._path = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{session_id}.json"
+        if self._files.get_file_info(self._path).is_file:
+            return False
+        self._files.create_dir(folder)
+        self._stream = self._files.open_output_stream(self._draft, buffer_size=1024 * 1024)
+        return True
+
+    def write(self, row: Mapping[str, Any]) -> None:
+        self._write_line(row=row)
+        self._rows += 1
+
+    def close(self, error: BaseException | None) -> None:
+        with self._stream:
+            self._write_line(session_rows=self._rows)
+        if error is None:
+            self._files.move(self._draft, self._path)
+        else:
+            self._files.delete_file(self._draft)
+
+    def _write_line(self, **fields: Any) -> None:
+        self._stream.write(f"{json.dumps({'session_id': self._session_id, **fields}, default=str)}\n".encode())
+
+
+def read_json_sessions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that a :class:`JsonLinesWriter` stored, each with its ``session_id`` and that session's own count."""
+    layout = StructType.fromDDL("session_id string, session_rows bigint").add("row", StructType.fromDDL(schema))
+    lines = spark.read.schema(layout).option("mode", "FAILFAST").json(folder)
+    counts = Stored(lines.where(F.col("session_rows").isNotNull()).drop("row"))
+    rows = lines.where(F.isnull("session_rows")).drop("session_rows")
+    return lookup_join(rows, counts, ["session_id"]).select("row.*", "session_id", "session_rows")
+
+
+ship_with_tasks(__name__)

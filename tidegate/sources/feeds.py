@@ -23,6 +23,9 @@ Source = str | DataFrame
 _BYTES_PER_BUSY_CORE = 1024 * 1024
 _BYTES_PER_PARSING_TASK = 256 * 1024
 
+# The most that a stream has to read again after a failure.
+_BYTES_PER_BATCH = 128 * 1024**3
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -65,10 +68,8 @@ class Feed:
             return socket_stream(spark, address.hostname, address.port)
         if address.scheme == "text":
             return text_folder_stream(spark, source.removeprefix("text:"), files_per_batch)
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(_streamable(spark, source))
+        step = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        stream = spark.readStream.schema(self.schema).options(**step).parquet(_streamable(spark, source))
         return self._spread(stream, source) if spread else stream
 
     def check_columns(self, df: DataFrame) -> None:

@@ -30,8 +30,8 @@ def topic_stream(spark: SparkSession, servers: str, topic: str = "") -> DataFram
 def as_topic_feed(records: DataFrame) -> DataFrame:
     """Rename the connector's columns to those of the stored topic feed.
 
-    Partitions have no common order, so their records are interleaved by the broker's timestamp. That order is
-    the ``position`` from which a job numbers each batch.
+    Partitions have no common order, so their records are interleaved by their timestamps. A job numbers each batch
+    from that ``position``, and keeps the order of the offsets within a partition.
     """
     return records.select(
         F.struct(F.unix_micros("timestamp").alias("appended"), "partition", "offset").alias("position"),

@@ -33,22 +33,23 @@ class TimeSpan:
         before_end = F.col(time) < instant(self.end)
         return before_end if self.start <= BEGINNING else before_end & (F.col(time) >= instant(self.start))
 
-    def widened(self, margin: Duration) -> TimeSpan:
-        """The span with ``margin`` added on both sides."""
-        return self if self.is_empty else TimeSpan(self.start - micros(margin), self.end + micros(margin))
+    def widened(self, before: Duration, after: Duration) -> TimeSpan:
+        """The span with a margin added on each side."""
+        return self if self.is_empty else TimeSpan(self.start - micros(before), self.end + micros(after))
 
 
 @dataclass(frozen=True)
 class ClosingRule:
     """Windows of ``size`` close once the clock of every input is ``wait`` and ``reach`` past their end.
 
-    ``reach`` is how far outside a window a row can lie and still affect its result. With ``reopens``, a row that
-    comes for a published window has the windows from there on published again; without, the operator drops it.
+    A row can lie up to ``history`` before a window or ``reach`` after it and still affect its result. With ``reopens``,
+    a row that comes for a published window has that window corrected; without, the operator drops it.
     """
 
     size: Duration
     wait: Duration
     reach: Duration = "0 seconds"
+    history: Duration = "0 seconds"
     reopens: bool = False
 
     def window_start(self, time: int) -> int:
@@ -59,6 +60,10 @@ class ClosingRule:
         """The start of the earliest window whose result a row at ``time`` can change."""
         return self.window_start(time - micros(self.reach))
 
+    def affected(self, earliest: int, latest: int) -> TimeSpan:
+        """The windows whose results rows between two times can change."""
+        return TimeSpan(self.first_affected(earliest), self.begun_until([latest + micros(self.history)]))
+
     def closed_until(self, clocks: Sequence[int | None]) -> int:
         """The end of the newest window that the clocks have closed. An input without a clock holds up all windows."""
         return BEGINNING if None in clocks else self.first_affected(min(clocks) - micros(self.wait))

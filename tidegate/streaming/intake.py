@@ -1,6 +1,8 @@
 """The first stage of a streaming job: each micro-batch is parsed once and committed as typed rows.
 
 Later stages read those rows and the progress committed with them, so they can be repeated after any failure.
+Before they do, the intake is *sealed*. The batches between two seals may come in any order, since they are judged
+together by ``seq``.
 """
 
 from __future__ import annotations
@@ -8,8 +10,8 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from itertools import takewhile
+from dataclasses import asdict, dataclass, replace
+from itertools import groupby, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 from tidegate.functions.durations import Duration, micros
 from tidegate.operators.changes import first_deliveries, merge_bitmaps, offset_bitmaps, offset_word
 from tidegate.operators.ingest import ErrorPolicy
-from tidegate.operators.running import sum_before, with_running
+from tidegate.operators.running import max_before, sum_before, with_running
 from tidegate.plans.scratch import Measured, Stored, short_lived_storage
 from tidegate.plans.skew import having_keys
 from tidegate.sinks.tables import Notes, SplitTables, UpsertTable, from_notes, no_rows
 from tidegate.streaming.runs import Consumer, Run, consume
 
 _QUARANTINE_COLUMNS = ("seq", "reason", "raw_text")
+_SEAL_FILE = "_sealed"
 _TOPIC_POSITION = ("topic_partition", "topic_offset")
 
 _log = logging.getLogger(__name__)
@@ -35,11 +38,12 @@ class Progress:
 
     ``clock`` is the greatest time so far and ``earliest`` the least of this batch. ``records`` counts the accepted
     records so far, and ``quarantined`` the bad ones of this batch. The ``_before`` fields hold the values from before
-    this batch.
+    this batch, and the ``sealed_`` fields those at the last seal before it. ``first_seq`` is the least of this batch.
     """
 
     version: int = 0
     batch: int = -1
+    first_seq: int | None = None
     last_seq: int | None = None
     earliest: int | None = None
     clock: int | None = None
@@ -47,6 +51,9 @@ class Progress:
     records: int = 0
     records_before: int = 0
     quarantined: int = 0
+    sealed_version: int = 0
+    sealed_seq: int | None = None
+    sealed_clock: int | None = None
 
     @property
     def accepted(self) -> int:
@@ -58,13 +65,14 @@ class Intake:
     """Commits the batches of a parsed stream to ``accepted`` and ``quarantine`` tables in ``folder``.
 
     Accepted rows keep ``seq``, ``time`` and ``columns``, and ``time`` drives the clock. Under event time the order of
-    arrival decides results, so batches must come in ``seq`` order. A live source, which has none, is numbered here.
+    arrival decides results, so a record that comes after a seal but belongs before it is quarantined as
+    ``out_of_order``. A live source, which has no ``seq``, is numbered here.
 
     :param trusted: only the rows that meet this move the clock.
     :param needed: only the rows that meet this are stored.
     :param combine: aggregates each batch before it is stored, for a job that has no use for single rows.
-    :param retention: how far behind the clock a row may lie. Older ones are quarantined as ``beyond_retention``, which
-        lets the job give up the rows that it would need to take them in.
+    :param retention: how far behind the sealed clock a row may lie. Older ones are quarantined as
+        ``beyond_retention``, which lets the job give up the rows that it would need to take them in.
     """
 
     quarantine_columns: Sequence[str] = _QUARANTINE_COLUMNS
@@ -106,6 +114,13 @@ class Intake:
         now = self.progress()
         _log.info("%s: batch %d has %d good and %d bad rows", self.folder, batch_id, now.accepted, now.quarantined)
 
+    def seal(self) -> Progress:
+        """Mark that what has been committed is about to be published, and return the progress so far."""
+        now = self.progress()
+        if now.version and not self._is_sealed(now):
+            self._accepted.files.write_text(self._seal_path(now), "")
+        return now
+
     def progress(self, version: int | None = None) -> Progress:
         """The progress after a version of the accepted table, by default the newest."""
         return from_notes(Progress, self._accepted.notes(version))
@@ -116,7 +131,17 @@ class Intake:
 
     def batches_from(self, time: int, through: Progress) -> list[Progress]:
         """The batches that hold every record at or after ``time``, and all that arrived since the first of those."""
-        return self._newest_batches(through, lambda batch: batch.clock is not None and batch.clock >= time)
+        first_seqs: list[int] = []
+
+        def is_needed(batch: Progress) -> bool:
+            needed = (batch.clock is not None and batch.clock >= time) or (
+                batch.last_seq is not None and any(seq < batch.last_seq for seq in first_seqs)
+            )
+            if self._time == "event_time" and batch.first_seq is not None:
+                first_seqs.append(batch.first_seq)
+            return needed
+
+        return self._newest_batches(through, is_needed)
 
     def earliest_since(self, version: int, through: Progress) -> int | None:
         """The earliest time in :meth:`batches_after`; ``None`` if they have no record."""
@@ -132,9 +157,11 @@ class Intake:
         return Measured(rows, sum(batch.accepted for batch in batches))
 
     def drain(self, after_batch: int) -> Iterator[tuple[Progress, Measured]]:
-        """Each batch after the given one with its rows, for a job that has no use for them afterwards."""
-        for batch in self._newest_batches(self.progress(), lambda batch: batch.batch > after_batch):
-            yield batch, self.rows([batch])
+        """The rows after the given batch, from seal to seal, for a job that has no use for them afterwards."""
+        pending = self._newest_batches(self.progress(), lambda batch: batch.batch > after_batch)
+        for _, together in groupby(pending, lambda batch: batch.sealed_version):
+            batches = list(together)
+            yield replace(batches[-1], clock_before=batches[0].clock_before), self.rows(batches)
         self._accepted.forget(self._accepted.versions)
 
     def forget_before(self, time: int) -> None:
@@ -148,14 +175,31 @@ class Intake:
         versions = (version for version in self._accepted.versions[::-1] if version <= through.version)
         return list(takewhile(wanted, map(self.progress, versions)))[::-1]
 
+    def _seal_path(self, batch: Progress) -> str:
+        return f"{self._accepted.folder(batch.version)}/{_SEAL_FILE}"
+
+    def _is_sealed(self, batch: Progress) -> bool:
+        return self._accepted.files.exists(self._seal_path(batch))
+
+    def _standing(self) -> Progress:
+        """The progress that the next batch starts from, which includes a seal on the newest."""
+        now = self.progress()
+        if not self._is_sealed(now):
+            return now
+        return replace(now, sealed_version=now.version, sealed_seq=now.last_seq, sealed_clock=now.clock)
+
     def _screened(self, batch: DataFrame) -> DataFrame:
-        """The batch as it is to be stored: here, with the rows beyond the retention marked as bad."""
-        clock = self.progress().clock
-        if self.retention is None or clock is None:
+        """The batch as it is to be stored: the rows that come too late to be judged are marked as bad."""
+        now = self._standing()
+        if self._time == "event_time" and now.sealed_seq is not None:
+            reason, applies = "out_of_order", F.col("seq") <= now.sealed_seq
+        elif self.retention is not None and now.sealed_clock is not None:
+            reason, applies = "beyond_retention", F.unix_micros(self._time) < now.sealed_clock - micros(self.retention)
+        else:
             return batch
-        too_old = F.col("reason").isNull() & (F.unix_micros(self._time) < clock - micros(self.retention))
-        verdict = {"reason": F.lit("beyond_retention"), "raw_text": F.to_json(F.struct(*self._columns))}
-        return batch.withColumns({name: F.when(too_old, text).otherwise(F.col(name)) for name, text in verdict.items()})
+        marked = F.col("reason").isNull() & applies
+        verdict = {"reason": F.lit(reason), "raw_text": F.to_json(F.struct(*self._columns))}
+        return batch.withColumns({name: F.when(marked, text).otherwise(F.col(name)) for name, text in verdict.items()})
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         good = F.col("reason").isNull()
@@ -180,12 +224,11 @@ class Intake:
     def _progress_after(self, measured: Notes) -> Notes:
         """The notes for a batch that has been written. Raises if it must not be committed."""
         self._policy.enforce(measured)
-        before = self.progress()
-        first_seq = measured["first_seq"]
-        if self._time == "event_time" and None not in (first_seq, before.last_seq) and first_seq <= before.last_seq:
-            raise ValueError(f"seq {first_seq} came after seq {before.last_seq}; files must land in seq order")
-        after = Progress(
+        before = self._standing()
+        after = replace(
+            before,
             version=before.version + 1,
+            first_seq=measured["first_seq"],
             last_seq=_greatest(before.last_seq, measured["last_seq"]),
             earliest=measured["earliest"],
             clock=_greatest(before.clock, measured["latest"]),
@@ -200,7 +243,8 @@ class Intake:
 class DeduplicatingIntake(Intake):
     """An intake for a topic that takes only the first delivery at each position, good or bad.
 
-    Positions are remembered for good, at one bit each, in the table ``seen``.
+    Positions are remembered for good, at one bit each, in the table ``seen``. Only sealed batches are entered there,
+    since a later batch may still hold an earlier delivery. Until then, repeats are removed when the rows are read.
     """
 
     quarantine_columns = (*_QUARANTINE_COLUMNS, *_TOPIC_POSITION)
@@ -209,16 +253,33 @@ class DeduplicatingIntake(Intake):
         super().__init__(parsed, folder, time, [*columns, *_TOPIC_POSITION], on_error)
         self._seen = UpsertTable(parsed.sparkSession, f"{folder}/seen", merge_bitmaps)
 
-    def take(self, batch: DataFrame, batch_id: int) -> None:
-        super().take(batch, batch_id)
-        if batch_id > self._seen.last_batch:
-            good, bad = (
-                table.added_by(table.latest).select(*_TOPIC_POSITION)
-                for table in (self._tables["accepted"], self._tables["quarantine"])
-            )
-            self._seen.write(offset_bitmaps(good.unionByName(bad)), batch=batch_id)
+    def seal(self) -> Progress:
+        now = super().seal()
+        self._remember(now.version)
+        return now
+
+    def batches_from(self, time: int, through: Progress) -> list[Progress]:
+        needed = super().batches_from(time, through)
+        return needed and self.batches_after(needed[0].sealed_version, through)
+
+    def rows(self, batches: Sequence[Progress]) -> Measured:
+        good = super().rows(batches)
+        if len({batch.sealed_version for batch in batches}) == len(batches):
+            return good
+        firsts = first_deliveries(self._deliveries([batch.version for batch in batches]))
+        return good.derive(firsts.where(F.col("reason").isNull()).select(*good.df.columns))
+
+    def _deliveries(self, versions: Sequence[int]) -> DataFrame:
+        good, bad = (self._tables[name].read_versions(versions) for name in ("accepted", "quarantine"))
+        return good.unionByName(bad.drop("raw_text"), allowMissingColumns=True)
+
+    def _remember(self, sealed_version: int) -> None:
+        if versions := range(self._seen.notes().get("through", 0) + 1, sealed_version + 1):
+            self._seen.write(offset_bitmaps(self._deliveries(versions)), through=sealed_version)
 
     def _screened(self, batch: DataFrame) -> DataFrame:
+        self._remember(self._standing().sealed_version)
+        batch = super()._screened(batch)
         if not self._seen.versions:
             return first_deliveries(batch)
         messages = Stored(batch).df
@@ -227,9 +288,17 @@ class DeduplicatingIntake(Intake):
 
 
 def _numbered(batch: DataFrame, after: int) -> DataFrame:
-    """Add ``seq``, counting on from ``after`` in the order of ``position``. Ties keep the order they were read in."""
+    """Add ``seq``, counting on from ``after`` in the order of ``position``. Ties keep the order they were read in.
+
+    A topic's timestamps may fall along a partition, so each counts as the greatest there so far. That keeps the order
+    of the offsets.
+    """
     lines = Stored(batch.withColumn("_line", F.monotonically_increasing_id()))
     order = [f"position.{name}" for name in batch.schema["position"].dataType.names]
+    if "position.offset" in order:
+        earlier = with_running(lines, ["topic_partition"], ["topic_offset", order[0]], _latest=max_before(order[0]))
+        steady = F.col("position").withField("appended", F.greatest(order[0], "_latest"))
+        lines = Stored(earlier.withColumn("position", steady))
     counted = with_running(lines, [], [*order, "_line"], seq=sum_before(F.lit(1)))
     return counted.withColumn("seq", F.col("seq") + after + 1)
 
@@ -239,23 +308,26 @@ def _greatest(*values: int | None) -> int | None:
 
 
 def run_intakes(run: Run, intakes: Sequence[Intake], publish: Callable[[bool], None]) -> None:
-    """Run each intake as its own query, and call ``publish`` as they advance and once more when they have ended.
+    """Run each intake as its own query, and call ``publish`` when they have ended; on a live run, after every batch.
 
     ``publish`` is told whether the input is over. It must work from committed state alone, so that calling it
-    again changes nothing. A backlog that is read in one batch is published only once, at the end.
+    again changes nothing.
     """
     publishing = threading.Lock()
-    one_batch = run.until != "stopped" and not run.files_per_batch
+
+    def seal_and_publish(input_is_over: bool) -> None:
+        with publishing, short_lived_storage():
+            for intake in intakes:
+                intake.seal()
+            publish(input_is_over)
 
     def consumer(intake: Intake) -> Consumer:
         def handle(batch: DataFrame, batch_id: int) -> None:
             intake.take(batch, batch_id)
-            if not one_batch:
-                with publishing:
-                    publish(False)
+            if run.until == "stopped":
+                seal_and_publish(False)
 
         return Consumer(intake.stream, intake.folder, handle)
 
     consume(run, *map(consumer, intakes))
-    with short_lived_storage():
-        publish(run.until == "end")
+    seal_and_publish(run.until == "end")

@@ -35,4 +35,4 @@ def keep_periodic_counts(events: DataFrame, keys: Sequence[str], rule: WindowRul
 
     # A replayed batch must be computed again to rebuild Spark's state; upserting the same counts twice is harmless.
     consume(run, Consumer(updates, output, lambda batch, _: counts.write(batch), "update"))
-    return counts.read()
+    return run.finish(counts)

@@ -30,15 +30,18 @@ def publish_windows(
     """Run the intakes, publish closed windows to ``<output>/results``, and return that table.
 
     With ``printed``, each result is also printed to ``<output>/lines``, and returned, as shaped by that function.
+    The rows that a correction adds are printed to ``<output>/corrected_lines``.
     """
     pin_durations(spark, output, size=rule.size, wait=rule.wait, reach=rule.reach)
     results = WindowResults(spark, f"{output}/results")
     lines = TextLog(spark, f"{output}/lines", echo=run.echo)
+    corrected_lines = TextLog(spark, f"{output}/corrected_lines", echo=run.echo)
 
     def publish(input_is_over: bool) -> None:
         results.advance(intakes, rule, compute, input_is_over)
         if printed:
             lines.follow(results, printed)
+            corrected_lines.follow(results.corrections, lambda changes: printed(changes.where("change > 0")))
 
     run_intakes(run, intakes, publish)
     return printed(results.read()) if printed else results.read()
@@ -53,15 +56,20 @@ def publish_by_event_time(
     size: Duration,
     delay: Duration,
     run: Run,
+    history: Duration = "0 seconds",
     printed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Run ``operator`` over windows of event time. It gets the records that came in time, with ``window_start``."""
+    """Run ``operator`` over windows of event time.
+
+    It gets the records that came in time, with their ``window_start``, and also those up to ``history`` earlier.
+    """
 
     def compute(closed: ClosedWindows) -> DataFrame:
         [events] = closed.rows
-        return operator(drop_late(events, WindowRule(size, delay)).where(closed.span.holds("event_time")))
+        needed = closed.span.widened(history, "0 seconds").holds("event_time")
+        return operator(drop_late(events, WindowRule(size, delay)).where(needed))
 
-    return publish_windows(spark, output, [intake], ClosingRule(size, delay), compute, run, printed)
+    return publish_windows(spark, output, [intake], ClosingRule(size, delay, history=history), compute, run, printed)
 
 
 def publish_by_arrival(
@@ -74,17 +82,19 @@ def publish_by_arrival(
     clock_slack: Duration,
     run: Run,
     reach: Duration = "0 seconds",
+    history: Duration = "0 seconds",
     printed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run ``operator``, which takes one table per intake, over windows of processing time. Nothing is ever late.
 
     A window waits ``clock_slack`` for a reader's clock that steps back. If one steps back further, the windows it
-    touches are published again, so no row is lost. The operator also gets the rows up to ``reach`` outside them.
+    touches are corrected, so no row is lost. The operator also gets the rows up to ``history`` before the windows and
+    up to ``reach`` after them.
     """
 
     def compute(closed: ClosedWindows) -> DataFrame:
-        nearby = closed.span.widened(reach).holds("arrival_time")
+        nearby = closed.span.widened(history, reach).holds("arrival_time")
         return operator(*(rows.df.where(nearby) for rows in closed.rows))
 
-    rule = ClosingRule(size, clock_slack, reach, reopens=True)
+    rule = ClosingRule(size, clock_slack, reach, history, reopens=True)
     return publish_windows(spark, output, intakes, rule, compute, run, printed)

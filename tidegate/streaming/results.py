@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate, takewhile
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.functions.constants import constant
 from tidegate.functions.durations import micros
-from tidegate.plans.scratch import Measured
-from tidegate.sinks.tables import VERSION, Table, from_notes, newest_wins
+from tidegate.plans.scratch import Measured, Stored
+from tidegate.sinks.tables import Table, from_notes
 from tidegate.streaming.closing import BEGINNING, ClosingRule, TimeSpan
 from tidegate.streaming.intake import Intake, Progress
 
@@ -37,54 +36,40 @@ class _Bookmark:
     """The notes of a write.
 
     ``seen`` holds the version of each intake that it was computed from. Windows are ``closed`` up to one time and
-    ``published`` up to another, which is later only if the input seemed to be over. ``reopened`` pairs each write
-    that published windows again with the start of the first of them. ``amendments`` lists the writes that upserted
-    rows by ``key``.
+    ``published`` up to another, which is later only if the input seemed to be over.
     """
 
     seen: list[int] = field(default_factory=list)
     closed: int = BEGINNING
     published: int = BEGINNING
-    reopened: list[tuple[int, int]] = field(default_factory=list)
-    amendments: list[int] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
 
 
 class WindowResults(Table):
-    """The results of closed windows, which have a ``window_start`` column.
+    """The results of closed windows, which have a ``window_start`` column. Each window is appended exactly once.
 
-    Writes are appended, so as a rule the folder is a plain Parquet table. :meth:`read` also accounts for the two
-    exceptions: windows that were published again, and rows that were amended.
+    If a published window changes after all, only the rows that differ go to the sibling table ``corrections``, with a
+    ``change`` of -1 for one that is withdrawn and 1 for one that is added. :meth:`read` applies them.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.corrections = Table(spark, f"{self.path.rpartition('/')[0]}/corrections")
+
     def published(self) -> TimeSpan:
         """The time that the published windows cover."""
-        return TimeSpan(BEGINNING, self._bookmark().published)
+        return TimeSpan(BEGINNING, from_notes(_Bookmark, self.notes()).published)
 
     def read(self) -> DataFrame:
-        bookmark = self._bookmark()
-        rows = self._not_republished(self.versions, bookmark)
-        return newest_wins(*bookmark.key)(rows) if bookmark.amendments else rows.drop(VERSION)
+        return self._corrected(self.corrections.versions)
 
     def read_published(self) -> DataFrame:
-        """What the stream itself published, without amendments."""
-        bookmark = self._bookmark()
-        return self._not_republished(sorted(set(self.versions) - set(bookmark.amendments)), bookmark).drop(VERSION)
-
-    def added_by(self, version: int) -> DataFrame:
-        """The rows of a write, less those that it merely repeats because it published their window again."""
-        rows, bookmark = super().added_by(version), self._bookmark(version)
-        start = dict(bookmark.reopened).get(version)
-        if start is None:
-            return rows
-        overlapping = takewhile(lambda earlier: self._bookmark(earlier).published > start, range(version - 1, 0, -1))
-        replaced = self._not_republished(list(overlapping), self._bookmark(version - 1)).drop(VERSION)
-        return rows.exceptAll(replaced.where(TimeSpan(start, bookmark.published).holds("window_start")))
+        """What the stream itself published and corrected, without amendments."""
+        corrections = self.corrections
+        return self._corrected([version for version in corrections.versions if "seen" in corrections.notes(version)])
 
-    def amend(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Upsert rows by ``key`` into the published results. The stream must not be running meanwhile."""
-        before = self._bookmark()
-        self.write(rows, **asdict(replace(before, key=list(key), amendments=[*before.amendments, self.latest + 1])))
+    def amend(self, rows: DataFrame) -> None:
+        """Correct the results so that they equal ``rows``. The stream must not be running meanwhile."""
+        self.corrections.write(_difference(rows, self.read()))
 
     def advance(
         self,
@@ -93,57 +78,74 @@ class WindowResults(Table):
         compute: Callable[[ClosedWindows], DataFrame],
         input_is_over: bool,
     ) -> None:
-        """Publish the windows that have closed since the last write, or all of them if the input is over.
-
-        Windows that were published only because the input seemed over are published again if more of it comes.
-        """
-        before = self._bookmark()
+        """Publish the windows that have closed since the last write, or all of them if the input is over."""
+        before = from_notes(_Bookmark, self.notes())
         now = [intake.progress() for intake in intakes]
-        clocks = [progress.clock for progress in now]
-        earliest_new = _earliest_since(intakes, before.seen or [0] * len(intakes), now)
-
+        seen, clocks = [progress.version for progress in now], [progress.clock for progress in now]
         closed = rule.closed_until(clocks)
-        start = before.closed
-        if rule.reopens and earliest_new is not None:
-            start = min(start, rule.first_affected(earliest_new))
-        span = TimeSpan(start, max(before.published, rule.begun_until(clocks) if input_is_over else closed))
-        nothing_changed = span.end == before.published and earliest_new is None
-        if self.versions and (span.is_empty or nothing_changed):
+        fresh = TimeSpan(before.published, max(before.published, rule.begun_until(clocks) if input_is_over else closed))
+        stale = _stale_windows(before, rule, intakes, now)
+        if self.versions and fresh.is_empty and stale.is_empty:
             return
 
-        after = replace(before, seen=[progress.version for progress in now], closed=closed, published=span.end)
-        if start < before.published:
-            _log.warning("%s: rows came for windows that were published already; publishing them again", self.path)
-            after = replace(after, reopened=[*before.reopened, (self.latest + 1, start)])
-        results = compute(_closed_windows(span, rule, intakes, now))
-        self.write(results.where(span.holds("window_start")), **asdict(after))
+        def results(span: TimeSpan) -> DataFrame:
+            return compute(_closed_windows(span, rule, intakes, now)).where(span.holds("window_start"))
+
+        if not stale.is_empty and self.corrections.notes().get("seen") != seen:
+            _log.warning("%s: rows came for windows that were published already; correcting them", self.path)
+            standing = self.read().where(stale.holds("window_start"))
+            self.corrections.write(_difference(Stored(results(stale)).df, standing), seen=seen)
+        self.write(results(fresh), **asdict(_Bookmark(seen, closed, fresh.end)))
         for intake in intakes:
             _forget_closed(intake, rule, closed)
 
-    def _bookmark(self, version: int | None = None) -> _Bookmark:
-        return from_notes(_Bookmark, self.notes(version))
-
-    def _not_republished(self, versions: Sequence[int], bookmark: _Bookmark) -> DataFrame:
-        """The rows of some writes with their version, except those of windows that a later write published again."""
-        rows = self.read_versions(versions, numbered=True)
-        if not bookmark.reopened:
+    def _corrected(self, corrections: Sequence[int]) -> DataFrame:
+        rows = super().read()
+        if not corrections:
             return rows
-        starts = dict(bookmark.reopened)
-        newest_first = (starts.get(version, -BEGINNING) for version in range(max(starts), 0, -1))
-        replaced_from = F.get(constant(list(accumulate(newest_first, min))[::-1], "array<bigint>"), VERSION)
-        return rows.where(replaced_from.isNull() | (F.unix_micros("window_start") < replaced_from))
+        signed = rows.withColumn("change", F.lit(1)).unionByName(self.corrections.read_versions(corrections))
+        return _netted(signed).drop("change")
 
 
-def _earliest_since(intakes: Sequence[Intake], versions: Sequence[int], now: Sequence[Progress]) -> int | None:
-    """The earliest time among the rows that the intakes have taken since the given versions."""
-    times = (intake.earliest_since(version, progress) for intake, version, progress in zip(intakes, versions, now))
-    return min((time for time in times if time is not None), default=None)
+def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
+    return _netted(new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1))))
+
+
+def _netted(signed: DataFrame) -> DataFrame:
+    """The rows that are left, with their ``change``, when equal rows of opposite sign cancel out."""
+    columns = signed.drop("change").columns
+    nets = signed.groupBy(*columns).agg(F.sum("change").cast("int").alias("change"))
+    return nets.withColumn("change", F.explode(F.array_repeat(F.sign("change").cast("int"), F.abs("change"))))
+
+
+def _stale_windows(
+    before: _Bookmark, rule: ClosingRule, intakes: Sequence[Intake], now: Sequence[Progress]
+) -> TimeSpan:
+    """The published windows that the rows taken since the last write can have changed."""
+    nothing = TimeSpan(BEGINNING, BEGINNING)
+    new = [intake.batches_after(version, progress) for intake, version, progress in zip(intakes, before.seen, now)]
+    times = [batch.earliest for batches in new for batch in batches if batch.earliest is not None]
+    if not times:
+        return nothing
+    if not rule.reopens:
+        return TimeSpan(before.closed, before.published)
+    old = TimeSpan(BEGINNING, before.published + micros(rule.reach))
+    if min(times) >= old.end:
+        return nothing
+    arrivals = (intake.rows(batches).df.select("arrival_time") for intake, batches in zip(intakes, new))
+    stragglers = reduce(DataFrame.union, arrivals).where(old.holds("arrival_time"))
+    [(earliest, latest)] = stragglers.agg(*(F.unix_micros(end("arrival_time")) for end in (F.min, F.max))).collect()
+    if earliest is None:
+        return nothing
+    affected = rule.affected(earliest, latest)
+    return TimeSpan(affected.start, min(affected.end, before.published))
 
 
 def _closed_windows(
     span: TimeSpan, rule: ClosingRule, intakes: Sequence[Intake], now: Sequence[Progress]
 ) -> ClosedWindows:
-    batches = [intake.batches_from(span.start - micros(rule.reach), progress) for intake, progress in zip(intakes, now)]
+    start = span.start - micros(rule.history)
+    batches = [intake.batches_from(start, progress) for intake, progress in zip(intakes, now)]
     rows = [intake.rows(needed) for intake, needed in zip(intakes, batches)]
     return ClosedWindows(span, rows, sum(needed[0].records_before for needed in batches if needed))
 
@@ -151,6 +153,6 @@ def _closed_windows(
 def _forget_closed(intake: Intake, rule: ClosingRule, closed: int) -> None:
     """Give up the rows that no window will be computed from again."""
     if not rule.reopens:
-        intake.forget_before(closed - micros(rule.reach))
+        intake.forget_before(closed - micros(rule.history))
     elif intake.retention is not None:
-        intake.forget_before(rule.window_start(closed - micros(intake.retention)) - micros(rule.reach))
+        intake.forget_before(rule.window_start(closed - micros(intake.retention)) - micros(rule.history))

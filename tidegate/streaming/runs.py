@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidegate.files import Files
 from tidegate.functions.durations import Duration, interval_text
 from tidegate.plans.scratch import short_lived_storage
-from tidegate.sinks.tables import no_rows
+from tidegate.sinks.tables import UpsertTable, no_rows
 from tidegate.streaming.settings import pin_checkpoint
 
 ENDINGS = ("end", "idle", "stopped")
@@ -35,8 +35,12 @@ class Run:
     ``until="idle"`` reads the same but leaves those windows open for a later run. ``until="stopped"`` keeps
     running, with a batch every ``trigger_every``. A run always resumes where the last one on its output stopped.
 
+    A backlog is committed in batches of ``files_per_batch`` files, or else of a bounded number of bytes, and its files
+    may come in any order. Nothing is published before all of it has been read, so each result is written once.
+
     A job in processing time keeps its typed input, so that it can take in a row however far the reader's clock has
-    stepped back. ``retention`` limits how much it keeps, and rows that lie further back are then quarantined.
+    stepped back. ``retention`` limits how much it keeps behind its last publication, and later rows that lie further
+    back are then quarantined.
 
     A job that prints lines also shows up to ``echo`` of each batch's lines on the console.
     """
@@ -58,6 +62,12 @@ class Run:
             return writer.trigger(processingTime=interval_text(self.trigger_every))
         return writer.trigger(availableNow=True)
 
+    def finish(self, table: UpsertTable) -> DataFrame:
+        """Read the table that a job has kept current. If the input is over, leave it as a plain Parquet table."""
+        if self.until == "end":
+            table.consolidate()
+        return table.read()
+
 
 @dataclass(frozen=True)
 class Consumer:
