@@ -76,5 +76,6 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_totals_of_the_sample_documents(spark, sample_dir):
     processor = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
     totals = rows(token_totals(spark, sample_dir))
+    columns = "doc_id", "text", "source", "lang"
     counters = {totals[0][2]: lambda text: len(processor.encode(text)), **COUNT_WORDS}
-    assert totals == recount(rows(read_table(spark, sample_dir, "documents").drop("n_chars")), counters)
+    assert totals == recount(rows(read_table(spark, sample_dir, "documents").select(*columns)), counters)
