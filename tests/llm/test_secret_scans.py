@@ -71,6 +71,7 @@ def test_only_unseen_pairs_of_a_blob_and_a_rule_version_are_scanned(spark, tmp_p
     changed = [*BASE_RULES[:2], replace(BASE_RULES[2], min_length=17), Rule("word", "removed")]
     expected = [("a", 1, []), ("a", 2, [("word", 4, 11)]), ("b", 1, [("access", 0, 20)]), ("copy", 1, [])]
     assert scan([*history, ("b", 1, ACCESS)], changed) == (expected, 2 * 2 + 4)
+    assert scan([*history, ("b", 1, f"{ACCESS} again")], changed) == (expected, 4)
 
 
 def test_an_empty_table(spark, no_documents, tmp_path):

@@ -86,7 +86,7 @@ class SecretLedger:
         places = Stored(versions.select(F.struct(*place).alias("place"), blob))
         unseen = Stored(self._unseen(places.df.select("blob").distinct(), rules))
         if unseen.rows or not self.table.versions:
-            self.table.write(_scanned(_contents(versions.select(blob, whole_text()), unseen), rules))
+            self.table.write(_scanned(_contents(places.view(versions.select(blob, whole_text())), unseen), rules))
         unseen.release()
         found = lookup_join(places, Stored(self._findings(rules)), ["blob"])
         return found.select("place", "blob", F.coalesce("findings", F.array()).alias("findings"))
@@ -113,11 +113,12 @@ class SecretLedger:
         return rows.where(F.col("rule") > 0).groupBy("blob").agg(F.transform(ordered, shown).alias("findings"))
 
 
-def _contents(texts: DataFrame, unseen: Measured) -> DataFrame:
+def _contents(texts: Measured, unseen: Measured) -> DataFrame:
     """One text for each unseen blob. Copies are combined before the shuffle. If few are new, only those move."""
-    if unseen.can_broadcast:
-        return texts.join(unseen.hinted(), "blob").dropDuplicates(["blob"])
-    return texts.dropDuplicates(["blob"]).join(unseen.df, "blob")
+    moving = texts.df
+    if unseen.can_broadcast and 2 * unseen.rows < texts.rows:
+        moving = moving.join(unseen.hinted().select("blob"), "blob", "semi")
+    return moving.dropDuplicates(["blob"]).join(unseen.df, "blob")
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
