@@ -93,14 +93,14 @@ def successor_groups(links: DataFrame) -> Measured:
     moved = (F.col("lowest_ahead") < F.col("lowest")) | ~F.col("label").eqNullSafe(F.col("lowest_ahead"))
     while True:
         onward = paths.view(paths.df.select("node", "ahead", "lowest").toDF("ahead", "further", "lowest_ahead"))
-        extended = lookup_join(paths.df, onward, ["ahead"], "inner").select(
+        extended = lookup_join(paths, onward, ["ahead"], "inner").select(
             "node",
             F.col("further").alias("ahead"),
             F.least("lowest", "lowest_ahead").alias("lowest"),
             F.col("lowest_ahead").alias("label"),
             moved.alias("moved"),
         )
-        previous, paths = paths, Stored(extended, moved=F.count_if("moved"))
+        previous, paths = paths, paths.store(extended, moved=F.count_if("moved"))
         previous.release()
         if not paths.metrics["moved"]:
             return paths.view(paths.df.select("node", "label"))

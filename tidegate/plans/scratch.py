@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -50,6 +51,15 @@ def scratch_folder(spark: SparkSession, prefix: str = "work") -> str:
     return Files(spark, parent).new_folder(parent, prefix)
 
 
+def compacted(df: DataFrame, rows: int) -> DataFrame:
+    """A table of about ``rows`` narrow rows or fewer, in no more partitions than they or the cores call for.
+
+    Shuffles are sized for a job's largest table. A small one would otherwise be written as a great many tiny files.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark))))
+
+
 class Measured:
     """A DataFrame with an upper bound on its ``rows`` and, if known, its ``size`` on disk in bytes.
 
@@ -84,6 +94,10 @@ class Measured:
         """Like :meth:`view` for a ``df`` that is costly to derive. It is stored, unless this table is small."""
         return self.view(df) if self.fits_one_task else Stored(df)
 
+    def store(self, df: DataFrame, **metrics: Column) -> Stored:
+        """Store a narrow ``df`` that has no more rows than this table, as :func:`compacted` lays it out."""
+        return Stored(compacted(df, self.rows), **metrics)
+
 
 class Stored(Measured):
     """A DataFrame computed once into Parquet, for plans that read it several times or must know its size.
