@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.operators.graph import successor_groups
-from tidegate.plans.scratch import Measured, Stored
+from tidegate.plans.scratch import Measured, Stored, compacted
 from tidegate.plans.skew import lookup_join
 
 
@@ -20,16 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds: list[Measured] = []
     while edges.rows:
         both_ways = edges.df.select("one", "other").union(edges.df.select("other", "one"))
-        groups = successor_groups(both_ways.groupBy("one").agg(F.min("other")).toDF("node", "successor"))
+        lowest = both_ways.groupBy("one").agg(F.min("other")).toDF("node", "successor")
+        groups = successor_groups(compacted(lowest, 2 * edges.rows))
         rounds.append(groups)
         contracted = _relabelled(_relabelled(edges, "one", groups), "other", groups).df
-        previous, edges = edges, Stored(contracted.where(F.col("one") != F.col("other")))
+        previous, edges = edges, edges.store(contracted.where(F.col("one") != F.col("other")))
         previous.release()
     if not rounds:
         return edges.df.toDF("node", "label")
     labels = rounds.pop()
     for earlier in reversed(rounds):
-        labels = Stored(_relabelled(earlier, "label", labels).df)
+        labels = earlier.store(_relabelled(earlier, "label", labels).df)
     return labels.df.select("node", "label")
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.plans.scratch import Measured, Stored
+from tidegate.plans.scratch import Measured, Stored, compacted
 from tidegate.plans.skew import lookup_join
 from tidegate.session import rows_per_task, shuffle_partitions
 
@@ -55,9 +55,11 @@ def spanning_links(fingerprints: Measured, max_distance: int) -> DataFrame:
         crowded = _crowded_pairs(members.view(rows))
         bins = max(members.rows // rows_per_task(spark), _BINS_PER_PARTITION * shuffle_partitions(spark))
         if crowded is None:
-            return reduce(DataFrame.union, links, _joined_in_tasks(rows, depth, max_distance, bins))
+            last = compacted(_joined_in_tasks(rows, depth, max_distance, bins), members.rows)
+            return reduce(DataFrame.union, links, last)
         marked = lookup_join(members.view(rows), crowded, _PAIR)
-        links.append(_joined_in_tasks(marked.where(F.isnull("both_nodes")), depth, max_distance, bins))
+        fitting = marked.where(F.isnull("both_nodes"))
+        links.append(compacted(_joined_in_tasks(fitting, depth, max_distance, bins), members.rows))
         levels = min(_LEVELS_PER_SHUFFLE, BITS - depth)
         depth += levels
         members = Stored(_descended(marked.where("both_nodes"), depth, levels, max_distance))
@@ -80,7 +82,7 @@ def _crowded_pairs(members: Measured) -> Measured | None:
         return None
     both_nodes = (F.col("difference") == 0) | (F.some("second") & ~F.every("second"))
     pairs = members.df.groupBy(*_PAIR).agg(F.count("*").alias("size"), both_nodes.alias("both_nodes"))
-    crowded = Stored(pairs.where(F.col("size") > max(rows_per_task(members.df.sparkSession), 2)).drop("size"))
+    crowded = members.store(pairs.where(F.col("size") > max(rows_per_task(members.df.sparkSession), 2)).drop("size"))
     return crowded if crowded.rows else None
 
 

@@ -19,7 +19,7 @@ from tidegate.llm.components import connected_components
 from tidegate.llm.documents import doc_id, retain, text_key, whole_text
 from tidegate.llm.hamming import spanning_links
 from tidegate.llm.words import LOWER_CASE, Words
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Stored, compacted
 from tidegate.plans.skew import lookup_join
 
 SHINGLE_WORDS = 3
@@ -64,14 +64,16 @@ def find_near_duplicates(
     bits = simhash(whole_text(), shingle).alias("bits")
     hashed = Stored(documents.select(doc_id(), text_key(), bits).withColumn("row", F.monotonically_increasing_id()))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key", "row")
-    distinct = Stored(hashed.df.groupBy("bits").agg(F.min(rank).alias("keeper"), F.count("*").alias("group_size")))
+    equal = hashed.df.groupBy("bits").agg(F.min(rank).alias("keeper"), F.count("*").alias("group_size"))
+    distinct = hashed.store(equal)
 
     labels = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "bits")
-    labelled = Stored(distinct.df.join(labels, "bits", "left"))
+    labelled = distinct.store(distinct.df.join(labels, "bits", "left"))
     linked = labelled.df.where(F.col("label").isNotNull())
     merged = linked.groupBy("label").agg(F.min("keeper").alias("keeper"), F.sum("group_size").alias("group_size"))
-    groups = lookup_join(labelled.view(linked.select("bits", "label")), Stored(merged).df, ["label"], "inner")
-    return lookup_join(hashed, groups.unionByName(labelled.df.where(F.isnull("label"))), ["bits"], "inner").select(
+    groups = lookup_join(labelled.view(linked.select("bits", "label")), labelled.store(merged).df, ["label"], "inner")
+    grouped = lookup_join(hashed, groups.unionByName(labelled.df.where(F.isnull("label"))), ["bits"], "inner")
+    return compacted(grouped, hashed.rows).select(
         "doc_id",
         F.format_string("%016x", "bits").alias("fingerprint"),
         F.col("keeper.doc_id").alias("component_id"),
