@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm.documents import doc_id, lower_ascii, retain, text_key, whole_text
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Stored, compacted
 from tidegate.plans.skew import lookup_join
 
 PREFIX_CHARACTERS = 256
@@ -51,8 +51,9 @@ def find_exact_duplicates(
     survivors = hashed.df.where(F.col("digest").isNotNull())
     groups = survivors.groupBy("digest").agg(F.max(rank).alias("keeper"), F.count("*").alias("group_size"))
     alone = hashed.df.where(F.isnull("digest")).withColumns({"keeper": rank, "group_size": F.lit(1).cast("long")})
+    grouped = lookup_join(hashed.view(survivors), hashed.store(groups).df, ["digest"], "inner")
     return (
-        lookup_join(hashed.view(survivors), Stored(groups).df, ["digest"], "inner")
+        compacted(grouped, hashed.rows)
         .unionByName(alone)
         .select(
             "shown.*",
@@ -74,7 +75,7 @@ def _refined(rows: DataFrame, key: Column, bitmap_words: int) -> DataFrame:
     survivors = rows.where("survives").groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > 1)
     word = F.pmod(F.shiftright("hash", 6), bitmap_words)
     bit = F.expr("shiftleft(1L, int(hash & 63))")
-    bitmap = Stored(survivors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    bitmap = Stored(compacted(survivors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), bitmap_words))
     keyed = rows.withColumn("hash", F.when(F.col("survives"), F.xxhash64(key))).withColumn("word", word)
     is_set = F.zeroifnull(F.col("bits").bitwiseAND(bit)) != 0
     return keyed.join(F.broadcast(bitmap.df), "word", "left").select("shown", "text", is_set.alias("survives"))
