@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.llm.documents import doc_id, whole_text
-from tidegate.plans.scratch import Stored
+from tidegate.plans.scratch import Stored, compacted
 from tidegate.plans.skew import lookup_join
 
 SHARDS = 16
@@ -49,15 +49,15 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, group: Column | No
             F.unhex(F.sha2(key, 256)).alias("group"),
         )
     )
-    groups = Stored(rows.df.groupBy("group").agg(F.sum("size").alias("weight")))
+    groups = rows.store(rows.df.groupBy("group").agg(F.sum("size").alias("weight")))
     ranked = groups.view(_numbered(groups.df, "weight", ["group"], "rank"))
     turn = F.size(F.filter("through", lambda through: through <= F.col("rank")))
     placed = lookup_join(ranked, Stored(_schedule(groups.df, shards)), ["weight"], "inner")
     placed = placed.select("group", F.get("takers", turn).alias("shard"))
-    sharded = Stored(lookup_join(rows, placed, ["group"], "inner").drop("group"))
+    sharded = rows.store(lookup_join(rows, placed, ["group"], "inner").drop("group"))
     groups.release()
     rows.release()
-    return _numbered(sharded.df, "shard", ["doc_id", "text_crc32", "size"], "slot")
+    return compacted(_numbered(sharded.df, "shard", ["doc_id", "text_crc32", "size"], "slot"), sharded.rows)
 
 
 class ShardLoads:
