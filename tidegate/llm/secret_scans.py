@@ -84,11 +84,12 @@ class SecretLedger:
             raise ValueError("a scan needs at least one rule")
         blob = F.sha2(whole_text(), 256).alias("blob")
         places = Stored(versions.select(F.struct(*place).alias("place"), blob))
-        unseen = Stored(self._unseen(places.df.select("blob").distinct(), rules))
+        blobs = places.df.select("blob").distinct()
+        unseen = places.store(self._unseen(blobs, rules))
         if unseen.rows or not self.table.versions:
             self.table.write(_scanned(_contents(places.view(versions.select(blob, whole_text())), unseen), rules))
         unseen.release()
-        found = lookup_join(places, Stored(self._findings(rules)), ["blob"])
+        found = lookup_join(places, places.store(self._findings(blobs, rules)), ["blob"])
         return found.select("place", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
     def _unseen(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -100,10 +101,11 @@ class SecretLedger:
         missing = F.array_except(wanted, F.coalesce("seen", F.array())).alias("rule_versions")
         return blobs.join(seen, "blob", "left").select("blob", missing).where(F.size("rule_versions") > 0)
 
-    def _findings(self, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs in which the given versions of the rules found anything."""
+    def _findings(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Those of the blobs in which the given versions of the rules found anything."""
         position = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version")).cast("int")
-        rows = self.table.read().select("blob", F.inline("findings")).withColumn("rule", position)
+        recorded = self.table.read().where(F.size("findings") > 0).join(blobs, "blob", "semi")
+        rows = recorded.select("blob", F.inline("findings")).withColumn("rule", position)
         ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
 
         def shown(found: Column) -> Column:
