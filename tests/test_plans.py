@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from tidegate.plans.scratch import Measured
 from tidegate.queries import feed_health, lateness, profiles, shop, times, tokens, windows
+from tidegate.session import rows_per_task
 
 
 @pytest.fixture
@@ -68,3 +70,11 @@ def test_only_the_needed_columns_are_read(plan_of, query, columns):
 
 def test_a_window_join_reads_typed_rows_and_parses_nothing_again(plan_of):
     assert "raw_line" not in plan_of(profiles.window_pairs)
+
+
+def test_the_files_of_a_stored_table_follow_its_rows_and_not_its_shuffle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scattered = spark.range(100 * cores).repartition(5 * cores)
+    few, many = (Measured(scattered, rows).store(scattered) for rows in (100 * cores, 2 * cores * rows_per_task(spark)))
+    assert (len(few.df.inputFiles()), len(many.df.inputFiles())) == (cores, 2 * cores)
+    assert few.rows == many.rows == 100 * cores
