@@ -79,6 +79,27 @@ def test_a_group_waits_for_the_slower_feed(spark, tmp_path):
     assert groups() == [("u", "buy,view,view", "gold,north"), ("v", "", "basic,south")]
 
 
+def test_a_silent_feed_holds_up_windows_for_at_most_the_lag_and_its_backlog_corrects_them(spark, tmp_path):
+    behaviors, infos, output = Landing(tmp_path / "behaviors"), Landing(tmp_path / "infos"), tmp_path / "out"
+    run = Run(until="idle", max_lag="10 minutes")
+
+    def groups():
+        result = profiles.cogroup_users(spark, behaviors.path, infos.path, str(output), run=run)
+        return rows(result.select("user_id", "behaviors", "infos"))
+
+    behaviors.deliver_lines(("10:00:10", "u,view"), ("10:02:00", "v,buy"), ("10:13:00", "u,fav"))
+    assert groups() == [("u", "view", "")]
+    infos.deliver_lines(("10:01:00", "u,gold,47,north"))
+    assert groups() == [("u", "view", "gold,north")]
+    corrections = spark.read.parquet(str(output / "corrections")).select("infos", "change")
+    assert rows(corrections) == [("", -1), ("gold,north", 1)]
+
+
+def test_a_lag_limit_excludes_a_retention():
+    with pytest.raises(ValueError, match="retention"):
+        Run(max_lag="10 minutes", retention="1 day")
+
+
 @pytest.mark.parametrize(
     ("how", "users"), [("inner", ["both"]), ("left", ["acts", "both"]), ("right", ["both", "tells"])]
 )

@@ -175,7 +175,7 @@ def _add_run_options(command: argparse.ArgumentParser, default: Run) -> None:
         help="end: publish open windows once the source is read; idle: leave them open for the next run; "
         "stopped: keep running (default: %(default)s)",
     )
-    group.add_argument("--files-per-batch", type=int, help="the most files in one batch (default: all)")
+    group.add_argument("--files-per-batch", type=int, help="the most files in one batch (default: up to 128 GB)")
     group.add_argument(
         "--trigger-every",
         default=default.trigger_every,
@@ -184,6 +184,9 @@ def _add_run_options(command: argparse.ArgumentParser, default: Run) -> None:
     group.add_argument(
         "--retention", help="in processing time, how much typed input to keep, such as '2 days' (default: all)"
     )
+    group.add_argument(
+        "--max-lag", help="with two feeds, how long the slower may hold up the windows (default: without limit)"
+    )
     group.add_argument(
         "--echo", type=int, default=0, metavar="LINES", help="also show up to this many printed lines of each batch"
     )

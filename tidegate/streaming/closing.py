@@ -43,7 +43,8 @@ class ClosingRule:
     """Windows of ``size`` close once the clock of every input is ``wait`` and ``reach`` past their end.
 
     A row can lie up to ``history`` before a window or ``reach`` after it and still affect its result. With ``reopens``,
-    a row that comes for a published window has that window corrected; without, the operator drops it.
+    a row that comes for a published window has that window corrected; without, the operator drops it. With
+    ``max_lag``, no clock counts as further than that behind the fastest.
     """
 
     size: Duration
@@ -51,6 +52,7 @@ class ClosingRule:
     reach: Duration = "0 seconds"
     history: Duration = "0 seconds"
     reopens: bool = False
+    max_lag: Duration | None = None
 
     def window_start(self, time: int) -> int:
         """The start of the window that holds ``time``."""
@@ -65,8 +67,12 @@ class ClosingRule:
         return TimeSpan(self.first_affected(earliest), self.begun_until([latest + micros(self.history)]))
 
     def closed_until(self, clocks: Sequence[int | None]) -> int:
-        """The end of the newest window that the clocks have closed. An input without a clock holds up all windows."""
-        return BEGINNING if None in clocks else self.first_affected(min(clocks) - micros(self.wait))
+        """The end of the newest window that the clocks have closed. An input without a clock lags without limit."""
+        known = [clock for clock in clocks if clock is not None]
+        reached = [] if None in clocks else [min(known)]
+        if known and self.max_lag is not None:
+            reached.append(max(known) - micros(self.max_lag))
+        return self.first_affected(max(reached) - micros(self.wait)) if reached else BEGINNING
 
     def begun_until(self, clocks: Sequence[int | None]) -> int:
         """The end of the newest window that has a row."""

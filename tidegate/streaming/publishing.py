@@ -96,5 +96,5 @@ def publish_by_arrival(
         nearby = closed.span.widened(history, reach).holds("arrival_time")
         return operator(*(rows.df.where(nearby) for rows in closed.rows))
 
-    rule = ClosingRule(size, clock_slack, reach, history, reopens=True)
+    rule = ClosingRule(size, clock_slack, reach, history, reopens=True, max_lag=run.max_lag)
     return publish_windows(spark, output, intakes, rule, compute, run, printed)

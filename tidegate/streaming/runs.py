@@ -42,6 +42,10 @@ class Run:
     stepped back. ``retention`` limits how much it keeps behind its last publication, and later rows that lie further
     back are then quarantined.
 
+    A job with two feeds waits for the slower one. With ``max_lag`` it falls no further than that behind the faster, so
+    a silent feed cannot hold up the windows. What that feed delivers for them later becomes corrections. Those need the
+    other feed's rows however old they are, so it excludes a ``retention``.
+
     A job that prints lines also shows up to ``echo`` of each batch's lines on the console.
     """
 
@@ -50,10 +54,13 @@ class Run:
     trigger_every: Duration = "10 seconds"
     retention: Duration | None = None
     echo: int = 0
+    max_lag: Duration | None = None
 
     def __post_init__(self) -> None:
         if self.until not in ENDINGS:
             raise ValueError(f"until must be one of {ENDINGS}, got {self.until!r}")
+        if self.max_lag is not None and self.retention is not None:
+            raise ValueError("max_lag cannot be combined with a retention, since corrections need all earlier input")
 
     def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A stream writer with this run's trigger."""
