@@ -179,6 +179,27 @@ def test_fields_are_profiled_however_deep_or_long_their_values_are(spark):
     ]
 
 
+def test_a_field_name_may_have_any_length(spark):
+    name, other = "n" * 55_000, '😀\\"' * 20_000
+    rest = '"name":"a","time":"2024-03-01 00:00:00"'
+    valid = [
+        f'{{"{name}":1,{rest}}}',
+        f'{{{rest},"{other}" :{{"{name}":"{name}"}},"{name}":[],"{name}":true}}',
+    ]
+    broken = [f'{{"{name}\\q":1,{rest}}}', f'{{"k":"{name}":1,{rest}}}', f'{{"k":["{name}":1],{rest}}}', f'{{"{name}']
+    lines = spark.createDataFrame(enumerate(valid + broken), "seq bigint, raw_line string")
+    parsed = rows(parse_named_events(lines).select("seq", "name", "reason"))
+    assert [row[1:] for row in parsed] == [("a", None)] * 2 + [(None, "not_json_object")] * 4
+    profile = field_profile(lines.withColumn("arrival_time", F.current_timestamp()), NAMED_EVENT)
+    assert set(rows(profile.select("field_name", "json_type", "records"))) == {
+        ("name", "string", 2),
+        ("time", "string", 2),
+        (name, "number", 1),
+        (name, "boolean", 1),
+        ('😀"' * 20_000, "object", 1),
+    }
+
+
 def test_zones_are_converted_across_clock_changes_whatever_the_sessions_zone(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

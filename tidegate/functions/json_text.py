@@ -19,6 +19,11 @@ _STANDARD_JSON = {
     "maxStringLen": _NO_LIMIT,
 }
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# The parser refuses a name of over 50,000 bytes, and no option lifts that. A name of this many characters is shorter.
+_LONGEST_PLAIN_NAME = 10_000
+_LONG_NAME, _ITS_VALUE = "tidegate_long_name", "tidegate_its_value"
+
 _TYPES_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
@@ -31,8 +36,9 @@ def json_object(text: Column, fields: Sequence[str]) -> Column:
     """
     mark = F.xxhash64(text).cast("string")
     record = ", ".join(f"`{name}`: string" for name in [*fields, _END_MARK])
+    readable = _without_long_names(text)
     envelope = F.from_json(
-        F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}')),
+        F.concat(F.lit(f'{{"{_ENVELOPE}":['), readable, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}')),
         f"{_ENVELOPE} array<struct<{record}>>, corrupt string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"},
     )
@@ -70,10 +76,10 @@ def field_types(text: Column) -> Column:
     The parser gives every value as text. A letter is first put at the start of every string, so that the first
     character of a value tells its type. Of a repeated name, the last counts.
     """
-    tagged = F.regexp_replace(text, _STRING, '"s$1"')
+    tagged = _without_long_names(F.regexp_replace(text, _STRING, '"s$1"'))
     # The parser reads any depth, but can print only a thousand levels back as text.
     parsed = (F.from_json(form, "map<string,string>", _STANDARD_JSON) for form in (tagged, _top_level_only(tagged)))
-    members = F.reverse(F.map_entries(F.coalesce(*parsed)))
+    members = F.reverse(F.transform(F.array(F.map_entries(F.coalesce(*parsed))), _with_long_names)[0])
     types = F.create_map(*(F.lit(part) for pair in _TYPES_BY_INITIAL.items() for part in pair))
 
     def describe(member: Column) -> Column:
@@ -87,6 +93,28 @@ def field_types(text: Column) -> Column:
     return F.transform(F.transform(F.array(members), once_each)[0], describe)
 
 
+def _without_long_names(text: Column) -> Column:
+    """The text with each member that has a very long name made into two: one holds the name and the next the value.
+
+    The parser still checks every character, so the result is valid exactly if the text is.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    short_string = rf'"(?:[^"\\]|\\.){{0,{_LONGEST_PLAIN_NAME}}}+"'
+    up_to_long_name = rf'\G((?:[^"]++|{string}(?!\s*+:)|{short_string})*+)({string})'
+    rewritten = F.regexp_replace(text, up_to_long_name, f'$1"{_LONG_NAME}":$2,"{_ITS_VALUE}"')
+    return F.when(F.octet_length(text) > _LONGEST_PLAIN_NAME, rewritten).otherwise(text)
+
+
+def _with_long_names(members: Column) -> Column:
+    """An array of (``key``, ``value``) with the pairs that :func:`_without_long_names` made put together again."""
+
+    def named(member: Column, place: Column) -> Column:
+        name = F.when(member["key"] == _ITS_VALUE, F.get(members, place - 1)["value"]).otherwise(member["key"])
+        return F.struct(name.alias("key"), member["value"].alias("value"))
+
+    return F.filter(F.transform(members, named), lambda member: member["key"] != _LONG_NAME)
+
+
 def _top_level_only(text: Column) -> Column:
     """A JSON object with the objects and arrays in it emptied."""
 
