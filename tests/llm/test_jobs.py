@@ -31,6 +31,7 @@ def source(spark, tmp_path_factory):
         ("score-fluency --training {source} --order 1", [1, 2, 3]),
         ("scan-secrets --ledger {folder}/ledger", [3]),
         ("plan-shards --shards 2", [1, 2, 3]),
+        ("write-shards --shards 2 --together source", [1, 2, 3]),
     ],
 )
 def test_a_command_writes_its_result(spark, source, tmp_path, command, ids):

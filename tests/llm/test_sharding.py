@@ -3,13 +3,16 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows
 from tests.llm.corpora import AWKWARD, prose, table
-from tidegate.llm.sharding import ShardLoads, assign_shards
+from tidegate.llm.sharding import ShardLoads, assign_shards, write_shards
 
 
 def one_by_one(weights, shards):
@@ -54,5 +57,24 @@ def test_a_callers_groups_stay_together_however_the_input_is_partitioned(awkward
     assert len({(row[0] and row[0] % 2, row[3]) for row in one}) == len({row[3] for row in one}) == 3
 
 
+def test_shard_files_hold_every_text_at_its_planned_slot(any_scale, tmp_path):
+    documents = [*AWKWARD, *((100 + number, "a flood") for number in range(60))]
+    write_shards(table(any_scale, documents), f"{tmp_path}/shards", 3)
+    written = any_scale.read.parquet(f"{tmp_path}/shards")
+    plan = assign_shards(table(any_scale, documents), 3)
+    assert rows(written.select(*plan.columns)) == rows(plan)
+    assert rows(written.select("doc_id", "text")) == in_order((doc_id, text or "") for doc_id, text in documents)
+    for file in tmp_path.glob("shards/shard=*/*.parquet"):
+        content = pq.ParquetFile(file).read().to_pydict()
+        assert content["slot"] == sorted(content["slot"])
+        assert content["text_crc32"] == [zlib.crc32(text.encode()) for text in content["text"]]
+
+
 def test_an_empty_table(no_documents):
     assert assign_shards(no_documents).collect() == []
+
+
+def test_an_empty_table_gives_a_folder_without_shards_that_is_not_written_over(no_documents, tmp_path):
+    assert write_shards(no_documents, f"{tmp_path}/shards").collect() == []
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(no_documents, f"{tmp_path}/shards")

@@ -79,6 +79,13 @@ def plan_shards(spark: SparkSession, documents: str, to: str, *, shards: int = s
     return _saved(sharding.assign_shards(_read(spark, documents), shards), to)
 
 
+def write_shards(
+    spark: SparkSession, documents: str, to: str, *, shards: int = sharding.SHARDS, together: str | None = None
+) -> DataFrame:
+    """Write the texts to folders of near equal bytes. Equal texts, or rows equal in column ``together``, share one."""
+    return sharding.write_shards(_read(spark, documents), to, shards, F.col(together) if together else None)
+
+
 def encode(spark: SparkSession, documents: str, to: str, *, model: str | None = None) -> DataFrame:
     """Turn the texts into the verified ``token_ids`` of a SentencePiece ``model`` file."""
     return _saved(tokenize_documents(_read(spark, documents), PieceCodec(spark, model)), to)
@@ -100,6 +107,7 @@ JOBS = (
     scan_secrets,
     count_tokens,
     plan_shards,
+    write_shards,
     encode,
     decode,
 )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.llm.documents import doc_id, whole_text
-from tidegate.plans.scratch import Stored, compacted
+from tidegate.plans.scratch import Measured, Stored, compacted, short_lived_storage
 from tidegate.plans.skew import lookup_join
 
 SHARDS = 16
@@ -29,6 +29,8 @@ SHARDS = 16
 # The rows of one size or one shard are numbered in this many independent parts.
 _PARTS = 1024
 
+_SLOT_ORDER = ("doc_id", "text_crc32", "size")
+
 
 def assign_shards(documents: DataFrame, shards: int = SHARDS, group: Column | None = None) -> DataFrame:
     """A row per document with its ``shard``, and its ``slot`` there, which counts from 0 in a hashed order.
@@ -38,26 +40,30 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, group: Column | No
     leaks between shards. Ties go to the lower shard. Repeated rows each get a slot. The result does not depend on how
     the input is partitioned.
     """
-    if shards < 1:
-        raise ValueError(f"there must be at least one shard, got {shards}")
-    key = whole_text() if group is None else F.to_json(F.array(group))
-    rows = Stored(
-        documents.select(
-            doc_id(),
-            (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-            F.crc32(whole_text()).alias("text_crc32"),
-            F.unhex(F.sha2(key, 256)).alias("group"),
-        )
-    )
-    groups = rows.store(rows.df.groupBy("group").agg(F.sum("size").alias("weight")))
-    ranked = groups.view(_numbered(groups.df, "weight", ["group"], "rank"))
-    turn = F.size(F.filter("through", lambda through: through <= F.col("rank")))
-    placed = lookup_join(ranked, Stored(_schedule(groups.df, shards)), ["weight"], "inner")
-    placed = placed.select("group", F.get("takers", turn).alias("shard"))
-    sharded = rows.store(lookup_join(rows, placed, ["group"], "inner").drop("group"))
+    _check_shards(shards)
+    rows = Stored(documents.select(*_description(group)))
+    groups = _weighed(rows)
+    sharded = rows.store(_dealt(rows, _placed(groups, shards)))
     groups.release()
     rows.release()
-    return compacted(_numbered(sharded.df, "shard", ["doc_id", "text_crc32", "size"], "slot"), sharded.rows)
+    return compacted(_numbered(sharded.df, "shard", _SLOT_ORDER, "slot"), sharded.rows)
+
+
+@short_lived_storage()
+def write_shards(documents: DataFrame, path: str, shards: int = SHARDS, group: Column | None = None) -> DataFrame:
+    """Write the rows of :func:`assign_shards`, each with its ``text``, to a new folder, and return that table.
+
+    Each shard with any row is a folder ``shard=N`` of Parquet files that are sorted by slot. Many tasks write one shard,
+    so neither a shard nor a group has to fit a task. A null text is written as empty. An existing ``path`` is an error.
+    """
+    _check_shards(shards)
+    texts = documents.select(*_description(group), whole_text())
+    rows = Stored(texts.drop("text"))
+    placed = rows.store(_placed(_weighed(rows), shards))
+    slotted = _numbered(_dealt(rows.view(texts), placed), "shard", _SLOT_ORDER, "slot", narrow=_dealt(rows, placed))
+    ordered = slotted.select("doc_id", "size", "text_crc32", "slot", "text", "shard")
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return documents.sparkSession.read.schema(ordered.schema).parquet(path)
 
 
 class ShardLoads:
@@ -87,6 +93,40 @@ class ShardLoads:
         return taken
 
 
+def _check_shards(shards: int) -> None:
+    if shards < 1:
+        raise ValueError(f"there must be at least one shard, got {shards}")
+
+
+def _description(group: Column | None) -> list[Column]:
+    """All that is needed of a document to give it a shard and a slot."""
+    key = whole_text() if group is None else F.to_json(F.array(group))
+    return [
+        doc_id(),
+        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.unhex(F.sha2(key, 256)).alias("group"),
+    ]
+
+
+def _weighed(rows: Measured) -> Stored:
+    """Each ``group`` with the bytes of its rows as its ``weight``."""
+    return rows.store(rows.df.groupBy("group").agg(F.sum("size").alias("weight")))
+
+
+def _placed(groups: Measured, shards: int) -> DataFrame:
+    """Each ``group`` with its ``shard``, which follows from its rank among the groups of its weight."""
+    ranked = groups.view(_numbered(groups.df, "weight", ["group"], "rank"))
+    turn = F.size(F.filter("through", lambda through: through <= F.col("rank")))
+    scheduled = lookup_join(ranked, Stored(_schedule(groups.df, shards)), ["weight"], "inner")
+    return scheduled.select("group", F.get("takers", turn).alias("shard"))
+
+
+def _dealt(rows: Measured, placed: DataFrame | Measured) -> DataFrame:
+    """The rows with their ``shard`` in place of their ``group``."""
+    return lookup_join(rows, placed, ["group"], "inner").drop("group")
+
+
 def _schedule(groups: DataFrame, shards: int) -> DataFrame:
     """For each ``weight``, the shards that are ``takers`` of such groups, and how many are taken ``through`` each."""
 
@@ -102,10 +142,15 @@ def _schedule(groups: DataFrame, shards: int) -> DataFrame:
     return histogram.mapInArrow(deal, "weight bigint, takers array<int>, through array<bigint>")
 
 
-def _numbered(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 0. A hash cuts a key into parts, and each starts where the last ends."""
-    parted = rows.withColumn("part", F.pmod(F.xxhash64(*order), _PARTS))
+def _numbered(rows: DataFrame, key: str, order: Sequence[str], name: str, narrow: DataFrame | None = None) -> DataFrame:
+    """Number the rows of each key from 0. A hash cuts a key into parts, and each starts where the last ends.
+
+    The parts are counted in ``narrow``, if the same rows can be read more cheaply there.
+    """
+    part = F.pmod(F.xxhash64(*order), _PARTS).alias("part")
+    parted = rows.select("*", part)
     before = F.sum("count").over(Window.partitionBy(key).orderBy("part")) - F.col("count")
-    starts = parted.groupBy(key, "part").count().select(key, "part", before.alias("before"))
+    counted = (rows if narrow is None else narrow).groupBy(key, part).count()
+    starts = counted.select(key, "part", before.alias("before"))
     within = F.row_number().over(Window.partitionBy(key, "part").orderBy(F.xxhash64(*order), *order))
     return parted.join(starts, [key, "part"]).select(*rows.columns, (F.col("before") + within - 1).alias(name))
