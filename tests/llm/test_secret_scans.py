@@ -55,11 +55,11 @@ def test_the_further_kinds(spark, tmp_path):
     assert scanned(SecretLedger(spark, str(tmp_path)), versions, ["path"]) == in_order(expected)
 
 
-def test_only_unseen_pairs_of_a_blob_and_a_rule_version_are_scanned(spark, tmp_path):
+def test_only_unseen_pairs_of_a_blob_and_a_rule_version_are_scanned(any_scale, tmp_path):
     def scan(history, rules):
-        ledger = SecretLedger(spark, str(tmp_path))
+        ledger = SecretLedger(any_scale, str(tmp_path))
         before = ledger.table.latest
-        found = scanned(ledger, spark.createDataFrame(history, ["path", "rev", "text"]), ["path", "rev"], rules)
+        found = scanned(ledger, any_scale.createDataFrame(history, ["path", "rev", "text"]), ["path", "rev"], rules)
         added = ledger.table.read_versions(range(before + 1, ledger.table.latest + 1))
         return found, added.select(F.explode("rule_versions")).count()
 

@@ -85,21 +85,27 @@ class SecretLedger:
         blob = F.sha2(whole_text(), 256).alias("blob")
         places = Stored(versions.select(F.struct(*place).alias("place"), blob))
         blobs = places.df.select("blob").distinct()
-        unseen = places.store(self._unseen(blobs, rules))
+        unseen = places.store(self._unseen(places.view(blobs), rules))
         if unseen.rows or not self.table.versions:
             self.table.write(_scanned(_contents(places.view(versions.select(blob, whole_text())), unseen), rules))
         unseen.release()
         found = lookup_join(places, places.store(self._findings(blobs, rules)), ["blob"])
         return found.select("place", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
-    def _unseen(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs that some of the rules have yet to scan, with the ``rule_versions`` of those."""
+    def _unseen(self, blobs: Measured, rules: Sequence[Rule]) -> DataFrame:
+        """The blobs that some of the rules have yet to scan, with the ``rule_versions`` of those.
+
+        If the blobs are few, they pick their own rows out of the ledger, so a small run shuffles none of its history.
+        """
         wanted = F.lit([rule.version for rule in rules])
         if not self.table.versions:
-            return blobs.withColumn("rule_versions", wanted)
-        seen = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+            return blobs.df.withColumn("rule_versions", wanted)
+        recorded = self.table.read()
+        if blobs.can_broadcast:
+            recorded = recorded.join(blobs.hinted(), "blob", "semi")
+        seen = recorded.groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         missing = F.array_except(wanted, F.coalesce("seen", F.array())).alias("rule_versions")
-        return blobs.join(seen, "blob", "left").select("blob", missing).where(F.size("rule_versions") > 0)
+        return blobs.df.join(seen, "blob", "left").select("blob", missing).where(F.size("rule_versions") > 0)
 
     def _findings(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Those of the blobs in which the given versions of the rules found anything."""
