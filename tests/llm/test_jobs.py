@@ -50,3 +50,13 @@ def test_counting_a_batch_twice_counts_it_once(spark, source, tmp_path):
     for _ in range(2):
         assert main(["count-tokens", "--documents", source, "--ledger", str(tmp_path), "--batch", "monday"], JOBS) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/deltas").where("tokenizer = 'words@1'").select("n_tokens")) == [(121,)]
+
+
+def test_a_secret_is_listed_for_every_path_and_revision_that_had_it(spark, tmp_path):
+    leak = DOCUMENTS[2][1]
+    history = [("app.ini", 1, leak), ("app.ini", 2, "password="), ("backup.ini", 2, leak)]
+    spark.createDataFrame(history, ["path", "revision", "text"]).write.parquet(f"{tmp_path}/history")
+    folders = ["--documents", f"{tmp_path}/history", "--ledger", f"{tmp_path}/ledger", "--to", f"{tmp_path}/out"]
+    assert main(["scan-secrets", *folders, "--place", "path", "revision"], JOBS) == 0
+    listed = [("app.ini", 1, "assign", 0, 28), ("backup.ini", 2, "assign", 0, 28)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == listed

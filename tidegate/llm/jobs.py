@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,15 @@ def score_fluency(spark: SparkSession, documents: str, training: str, to: str, *
     return _saved(scores.where(~F.col("trains")).drop("trains"), to)
 
 
-def scan_secrets(spark: SparkSession, documents: str, ledger: str, to: str) -> DataFrame:
-    """List the credentials in the documents, one row each. What the folder ``ledger`` knows is not scanned again."""
-    found = SecretLedger(spark, ledger).scan(_read(spark, documents))
-    return _saved(found.select("place.doc_id", F.inline("findings")), to)
+def scan_secrets(
+    spark: SparkSession, documents: str, ledger: str, to: str, *, place: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """List the credentials in the documents, one row each. What the folder ``ledger`` knows is not scanned again.
+
+    Each is listed under the columns in ``place``; for a history of files, name those of the path and the revision.
+    """
+    found = SecretLedger(spark, ledger).scan(_read(spark, documents), place)
+    return _saved(found.select("place.*", F.inline("findings")), to)
 
 
 def count_tokens(
