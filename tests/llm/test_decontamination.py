@@ -90,3 +90,13 @@ def test_only_contaminated_rows_are_dropped_even_if_they_share_an_id(spark, awkw
 def test_empty_tables(awkward, no_documents):
     assert found(no_documents, BENCHMARK) == []
     assert found(awkward, []) == in_order(brute_force(AWKWARD, []))
+
+
+def test_dropping_is_one_search_without_a_join_and_agrees_with_several_passes(spark, awkward, capsys):
+    benchmark = spark.createDataFrame([("a", prose(1, 12)), ("b", prose(6, 11))], ["item_id", "text"])
+    clean = drop_contaminated(awkward, benchmark)
+    clean.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange", "Join")] == [1, 1, 0, 0]
+    assert 0 < len(rows(clean)) < awkward.count()
+    assert rows(drop_contaminated(awkward, benchmark, bytes_per_pass=200)) == rows(clean)

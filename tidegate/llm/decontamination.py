@@ -43,27 +43,41 @@ def find_contamination(
     words but is not listed; a repeated id is listed once. A benchmark whose patterns take more than ``bytes_per_pass``
     is broadcast in parts of that size, with one pass over the documents for each.
     """
+    return _found(documents, _searches(benchmark, window, bytes_per_pass))
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, bytes_per_pass: int = BYTES_PER_PASS
+) -> DataFrame:
+    """The documents in which :func:`find_contamination` finds nothing, which includes all empty and null texts.
+
+    If one pass takes the whole benchmark, this is a filter: the texts are read once and nothing of them is shuffled.
+    """
+    searches = _searches(benchmark, window, bytes_per_pass)
+    if len(searches) == 1:
+        return documents.where(F.size(searches[0]["spans"]) == 0)
+    return retain(documents, _found(documents, searches).where(F.col("n_hit") > 0).withColumn("kept", F.lit(False)))
+
+
+def _searches(benchmark: DataFrame, window: int, bytes_per_pass: int) -> list[Column]:
+    """For each part of the benchmark's patterns, an expression for what it finds in a document."""
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")
-    context = documents.sparkSession.sparkContext
+    context = benchmark.sparkSession.sparkContext
     size = F.sum(F.octet_length("pattern") + F.zeroifnull(F.octet_length("item")))
     patterns = Stored(_patterns(benchmark, window), size=size)
     parts = max(1, math.ceil((patterns.metrics["size"] or 0) / bytes_per_pass))
-
-    def search(part: int) -> DataFrame:
-        chosen = patterns.df.where(F.pmod(F.xxhash64("pattern", "item"), parts) == part)
-        found = in_pieces(_Search(context.broadcast(chosen.toArrow())), _FOUND, whole_text())
-        return documents.select(doc_id(), text_key(), found.alias("found")).select("doc_id", "text_key", "found.*")
-
-    passes = [search(part) for part in range(parts)]
+    chosen = (patterns.df.where(F.pmod(F.xxhash64("pattern", "item"), parts) == part) for part in range(parts))
+    searches = [in_pieces(_Search(context.broadcast(part.toArrow())), _FOUND, whole_text()) for part in chosen]
     patterns.release()
-    return (passes[0] if parts == 1 else _merged(passes)).withColumn("n_hit", total_length("spans"))
+    return searches
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents in which :func:`find_contamination` finds nothing, which includes all empty and null texts."""
-    found = find_contamination(documents, benchmark, window)
-    return retain(documents, found.withColumn("kept", F.col("n_hit") == 0))
+def _found(documents: DataFrame, searches: list[Column]) -> DataFrame:
+    """What the searches find, with a pass for each, so that a task holds the tables of only one."""
+    searched = (documents.select(doc_id(), text_key(), search.alias("found")) for search in searches)
+    passes = [rows.select("doc_id", "text_key", "found.*") for rows in searched]
+    return (passes[0] if len(passes) == 1 else _merged(passes)).withColumn("n_hit", total_length("spans"))
 
 
 def _patterns(benchmark: DataFrame, window: int) -> DataFrame:
