@@ -98,12 +98,14 @@ class Windows:
         self._values = combine.reduceat(values[self._equal.order].astype(np.int64), self._equal.firsts)
 
     def questions(self, buckets: int) -> dict[str, ArrayLike]:
-        """A row for each ``bucket`` that owns any of the runs, with their ``keys`` and their ``values`` here."""
-        bounds = np.arange(buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
+        """A row for each ``bucket`` that owns any of the runs, with their ``keys`` and their ``values`` here.
+
+        The buckets grow in number with the corpus, so nothing is done for those that own none.
+        """
         equal = self._equal
-        offsets = np.append(np.searchsorted(equal.distinct, bounds), len(equal.distinct))
-        asked = np.flatnonzero(np.diff(offsets))
-        offsets = np.append(offsets[asked], len(equal.distinct))
+        owners = np.minimum(equal.distinct // np.uint64((2**64 - 1) // buckets), np.uint64(buckets - 1))
+        firsts = np.flatnonzero(_changes(owners))
+        asked, offsets = owners[firsts].astype(np.int64), np.append(firsts, len(owners))
         keys = rolling_hashes(self._symbols, self._width, _BASES[1])[self._starts][equal.order[equal.firsts]]
         return {"bucket": asked, "keys": cut_at(keys, offsets), "values": cut_at(self._values, offsets)}
 
