@@ -53,7 +53,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, group: Column | No
 def write_shards(documents: DataFrame, path: str, shards: int = SHARDS, group: Column | None = None) -> DataFrame:
     """Write the rows of :func:`assign_shards`, each with its ``text``, to a new folder, and return that table.
 
-    Each shard with any row is a folder ``shard=N`` of Parquet files that are sorted by slot. Many tasks write one shard,
+    Each shard with any row is a folder ``shard=N`` of Parquet files, each sorted by slot. Many tasks write one shard,
     so neither a shard nor a group has to fit a task. A null text is written as empty. An existing ``path`` is an error.
     """
     _check_shards(shards)
