@@ -102,6 +102,7 @@ _HELP = {
     "token_size": "the length of a window of tokens",
     "cogroup_size": "the length of a window of actions and profile lines",
     "trigger_every": "the time between batches",
+    "files_per_batch": "the most files in one batch",
     "table": "the database table to append to",
     "load": "a name for this copy, under which a rerun adds only what is missing",
     "first_date": "the first date to take, as YYYY-MM-DD",
@@ -161,6 +162,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         option |= {"nargs": "+", "type": type(default[0])}
     elif name.endswith("_date"):
         option["type"] = date.fromisoformat
+    elif name == "files_per_batch":
+        option["type"] = int
     elif isinstance(default, int | float):
         option["type"] = type(default)
     command.add_argument(f"--{name.replace('_', '-')}", **option)

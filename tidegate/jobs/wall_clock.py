@@ -2,6 +2,9 @@
 
 Lines are stamped when they are read, whatever time they carry. Open windows live in Spark's state store, and a
 heartbeat closes them even while a feed is idle. A job runs until it is stopped or its ``finished`` function says so.
+
+All lines of a batch get one stamp and so share a window. ``files_per_batch`` spreads a backlog over many windows, which
+bounds the size of a user's group.
 """
 
 from __future__ import annotations
@@ -51,6 +54,7 @@ def cogroup_users_live(
     *,
     size: Duration = PROFILE_WINDOW,
     trigger_every: Duration = "1 second",
+    files_per_batch: int | None = None,
     finished: Finished | None = None,
 ) -> DataFrame:
     """Bring together each user's actions and profile lines per window of the wall clock, even while a feed is idle.
@@ -58,7 +62,7 @@ def cogroup_users_live(
     Each group is printed once to ``<output>/behavior_cogroup`` as its window ends, and bad lines go to
     ``<output>/quarantine`` with their feed and reason. Returns the printed lines.
     """
-    run_writers(_cogroup_writers(spark, behaviors, infos, output, size, trigger_every), finished)
+    run_writers(_cogroup_writers(spark, behaviors, infos, output, size, trigger_every, files_per_batch), finished)
     return _printed(spark, output, "behavior_cogroup")
 
 
@@ -72,11 +76,13 @@ def run_on_wall_clock(
     token_size: Duration = TOKEN_WINDOW,
     cogroup_size: Duration = PROFILE_WINDOW,
     trigger_every: Duration = "1 second",
+    files_per_batch: int | None = None,
     finished: Finished | None = None,
 ) -> DataFrame:
     """Run ``total_tokens_live`` and ``cogroup_users_live`` side by side, and return their printed lines by ``job``."""
-    volume = _volume_writer(spark, tokens, output, token_size, trigger_every)
-    run_writers([volume, *_cogroup_writers(spark, behaviors, infos, output, cogroup_size, trigger_every)], finished)
+    volume = _volume_writer(spark, tokens, output, token_size, trigger_every, files_per_batch)
+    groups = _cogroup_writers(spark, behaviors, infos, output, cogroup_size, trigger_every, files_per_batch)
+    run_writers([volume, *groups], finished)
     volumes, cogroups = (
         _printed(spark, output, job).select(F.lit(job).alias("job"), "line_text")
         for job in ("token_volume", "behavior_cogroup")
@@ -85,18 +91,24 @@ def run_on_wall_clock(
 
 
 def _volume_writer(
-    spark: SparkSession, source: Source, output: str, size: Duration, every: Duration
+    spark: SparkSession, source: Source, output: str, size: Duration, every: Duration, files: int | None = None
 ) -> DataStreamWriter:
-    totals = token_totals(on_wall_clock(with_token_count(_stamped(spark, TOKEN_LINES, source))), size)
+    totals = token_totals(on_wall_clock(with_token_count(_stamped(spark, TOKEN_LINES, source, files))), size)
     return _line_writer(labelled_totals(totals, size), output, "token_volume", size, every)
 
 
 def _cogroup_writers(
-    spark: SparkSession, behaviors: Source, infos: Source, output: str, size: Duration, every: Duration
+    spark: SparkSession,
+    behaviors: Source,
+    infos: Source,
+    output: str,
+    size: Duration,
+    every: Duration,
+    files: int | None,
 ) -> list[DataStreamWriter]:
     parsed = {
-        BEHAVIOR_LINES.name: parse_behaviors(_stamped(spark, BEHAVIOR_LINES, behaviors)),
-        USER_INFO_LINES.name: parse_user_infos(_stamped(spark, USER_INFO_LINES, infos)),
+        BEHAVIOR_LINES.name: parse_behaviors(_stamped(spark, BEHAVIOR_LINES, behaviors, files)),
+        USER_INFO_LINES.name: parse_user_infos(_stamped(spark, USER_INFO_LINES, infos, files)),
     }
     groups = user_groups(*(on_wall_clock(accepted(lines)) for lines in parsed.values()), size)
     # Heartbeats form the group of the null user. Testing it together with an aggregate keeps the filter in place.
@@ -111,8 +123,8 @@ def _cogroup_writers(
     ]
 
 
-def _stamped(spark: SparkSession, feed: Feed, source: Source) -> DataFrame:
-    return feed.read_stream(spark, source).select(F.current_timestamp().alias("arrival_time"), "raw_line")
+def _stamped(spark: SparkSession, feed: Feed, source: Source, files: int | None) -> DataFrame:
+    return feed.read_stream(spark, source, files).select(F.current_timestamp().alias("arrival_time"), "raw_line")
 
 
 def _line_writer(rows: DataFrame, output: str, name: str, size: Duration, every: Duration) -> DataStreamWriter:
