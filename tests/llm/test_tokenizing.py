@@ -105,6 +105,14 @@ def test_a_disagreement_between_the_libraries_is_reported(spark, tmp_path, monke
     assert rows(result.select("doc_id", "parity")) == [(0, False), (1, True), (2, False), (3, True)]
 
 
+def test_a_fault_in_joining_sound_words_fails_the_round_trip(spark):
+    codec = PieceCodec(spark)
+    joined = codec._worker._encoded
+    codec._worker._encoded = lambda encoder, words, first: joined(encoder, words[::-1], first)
+    for text, survives in [("one two three", False), ("one two one", True)]:
+        assert rows(tokenize_documents(table(spark, [(0, text)]), codec).select("round_trip")) == [(survives,)]
+
+
 def test_decoding_stored_ids(spark, codec, processor):
     words = processor.encode("Hello 😀 world")
     lists = [words, [1, *words, 2], words[1:], [*words, 0], [], [2]]

@@ -1,8 +1,8 @@
 """Turning texts into the token ids of a SentencePiece model and back, with the ``tokenizers`` library.
 
 Most words of a corpus are repeats. Where the model allows it, a task therefore sends only the words that it has not met
-yet to the library, in batches that run on several threads. To verify a text is then to verify each of its words: their
-ids are compared with those of the ``sentencepiece`` library, and decoded again.
+yet to the library, in batches that run on several threads. To verify a text, the ids of each word are compared with
+those of the ``sentencepiece`` library, and the ids of the whole text are decoded and compared with the text.
 """
 
 from __future__ import annotations
@@ -126,7 +126,6 @@ class _Worker:
     def __init__(self, parts: Broadcast[dict], threads: int):
         self._parts, self._threads = parts, threads
         self._disputed: set[bytes] = set()
-        self._lossy: set[bytes] = set()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._encoded(self._encoder, *self._words(texts))
@@ -137,14 +136,12 @@ class _Worker:
     def encode_verified(self, texts: pa.Array) -> pa.Array:
         words, first = self._words(texts)
         ids = self._encoded(self._verifying_encoder, words, first)
-
-        def free_of(faulty: set[bytes]) -> np.ndarray:
-            if not faulty:
-                return np.ones(len(texts), bool)
-            is_faulty = pc.is_in(words, pa.array(faulty, words.type)).to_numpy(zero_copy_only=False)
-            return ~np.logical_or.reduceat(is_faulty, first[:-1])
-
-        return struct_of(token_ids=ids, parity=free_of(self._disputed), round_trip=free_of(self._lossy))
+        parity = np.ones(len(texts), bool)
+        if self._disputed:
+            is_disputed = pc.is_in(words, pa.array(self._disputed, words.type)).to_numpy(zero_copy_only=False)
+            parity = ~np.logical_or.reduceat(is_disputed, first[:-1])
+        round_trip = pc.equal(self.decode(ids).cast(pa.large_binary()), texts.cast(pa.large_binary()).fill_null(b""))
+        return struct_of(token_ids=ids, parity=parity, round_trip=round_trip)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         is_control, opens_word = self._parts.value["is_control"], self._parts.value["opens_word"]
@@ -197,17 +194,14 @@ class _Worker:
 
     def _encode_phrases(self, phrases: Sequence[Sequence[bytes]], verify: bool) -> list[list[int]]:
         """The ids of each phrase. If one fails its verification, its words are tried alone to find those at fault."""
-        spelled = [b"".join(phrase)[:-1] for phrase in phrases]
-        texts = [text.decode(errors="replace") for text in spelled]
+        texts = [b"".join(phrase)[:-1].decode(errors="replace") for phrase in phrases]
         encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if verify:
             expected = self._processor.encode(texts, num_threads=self._threads)
-            decoded = self._tokenizer.decode_batch(encoded, skip_special_tokens=False)
-            for phrase, text, ours, theirs, back in zip(phrases, spelled, encoded, expected, map(str.encode, decoded)):
+            for phrase, ours, theirs in zip(phrases, encoded, expected):
                 if len(phrase) == 1:
                     self._disputed.update(phrase if ours != theirs else ())
-                    self._lossy.update(phrase if back != text else ())
-                elif ours != theirs or back != text:
+                elif ours != theirs:
                     self._encode_phrases(list(batched(phrase, 1)), verify)
         return encoded
 
