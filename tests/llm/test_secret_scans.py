@@ -55,6 +55,15 @@ def test_the_further_kinds(spark, tmp_path):
     assert scanned(SecretLedger(spark, str(tmp_path)), versions, ["path"]) == in_order(expected)
 
 
+def test_a_password_in_an_address_may_have_any_length(spark, tmp_path):
+    # These user names and passwords are made up for the test.
+    logins = [f"://{'u' * user}:{'x' * password}@" for user, password in [(4, 257), (257, 3), (100_000, 100_000)]]
+    near_misses = ["://user:" + "x:" * 200_000, "://user:xxx" * 50_000, "://user:xx@"]
+    documents = table(spark, enumerate(f"https{text}host" for text in logins + near_misses))
+    expected = [[("url_password", 5, 5 + len(login))] for login in logins] + [[]] * len(near_misses)
+    assert scanned(SecretLedger(spark, str(tmp_path)), documents) == list(enumerate(expected))
+
+
 def test_only_unseen_pairs_of_a_blob_and_a_rule_version_are_scanned(any_scale, tmp_path):
     def scan(history, rules):
         ledger = SecretLedger(any_scale, str(tmp_path))

@@ -57,7 +57,8 @@ RULES = (
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,256}+:[^\s/@]{3,256}+@"),
+    # Neither part can run past the slashes of the next address, so the scan is linear however long they are.
+    Rule("url_password", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
 )
 
 
