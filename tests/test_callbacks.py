@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+import weakref
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -81,6 +84,24 @@ def test_states_are_handed_on_when_a_task_holds_too_many(cramped, events):
     assert rows(fold_windows(keyed, ["key"], "1 minute", count, "cnt bigint")) == rows(expected)
 
 
+def test_a_task_holds_one_state_at_a_time_and_hands_on_one_per_group(any_scale):
+    made = []
+
+    def create():
+        state = Counter(states=1, others_held=sum(earlier() is not None for earlier in made))
+        made.append(weakref.ref(state))
+        return state
+
+    def add(state, row):
+        state["cnt"] += 1
+        return state
+
+    tally = Aggregate(create, add, Counter.__add__, itemgetter("cnt", "states", "others_held"))
+    mixed = any_scale.range(600, numPartitions=2).selectExpr("id % 100 AS key", "timestamp_millis(id) AS event_time")
+    folded = fold_windows(mixed, ["key"], "1 minute", tally, "cnt int, states int, others_held int")
+    assert rows(folded) == [(key, FIRST, 6, 2, 0) for key in range(100)]
+
+
 def test_a_window_function_gets_key_window_and_ordered_rows(events):
     def describe(key, window, members):
         yield repr(key), window.end, [row.n for row in members]

@@ -33,7 +33,6 @@ from tidegate.operators.arrow_rows import map_partition_rows, ship_with_tasks
 from tidegate.plans.ranges import RANGE, Ranges
 from tidegate.plans.scratch import Measured, Stored
 from tidegate.plans.skew import SALT, hot_keys, to_every_slice, to_one_slice, with_slices
-from tidegate.session import rows_per_task
 
 _PICKLED = StructType([StructField("_pickled", BinaryType())])
 
@@ -135,10 +134,10 @@ def fold_windows(
 ) -> DataFrame:
     """Run an aggregate per key and window, and put the keys and ``window_start`` before each result.
 
-    Every task folds its own rows first, so only states are shuffled and a hot key costs one state per task. A task
-    that has gathered too many states hands them on and starts afresh.
+    Every task folds its own rows first, so only states are shuffled and a hot key costs one state per task. Spark
+    sorts a task's rows by key and window beforehand, so Python holds one open state however many groups there are.
     """
-    windowed, group, values = _group_first(df, keys, size, time)
+    windowed, group, _ = _group_first(df, keys, size, time)
     if isinstance(aggregate, ColumnAggregate):
         parts = (
             F.coalesce(aggregate.merge[name](added), F.lit(aggregate.create.get(name))).alias(name)
@@ -147,28 +146,13 @@ def fold_windows(
         result = F.struct(*aggregate.finish).cast(StructType.fromDDL(schema)).alias("_result")
         return windowed.groupBy(*group).agg(*parts).select(*group, result).select(*group, "_result.*")
 
-    width, named = len(group), _row_namer(values)
-    most_states = rows_per_task(df.sparkSession)
-
-    def handed_on(states: dict[tuple, Any]) -> Iterator[tuple]:
-        return ((*key, pickle.dumps(state)) for key, state in states.items())
-
-    def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
-        states: dict[tuple, Any] = {}
-        for row in rows:
-            key = row[:width]
-            if key not in states:
-                if len(states) >= most_states:
-                    yield from handed_on(states)
-                    states = {}
-                states[key] = aggregate.create()
-            states[key] = aggregate.add(states[key], named(row[width:]))
-        yield from handed_on(states)
+    def fold(key: tuple, rows: Iterator[Any]) -> Iterator[tuple]:
+        yield (pickle.dumps(reduce(aggregate.add, rows, aggregate.create())),)
 
     def finish(key: tuple, states: Iterator[Any]) -> Iterator[tuple]:
         yield aggregate.finish(reduce(aggregate.merge, states))
 
-    partial_states = map_partition_rows(windowed, fold, StructType([*windowed.schema[:width], *_PICKLED]))
+    partial_states = _per_group_in_partition(windowed, group, fold, _PICKLED)
     return _per_group(partial_states, group, finish, StructType.fromDDL(schema), read=_unpickled)
 
 
@@ -295,6 +279,18 @@ def _per_group(
     Spark shuffles and sorts, and many groups cross to Python in one batch, which is far cheaper for small groups than
     ``applyInPandas``. ``read`` makes a row from the other columns; by default, a named tuple.
     """
+    return _per_group_in_partition(df.repartition(*group), group, function, schema, order, read)
+
+
+def _per_group_in_partition(
+    df: DataFrame,
+    group: Sequence[str],
+    function: _GroupFunction,
+    schema: StructType,
+    order: Sequence[str] = (),
+    read: Callable[[tuple], Any] | None = None,
+) -> DataFrame:
+    """:func:`_per_group` without the shuffle: one call for each partition that has rows of a group."""
     width = len(group)
     read = read or _row_namer(df.columns[width:])
     key_of, values_of = itemgetter(slice(width)), itemgetter(slice(width, None))
@@ -304,7 +300,7 @@ def _per_group(
             for result in function(key, map(read, map(values_of, members))):
                 yield *key, *result
 
-    clustered = df.repartition(*group).sortWithinPartitions(*group, *order)
+    clustered = df.sortWithinPartitions(*group, *order)
     return map_partition_rows(clustered, transform, StructType([*df.schema[:width], *schema]))
 
 
