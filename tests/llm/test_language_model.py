@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import AWKWARD, lowered, spaced_words, table
+from tests.llm.corpora import AWKWARD, lowered, prose, spaced_words, table
 from tidegate.llm.language_model import InterpolatedModel
 
 END = " end"
@@ -88,6 +88,27 @@ def test_weights_fit_the_deleted_counts_and_the_model_prefers_fluent_text(spark)
     assert fluent.score > fluent.base_score + 15 and garbled.perplexity > 4 * fluent.perplexity
 
 
+def test_scoring_needs_no_shuffle(awkward, capsys):
+    InterpolatedModel(awkward, F.lit(True)).scores().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_odd_rows_count_the_same_in_one_block_and_in_many(spark, request):
+    odd = [(None, None), (1, ""), (2, prose(1, 90, 9)), (2, prose(1, 90, 9)), (2, prose(2, 90, 9)), (3, None)]
+    odd += [(None, prose(3, 200, 12)), (None, prose(4, 200, 12))]
+    documents, trains = table(spark, odd).coalesce(1), F.col("doc_id") > 0
+    in_one = InterpolatedModel(documents, trains, order=2)
+    request.getfixturevalue("small_blocks")
+    in_many = InterpolatedModel(documents, trains, order=2)
+    np.testing.assert_array_equal(in_one.weights, in_many.weights)
+
+    plain = BruteForce([text for doc_id, text in odd if doc_id], 2)
+    expected = sorted((doc_id or 0, bool(doc_id), *plain.row(text, in_one.weights)) for doc_id, text in odd)
+    for model in (in_one, in_many):
+        actual = model.scores().fillna(0, ["doc_id"]).drop("perplexity").collect()
+        np.testing.assert_allclose(sorted(actual), expected, rtol=1e-9)
+
+
 def test_without_training_documents_or_without_any(spark, no_documents):
     untrained = InterpolatedModel(table(spark, [(1, "a b"), (2, None)]), F.lit(False), order=2).scores()
     figures = untrained.select("n_tokens", "n_known", "base_score", "score")

@@ -9,12 +9,13 @@ context that was seen at all, and the power of two that its count reaches. The w
 expectation-maximisation on held-out counts. Each training document is deleted from the counts in turn, and its tokens
 are predicted from all the others.
 
-No n-gram is pruned, and the counts never leave the cluster: they are looked up as ``blocks`` describes.
+No n-gram is pruned, and the counts never leave the cluster: they are looked up as ``blocks`` describes. That is done
+once. Each document is then stored with the counts of its tokens, so that scoring needs neither its text nor a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.llm.arrays import offsets_of, owners_of, ranges
+from tidegate.llm.arrays import lists_of, offsets_of, owners_of, pieces, ranges, struct_of
 from tidegate.llm.blocks import Blocks, Windows, shuffle_files_freed
 from tidegate.llm.documents import doc_id, whole_text
 from tidegate.llm.words import LOWER_CASE, Words
@@ -31,11 +32,23 @@ from tidegate.plans.scratch import Stored
 
 MAX_ORDER = 3
 
+_COUNTS = ("unigram_counts", "bigram_counts", "trigram_counts")
+_HISTOGRAM = "array<struct<cell: bigint, tokens: bigint>>"
 _SCORES = (
     "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
     "score double"
 )
 
+# A reader takes thousands of a row group's rows at once. Pages as large as the group bound it before compression.
+_LONG_LISTS = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.size": str(8 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+}
+_TOKENS_AT_ONCE = 100_000
+
 # Arbitrary symbols for the marks before and after a document.
 _BEGIN, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 
@@ -64,14 +77,15 @@ class InterpolatedModel:
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be from 1 to {MAX_ORDER}, got {order}")
         texts = documents.select(doc_id(), trains.eqNullSafe(True).alias("trains"), whole_text())
-        self._blocks = Blocks(texts)
+        blocks = Blocks(texts)
         # One order at a time, so that the disks hold only that order's shuffle.
-        self._counts = [
-            self._blocks.ask(lambda rows, n=n: _Tokens(rows).grams(n), np.add) for n in range(1, order + 1)
-        ]
-        words = self._counts[0].metrics
+        answers = [blocks.ask(lambda rows, n=n: _Tokens(rows).grams(n), np.add) for n in range(1, order + 1)]
+        words = answers[0].metrics
         self.totals = Totals(texts.where("trains").count(), int(words["sum"] or 0), words["not_zero"] or 0)
-        self.weights = mixture_weights(*self._held_out_events(), self.totals)
+        self._counted = _counted_documents(blocks, answers, self.totals)
+        for table in (blocks, *answers):
+            table.release()
+        self.weights = mixture_weights(*self._held_out_events(order), self.totals)
 
     def scores(self) -> DataFrame:
         """A row per document, also for repeated rows, which count that often in training.
@@ -80,18 +94,22 @@ class InterpolatedModel:
         single words with add-one smoothing give, for comparison. ``n_known`` of its ``n_tokens`` occur among the
         ``train_tokens``. An empty text is one end mark. Without any training document, every score is 0.
         """
-        counts, totals, weights = self._counts, self.totals, self.weights
-        scored = self._blocks.map(counts, lambda rows, found: _Tokens(rows).scores(found, totals, weights), _SCORES)
+        totals, weights = self.totals, self.weights
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in pieces(batch["unigram_counts"], _TOKENS_AT_ONCE):
+                    yield pa.record_batch(_scores(batch[rows], totals, weights))
+
+        scored = self._counted.drop("histogram").mapInArrow(score, _SCORES)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
-    def _held_out_events(self) -> tuple[np.ndarray, np.ndarray]:
+    def _held_out_events(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """All training tokens as a histogram of their bucket and of their estimates, rounded to powers of two.
 
         The cells are bounded by the number of octaves and not by the corpus: there are fewer than three million.
         """
-        totals, order = self.totals, len(self._counts)
-        schema = "cell bigint, tokens bigint"
-        events = self._blocks.map(self._counts, lambda rows, found: _Tokens(rows).deleted(found, totals), schema)
+        events = self._counted.select(F.inline("histogram"))
         with shuffle_files_freed(events.sparkSession):
             summed = Stored(events.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
         histogram = summed.df.toArrow().sort_by("cell")
@@ -125,6 +143,15 @@ def _cell_shape(order: int) -> tuple[int, ...]:
     return (order + 1) * _OCTAVES, *[_OCTAVES] * order
 
 
+def _counted_documents(blocks: Blocks, answers: Sequence[Stored], totals: Totals) -> DataFrame:
+    """Bring the blocks together with their answers, and store what :meth:`_Tokens.counted` makes of them."""
+    counts = ", ".join(f"{name} array<bigint>" for name in _COUNTS[: len(answers)])
+    schema = f"doc_id bigint, trains boolean, {counts}, histogram {_HISTOGRAM}"
+    counted = blocks.map(answers, lambda rows, found: _Tokens(rows).counted(found, totals), schema)
+    with shuffle_files_freed(counted.sparkSession):
+        return Stored(counted, options=_LONG_LISTS).df
+
+
 class _Tokens:
     """The tokens of one block of documents."""
 
@@ -146,49 +173,65 @@ class _Tokens:
         """The n-gram that ends at each token. It counts if its document trains."""
         return Windows(self._symbols, self._places - n + 1, n, self._trains, np.add)
 
-    def scores(self, answers: Sequence[np.ndarray], totals: Totals, weights: np.ndarray) -> dict[str, ArrayLike]:
-        counts = [self.grams(n).totals(found) for n, found in enumerate(answers, 1)]
-        buckets, estimates = self._estimates(counts, totals.documents, totals.tokens)
-        shares = weights.reshape(-1, len(counts) + 1).T
-        mixed = sum(share[buckets] * part for share, part in zip(shares, [1 / (totals.vocabulary + 1), *estimates]))
-        add_one = (counts[0] + 1) / (totals.tokens + totals.vocabulary + 1)
-        return {
-            "doc_id": self._rows["doc_id"],
-            "trains": self._rows["trains"],
-            "n_tokens": self._lengths,
-            "n_known": np.add.reduceat(counts[0] > 0, self._first, dtype=np.int64),
-            "train_tokens": np.full(len(self._first), totals.tokens),
-            "base_score": np.add.reduceat(np.log10(add_one), self._first),
-            "score": np.add.reduceat(np.log10(mixed), self._first),
-        }
-
-    def deleted(self, answers: Sequence[np.ndarray], totals: Totals) -> dict[str, ArrayLike]:
-        """The histogram of the training tokens, each estimated from the counts without its own document."""
-        owners, counts = owners_of(self._lengths), []
-        for n, found in enumerate(answers, 1):
+    def counted(self, answers: Sequence[np.ndarray], totals: Totals) -> dict[str, ArrayLike]:
+        """Each document with the counts of the n-grams that end at its tokens.
+
+        The first one also carries the held-out ``histogram`` of the whole block.
+        """
+        owners, offsets = owners_of(self._lengths), offsets_of(self._lengths)
+        columns, held_out = {"doc_id": self._rows["doc_id"], "trains": self._rows["trains"]}, []
+        for n, (name, found) in enumerate(zip(_COUNTS, answers), 1):
             grams = self.grams(n)
-            counts.append(grams.totals(found) - grams.counts_within(owners) * self._trains)
-        other_tokens = totals.tokens - self._lengths[owners] * self._trains
-        buckets, estimates = self._estimates(counts, totals.documents - 1, other_tokens)
+            counts = grams.totals(found)
+            columns[name] = pa.ListArray.from_arrays(offsets, counts)
+            held_out.append(counts - grams.counts_within(owners) * self._trains)
+        cells = struct_of(**self.deleted(held_out, totals))
+        return columns | {"histogram": lists_of(cells, np.zeros(len(cells), np.int64), len(self._first))}
+
+    def deleted(self, counts: Sequence[np.ndarray], totals: Totals) -> dict[str, ArrayLike]:
+        """The histogram of the training tokens, each estimated from the ``counts`` without its own document."""
+        other_tokens = totals.tokens - np.repeat(self._lengths, self._lengths) * self._trains
+        buckets, estimates = _estimates(counts, self._first, totals.documents - 1, other_tokens)
         least = 0.5 ** (_OCTAVES - 1)
         octaves = (np.rint(-np.log2(np.maximum(part[self._trains], least))).astype(np.int64) for part in estimates)
         cells = np.ravel_multi_index([buckets[self._trains], *octaves], _cell_shape(len(counts)))
         return dict(zip(("cell", "tokens"), np.unique(cells, return_counts=True)))
 
-    def _estimates(
-        self, counts: Sequence[np.ndarray], documents: int, tokens: int | np.ndarray
-    ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each token's bucket, and its maximum-likelihood estimate at each order.
 
-        Something follows every word, so the count of a context is that of the shorter n-gram one token earlier.
-        """
-        contexts = [np.broadcast_to(tokens, len(self._places))]
-        for shorter in counts[:-1]:
-            contexts.append(np.roll(shorter, 1))
-            contexts[-1][self._first] = documents
-        seen, longest = np.zeros(len(self._places), np.int64), np.ones(len(self._places))
-        for context in contexts:
-            seen += context > 0
-            longest = np.where(context > 0, context, longest)
-        estimates = [count / np.maximum(context, 1) for count, context in zip(counts, contexts)]
-        return seen * _OCTAVES + np.frexp(longest)[1] - 1, estimates
+def _scores(documents: pa.RecordBatch, totals: Totals, weights: np.ndarray) -> dict[str, ArrayLike]:
+    lengths = documents["unigram_counts"].value_lengths().cast(pa.int64()).to_numpy()
+    first = offsets_of(lengths)[:-1]
+    counts = [documents[name].flatten().to_numpy() for name in _COUNTS if name in documents.column_names]
+    buckets, estimates = _estimates(counts, first, totals.documents, totals.tokens)
+    shares = weights.reshape(-1, len(counts) + 1).T
+    mixed = sum(share[buckets] * part for share, part in zip(shares, [1 / (totals.vocabulary + 1), *estimates]))
+    add_one = (counts[0] + 1) / (totals.tokens + totals.vocabulary + 1)
+    return {
+        "doc_id": documents["doc_id"],
+        "trains": documents["trains"],
+        "n_tokens": lengths,
+        "n_known": np.add.reduceat(counts[0] > 0, first, dtype=np.int64),
+        "train_tokens": np.full(len(first), totals.tokens),
+        "base_score": np.add.reduceat(np.log10(add_one), first),
+        "score": np.add.reduceat(np.log10(mixed), first),
+    }
+
+
+def _estimates(
+    counts: Sequence[np.ndarray], first: np.ndarray, documents: int, tokens: int | np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each token's bucket, and its maximum-likelihood estimate at each order. The documents begin at ``first``.
+
+    Something follows every word, so the count of a context is that of the shorter n-gram one token earlier.
+    """
+    length = len(counts[0])
+    contexts = [np.broadcast_to(tokens, length)]
+    for shorter in counts[:-1]:
+        contexts.append(np.roll(shorter, 1))
+        contexts[-1][first] = documents
+    seen, longest = np.zeros(length, np.int64), np.ones(length)
+    for context in contexts:
+        seen += context > 0
+        longest = np.where(context > 0, context, longest)
+    estimates = [count / np.maximum(context, 1) for count, context in zip(counts, contexts)]
+    return seen * _OCTAVES + np.frexp(longest)[1] - 1, estimates
