@@ -30,6 +30,7 @@ from tidegate.operators.callbacks import (
     map_batches,
     map_rows,
 )
+from tidegate.plans.scratch import Stored
 from tidegate.queries import callbacks as queries
 from tidegate.queries.fares import delivered_fares
 from tidegate.queries.inputs import named_events, raw, shop_actions
@@ -177,6 +178,49 @@ def test_the_delivered_fares_are_the_feed(spark, request, feeds):
     assert rows(delivered) == rows(raw(spark, folder, PAY_CARD_FEED))
 
 
+def store_session(store, session_id, values, error=None):
+    writer = JsonLinesWriter(str(store))
+    assert writer.open(session_id)
+    for value in values:
+        writer.write({"id": value})
+    writer.close(error)
+
+
+def test_session_counts_are_read_without_a_pass_over_the_rows(spark, tmp_path, monkeypatch):
+    store_session(tmp_path, "a", [None, "", "x", "x"])
+    store_session(tmp_path, "b", [None])
+    store_session(tmp_path, "empty", [])
+    store_session(tmp_path, "failed", ["y"], OSError())
+    scanned = []
+
+    def store_and_note(df):
+        scanned.append(spark.read.text(df.inputFiles()).count())
+        return Stored(df)
+
+    monkeypatch.setattr(custom, "Stored", store_and_note)
+    stored = read_json_sessions(spark, str(tmp_path), "id string")
+    assert rows(stored) == [(None, "a", 4), (None, "b", 1), ("", "a", 4), ("x", "a", 4), ("x", "a", 4)]
+    assert scanned == [3]
+
+
+def test_a_session_that_was_cut_off_after_its_count_is_stored_by_the_retry(spark, tmp_path, monkeypatch):
+    store_count = JsonLinesWriter._store_count
+    store_session(tmp_path, "a", ["x"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(JsonLinesWriter, "_store_count", lambda writer: (store_count(writer), 1 / 0))
+        store_session(tmp_path, "b", ["y", "z"])
+    assert rows(read_json_sessions(spark, str(tmp_path), "id string")) == [("x", "a", 1)]
+    store_session(tmp_path, "b", ["y", "z"])
+    assert rows(read_json_sessions(spark, str(tmp_path), "id string")) == [("x", "a", 1), ("y", "b", 2), ("z", "b", 2)]
+
+
+def test_a_session_without_a_copy_of_its_count_still_gets_it(spark, tmp_path):
+    lines = '{"session_id": "a", "row": {"id": "x"}}', '{"session_id": "a", "session_rows": 1}'
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    store_session(tmp_path, "b", ["y", "z"])
+    assert rows(read_json_sessions(spark, str(tmp_path), "id string")) == [("x", "a", 1), ("y", "b", 2), ("z", "b", 2)]
+
+
 def test_a_writer_is_closed_when_a_write_fails_and_the_error_is_raised(spark, tmp_path):
     class Failing:
         def open(self, session_id):

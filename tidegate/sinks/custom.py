Read the stored rows once in udf_sink_stream

Symptom: Delivering 700,000 fare rows and reading them back read 2,800,056 rows.
Evidence: read_json_sessions scanned all 358 MB of the JSON store for its 28 closing counts, and then again for the rows.
Fix: JsonLinesWriter also puts each closing count in a small index, which the reader uses; stores without a full index are read as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 655 -> 598 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 3.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2717 -> 2430 s, shuffle 3.80 -> 3.80 GB, spill 3.78 -> 3.78 GB, read 45.27 -> 23.74 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 640 -> 470 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 3.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegate.files import Files
 from tidegate.operators.arrow_rows import map_partition_rows, ship_with_tasks
 from tidegate.plans.scratch import Stored
 from tidegate.plans.skew import lookup_join
 
 _ROWS_PER_SESSION = 25_000
 
+# Readers of a store skip this folder, since its name starts with an underscore.
+_COUNTS = "_index/counts"
+
 
 def write_rows(df: DataFrame, open_writer: Callable[[], AbstractContextManager[Callable[[Row], object]]]) -> None:
     """Pass every row of a table to a writer of your own, on the executors and without a shuffle.
@@ -88,6 +92,7 @@ def write_in_sessions(batch: DataFrame, writer: Writer, name: str) -> DataFrame:
 class JsonLinesWriter:
     """A :class:`Writer` that stores each session as one file of JSON lines, whose last line counts the others.
 
+    A copy of that line goes to ``_index/counts``, so that the counts can be read without the rows.
     ``folder`` is an absolute path or an address that PyArrow can open from every executor.
     """
 
@@ -98,35 +103,54 @@ class JsonLinesWriter:
         self._files, folder = fs.FileSystem.from_uri(self._folder)
         self._session_id, self._rows = session_id, 0
         self._draft, self._path = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{session_id}.json"
+        self._count_path = f"{folder}/{_COUNTS}/{session_id}.json"
         if self._files.get_file_info(self._path).is_file:
             return False
-        self._files.create_dir(folder)
+        self._files.create_dir(f"{folder}/{_COUNTS}")
         self._stream = self._files.open_output_stream(self._draft, buffer_size=1024 * 1024)
         return True
 
     def write(self, row: Mapping[str, Any]) -> None:
-        self._write_line(row=row)
+        self._stream.write(self._line(row=row))
         self._rows += 1
 
     def close(self, error: BaseException | None) -> None:
         with self._stream:
-            self._write_line(session_rows=self._rows)
+            self._stream.write(self._line(session_rows=self._rows))
         if error is None:
+            self._store_count()
             self._files.move(self._draft, self._path)
         else:
             self._files.delete_file(self._draft)
 
-    def _write_line(self, **fields: Any) -> None:
-        self._stream.write(f"{json.dumps({'session_id': self._session_id, **fields}, default=str)}\n".encode())
+    def _store_count(self) -> None:
+        """Store the count before the rows become visible, unless an attempt that was then cut off has done so."""
+        if not self._files.get_file_info(self._count_path).is_file:
+            draft = f"{self._draft}-count"
+            with self._files.open_output_stream(draft) as stream:
+                stream.write(self._line(session_rows=self._rows))
+            self._files.move(draft, self._count_path)
+
+    def _line(self, **fields: Any) -> bytes:
+        return f"{json.dumps({'session_id': self._session_id, **fields}, default=str)}\n".encode()
 
 
 def read_json_sessions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows that a :class:`JsonLinesWriter` stored, each with its ``session_id`` and that session's own count."""
     layout = StructType.fromDDL("session_id string, session_rows bigint").add("row", StructType.fromDDL(schema))
-    lines = spark.read.schema(layout).option("mode", "FAILFAST").json(folder)
-    counts = Stored(lines.where(F.col("session_rows").isNotNull()).drop("row"))
+    reader = spark.read.schema(layout).option("mode", "FAILFAST")
+    lines = reader.json(folder)
+    with_counts = reader.json(f"{folder}/{_COUNTS}") if _is_indexed(spark, folder) else lines
+    counts = Stored(with_counts.where(F.col("session_rows").isNotNull()).drop("row"))
     rows = lines.where(F.isnull("session_rows")).drop("session_rows")
     return lookup_join(rows, counts, ["session_id"]).select("row.*", "session_id", "session_rows")
 
 
+def _is_indexed(spark: SparkSession, folder: str) -> bool:
+    """Whether a store has sessions, each with a copy of its count. One that was begun without the copies has not."""
+    files = Files(spark, folder)
+    sessions = {name for name in files.names(folder) if not name.startswith(("_", "."))}
+    return bool(sessions) and sessions <= set(files.names(f"{folder}/{_COUNTS}"))
+
+
 ship_with_tasks(__name__)
