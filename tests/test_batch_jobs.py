@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, at, rows
 from tests.killing import Killed, killed_after_every_commit, restart_until_done
+from tidegate.analytics.fares import current_fares
 from tidegate.jobs import fares, ingestion, loads, summaries
 from tidegate.operators.ingest import BadRecordError
+from tidegate.queries.fares import DAILY_SETTLEMENT_SQL
 from tidegate.queries.ingestion import BAD_RECORDS_SQL, REPAIRED_TIMES_SQL
 from tidegate.queries.windows import LOADED_ACTIVITY_SQL
 from tidegate.sinks.tables import PartitionedTable
@@ -131,6 +134,33 @@ def test_settling_again_replaces_only_the_days_settled(spark, awkward_dir, tmp_p
     assert rows(after.where(on_leap_day).select("total_level", "txns")) == [("company", 1), ("day", 1), ("depot", 1)]
 
 
+def test_settling_ranks_only_the_transactions_that_came_more_than_once(spark, tmp_path, monkeypatch):
+    def fare(id, amount, **fields):
+        return {"id": id, "txn_amount": Decimal(amount), "txn_type": "ride", "run_date": LEAP_DAY} | fields
+
+    singles = [*(fare(f"t{n}", n) for n in range(20)), fare("", 30, run_date=None), {"id": "blank"}]
+    nameless = [fare(None, 40), fare(None, 50)]
+    versions = [
+        *[fare("repeated", 100)] * 2,
+        fare("corrected", 200, modify_time=at("10:00")),
+        fare("corrected", 400, modify_time=at("11:00"), txn_type="topup"),
+        fare("undated", 1600),
+        fare("undated", 800, modify_time=at("10:00"), run_date=MARCH_FIRST),
+        fare("tied", 6400, line_name="1"),
+        fare("tied", 3200, line_name="2"),
+    ]
+    feed, ranked = PAY_CARD_FEED.path(tmp_path), []
+    spark.createDataFrame([*singles, *nameless, *versions], PAY_CARD_FEED.schema).write.parquet(feed)
+
+    def rank_and_note(df):
+        ranked.extend(rows(df.select("id").dropna()))
+        return current_fares(df)
+
+    monkeypatch.setattr(fares, "current_fares", rank_and_note)
+    assert_matches_sql(fares.settle_fares(spark, feed, f"{tmp_path}/out"), DAILY_SETTLEMENT_SQL, tmp_path)
+    assert ranked == sorted((version["id"],) for version in versions)
+
+
 def test_validation_splits_whole_rows_and_checks_the_columns(spark, awkward_dir, tmp_path):
     feed = PAY_CARD_FEED.read(spark, PAY_CARD_FEED.path(awkward_dir))
     rejected = fares.validate_fares(spark, feed, str(tmp_path))

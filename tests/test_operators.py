@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows
 from tidegate.operators import running
+from tidegate.operators.changes import split_singles
 from tidegate.operators.graph import page_rank, successor_groups
 from tidegate.operators.sessions import capped_sessions, gap_sessions
 from tidegate.operators.windows import count_sliding, with_trailing_sum
@@ -17,6 +18,7 @@ from tidegate.plans.ranges import RANGE, Ranges
 from tidegate.plans.scratch import Stored
 from tidegate.plans.skew import JOIN_KINDS, having_keys, hot_keys, lookup_join, skew_join
 from tidegate.plans.threads import side_by_side
+from tidegate.session import BROADCAST_ROWS
 
 
 def skewed(spark, count, seed, hot="hot", value="value"):
@@ -160,6 +162,17 @@ def test_trailing_sums_reach_across_blocks(spark):
     assert_same_rows(rows(summed.select("second", "trailing")), expected)
 
 
+@pytest.mark.parametrize(("words", "least", "most"), [(1, 0, 0), (8, 1, 999), (1_000_000, 1000, 1000)])
+def test_only_single_rows_are_set_apart_however_full_the_bitmap_is(cramped, words, least, most):
+    cramped.conf.set(BROADCAST_ROWS, words)
+    keys = [*(f"single{n}" for n in range(1000)), *(f"twice{n // 2}" for n in range(400)), *["hot"] * 300, None]
+    df = cramped.createDataFrame(list(enumerate(keys)), "n int, key string")
+    single, rest = split_singles(df, "key")
+    assert rows(single.union(rest)) == rows(df)
+    set_apart = [key for _, key in rows(single)]
+    assert least <= len(set_apart) <= most and set(set_apart) <= set(keys[:1000])
+
+
 def test_sliding_counts_equal_those_of_spark_windows(spark):
     df = skewed(spark, 300, seed=6).withColumn("event_time", F.timestamp_millis(F.col("value_place") % 100_000))
     plain = df.groupBy("key", F.window("event_time", "30 seconds", "10 seconds").start).count()

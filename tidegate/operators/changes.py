Shuffle only repeated fares in pay_card_daily_settlement

Symptom: Settling an 18 MB feed wrote and read 60 MB of shuffle.
Evidence: 677,167 rows were shuffled with all 16 columns to pick each transaction's current version, though only 25,183 ids have more than one row.
Fix: Find the repeated ids from their hashes and mark them in a bitmap with a fixed bound. Only their rows are ranked; the others go straight into the sums.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 189 -> 192 s, shuffle 0.61 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.28 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 218 -> 68 MB; at 6 GB of input CPU 560 -> 371 s, shuffle 3.67 -> 0.73 GB, spill 2.69 -> 0.00 GB, read 1.10 -> 1.66 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 805 -> 302 MB; with hot keys, at 1 GB of input CPU 180 -> 196 s, shuffle 0.61 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.28 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 218 -> 68 MB.

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidegate.operators.running import last_before, next_value, sum_before, with_running
 from tidegate.plans.scratch import Stored
+from tidegate.session import broadcast_rows
+
+# Setting a smaller share of the rows apart would not pay for the scan that it takes.
+_LEAST_SINGLE_SHARE = 0.25
 
 
 def current_rows(df: DataFrame, key: str, modified: str) -> DataFrame:
@@ -20,6 +25,29 @@ def current_rows(df: DataFrame, key: str, modified: str) -> DataFrame:
     return df.groupBy(key).agg(F.max(ranked).alias("_winner")).select(key, "_winner.*").select(*df.columns)
 
 
+def split_singles(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that are the only one of their ``key``, and the rest, null keys included. Only key hashes are shuffled.
+
+    Repeated keys are marked in a bitmap with a fixed bound, which is broadcast. A single row whose key shares a bit
+    with one of them goes to the rest too, as all rows do if few would be left. ``df`` is read up to three times, so it
+    should be a stored table.
+    """
+    words = max(broadcast_rows(df.sparkSession), 1)
+    hashed = df.withColumn("_hash", F.xxhash64(key))
+    seen, single_share = Observation(), F.zeroifnull(F.count_if(F.col("count") == 1) / F.sum("count"))
+    counts = hashed.groupBy("_hash").count().observe(seen, single_share.alias("single_share"))
+    repeated = Stored(counts.where(F.col("count") > 1).select("_hash"))
+    unmarked_share = math.exp(-repeated.rows / (64 * words))
+    if seen.get["single_share"] * unmarked_share < _LEAST_SINGLE_SHARE:
+        return df.limit(0), df
+
+    word, bit = F.pmod(F.shiftright("_hash", 6), words).alias("_word"), F.expr("shiftleft(1L, int(_hash & 63))")
+    bitmap = repeated.df.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = hashed.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_single = F.col(key).isNotNull() & (F.zeroifnull("_bits").bitwiseAND(bit) == 0)
+    return marked.where(is_single).select(*df.columns), marked.where(~is_single).select(*df.columns)
+
+
 def value_history(changes: DataFrame, key: str, values: Sequence[str], standing: DataFrame | None = None) -> DataFrame:
     """One row per stretch in which a key's ``values`` stay the same, along ``arrival_time`` and then ``seq``.
 
