@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD, lowered, prose, spaced_words, table
+from tidegate.llm.blocks import Blocks
 from tidegate.llm.language_model import InterpolatedModel
 
 END = " end"
@@ -93,6 +94,19 @@ def test_scoring_needs_no_shuffle(awkward, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_each_document_meets_its_counts_once_and_no_shuffle_holds_them_all(small_blocks, monkeypatch):
+    joined, join = [], Blocks.map
+
+    def join_and_note(*arguments):
+        counted = join(*arguments)
+        joined.append(counted.count())
+        return counted
+
+    monkeypatch.setattr(Blocks, "map", join_and_note)
+    InterpolatedModel(table(small_blocks, ((n, prose(n, 100)) for n in range(60))).coalesce(1), F.lit(True), order=1)
+    assert sum(joined) == 60 and max(joined) < 45
+
+
 def test_odd_rows_count_the_same_in_one_block_and_in_many(spark, request):
     odd = [(None, None), (1, ""), (2, prose(1, 90, 9)), (2, prose(1, 90, 9)), (2, prose(2, 90, 9)), (3, None)]
     odd += [(None, prose(3, 200, 12)), (None, prose(4, 200, 12))]

@@ -147,9 +147,15 @@ def _counted_documents(blocks: Blocks, answers: Sequence[Stored], totals: Totals
     """Bring the blocks together with their answers, and store what :meth:`_Tokens.counted` makes of them."""
     counts = ", ".join(f"{name} array<bigint>" for name in _COUNTS[: len(answers)])
     schema = f"doc_id bigint, trains boolean, {counts}, histogram {_HISTOGRAM}"
-    counted = blocks.map(answers, lambda rows, found: _Tokens(rows).counted(found, totals), schema)
-    with shuffle_files_freed(counted.sparkSession):
-        return Stored(counted, options=_LONG_LISTS).df
+
+    def stored(only: Column) -> DataFrame:
+        counted = blocks.map(answers, lambda rows, found: _Tokens(rows).counted(found, totals), schema, only)
+        with shuffle_files_freed(counted.sparkSession):
+            return Stored(counted, options=_LONG_LISTS).df
+
+    # Half of the blocks at a time, so that the disks never hold the whole shuffle beside its input and its result.
+    in_first_half = F.xxhash64("block") < 0
+    return stored(in_first_half).union(stored(~in_first_half))
 
 
 class _Tokens:
